@@ -1,0 +1 @@
+"""Writers for the jobs' tables, CSV exports and named files."""

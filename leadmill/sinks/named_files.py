@@ -1,0 +1,56 @@
+"""Writing one file per row under a name of its own, which Spark's writers cannot do."""
+
+import hashlib
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_NAME_BYTES = 240
+
+_UNSAFE = re.compile(r"[\x00-\x1f%/\\:]|^\.")
+
+
+def write_account_files(files: DataFrame, folder_uri: str) -> int:
+    """Write each row's `content` to `<folder>/<account_id>/<file_name>` from the tasks, and count the files.
+
+    A file appears under its name only when it is complete, and takes the place of an earlier one of that name. A
+    task that runs twice therefore leaves the same files. Each account and name must come only once.
+    """
+    counts = files.select("account_id", "file_name", "content").mapInArrow(
+        partial(_write_batches, folder_uri), "files bigint"
+    )
+    return counts.agg(F.sum("files")).first()[0] or 0
+
+
+def safe_file_name(name: str) -> str:
+    """The name with everything percent-encoded that could lead out of its folder, and of a length that fits."""
+    safe = _UNSAFE.sub(lambda match: f"%{ord(match.group()):02X}", name)
+    if len(safe.encode()) <= MAX_NAME_BYTES:
+        return safe
+    return f"{safe[:24]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{safe[-24:]}"
+
+
+def _open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = folder_uri.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = _open_folder(folder_uri)
+    for batch in batches:
+        for account_id, name, content in zip(*batch.columns):
+            folder = posixpath.join(root, str(account_id.as_py()))
+            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+            storage.create_dir(folder)
+            with storage.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            storage.move(draft, posixpath.join(folder, safe_file_name(name.as_py())))
+        yield pa.record_batch({"files": [batch.num_rows]})

@@ -1,0 +1,165 @@
+"""A job's output folder, in which everything that one run writes becomes visible at once or not at all.
+
+Each write goes to a new folder `<table>/<commit number>-<id>`. When the run has written everything, one small file
+`_commits/<commit number>.json` names the folders that now make up each table. A run that stops earlier has changed
+nothing for readers, and starting it again repeats it from the same state. Nothing is overwritten or deleted.
+"""
+
+import json
+import logging
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from leadmill.storage.paths import SharedPath
+from leadmill.storage.scratch import Written, fresh_folder, write_counted
+
+log = logging.getLogger(__name__)
+
+# Standard CSV in which every value, with its padding, quotes and line breaks, reads back as it was written.
+CSV_OPTIONS = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# An upserted table is rewritten into one folder once it has more than this many.
+MAX_UPSERT_FOLDERS = 16
+
+
+class OverlappingRun(RuntimeError):
+    """Another run committed to the same output folder while this one was working."""
+
+
+@dataclass
+class Table:
+    """Where a table's rows are. With a `key`, a later folder replaces the earlier rows of the keys that it holds."""
+
+    folders: list[str]
+    schema: dict
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+
+
+class OutputFolder:
+    """The tables and reports of an output folder. Used in a `with` block, it commits when the block succeeds."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        """Open the latest commit under `path`. Without a path, a new folder on shared storage is used."""
+        self.spark = spark
+        self._root = SharedPath(spark, path or fresh_folder(spark, "output"))
+        self.path = self._root.uri
+        commits = sorted(name for name in (self._root / "_commits").names() if name.endswith(".json"))
+        latest = json.loads((self._root / f"_commits/{commits[-1]}").read_text()) if commits else {}
+        self._number: int = latest.get("number", 0)
+        self._changed = False
+        self.tables = {name: Table(**table) for name, table in latest.get("tables", {}).items()}
+        self.reports: dict[str, dict] = latest.get("reports", {})
+
+    def __enter__(self) -> "OutputFolder":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is None:
+            self.commit()
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.tables
+
+    def locations(self, name: str) -> list[str]:
+        """The folders that make up a table, oldest first."""
+        return [folder if ":/" in folder else f"{self.path}/{folder}" for folder in self.tables[name].folders]
+
+    def read(self, name: str) -> DataFrame:
+        """A table as last committed, together with what this run has written to it."""
+        table, folders = self.tables[name], self.locations(name)
+        reader = self.spark.read.format(table.format).options(**table.options).schema(StructType.fromJson(table.schema))
+        if not table.key or len(folders) == 1:
+            return reader.load(folders)
+        return _latest_per_key([reader.load(folder) for folder in folders], table.key)
+
+    def adopt(self, name: str, table: Table) -> None:
+        """Begin a working copy of a table that lies elsewhere. Its files are shared, and never written to."""
+        self._set(name, table)
+
+    def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
+        """Make `rows` the whole table."""
+        return self._write(name, rows, [], [], metrics)
+
+    def append(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
+        """Add rows to a table without rewriting those that it has."""
+        table = self.tables.get(name)
+        return self._write(name, rows, table.folders if table else [], table.key if table else [], metrics)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Written:
+        """Replace the table's rows of the keys in `rows`, writing only those."""
+        written = self._write(name, rows, self.tables[name].folders if name in self else [], list(key), {})
+        if len(self.tables[name].folders) > MAX_UPSERT_FOLDERS:
+            self.replace(name, self.read(name))
+        return written
+
+    def export_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
+        """Make `rows` the whole table, as CSV files whose names sort in the order of the rows."""
+        folder, options = self._new_folder(name), {**CSV_OPTIONS, "header": str(header).lower()}
+        rows.write.options(**options).csv(f"{self.path}/{folder}")
+        self._set(name, Table([folder], rows.schema.jsonValue(), "csv", options))
+
+    def report(self, name: str, **figures: object) -> None:
+        """Log a step's figures and keep them in the commit."""
+        log.info("%s: %s", name, figures)
+        self.reports[name] = figures
+        self._changed = True
+
+    def commit(self) -> None:
+        """Show readers everything that was written since the last commit."""
+        if not self._changed:
+            return
+        number = self._number + 1
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        draft = self._root / f"_commits/{uuid.uuid4().hex}.draft"
+        draft.write_text(json.dumps({"number": number, "reports": self.reports, "tables": tables}, indent=1))
+        if not draft.rename_to_new(self._root / f"_commits/{number:08d}.json"):
+            raise OverlappingRun(f"another run has committed to {self.path}; start this one again")
+        self._number, self._changed = number, False
+        log.info("committed %s to %s", sorted(tables), self.path)
+
+    def unused_folders(self) -> list[str]:
+        """Folders left by earlier commits and stopped runs, which may be removed once nobody reads them."""
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name, table in self.tables.items()
+            for folder in sorted((self._root / name).names())
+            if f"{name}/{folder}" not in table.folders and folder < f"{self._number + 1:08d}"
+        ]
+
+    def _write(self, name: str, rows: DataFrame, kept: list[str], key: list[str], metrics: dict) -> Written:
+        folder = self._new_folder(name)
+        written = write_counted(rows, f"{self.path}/{folder}", **metrics)
+        if written.count or not kept:
+            self._set(name, Table([*kept, folder], rows.schema.jsonValue(), key=key))
+        return written
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _set(self, name: str, table: Table) -> None:
+        self.tables[name] = table
+        self._changed = True
+
+
+def _latest_per_key(layers: list[DataFrame], key: list[str]) -> DataFrame:
+    base, *later = layers
+    changes = reduce(DataFrame.unionByName, [rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(later)])
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
+    newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(*base.columns)
+    return newest.unionByName(base.join(changes.select(*key), key, "left_anti"))

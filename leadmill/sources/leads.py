@@ -1,0 +1,66 @@
+"""Leads from the stored master and from export rows. Callers name their fields, so that only those are shuffled."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadmill.fields import LEAD_KEY
+from leadmill.functions.exports import lead_field
+from leadmill.functions.text import cleaned, or_empty
+from leadmill.functions.times import parse_time, seconds_between
+from leadmill.operators.picking import first_per_key
+
+EXPORT_ROW = ("export_id", "row_no")
+FETCH_ORDER = ("fetched_at", *EXPORT_ROW)
+# The order in which the master is handed on: newest first and undated last, with ties settled by stored values.
+MASTER_ORDER = ("age", "email", "resource", "date", "lead_id")
+
+_UNDATED_AGE = 2**63 - 1
+
+
+@cache
+def lead_time() -> Column:
+    """The time of a lead with a clean `date`, as `time`; null if it is undated."""
+    return parse_time(F.col("date")).alias("time")
+
+
+@cache
+def lead_age() -> Column:
+    """A number `age` that rises from the newest stored row to the oldest, and is greatest for undated ones."""
+    age = seconds_between(parse_time(cleaned("date")), F.expr("timestamp_ntz'2100-01-01 00:00:00'"))
+    return F.coalesce(age, F.lit(_UNDATED_AGE)).alias("age")
+
+
+@cache
+def master_order() -> Column:
+    """The columns of `MASTER_ORDER` as one struct `master_order`, for aggregates that choose by it."""
+    ties = [or_empty(name).alias(name) for name in ("email", "resource", "date")]
+    return F.struct(lead_age(), *ties, "lead_id").alias("master_order")
+
+
+def stored_leads(master: DataFrame) -> DataFrame:
+    """All rows of the master, uncleaned, with null as ''."""
+    return master.fillna("")
+
+
+def clean_leads(master: DataFrame, *fields: str, ordered: bool = False) -> DataFrame:
+    """`lead_id`, the clean email and the named clean fields of all rows with an email; `master_order` on request."""
+    order = [master_order()] if ordered else []
+    return master.select("lead_id", *map(cleaned, ("email", *fields)), *order).where("email <> ''")
+
+
+def distinct_leads(master: DataFrame, *fields: str) -> DataFrame:
+    """Of the clean rows that share a key the one stored first, with the key, the named fields and its `time`."""
+    leads = clean_leads(master, "date", "resource", *fields)
+    return first_per_key(leads, LEAD_KEY, ["lead_id"]).select("*", lead_time())
+
+
+def dated_leads(master: DataFrame, *fields: str) -> DataFrame:
+    """The distinct leads that have a time."""
+    return distinct_leads(master, *fields).where("time IS NOT NULL")
+
+
+def export_leads(rows: DataFrame, fields: tuple[str, ...], kept: tuple[str, ...] = ()) -> DataFrame:
+    """The columns `kept` and the lead `fields` of every export row with an email. Rows landed twice come twice."""
+    return rows.select(*kept, *map(lead_field, fields)).where("email <> ''")
