@@ -23,6 +23,7 @@ from leadmill.sources.export_files import (
     is_workbook,
     workbook_file_rows,
 )
+from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
 from leadmill.storage.scratch import stage
@@ -136,7 +137,7 @@ def save_conversions(output: OutputFolder, conversions: DataFrame) -> None:
     latest = last_per_key(converted_files(conversions), ["account_id", "file_name"], ["modified_at", "file_id"])
     written, failed = together(
         output.spark,
-        lambda: write_account_files(latest, f"{output.path}/downloads"),
+        lambda: write_account_files(latest, f"{output.path}/{DOWNLOADS}"),
         lambda: output.replace("failed_workbooks", unreadable_files(conversions)),
     )
     output.report("conversion", csv_files=written, failed_workbooks=failed.count)

@@ -15,6 +15,7 @@ from leadmill.plans.portal.pages import panel_keys
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
 from leadmill.sinks.named_files import write_account_files
 from leadmill.sinks.output import OutputFolder
+from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
 from leadmill.storage.scratch import stage, stage_counted
@@ -105,7 +106,7 @@ def save_downloads(
     per_type = kept.groupBy("lead_type").agg(F.count("*").alias("workbooks"), F.sum("data_rows").alias("data_rows"))
     files, _ = together(
         output.spark,
-        lambda: write_account_files(_file_pairs(kept, workbooks), f"{output.path}/downloads"),
+        lambda: write_account_files(_file_pairs(kept, workbooks), f"{output.path}/{DOWNLOADS}"),
         lambda: output.replace("download_summary", per_type),
     )
     output.report("downloads", requested=outcomes.count, **outcomes.metrics, files=files)

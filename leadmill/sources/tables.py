@@ -1,7 +1,8 @@
 """The input tables, read with declared schemas.
 
-An input folder holds each table as `<name>.parquet`, a file or a folder of files. The output folder of one job is
-also a valid input folder for the next.
+An input folder holds each table as `<name>.parquet`, a file or a folder of files. In place of `export_files` it may
+hold the files themselves under `downloads/<account id>/`. The output folder of one job is also a valid input folder
+for the next.
 """
 
 import dataclasses
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from leadmill.fields import CONTACT_PROPERTIES, LEAD_FIELDS, SHEET_MARKS
 from leadmill.sinks.output import OutputFolder, Table
+from leadmill.sources.folders import DOWNLOADS, read_download_folder
 from leadmill.storage.paths import SharedPath
 
 
@@ -57,6 +59,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     plain = SharedPath(spark, f"{folder}/{name}.parquet")
     if plain.exists():
         return spark.read.schema(SCHEMAS[name]).parquet(plain.uri)
+    if name == "export_files" and SharedPath(spark, f"{folder}/{DOWNLOADS}").exists():
+        return read_download_folder(spark, f"{folder}/{DOWNLOADS}")
     earlier_output = OutputFolder(spark, folder)
     if name not in earlier_output:
         raise MissingTable(f"{folder} has no table {name}")
