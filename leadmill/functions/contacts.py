@@ -6,21 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadmill.fields import US_STATES
-from leadmill.functions.text import WHITE_SPACE, single_spaced
+from leadmill.functions.text import WHITE_SPACE_CLASS, single_spaced
 
 PHONE_KEY_DIGITS = 10
 
-_MAILBOX_CHARACTER = f"[^@{WHITE_SPACE}]"
+_MAILBOX_CHARACTER = f"[^@{WHITE_SPACE_CLASS}]"
 
 
 def first_name(name: Column | str) -> Column:
     """The first word of a clean name."""
-    return F.regexp_extract(name, rf"\A[^{WHITE_SPACE}]*", 0)
+    return F.substring_index(single_spaced(name), " ", 1)
 
 
 def last_name(name: Column | str) -> Column:
     """The other words of a clean name, joined by one blank."""
-    return single_spaced(F.regexp_extract(name, f"(?s)[{WHITE_SPACE}]+(.*)", 1))
+    return F.substr(single_spaced(name), F.length(first_name(name)) + 2)
 
 
 def is_us_state(state: Column) -> Column:

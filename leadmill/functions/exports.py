@@ -1,28 +1,21 @@
-"""Reading lead fields from an export row, that is from its `header`, `cells` and `file_name` columns.
-
-Every row is resolved against its own header, so exports of any mix of layouts are read in one scan.
-"""
+"""How an export's headers, cells and file name are understood."""
 
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadmill.fields import FIELD_HEADERS, MISSING_MARKS, OTHER_SOURCE, PRODUCT_URL_HEADER, SOURCE_TYPE_WORDS
+from leadmill.fields import FIELD_HEADERS, MISSING_MARKS, OTHER_SOURCE, SOURCE_TYPE_WORDS
 from leadmill.functions.links import file_stem
-from leadmill.functions.text import clean
+from leadmill.functions.text import or_empty
 
 
 @cache
-def chosen_header(field: str) -> Column:
-    """The first of the field's accepted headers that the row has, or null."""
-    return F.coalesce(*[F.when(F.array_contains("header", name), name) for name in FIELD_HEADERS[field]])
-
-
-@cache
-def raw_cell(field: str) -> Column:
-    """The field's cell as written, or null. The header decides, so an empty cell hides a filled fallback."""
-    return F.try_element_at("cells", F.array_position("header", chosen_header(field)).cast("int"))
+def field_index(field: str, header: str = "header") -> Column:
+    """Where, from 0, the column `header` has the first of the field's accepted headers that it holds; else -1."""
+    *preferred, last = [f"array_position({header}, '{name}')" for name in FIELD_HEADERS[field]]
+    choices = " ".join(f"WHEN {position} > 0 THEN {position}" for position in preferred)
+    return F.expr(f"int(CASE {choices} ELSE {last} END) - 1")
 
 
 def is_missing_mark(cell: Column) -> Column:
@@ -30,31 +23,21 @@ def is_missing_mark(cell: Column) -> Column:
     return cell.isin(*MISSING_MARKS)
 
 
-def cell_value(cell: Column) -> Column:
-    """The cell's clean text, or '' for null and for a missing mark."""
-    return clean(F.when(~is_missing_mark(cell), cell))
+@cache
+def unmarked(cell: str) -> Column:
+    """A column of uncleaned cells with '' for null and for a missing mark."""
+    return F.when(is_missing_mark(F.col(cell)), "").otherwise(or_empty(cell))
 
 
-def field_of_header(header: Column) -> Column:
-    """The lead field that a header text stands for, or null for an unknown header."""
-    return F.coalesce(*[F.when(header.isin(*names), field) for field, names in FIELD_HEADERS.items()])
+@cache
+def field_of_header(header: str) -> Column:
+    """The lead field that a column's header text stands for, or null for an unknown header."""
+    return F.coalesce(*[F.when(F.col(header).isin(*names), field) for field, names in FIELD_HEADERS.items()])
 
 
-def source_type(file_name: Column | str) -> Column:
-    """The kind of lead that a file holds, judged by the words in its stem."""
+@cache
+def source_type(file_name: str = "file_name") -> Column:
+    """The kind of lead that a file holds, as `source_type`, judged by the words in its stem."""
     stem = F.lower(file_stem(file_name))
     fitting = [F.when(stem.contains(word), kind) for kind, words in SOURCE_TYPE_WORDS.items() for word in words]
-    return F.coalesce(*fitting, F.lit(OTHER_SOURCE))
-
-
-@cache
-def lead_field(field: str) -> Column:
-    """One field of the row's lead under its own name; never null."""
-    if field == "source_file":
-        return F.col("file_name").alias(field)
-    if field == "source_type":
-        return source_type("file_name").alias(field)
-    value = cell_value(raw_cell(field))
-    if field == "resource":
-        value = F.when(chosen_header(field) == PRODUCT_URL_HEADER, F.substring_index(value, "/", -1)).otherwise(value)
-    return value.alias(field)
+    return F.coalesce(*fitting, F.lit(OTHER_SOURCE)).alias("source_type")

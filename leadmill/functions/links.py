@@ -19,13 +19,15 @@ def download_address(key: Column | str, prefix: str) -> Column:
     return F.concat(F.lit(prefix), key)
 
 
-def file_stem(file_name: Column | str) -> Column:
-    """The file name without its last extension."""
-    return F.regexp_replace(file_name, r"\.[^.]*\z", "")
+def file_stem(file_name: str) -> Column:
+    """A column of file names without their last extension."""
+    name = f"coalesce({file_name}, '')"
+    stem = f"left({name}, length({name}) - length(substring_index({name}, '.', -1)) - 1)"
+    return F.expr(f"if(contains({name}, '.'), {stem}, {name})")
 
 
-def with_ending(file_name: Column | str, ending: str) -> Column:
-    """The file name with another last extension."""
+def with_ending(file_name: str, ending: str) -> Column:
+    """A column of file names with another last extension."""
     return F.concat(file_stem(file_name), F.lit(ending))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.fields import DATASHEET, INQUIRY, QUOTATION, WHITEPAPER
-from leadmill.sources.leads import distinct_leads
+from leadmill.sources.master import distinct_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage, stage_counted
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.fields import FIELD_HEADERS
-from leadmill.functions.exports import cell_value, field_of_header
-from leadmill.functions.text import or_empty
+from leadmill.functions.exports import field_of_header, unmarked
+from leadmill.functions.text import cleaned, or_empty
 from leadmill.functions.times import moment
 from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.joins import lookup_join
-from leadmill.operators.projection import select_as
-from leadmill.sources.leads import EXPORT_ROW
+from leadmill.operators.projection import select_as, with_computed
+from leadmill.sources.export_rows import EXPORT_ROW
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 
@@ -45,12 +45,13 @@ def _filled_cells(rows: DataFrame, cutoff: date) -> DataFrame:
     once_each = rows.select(*EXPORT_ROW, F.col("header").alias("headers"), "cells").distinct()
     marked = lookup_join(once_each, late_exports, ["export_id"], ["row_no"], hot=find_hot_keys(rows, ["export_id"]))
     cells = marked.select("*", F.posexplode("headers").alias("place", "header"))
+    cells = cells.withColumn("cell", F.get("cells", "place")).withColumn("cell", unmarked("cell"))
     return select_as(
-        cells.withColumn("text", cell_value(F.get("cells", "place"))).where("text <> ''"),
+        with_computed(cells, text=cleaned("cell")).where("text <> ''"),
         "export_id",
         col_no=F.col("place") + 1,
         header=or_empty("header"),
-        known_field=field_of_header(F.col("header")),
+        known_field=field_of_header("header"),
         held_out=F.isnotnull("is_late"),
         clues=_clues(F.col("text")),
     )

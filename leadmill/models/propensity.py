@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadmill.fields import DATASHEET, INQUIRY, QUOTATION, WHITEPAPER
 from leadmill.models.logistic import fit_probability
 from leadmill.operators.projection import select_as
-from leadmill.sources.leads import dated_leads
+from leadmill.sources.master import dated_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 

@@ -10,7 +10,7 @@ from leadmill.functions.times import moment
 from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.ordering import number_rows, running, running_count
-from leadmill.sources.leads import clean_leads, lead_time
+from leadmill.sources.master import clean_leads, lead_time
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are evaluated exactly once per row.
+    """Add or replace costly columns so that they are evaluated once per row, in generated code of their own.
 
-    Catalyst copies a column's expression into every filter that it pushes past the projection. It pushes no such
-    filter past a generator, so costly expressions are produced by a generator of one row.
+    Catalyst copies a column's expression into every filter that it pushes past a projection, and it fuses a chain
+    of projections into one method, which the JVM stops compiling at 8 KB. Handing the columns on through a
+    one-row generator over a lambda prevents both.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+    handed_on = f"inline(transform(array(struct({', '.join(columns)})), computed -> computed))"
+    return rows.withColumns(columns).selectExpr(*[name for name in rows.columns if name not in columns], handed_on)
 
 
 def select_as(rows: DataFrame, *kept: Column | str, **named: Column) -> DataFrame:

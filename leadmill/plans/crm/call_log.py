@@ -22,7 +22,7 @@ from leadmill.operators.ordering import next_event
 from leadmill.operators.projection import select_as
 from leadmill.settings import DEFAULT_LIST_ID
 from leadmill.sinks.output import OutputFolder
-from leadmill.sources.leads import clean_leads, distinct_leads
+from leadmill.sources.master import clean_leads, distinct_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 

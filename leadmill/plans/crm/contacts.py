@@ -16,7 +16,7 @@ from leadmill.functions.contacts import contact_property
 from leadmill.functions.times import moment
 from leadmill.operators.ordering import number_rows
 from leadmill.operators.picking import first_filled, first_per_key, last_filled
-from leadmill.sources.leads import clean_leads
+from leadmill.sources.master import clean_leads
 
 
 def lead_properties(master: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.functions.exports import lead_field
+from leadmill.functions.exports import source_type
 from leadmill.functions.times import moment
 from leadmill.sources.tables import SCHEMAS, read_table
 from leadmill.storage.scratch import fresh_folder
@@ -30,7 +30,7 @@ def raw_export_archive(
 
 def archive_rows(rows: DataFrame, archive_dir: str) -> None:
     """Write each row once. Folders are swapped in only when the job commits, so a restart leaves no row twice."""
-    filed = rows.distinct().select("*", lead_field("source_type"), F.col("fetched_at").cast("date").alias("fetch_day"))
+    filed = rows.distinct().select("*", source_type(), F.col("fetched_at").cast("date").alias("fetch_day"))
     # Rebalancing gives a small day one file and splits a large day over many tasks.
     writer = filed.hint("rebalance", *FOLDER_COLUMNS).write.partitionBy(*FOLDER_COLUMNS)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(archive_dir)

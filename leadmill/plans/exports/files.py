@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
-from leadmill.functions.exports import chosen_header, lead_field, source_type
+from leadmill.functions.exports import field_index, source_type
 from leadmill.functions.links import CSV_ENDING, with_ending
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import SECONDS_PER_DAY, moment, seconds_between
@@ -23,6 +23,7 @@ from leadmill.sources.export_files import (
     is_workbook,
     workbook_file_rows,
 )
+from leadmill.sources.export_rows import with_reject_reason
 from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
@@ -84,9 +85,9 @@ def export_file_validation(spark: SparkSession, input_dir: str, output_dir: str
 def judge_files(files: DataFrame) -> DataFrame:
     """Each file's format, source type, verdict and counts. The bytes of files in other formats are never read."""
     counted = (
-        file_rows(files)
-        .groupBy(*FILE_COLUMNS, "fault", chosen_header("email").isNotNull().alias("has_email_column"))
-        .agg(F.count("row_no").alias("data_rows"), F.count_if(lead_field("email") != "").alias("leads"))
+        with_reject_reason(file_rows(files))
+        .groupBy(*FILE_COLUMNS, "fault", (field_index("email") >= 0).alias("has_email_column"))
+        .agg(F.count("row_no").alias("data_rows"), F.count_if(F.isnull("reason")).alias("leads"))
     )
     ignored = ~is_csv() & ~is_workbook()
     readable = F.isnull("fault")
@@ -95,7 +96,7 @@ def judge_files(files: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         "fault",
         file_format=F.when(is_csv(), "csv").when(is_workbook(), "xlsx").otherwise("other"),
-        source_type=source_type("file_name"),
+        source_type=source_type(),
         verdict=F.when(ignored, "ignored")
         .when(~readable, "unreadable")
         .when(~F.col("has_email_column"), "no_email_column")

@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.fields import FIELD_HEADERS, LEAD_KEY, SOURCED_FIELDS
-from leadmill.functions.exports import chosen_header, field_of_header, is_missing_mark, lead_field, raw_cell
+from leadmill.functions.exports import field_index, field_of_header, source_type
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import import_stamp
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sinks.output import OutputFolder
-from leadmill.sources.leads import EXPORT_ROW, export_leads
+from leadmill.sources.export_rows import EXPORT_ROW, export_leads, lead_fields, with_reject_reason
 from leadmill.sources.tables import read_table
 
 
@@ -26,30 +26,16 @@ def lead_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     They are written whole, with header and cells, to `rejected_rows`, from where they can be repaired and landed again.
     """
-    rejects = rejected_rows(read_table(spark, input_dir, "export_rows")).distinct()
+    rejects = with_reject_reason(read_table(spark, input_dir, "export_rows")).where("reason IS NOT NULL").distinct()
     with OutputFolder(spark, output_dir) as output:
         written = output.replace("rejected_rows", rejects)
         output.report("rejects", rejected_rows=written.count)
-    return written.rows.select(*EXPORT_ROW, "file_name", "reason", *map(lead_field, ("name", "company", "phone")))
-
-
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The export rows without an email, with the `reason` added."""
-    return rows.where(lead_field("email") == "").withColumn("reason", _reject_reason())
-
-
-def _reject_reason() -> Column:
-    return (
-        F.when(chosen_header("email").isNull(), "no_email_column")
-        .when(raw_cell("email").isNull(), "missing_cell")
-        .when(is_missing_mark(raw_cell("email")), "missing_mark")
-        .otherwise("blank_email")
-    )
+    return lead_fields(written.rows, ("name", "company", "phone"), kept=(*EXPORT_ROW, "file_name", "reason"))
 
 
 def leads_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows, leads, distinct lead keys and contacts of each export, also of those without a lead."""
-    rows = read_table(spark, input_dir, "export_rows").select(*EXPORT_ROW, "file_name", *map(lead_field, LEAD_KEY))
+    rows = lead_fields(read_table(spark, input_dir, "export_rows"), LEAD_KEY, kept=(*EXPORT_ROW, "file_name"))
     per_key = rows.groupBy("export_id", "file_name", *LEAD_KEY).agg(F.count_distinct("row_no").alias("copies"))
     is_lead = F.col("email") != ""
     per_file = per_key.groupBy("export_id", "file_name").agg(
@@ -59,7 +45,7 @@ def leads_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count_distinct(F.when(is_lead, F.col("email"))).alias("contacts"),
     )
     return per_file.select(
-        "export_id", "file_name", lead_field("source_type"), "data_rows", "leads", "distinct_keys", "contacts"
+        "export_id", "file_name", source_type(), "data_rows", "leads", "distinct_keys", "contacts"
     )
 
 
@@ -72,7 +58,7 @@ def header_census(spark: SparkSession, input_dir: str) -> DataFrame:
         read_table(spark, input_dir, "export_rows")
         .groupBy("export_id", "header")
         .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
-        .withColumn("chosen", F.array(*map(chosen_header, FIELD_HEADERS)))
+        .withColumn("chosen", F.array(*[F.get("header", field_index(name)) for name in FIELD_HEADERS]))
     )
     headers = layouts.withColumn("header", F.explode("header")).withColumn("header", or_empty("header"))
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
@@ -81,7 +67,7 @@ def header_census(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.bool_or(F.array_contains("chosen", F.col("header"))).alias("used"), *seen)
         .groupBy("header")
         .agg(
-            field_of_header(F.col("header")).alias("field"),
+            field_of_header("header").alias("field"),
             F.count("*").alias("exports"),
             F.count_if("used").alias("used_exports"),
             *seen,

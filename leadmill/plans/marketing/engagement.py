@@ -10,7 +10,7 @@ from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.ordering import Running, running
 from leadmill.operators.projection import select_as
 from leadmill.plans.crm.contacts import stored_ids
-from leadmill.sources.leads import clean_leads, dated_leads, distinct_leads
+from leadmill.sources.master import clean_leads, dated_leads, distinct_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage_counted
 

@@ -8,8 +8,8 @@ from leadmill.functions.contacts import is_us_state, mail_domain
 from leadmill.operators.co_occurrence import frequent_pairs
 from leadmill.operators.joins import lookup_join, with_group_totals
 from leadmill.operators.picking import first_filled
-from leadmill.operators.projection import select_as
-from leadmill.sources.leads import clean_leads, distinct_leads
+from leadmill.operators.projection import select_as, with_computed
+from leadmill.sources.master import clean_leads, distinct_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 
@@ -61,7 +61,7 @@ def lead_geography(spark: SparkSession, input_dir: str) -> DataFrame:
 def company_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Roll the leads up to mail domains, each named by the company that its leads give most often."""
     leads = distinct_leads(read_table(spark, input_dir, "master_leads"), "company", "source_type")
-    leads = leads.withColumn("domain", mail_domain(F.col("email")))
+    leads = with_computed(leads, domain=mail_domain(F.col("email"))).where("domain IS NOT NULL")
     activity = leads.groupBy("domain").agg(
         F.count("*").alias("leads"),
         F.count_if(F.col("source_type") == QUOTATION).alias("quotations"),

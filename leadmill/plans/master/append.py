@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
 from leadmill.fields import LEAD_FIELDS, LEAD_KEY
-from leadmill.functions.exports import lead_field
 from leadmill.functions.times import import_stamp, second_text
 from leadmill.operators.ids import next_id
 from leadmill.operators.joins import unseen
@@ -16,7 +15,8 @@ from leadmill.operators.projection import select_as
 from leadmill.plans.master.dedup import first_fetched
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sinks.output import OutputFolder
-from leadmill.sources.leads import FETCH_ORDER, stored_leads
+from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, lead_fields
+from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.scratch import stage_counted
 
@@ -69,9 +69,10 @@ def master_daily_backfill(spark: SparkSession, input_dir: str, output_dir: str |
 
 def _daily_reports(rows: DataFrame, first_leads: DataFrame) -> DataFrame:
     run_day = F.col("fetched_at").cast("date").alias("run_day")
-    lead_row = F.when(lead_field("email") != "", F.col("row_no"))
+    lead_row = F.when(F.col("email") != "", F.col("row_no"))
     fetched = (
-        rows.groupBy(run_day, "export_id")
+        lead_fields(rows, ["email"], kept=(run_day, *EXPORT_ROW))
+        .groupBy("run_day", "export_id")
         .agg(F.count_distinct(lead_row).alias("leads"))
         .groupBy("run_day")
         .agg(F.count("*").alias("exports"), F.sum("leads").alias("leads"))

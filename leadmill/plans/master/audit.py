@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from leadmill.fields import LEAD_FIELDS, LEAD_KEY, PERSON_FIELDS
 from leadmill.functions.contacts import is_valid_email
-from leadmill.functions.text import clean, cleaned, names_where, non_empty
+from leadmill.functions.text import cleaned, names_where, non_empty
 from leadmill.functions.times import month_text, parse_time
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.projection import select_as
-from leadmill.sources.leads import clean_leads, distinct_leads, export_leads, lead_time, stored_leads
+from leadmill.sources.export_rows import export_leads
+from leadmill.sources.master import clean_leads, distinct_leads, lead_time, stored_leads
 from leadmill.sources.sheets import SHEET_ROW, sheet_records
 from leadmill.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def master_field_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     cells = read_table(spark, input_dir, "master_leads").unpivot([], list(LEAD_FIELDS), "field", "stored")
     values = (
-        cells.withColumn("value", clean("stored"))
+        cells.withColumn("value", cleaned("stored"))
         .groupBy("field", "value")
         .agg(F.count("*").alias("rows"), F.expr("count_if(value <> '' AND value <> stored)").alias("padded"))
     )

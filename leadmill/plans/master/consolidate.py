@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
 from leadmill.fields import LEAD_FIELDS, LEAD_KEY, SOURCED_FIELDS
-from leadmill.functions.exports import lead_field
 from leadmill.operators.picking import first_per_key
 from leadmill.plans.exports.files import unreadable_files
-from leadmill.plans.exports.rows import rejected_rows
 from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
 from leadmill.plans.master.publish import in_master_order
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_files import csv_file_rows, opens_file
-from leadmill.sources.leads import export_leads, stored_leads
+from leadmill.sources.export_rows import export_leads, lead_fields, with_reject_reason
+from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.scratch import stage_counted
 
@@ -52,12 +51,14 @@ def consolidate_master(
 def merge_csv_files(output: OutputFolder, stored: DataFrame, files: DataFrame, run_time: datetime) -> Consolidation:
     """Write the merged master, and set unreadable files and rows without an email aside with their reason."""
     parsed = stage_counted(
-        csv_file_rows(files), csv_files=F.count_if(opens_file()), incoming=F.count_if(lead_field("email") != "")
+        with_reject_reason(csv_file_rows(files)),
+        csv_files=F.count_if(opens_file()),
+        incoming=F.count_if(F.isnull("reason")),
     )
     kept = first_per_key(stored_leads(stored), LEAD_KEY, ["lead_id"])
     set_aside = (
         lambda: output.replace("unreadable_files", unreadable_files(parsed.rows)),
-        lambda: output.replace("rejected_rows", rejected_rows(parsed.rows.where("row_no IS NOT NULL")).drop("fault")),
+        lambda: output.replace("rejected_rows", parsed.rows.dropna(subset=["row_no", "reason"]).drop("fault")),
     )
     if not parsed.metrics["incoming"]:
         failed, rejected = together(output.spark, *set_aside)
@@ -105,8 +106,10 @@ def consolidation_report(spark: SparkSession, input_dir: str) -> DataFrame:
     leads; `inserted` counts only the gains.
     """
     stored = stored_leads(read_table(spark, input_dir, "master_leads")).selectExpr(*LEAD_KEY, "true AS is_stored")
-    exported = csv_file_rows(read_table(spark, input_dir, "export_files")).select(
-        *map(lead_field, LEAD_KEY), F.lit(False).alias("is_stored"), opens_file().alias("opens_file"), "fault"
+    exported = lead_fields(
+        csv_file_rows(read_table(spark, input_dir, "export_files")),
+        LEAD_KEY,
+        kept=(F.lit(False).alias("is_stored"), opens_file().alias("opens_file"), "fault"),
     )
     per_key = (
         stored.unionByName(exported, allowMissingColumns=True)

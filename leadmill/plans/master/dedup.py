@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from leadmill.fields import LEAD_KEY, SOURCED_FIELDS
 from leadmill.functions.times import day_text
 from leadmill.operators.picking import first_per_key
-from leadmill.sources.leads import EXPORT_ROW, FETCH_ORDER, export_leads, lead_time
+from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, export_leads
+from leadmill.sources.master import lead_time
 from leadmill.sources.tables import read_table
 
 

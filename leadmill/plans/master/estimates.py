@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadmill.functions.text import cleaned
 from leadmill.functions.times import month_text, parse_time, seconds_between
 from leadmill.operators.projection import select_as
-from leadmill.sources.leads import clean_leads, distinct_leads, lead_time
+from leadmill.sources.master import clean_leads, distinct_leads, lead_time
 from leadmill.sources.tables import read_table
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8 %.

@@ -8,7 +8,7 @@ from leadmill.operators.components import connected_components
 from leadmill.operators.joins import with_group_totals
 from leadmill.operators.near_spellings import one_edit_links, text_id
 from leadmill.operators.set_similarity import jaccard_join
-from leadmill.sources.leads import distinct_leads
+from leadmill.sources.master import distinct_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 

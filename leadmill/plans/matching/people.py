@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadmill.functions.contacts import phone_key
 from leadmill.operators.components import connected_components
 from leadmill.operators.joins import with_group_totals
-from leadmill.sources.leads import clean_leads
+from leadmill.sources.master import clean_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 

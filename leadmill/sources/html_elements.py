@@ -1,11 +1,11 @@
 """The links, buttons, inputs and frames of a page as an array column.
 
-Only tokenising needs Python, for nesting and character references. What the elements mean is decided in Spark.
+Only finding the elements needs Python, for nesting and character references. What they mean is decided in Spark.
 """
 
+import re
 from collections import Counter
-from html.parser import HTMLParser
-from typing import NamedTuple
+from html import entities, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,21 +14,31 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 CLICKABLE = ("a", "button")
 
-_ATTRIBUTES = ("id", "class", "href", "onclick", "src", "type", "name", "value")
 _ELEMENT = pa.struct(
     {
-        "tag": pa.string(),
-        **dict.fromkeys(_ATTRIBUTES, pa.string()),
+        **dict.fromkeys(("tag", "id", "class", "href", "onclick", "src", "type", "name", "value"), pa.string()),
         "in_form": pa.bool_(),
         "in_menu": pa.bool_(),
         "pieces": pa.list_(pa.string()),
     }
 )
-# HTML's elements without an end tag, and those whose content is code.
+# HTML's elements without an end tag.
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_CODE_TAGS = {"script", "style"}
 # The words in a class that mark a page's navigation.
-_MENU_WORDS = ("menu", "nav")
+_MENU_CLASS = re.compile("menu|nav")
+
+# Splitting a page at its markup with one pattern is several times faster than `html.parser`. Markup that is left
+# open runs to the end of the page, so nothing is ever scanned twice.
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_TAG_BODY})(>?)"
+    r"|<[!?/][^>]*+>?",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_CHARACTER_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 
 
 def page_elements(html: Column | str, *tags: str) -> Column:
@@ -47,64 +57,40 @@ def page_elements(html: Column | str, *tags: str) -> Column:
 
 def read_elements(html: str, tags: tuple[str, ...]) -> list[dict]:
     """One page's elements as described in `page_elements`, for use inside a task."""
-    reader = _ElementReader(tags)
-    reader.feed(html)
-    reader.close()
-    return reader.elements
-
-
-class _Open(NamedTuple):
-    """An element that has not ended yet, with what holds for everything inside it."""
-
-    tag: str = ""
-    in_form: bool = False
-    in_menu: bool = False
-    text_takers: tuple[list[str], ...] = ()
-
-
-class _ElementReader(HTMLParser):
-    def __init__(self, tags: tuple[str, ...]):
-        super().__init__()
-        self.elements: list[dict] = []
-        self._wanted = tags
-        self._stack = [_Open()]
-        self._depths = Counter()
-        self._within_piece = False
-
-    def handle_starttag(self, tag, attrs):
-        self._within_piece = False
-        if tag in CLICKABLE:
-            # As in a browser, a link ends a link that was left open, and a button a button.
-            self.handle_endtag(tag)
-        _, in_form, in_menu, text_takers = self._stack[-1]
-        attributes = {name: value or "" for name, value in reversed(attrs) if name in _ATTRIBUTES}
-        if tag in self._wanted:
-            pieces = []
-            self.elements.append({"tag": tag, **attributes, "in_form": in_form, "in_menu": in_menu, "pieces": pieces})
-            if tag in CLICKABLE:
-                text_takers = (*text_takers, pieces)
-        if tag not in _VOID_TAGS:
-            is_menu = "class" in attributes and any(word in attributes["class"] for word in _MENU_WORDS)
-            self._stack.append(_Open(tag, in_form or tag == "form", in_menu or is_menu, text_takers))
-            self._depths[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._within_piece = False
-        depth = self._depths[tag]
-        while depth and self._depths[tag] == depth:
-            self._depths[self._stack.pop().tag] -= 1
-
-    def handle_comment(self, data):
-        self._within_piece = False
-
-    def handle_data(self, data):
-        innermost = self._stack[-1]
-        if innermost.tag in _CODE_TAGS:
-            return
-        for pieces in innermost.text_takers:
-            pieces.append(pieces.pop() + data if self._within_piece else data)
-        self._within_piece = True
-
-    def parse_marked_section(self, i, report=1):
-        """Read `<![...` as a comment, as browsers do; the inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
+    elements, enclosing, depths, open_texts = [], [("", False, False)], Counter(), {}
+    parts = iter(_MARKUP.split(html)[1:])
+    for _, slash, name, body, is_whole, text in zip(*[parts] * (_MARKUP.groups + 1)):
+        tag = name.lower() if is_whole else None
+        # As in a browser, a link also ends a link that was left open, and a button a button.
+        ends = (slash or tag in open_texts) and depths.get(tag)
+        while ends:
+            ended = enclosing.pop()[0]
+            depths[ended] -= 1
+            open_texts.pop(ended, None)
+            ends = ended != tag
+        if tag and not slash:
+            _, in_form, in_menu = enclosing[-1]
+            attributes = _attributes(body) if tag in tags or "class" in body.lower() else {}
+            if tag in tags:
+                elements.append(attributes | {"tag": tag, "in_form": in_form, "in_menu": in_menu, "pieces": []})
+                if tag in CLICKABLE:
+                    open_texts[tag] = elements[-1]["pieces"]
+            if tag not in _VOID_TAGS:
+                is_menu = "class" in attributes and _MENU_CLASS.search(attributes["class"]) is not None
+                enclosing.append((tag, in_form or tag == "form", in_menu or is_menu))
+                depths[tag] = depths.get(tag, 0) + 1
+        if text and open_texts:
+            for pieces in open_texts.values():
+                pieces.append(unescape(text))
+    return elements
+
+
+def _attributes(tag_body: str) -> dict[str, str]:
+    """A tag's decoded attributes; of a repeated name the first counts."""
+    found = reversed(_ATTRIBUTE.findall(tag_body))
+    return {name.lower(): _CHARACTER_REFERENCE.sub(_decoded, "".join(value)) for name, *value in found}
+
+
+def _decoded(found: re.Match) -> str:
+    """In an attribute, `&copy=1` and `&region` are parameters of an address and no character references."""
+    return unescape(found[0]) if found[1].startswith("#") else entities.html5.get(found[1], found[0])

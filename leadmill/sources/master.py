@@ -1,4 +1,4 @@
-"""Leads from the stored master and from export rows. Callers name their fields, so that only those are shuffled."""
+"""Leads from the stored master. Callers name the fields that they need, so that only those are read and shuffled."""
 
 from functools import cache
 
@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.fields import LEAD_KEY
-from leadmill.functions.exports import lead_field
 from leadmill.functions.text import cleaned, or_empty
 from leadmill.functions.times import parse_time, seconds_between
 from leadmill.operators.picking import first_per_key
+from leadmill.operators.projection import with_computed
 
-EXPORT_ROW = ("export_id", "row_no")
-FETCH_ORDER = ("fetched_at", *EXPORT_ROW)
 # The order in which the master is handed on: newest first and undated last, with ties settled by stored values.
 MASTER_ORDER = ("age", "email", "resource", "date", "lead_id")
 
@@ -58,9 +56,4 @@ def distinct_leads(master: DataFrame, *fields: str) -> DataFrame:
 
 def dated_leads(master: DataFrame, *fields: str) -> DataFrame:
     """The distinct leads that have a time."""
-    return distinct_leads(master, *fields).where("time IS NOT NULL")
-
-
-def export_leads(rows: DataFrame, fields: tuple[str, ...], kept: tuple[str, ...] = ()) -> DataFrame:
-    """The columns `kept` and the lead `fields` of every export row with an email. Rows landed twice come twice."""
-    return rows.select(*kept, *map(lead_field, fields)).where("email <> ''")
+    return with_computed(distinct_leads(master, *fields), time=lead_time()).where("time IS NOT NULL")

@@ -13,7 +13,8 @@ from leadmill.functions.times import day_text, exact_seconds_between
 from leadmill.operators.picking import first_per_key
 from leadmill.operators.projection import select_as
 from leadmill.sinks.output import OutputFolder
-from leadmill.sources.leads import EXPORT_ROW, FETCH_ORDER, export_leads, lead_time
+from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, export_leads
+from leadmill.sources.master import lead_time
 from leadmill.sources.tables import stream_table
 from leadmill.storage.scratch import Written
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
