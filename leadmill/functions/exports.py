@@ -39,5 +39,6 @@ def field_of_header(header: str) -> Column:
 def source_type(file_name: str = "file_name") -> Column:
     """The kind of lead that a file holds, as `source_type`, judged by the words in its stem."""
     stem = F.lower(file_stem(file_name))
-    fitting = [F.when(stem.contains(word), kind) for kind, words in SOURCE_TYPE_WORDS.items() for word in words]
-    return F.coalesce(*fitting, F.lit(OTHER_SOURCE)).alias("source_type")
+    kinds = {word: kind for kind, words in SOURCE_TYPE_WORDS.items() for word in words}
+    first_fit = F.array_position(F.array(*map(stem.contains, kinds)), True).cast("int")
+    return F.lit([OTHER_SOURCE, *kinds.values()])[first_fit].alias("source_type")

@@ -60,7 +60,8 @@ def recommend(history: DataFrame, suggestions: int) -> DataFrame:
     best_first = Window.partitionBy("email").orderBy(F.desc_nulls_last("score"), "item")
     ranked = scored.where("taken IS NULL").select("email", F.row_number().over(best_first).alias("rank"), "item")
     chosen = stage(ranked.where(F.col("rank") <= suggestions))
-    return lookup_join(chosen, catalogue, ["item"], spread_by=["email"]).select("email", "rank", "resource")
+    # Numbers beyond the catalogue's end rank last, so dropping them leaves no gap.
+    return lookup_join(chosen, catalogue, ["item"], ["email"], how="inner").select("email", "rank", "resource")
 
 
 def _neighbours(steps: DataFrame, catalogue: DataFrame) -> DataFrame:

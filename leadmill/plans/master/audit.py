@@ -8,7 +8,7 @@ from leadmill.functions.contacts import is_valid_email
 from leadmill.functions.text import cleaned, names_where, non_empty
 from leadmill.functions.times import month_text, parse_time
 from leadmill.operators.joins import lookup_join
-from leadmill.operators.projection import select_as
+from leadmill.operators.projection import select_as, with_computed
 from leadmill.sources.export_rows import export_leads
 from leadmill.sources.master import clean_leads, distinct_leads, lead_time, stored_leads
 from leadmill.sources.sheets import SHEET_ROW, sheet_records
@@ -102,7 +102,7 @@ def sheet_master_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the spreadsheet rows that were added or edited by hand, which the next refresh from the master erases."""
     fields = (*LEAD_KEY, *PERSON_FIELDS)
     records = sheet_records(read_table(spark, input_dir, "sheet_rows"), *fields)
-    records = records.select(*SHEET_ROW, *map(cleaned, fields)).where("email <> ''")
+    records = with_computed(records, **{name: cleaned(name) for name in fields}).where("email <> ''")
     leads = distinct_leads(read_table(spark, input_dir, "master_leads"), *PERSON_FIELDS).select(
         *LEAD_KEY, "lead_id", F.struct(*PERSON_FIELDS).alias("lead")
     )

@@ -4,23 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.fields import LEAD_FIELDS
+from leadmill.functions.text import or_empty
 from leadmill.operators.ordering import number_rows
-from leadmill.plans.master.append import MASTER_COLUMNS
+from leadmill.operators.projection import select_as
 from leadmill.sinks.output import OutputFolder
+from leadmill.sources.csv_files import csv_rows
+from leadmill.storage.scratch import stage_counted
 
-_STRICT_CSV = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true", "escape": '"'}
+
+class UnreadableMaster(ValueError):
+    """A file is no readable CSV file with the 13 lead fields as its header."""
 
 
 def import_master_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a CSV master, one file or a folder of them, into `master_leads` with lead ids in the order of its lines.
 
-    Every value stays text. A header other than the 13 lead fields or a malformed line fails the job, since a master
-    must not lose rows unnoticed.
+    Every value stays text. A faulty file fails the job instead of being skipped, since a master must not lose rows.
     """
-    schema = ", ".join(f"{name} string" for name in LEAD_FIELDS)
-    lines = spark.read.schema(schema).options(**_STRICT_CSV).csv(input_dir)
-    placed = lines.withColumns({"file": F.col("_metadata.file_path"), "line": F.monotonically_increasing_id()})
+    files = spark.read.format("binaryFile").load(input_dir).select("path", "content")
+    fault = F.coalesce("fault", F.when(F.col("header") != F.lit(list(LEAD_FIELDS)), "other_header"))
+    lines = stage_counted(csv_rows(files), fault=F.min(F.concat("path", F.lit(": "), fault)))
+    if lines.metrics["fault"]:
+        raise UnreadableMaster(lines.metrics["fault"])
+    numbered = number_rows(lines.rows.where("row_no IS NOT NULL").drop("header"), ["path", "row_no"], "lead_id")
+    fields = {name: or_empty(F.get("cells", place)) for place, name in enumerate(LEAD_FIELDS)}
     with OutputFolder(spark, output_dir) as output:
-        master = output.replace("master_leads", number_rows(placed, ["file", "line"], "lead_id").select(*MASTER_COLUMNS).fillna(""))
+        master = output.replace("master_leads", select_as(numbered, "lead_id", **fields))
         output.report("master_import", total=master.count)
     return master.rows

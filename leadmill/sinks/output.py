@@ -114,7 +114,7 @@ class OutputFolder:
         rows.write.options(**options).csv(f"{self.path}/{folder}")
         self._set(name, Table([folder], rows.schema.jsonValue(), "csv", options))
 
-    def report(self, name: str, **figures: object) -> None:
+    def report(self, name: str, /, **figures: object) -> None:
         """Log a step's figures and keep them in the commit."""
         log.info("%s: %s", name, figures)
         self.reports[name] = figures

@@ -26,11 +26,9 @@ def lead_fields(rows: DataFrame, fields: Sequence[str], kept: Sequence[Column |
     decoded = rows.withColumn("_header", F.expr("coalesce(slice(header, 1, size(header)), array())"))
     cells = {name: F.get("cells", field_index(name, "_header")) for name in fields if name in FIELD_HEADERS}
     is_url = F.get("_header", field_index("resource", "_header")) == PRODUCT_URL_HEADER
-    leads = (
-        with_computed(decoded, **cells, _is_url=is_url if "resource" in cells else F.lit(False))
-        .withColumns({name: unmarked(name) for name in cells})
-        .withColumns({name: cleaned(name) for name in cells})
-    )
+    located = decoded.withColumns({**cells, "_is_url": is_url if "resource" in cells else F.lit(False)})
+    texts = with_computed(located, **{name: unmarked(name) for name in cells})
+    leads = texts.withColumns({name: cleaned(name) for name in cells})
     derived = {
         "resource": F.expr("if(_is_url, substring_index(resource, '/', -1), resource)"),
         "source_type": source_type(),

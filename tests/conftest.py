@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from leadmill.session import session_builder
 from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS, REMAINDER_EDGES
+from leadmill.sinks.output import OutputFolder
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -82,6 +85,34 @@ def any_input(request, table_folder) -> str:
     return table_folder
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """An input folder of awkward tables."""
+    return write_tables(tmp_path_factory.mktemp("input"), **awkward_tables(2))
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A `with` block in which the run must die at its n-th commit: just before it, or just after."""
+
+    @contextmanager
+    def at_commit(number: int = 1, after: bool = False):
+        commit, calls = OutputFolder.commit, count(1)
+
+        def dying_commit(output):
+            is_fatal = next(calls) == number
+            if after or not is_fatal:
+                commit(output)
+            if is_fatal:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(OutputFolder, "commit", dying_commit)
+            yield
+
+    return at_commit
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder whose name needs escaping in a URI."""

@@ -96,6 +96,8 @@ class _Maker(random.Random):
         text = self.choice(POOLS.get(field, ["misc", "n/a", " N/A"]))
         if field == "email" and self.random() < 0.3:
             text = f"p{self.randrange(60)}@d.example"
+        if field == "company" and self.random() < 0.2:
+            text += self.choice(["s", "a", " AG"])
         if field == "phone" and self.random() < 0.5:
             text = f"555020{self.randrange(70):04d}"
         return self.choice([text] * 12 + [None, "", WIDE_SPACE, f"{NO_BREAK_SPACE}{text}\t", f"{text}\n"])

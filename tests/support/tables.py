@@ -1,5 +1,7 @@
 """Writing small input tables, and reading and comparing rows."""
 
+import csv
+import io
 from collections import Counter
 from pathlib import Path
 
@@ -37,6 +39,12 @@ def read_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def read_csv_parts(folder_uri: str) -> list[list[list[str]]]:
+    """The records of each CSV file in a local folder, in the order of the files' names, read without Spark."""
+    parts = sorted(Path(folder_uri.removeprefix("file:")).glob("part-*.csv"))
+    return [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""), strict=True)) for part in parts]
+
+
 def dicts(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
