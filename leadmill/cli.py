@@ -19,7 +19,7 @@ from leadmill.connectors.transport import Service
 from leadmill.jobs import JOBS
 from leadmill.session import session_builder
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 
 log = logging.getLogger(__name__)
 

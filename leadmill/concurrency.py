@@ -1,14 +1,25 @@
-"""Submitting independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
+"""Keeping all cores busy where Spark by itself would leave some idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run the steps side by side under the caller's job group, wait for all, and return their results in order."""
+    """Run independent Spark actions side by side under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal a compact table out to all cores, ahead of work that costs far more per row than a shuffle.
+
+    Spark sizes tasks by bytes. A table with more splits than there are cores, or a stream, is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)

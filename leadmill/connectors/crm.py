@@ -4,6 +4,8 @@ Spark works out what is owed: one request per contact whose properties change, i
 lead. A few tasks then send it in waves, and each wave's receipts are committed before the next begins.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadmill.concurrency import together
-from leadmill.connectors.crm_client import RECEIPT, deliver_batches
+from leadmill.connectors.crm_client import RECEIPT, RECEIPT_WITH_CALLS, deliver_batches
 from leadmill.connectors.transport import Service
 from leadmill.fields import CONTACT_PROPERTIES
 from leadmill.operators.ids import next_id
@@ -20,11 +22,12 @@ from leadmill.operators.ordering import number_rows
 from leadmill.operators.projection import select_as
 from leadmill.plans.crm.contacts import applied_properties, stored_contacts
 from leadmill.settings import DEFAULT_LIST_ID, require
-from leadmill.sinks.output import OutputFolder, Table
 from leadmill.sources.tables import read_table, working_copy
-from leadmill.storage.scratch import stage_counted
+from leadmill.storage.output_folder import OutputFolder, Table
+from leadmill.storage.scratch import Written, stage_counted
 
 OUTCOMES = ("created", "updated", "unchanged", "failed")
+LOTS = 2**40
 
 
 def crm_live_delivery(
@@ -43,22 +46,22 @@ def crm_live_delivery(
     the working copy `crm_calls`, which the run report and the retry queue read.
     """
     require(crm_url=crm.url, crm_token=crm.token)
+    tables = [read_table(spark, input_dir, name) for name in ("master_leads", "crm_contacts", "list_members")]
     with OutputFolder(spark, output_dir) as output:
         if "crm_receipts" not in output:
-            output.adopt("crm_receipts", Table([], from_arrow_schema(RECEIPT)[:-1].jsonValue()))
-        tables = [read_table(spark, input_dir, name) for name in ("master_leads", "crm_contacts", "list_members")]
+            output.adopt("crm_receipts", Table([], from_arrow_schema(RECEIPT).jsonValue()))
         log = working_copy(output, input_dir, "crm_calls", required=False)
-        owed, run_id = together(
+        owed, run_id, call_id = together(
             spark,
-            lambda: stage_counted(outbox(*tables, output.read("crm_receipts"), list_id)),
+            lambda: stage_counted(_in_lots(outbox(*tables, output.read("crm_receipts"), list_id))),
             lambda: next_id("run_id", log),
+            lambda: next_id("call_id", log),
         )
-        totals = dict.fromkeys(OUTCOMES, 0)
+        totals = Counter(dict.fromkeys((*OUTCOMES, "calls"), 0))
         output.report("crm_delivery", run_id=run_id, owed=owed.count, **totals)
-        waves = ceil(owed.count / contacts_per_wave)
-        for wave in range(waves):
-            outcomes = _send_wave(output, owed.rows.where(F.pmod(F.xxhash64("email"), waves) == wave), crm, list_id, run_id)
-            totals = {outcome: totals[outcome] + outcomes[outcome] for outcome in OUTCOMES}
+        for wave in _waves(owed, contacts_per_wave):
+            sent = _send(wave, crm, list_id)
+            totals.update(sent.metrics, calls=_record(output, sent.rows, run_id, call_id + totals["calls"]))
             output.report("crm_delivery", run_id=run_id, owed=owed.count, **totals)
             output.commit()
     return output.read("crm_receipts").drop("saved_digest")
@@ -90,22 +93,33 @@ def outbox(
     return described.withColumns(needs).where("needs_save OR needs_list").drop("is_news")
 
 
-def _send_wave(output: OutputFolder, owed: DataFrame, crm: Service, list_id: str | None, run_id: int) -> dict[str, int]:
-    log = output.read("crm_calls")
-    sending = owed.repartition(crm.connections, "email").mapInArrow(
-        partial(deliver_batches, crm, list_id), from_arrow_schema(RECEIPT)
-    )
-    # Staging makes the calls exactly here, and not again for each reader of the receipts.
-    sent, first_call_id = together(
-        output.spark,
-        lambda: stage_counted(sending, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}),
-        lambda: next_id("call_id", log),
+def _in_lots(owed: DataFrame) -> DataFrame:
+    """A wave is a range of lots. Sorting by lot lets its scan skip the other waves' pages."""
+    return owed.withColumn("lot", F.pmod(F.xxhash64("email"), LOTS)).sortWithinPartitions("lot")
+
+
+def _waves(owed: Written, contacts_per_wave: int) -> Iterator[DataFrame]:
+    waves = ceil(owed.count / contacts_per_wave)
+    for wave in range(waves):
+        yield owed.rows.where(F.col("lot").between(wave * LOTS // waves, (wave + 1) * LOTS // waves - 1))
+
+
+def _send(wave: DataFrame, crm: Service, list_id: str | None) -> Written:
+    """Staging makes the calls exactly here, and not again for each reader of the receipts."""
+    sending = wave.repartition(crm.connections, "email").mapInArrow(
+        partial(deliver_batches, crm, list_id), from_arrow_schema(RECEIPT_WITH_CALLS)
     )
-    calls = sent.rows.select("email", F.posexplode("calls").alias("turn", "call")).select("email", "turn", "call.*")
+    return stage_counted(sending, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES})
+
+
+def _record(output: OutputFolder, sent: DataFrame, run_id: int, first_call_id: int) -> int:
+    """Write a wave's receipts and log its calls, whose number is returned."""
+    calls = sent.select("email", F.posexplode("calls").alias("turn", "call"))
+    calls = calls.select(F.lit(run_id).cast("bigint").alias("run_id"), "email", "turn", "call.*")
     numbered = number_rows(calls, ["called_at", "email", "turn"], "call_id", first_call_id)
-    together(
+    logged, _ = together(
         output.spark,
-        lambda: output.append("crm_calls", numbered.withColumn("run_id", F.lit(run_id).cast("bigint")).select(*log.columns)),
-        lambda: output.upsert("crm_receipts", sent.rows.drop("calls"), ["email"]),
+        lambda: output.append("crm_calls", numbered.select(*output.read("crm_calls").columns)),
+        lambda: output.upsert("crm_receipts", sent.drop("calls"), ["email"]),
     )
-    return sent.metrics
+    return logged.count

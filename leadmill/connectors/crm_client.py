@@ -23,16 +23,8 @@ _CALL = pa.struct(
         "response": pa.string(),
     }
 )
-RECEIPT = pa.schema(
-    {
-        "email": pa.string(),
-        "crm_id": pa.string(),
-        "saved_digest": pa.string(),
-        "enrolled_in": pa.string(),
-        "outcome": pa.string(),
-        "calls": pa.list_(_CALL),
-    }
-)
+RECEIPT = pa.schema(dict.fromkeys(("email", "crm_id", "saved_digest", "enrolled_in", "outcome"), pa.string()))
+RECEIPT_WITH_CALLS = RECEIPT.append(pa.field("calls", pa.list_(_CALL)))
 
 
 def deliver_batches(crm: Service, list_id: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +37,7 @@ def deliver_batches(crm: Service, list_id: str | None, batches: Iterator[pa.Reco
                 if contact["needs_save"]:
                     client.save(contact)
             client.enrol([contact for contact in contacts if contact["needs_list"] and _has_vid(contact)], list_id)
-            yield pa.RecordBatch.from_pylist(contacts, RECEIPT)
+            yield pa.RecordBatch.from_pylist(contacts, RECEIPT_WITH_CALLS)
 
 
 def _has_vid(contact: dict) -> bool:
@@ -66,7 +58,8 @@ class _Client:
             return
         path = LIST_ADD_PATH.format(list_id=quote(list_id, safe=""))
         payload = {"vids": [int(contact["crm_id"]) for contact in contacts]}
-        if self._crm.patiently(lambda: self._call(contacts, LIST_ADD, "POST", path, payload)).status in LIST_ADD_SUCCESS:
+        answer = self._crm.patiently(lambda: self._call(contacts, LIST_ADD, "POST", path, payload))
+        if answer.status in LIST_ADD_SUCCESS:
             for contact in contacts:
                 contact["enrolled_in"] = list_id
 

@@ -18,13 +18,17 @@ from leadmill.operators.ordering import number_rows
 from leadmill.operators.projection import select_as
 from leadmill.plans.portal.pages import dashboard_frames, lead_links, navigation_targets, panel_keys
 from leadmill.settings import require
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.html_elements import page_elements
 from leadmill.sources.tables import working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage
 
+PAGE_ORDER = ("account_id", "fetched_at", "url")
 
-def portal_live_fetch(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, portal: Portal) -> DataFrame:
+
+def portal_live_fetch(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, portal: Portal
+) -> DataFrame:
     """Sign in to every account in `lead_keys`, and fetch its pages and the workbook of every key, found or configured.
 
     Every answer, good or not, is added to the working copies `panel_pages` and `download_responses`, so the output
@@ -75,7 +79,8 @@ def _fetch(wanted: DataFrame, portal: Portal) -> DataFrame:
 
 
 def _as_pages(answers: DataFrame) -> DataFrame:
-    return answers.withColumns({"page_kind": F.col("kind"), "html": F.make_valid_utf8(F.col("body").cast("string"))})
+    html = F.make_valid_utf8(F.col("body").cast("string"))
+    return answers.withColumn("html", html).withColumnRenamed("kind", "page_kind").drop("body")
 
 
 def _loaded(answers: DataFrame) -> DataFrame:
@@ -85,10 +90,11 @@ def _loaded(answers: DataFrame) -> DataFrame:
 def _store_pages(output: OutputFolder, input_dir: str, answers: DataFrame) -> int:
     """An account's pages of this run are one visit."""
     stored = working_copy(output, input_dir, "panel_pages", required=False)
+    accounts = answers.select("account_id").distinct()
     pages, visits = together(
         output.spark,
-        lambda: number_rows(_as_pages(answers).drop("body"), ["account_id", "fetched_at", "url"], "page_id", next_id("page_id", stored)),
-        lambda: number_rows(answers.select("account_id").distinct(), ["account_id"], "visit_id", next_id("visit_id", stored)),
+        lambda: number_rows(_as_pages(answers), PAGE_ORDER, "page_id", next_id("page_id", stored)),
+        lambda: number_rows(accounts, ["account_id"], "visit_id", next_id("visit_id", stored)),
     )
     return output.append("panel_pages", pages.join(visits, "account_id").select(*stored.columns)).count
 

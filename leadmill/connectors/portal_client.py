@@ -42,7 +42,8 @@ class Portal(Service):
 def fetch_batches(portal: Portal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fetch rows `(account_id, kind, base, href)`, sorted by account. Cookies and passwords never leave the task."""
     wanted = (row for batch in batches for row in batch.to_pylist())
-    answers = (answer for account, rows in groupby(wanted, itemgetter("account_id")) for answer in _visit(portal, account, rows))
+    accounts = groupby(wanted, itemgetter("account_id"))
+    answers = (answer for account_id, rows in accounts for answer in _visit(portal, account_id, rows))
     for some in batched(answers, ANSWERS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), ANSWER)
 
@@ -84,4 +85,5 @@ def _sign_in(portal: Portal, session: Session, account_id: int) -> Exchange:
         if element["in_form"] and element.get("type", "").lower() == "hidden" and element.get("name")
     }
     body = urlencode(fields | dict(zip(CREDENTIAL_FIELDS, credentials))).encode()
-    return exchange(session, Request("POST", portal.signin_url, {"Content-Type": "application/x-www-form-urlencoded"}, body))
+    headers = {"Content-Type": "application/x-www-form-urlencoded"}
+    return exchange(session, Request("POST", portal.signin_url, headers, body))

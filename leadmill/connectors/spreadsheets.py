@@ -12,8 +12,8 @@ from leadmill.connectors.transport import Exchange, Service, Session, exchange
 from leadmill.fields import LEAD_FIELDS
 from leadmill.plans.master.publish import sheet_grid
 from leadmill.settings import require
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 
 VALUES_PATH = "/v4/spreadsheets/{spreadsheet}/values/{cells}"
 SYNCED_COLUMNS = "A:M"
@@ -56,7 +56,12 @@ def sheet_live_publish(
 
 
 def sheet_live_fetch(
-    spark: SparkSession, output_dir: str | None = None, *, sheets: Service, spreadsheets: Sequence[str], tab: str = "Sheet1"
+    spark: SparkSession,
+    output_dir: str | None = None,
+    *,
+    sheets: Service,
+    spreadsheets: Sequence[str],
+    tab: str = "Sheet1",
 ) -> DataFrame:
     """Fetch the synced columns of each spreadsheet into `sheet_rows`; `sheet_id` is its place in the list, from 1."""
     require(sheets_url=sheets.url, sheets_token=sheets.token)

@@ -33,7 +33,8 @@ def engagement_clusters(spark: SparkSession, input_dir: str, *, audiences: int =
 
 
 def _nearest(centres: list) -> Column:
-    distances = F.array(
-        *[F.expr(" + ".join(f"pow(log1p({name}) - {at:.17e}, 2)" for name, at in zip(COUNTED_TYPES, centre))) for centre in centres]
-    )
+    def squared_distance(centre) -> Column:
+        return F.expr(" + ".join(f"pow(log1p({name}) - {at:.17e}, 2)" for name, at in zip(COUNTED_TYPES, centre)))
+
+    distances = F.array(*map(squared_distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

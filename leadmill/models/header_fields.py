@@ -34,14 +34,18 @@ def header_field_model(spark: SparkSession, input_dir: str, *, cutoff: date = da
     columns = (
         clues.join(F.broadcast(_log_likelihoods(clues)), ["kind", "bucket"], "left")
         .groupBy(*COLUMN, "known_field", "held_out")
-        .agg(F.count_if(F.col("kind") == 0).alias("filled_cells"), F.greatest(*totals)["field"].alias("predicted_field"))
+        .agg(
+            F.count_if(F.col("kind") == 0).alias("filled_cells"), F.greatest(*totals)["field"].alias("predicted_field")
+        )
     )
     return columns.select(*COLUMN, "filled_cells", "known_field", "held_out", "predicted_field")
 
 
 def _filled_cells(rows: DataFrame, cutoff: date) -> DataFrame:
     """Every filled cell under a header, once, as its column and its `clues`."""
-    late_exports = rows.where(F.col("fetched_at") >= moment(cutoff)).selectExpr("export_id", "true AS is_late").distinct()
+    late_exports = (
+        rows.where(F.col("fetched_at") >= moment(cutoff)).selectExpr("export_id", "true AS is_late").distinct()
+    )
     once_each = rows.select(*EXPORT_ROW, F.col("header").alias("headers"), "cells").distinct()
     marked = lookup_join(once_each, late_exports, ["export_id"], ["row_no"], hot=find_hot_keys(rows, ["export_id"]))
     cells = marked.select("*", F.posexplode("headers").alias("place", "header"))

@@ -25,7 +25,9 @@ def quote_propensity(spark: SparkSession, input_dir: str, *, cutoff: date = date
     features = _features()
     snapshots = stage(_snapshots(dated_leads(read_table(spark, input_dir, "master_leads"), "source_type"), cutoff))
     score = fit_probability(snapshots.where("quarters_back > 0").withColumnRenamed("quoted", "label"), list(features))
-    return select_as(snapshots.where("quarters_back = 0"), "email", "past_leads", "past_quotations", "quoted", score=score)
+    return select_as(
+        snapshots.where("quarters_back = 0"), "email", "past_leads", "past_quotations", "quoted", score=score
+    )
 
 
 def _snapshots(leads: DataFrame, cutoff: date) -> DataFrame:

@@ -8,10 +8,9 @@ Three facts keep the pairs of a giant basket from being spelt out, without leavi
 - Any other large basket is cut into blocks, and each two blocks are counted as a unit of work of their own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.concurrency import together
 from leadmill.operators.projection import select_as
 from leadmill.storage.scratch import stage, stage_counted
 
@@ -25,15 +24,8 @@ def frequent_pairs(contents: DataFrame, min_shared: int, block_items: int = BLOC
     The columns are `item_a`, which sorts before `item_b`, `shared`, `baskets_a`, `baskets_b` and `lift`.
     """
     contents = stage(contents.distinct())
-    per_basket = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes, largest = together(
-        contents.sparkSession,
-        lambda: stage_counted(per_basket),
-        lambda: per_basket.orderBy(F.desc("size"), "basket").limit(min(min_shared - 1, MAX_GIANTS)).collect(),
-    )
-    giant_bit = F.coalesce(
-        *[F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(largest)], F.lit(0)
-    ).cast("bigint")
+    sizes = stage_counted(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    giant_bit = _giant_bit(sizes.rows, min(min_shared - 1, MAX_GIANTS))
     items = stage(
         contents.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.bit_or(giant_bit).alias("giants"))
@@ -41,12 +33,12 @@ def frequent_pairs(contents: DataFrame, min_shared: int, block_items: int = BLOC
         .withColumn("id", F.monotonically_increasing_id())
     )
     large = sizes.rows.where(F.col("size") > block_items)
-    ordinary = contents.where(giant_bit == 0).join(items, "item").join(large, "basket", "left")
+    ordinary = contents.where(giant_bit == 0).join(large, "basket", "left").join(items, "item")
     block = F.pmod(F.hash("item"), F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1)))
     counted = _count_pairs(ordinary.groupBy("basket", block.alias("block")).agg(F.collect_list("id").alias("ids")))
 
-    for end in ("low", "high"):
-        counted = counted.join(items.select("id", F.struct("item", "baskets", "giants")).toDF(f"{end}_id", end), f"{end}_id")
+    details = items.select("id", F.struct("item", "baskets", "giants"))
+    counted = counted.join(details.toDF("low_id", "low"), "low_id").join(details.toDF("high_id", "high"), "high_id")
     shared = F.col("ordinary") + F.bit_count(F.col("low.giants").bitwiseAND(F.col("high.giants")))
     pairs = select_as(counted, shared=shared, a=F.least("low", "high"), b=F.greatest("low", "high"))
     return pairs.where(F.col("shared") >= min_shared).selectExpr(
@@ -59,6 +51,13 @@ def frequent_pairs(contents: DataFrame, min_shared: int, block_items: int = BLOC
     )
 
 
+def _giant_bit(sizes: DataFrame, giants: int) -> Column:
+    """For each of the largest baskets a bit of its own, and 0 for all others."""
+    largest = sizes.orderBy(F.desc("size"), "basket").limit(giants).collect()
+    bits = [F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(largest)]
+    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+
+
 def _count_pairs(blocks: DataFrame) -> DataFrame:
     """Count the baskets per pair of ids, within each block and between the blocks of a basket."""
     within = blocks.selectExpr("ids", "ids AS other_ids", "true AS same_block")

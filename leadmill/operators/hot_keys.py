@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +11,34 @@ from leadmill.settings import HOT_KEY_ROWS
 
 # Only the largest keys get special treatment. Any other key holds less than 1/2000 of the rows.
 MAX_HOT_KEYS = 2_000
-MAX_PIECES = 16_384
+# A key at the limit is cut into this many pieces, unless all hot keys together would then have too many.
+PIECES_AT_LIMIT = 8
+MAX_PIECES = 32_768
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the largest keys, and into how many pieces to cut them. It steers balance, never results."""
+    """Into how many pieces to cut each of the largest keys, by its hash. It steers balance, never results."""
 
-    hashes: tuple[int, ...]
-    pieces: int
+    pieces: dict[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in self.pieces)})")
 
+    def pieces_of(self, keys: Sequence[str]) -> Column:
+        """The number of pieces of a row's key; 1 unless it is hot."""
+        entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in self.pieces.items())
+        return F.when(self.holds(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per key, reading only the key columns and shuffling only their hashes."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-    pieces = min(MAX_PIECES, 8 * largest[0].size // limit) if largest else 1
-    return HotKeys(tuple(row.key_hash for row in largest), pieces)
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
+    largest = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect())
+    piece_rows = max(limit / PIECES_AT_LIMIT, sum(largest.values()) / MAX_PIECES)
+    return HotKeys({key_hash: ceil(size / piece_rows) for key_hash, size in largest.items()})

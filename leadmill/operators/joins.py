@@ -27,7 +27,7 @@ def lookup_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    pieces = F.when(hot.holds(keys), hot.pieces).otherwise(1)
+    pieces = hot.pieces_of(keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -8,6 +8,9 @@ all its shortenings, and texts filed together are linked to one of their number.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.concurrency import across_cores
+from leadmill.storage.scratch import stage
+
 
 def text_id(text: Column | str) -> Column:
     """A 128-bit digest that stands for a text of any length in shuffles."""
@@ -16,8 +19,9 @@ def text_id(text: Column | str) -> Column:
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links `(a, b)` between `text_id`s that connect the distinct values of `text` just as all one-edit pairs would."""
+    nodes = across_cores(stage(texts.select("text", text_id("text").alias("a"))))
     # Leaving out position 0 leaves the whole text.
-    gaps = texts.select("text", text_id("text").alias("a"), F.explode(F.sequence(F.lit(0), F.length("text"))).alias("gap"))
+    gaps = nodes.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
     shortened = gaps.select("a", "gap", text_id(F.expr("left(text, gap - 1) || substr(text, gap + 1)")).alias("rest"))
     # A shortening is shared by at most one text per position and letter of the alphabet.
     whole_text = F.max(F.when(F.col("gap") == 0, F.col("a"))).over(Window.partitionBy("rest"))

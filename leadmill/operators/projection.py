@@ -1,7 +1,6 @@
 """Helpers for shaping rows without a shuffle."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.concurrency import across_cores
 from leadmill.settings import BROADCAST_KEYS
 from leadmill.storage.scratch import stage, stage_counted
 
@@ -27,7 +28,7 @@ def jaccard_join(sets: DataFrame, threshold: float, signature_tokens: int | None
     """
     share = Fraction(threshold).limit_denominator(1_000)
     named = stage_counted(sets.withColumn("id", F.monotonically_increasing_id()), tokens=F.sum(F.size("tokens")))
-    ranked = stage(_rarest_first(named.rows, named.metrics["tokens"] or 0))
+    ranked = stage(_rarest_first(across_cores(named.rows), named.metrics["tokens"] or 0))
     width = signature_tokens or (2 if named.count < MANY_SETS else 3)
 
     size = F.col("size")
@@ -74,9 +75,10 @@ def _signatures(sets: DataFrame, share: Fraction, width: int, is_small: Column,
     chosen = sets.withColumn("width", F.explode(widths)).selectExpr("*", "0 AS misses", "0L AS signature")
     allowed_misses = f"int(size * {share.denominator - share.numerator} div {share.denominator})"
     for taken in range(width):
-        chosen = chosen.withColumn(
-            "misses", F.expr(f"explode(sequence(misses, if({taken} < width, {allowed_misses}, misses)))")
-        ).withColumn("signature", F.expr(f"xxhash64(signature, if({taken} < width, get(ordered, misses + {taken}), 0))"))
+        # Each token is chosen at or after the place behind the last one; a narrower signature is left as it is.
+        misses = F.expr(f"explode(sequence(misses, if({taken} < width, {allowed_misses}, misses)))")
+        token = F.expr(f"if({taken} < width, get(ordered, misses + {taken}), 0)")
+        chosen = chosen.withColumn("misses", misses).withColumn("signature", F.xxhash64("signature", token))
     return chosen.select("signature", "id", "size", "misses", "bits")
 
 

@@ -21,9 +21,9 @@ from leadmill.operators.joins import lookup_join
 from leadmill.operators.ordering import next_event
 from leadmill.operators.projection import select_as
 from leadmill.settings import DEFAULT_LIST_ID
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.master import clean_leads, distinct_leads
 from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage
 
 CALL_ORDER = ("called_at", "call_id")
@@ -99,10 +99,11 @@ def list_add_requests(
     The payloads are written to `list_requests`; contacts whose answer held no usable id go to `unusable_ids`.
     """
     owed = stage(owed_list_additions(read_table(spark, input_dir, "crm_calls")))
+    usable = owed.where("vid IS NOT NULL").withColumn("list_id", F.lit(list_id))
     with OutputFolder(spark, output_dir) as output:
         requests, unusable = together(
             spark,
-            lambda: output.replace("list_requests", owed.where("vid IS NOT NULL").withColumn("list_id", F.lit(list_id))),
+            lambda: output.replace("list_requests", usable),
             lambda: output.replace("unusable_ids", owed.where("vid IS NULL").drop("vid", "payload")),
         )
         output.report("list_requests", list_id=list_id, requests=requests.count, unusable_ids=unusable.count)

@@ -1,9 +1,9 @@
 WITH clean_contacts AS (
     SELECT contact_id, lower(trim(email, $WHITE_SPACE)) AS email_key,
         row_number() OVER (ORDER BY updated_at DESC, contact_id) AS place,
-        nullif(trim(
-            COLUMNS(['firstname', 'lastname', 'company', 'phone', 'country', 'state', 'state_region', 'city', 'address']),
-            $WHITE_SPACE), '')
+        nullif(trim(COLUMNS([
+            'firstname', 'lastname', 'company', 'phone', 'country', 'state', 'state_region', 'city', 'address'
+        ]), $WHITE_SPACE), '')
     FROM crm_contacts
 )
 SELECT email_key, count(*) AS contacts, min(contact_id) AS survivor_id,

@@ -11,10 +11,10 @@ from leadmill.functions.times import moment
 from leadmill.operators.projection import select_as
 from leadmill.plans.crm.contacts import stored_contacts, stored_ids
 from leadmill.settings import DEFAULT_LIST_ID, DEFAULT_RUN_TIME, require
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.master import clean_leads
 from leadmill.sources.sheets import sheet_records
 from leadmill.sources.tables import read_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written
 
 

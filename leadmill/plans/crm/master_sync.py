@@ -23,9 +23,9 @@ from leadmill.plans.crm.contacts import (
 )
 from leadmill.plans.crm.lists import enrol
 from leadmill.settings import DEFAULT_LIST_ID, DEFAULT_RUN_TIME
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.master import clean_leads
 from leadmill.sources.tables import read_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 
 PLAN_ACTIONS = ("create", "update", "skip")
 

@@ -10,9 +10,9 @@ from leadmill.operators.joins import lookup_join
 from leadmill.operators.picking import first_filled, last_filled
 from leadmill.operators.projection import select_as
 from leadmill.plans.crm.contacts import lead_properties
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.master import clean_leads
 from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 
 # The headers by which a CRM's contact import recognises its columns.
 IMPORT_HEADERS = {

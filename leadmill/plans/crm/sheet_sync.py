@@ -22,9 +22,9 @@ from leadmill.operators.ids import next_id
 from leadmill.operators.picking import last_filled
 from leadmill.plans.crm.contacts import contacts_after, overlay, stored_ids, with_new_ids
 from leadmill.settings import DEFAULT_RUN_TIME, require
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.sheets import SHEET_ROW, sheet_records
 from leadmill.sources.tables import read_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage_counted
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ RECORD_PROPERTIES = ("firstname", "lastname", *CARRIED_FIELDS, *SHEET_ORIGIN_PRO
 
 
 def sheet_contacts_read(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read ragged spreadsheet grids into records with the 13 lead fields, as written; rows without an email are left."""
+    """Read every spreadsheet row that has an email into the 13 lead fields, each exactly as written."""
     return sheet_records(read_table(spark, input_dir, "sheet_rows"), *LEAD_FIELDS).where("email <> ''")
 
 
@@ -113,7 +113,8 @@ def _apply_records(records: DataFrame, contacts: DataFrame, run_time: datetime)
         .agg(*[last_filled(name, "sheet_order").alias(name) for name in RECORD_PROPERTIES])
     )
     properties = (*CONTACT_PROPERTIES, *SHEET_MARKS)
-    return overlay(_marked(changes, run_time), contacts, properties).select("email", "action", "contact_id", *properties)
+    synced = overlay(_marked(changes, run_time), contacts, properties)
+    return synced.select("email", "action", "contact_id", *properties)
 
 
 def sheet_sync_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,7 +123,8 @@ def sheet_sync_report(spark: SparkSession, input_dir: str) -> DataFrame:
     An unknown email is created by the first sheet that has it; all its other records are updates.
     """
     grid = read_table(spark, input_dir, "sheet_rows")
-    records = sheet_records(grid, "email").select("sheet_id", (F.col("email") == "").alias("is_empty"), cleaned("email"))
+    is_empty = (F.col("email") == "").alias("is_empty")
+    records = sheet_records(grid, "email").select("sheet_id", is_empty, cleaned("email"))
     first_sheets = records.where("email <> ''").groupBy("email").agg(F.min("sheet_id").alias("sheet_id"))
     creations = first_sheets.join(stored_ids(read_table(spark, input_dir, "crm_contacts")), "email", "left")
     outcome = F.when(F.col("is_empty"), "skipped").when(F.col("email") == "", "error").otherwise("applied")

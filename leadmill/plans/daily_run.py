@@ -13,9 +13,9 @@ from leadmill.plans.exports.files import convert_downloads, converted_files, sav
 from leadmill.plans.master.consolidate import Consolidation, export_master, merge_csv_files
 from leadmill.plans.master.publish import export_sheet, header_row, in_master_order
 from leadmill.settings import DEFAULT_LIST_ID, DEFAULT_RUN_TIME, require
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_files import is_csv
 from leadmill.sources.tables import read_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import pin
 
 

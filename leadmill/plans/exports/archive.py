@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.exports import source_type
 from leadmill.functions.times import moment
-from leadmill.sources.tables import SCHEMAS, read_table
-from leadmill.storage.scratch import fresh_folder
+from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 
 FOLDER_COLUMNS = ("source_type", "fetch_day")
 
@@ -16,29 +16,26 @@ FOLDER_COLUMNS = ("source_type", "fetch_day")
 def raw_export_archive(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, day: date | None = None
 ) -> DataFrame:
-    """File the export rows under `export_archive/source_type=…/fetch_day=…` and count what the archive then holds.
+    """File each export row once in `export_archive`, by source type and fetch day, and count what it then holds.
 
-    With `day`, only that day is loaded. Loading a day again replaces that day's folders and no others.
+    With `day`, only that day is loaded. Loading a day again replaces that day's folders and no others, in one
+    commit, so a restart leaves no row twice.
     """
     rows = read_table(spark, input_dir, "export_rows")
     if day is not None:
         rows = rows.where((F.col("fetched_at") >= moment(day)) & (F.col("fetched_at") < moment(day + timedelta(1))))
-    archive_dir = f"{output_dir or fresh_folder(spark, 'output')}/export_archive"
-    archive_rows(rows, archive_dir)
-    return archive_contents(read_archive(spark, archive_dir))
+    with OutputFolder(spark, output_dir) as output:
+        output.replace_partitions("export_archive", _with_folder_columns(rows.distinct()), FOLDER_COLUMNS)
+    return archive_contents(read_archive(output))
 
 
-def archive_rows(rows: DataFrame, archive_dir: str) -> None:
-    """Write each row once. Folders are swapped in only when the job commits, so a restart leaves no row twice."""
-    filed = rows.distinct().select("*", source_type(), F.col("fetched_at").cast("date").alias("fetch_day"))
-    # Rebalancing gives a small day one file and splits a large day over many tasks.
-    writer = filed.hint("rebalance", *FOLDER_COLUMNS).write.partitionBy(*FOLDER_COLUMNS)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(archive_dir)
+def read_archive(output: OutputFolder, day: date | None = None) -> DataFrame:
+    """The archived rows of all days, or of one day from that day's folders alone."""
+    return _with_folder_columns(output.read("export_archive", partition=None if day is None else f"fetch_day={day}"))
 
 
-def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The archived rows; a filter on source type or fetch day reads only those folders."""
-    return spark.read.schema(f"{SCHEMAS['export_rows']}, source_type string, fetch_day date").parquet(archive_dir)
+def _with_folder_columns(rows: DataFrame) -> DataFrame:
+    return rows.select("*", source_type(), F.col("fetched_at").cast("date").alias("fetch_day"))
 
 
 def archive_contents(archive: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.concurrency import together
+from leadmill.concurrency import across_cores, together
 from leadmill.functions.exports import field_index, source_type
 from leadmill.functions.links import CSV_ENDING, with_ending
 from leadmill.functions.text import or_empty
@@ -13,8 +13,6 @@ from leadmill.functions.times import SECONDS_PER_DAY, moment, seconds_between
 from leadmill.operators.picking import last_per_key
 from leadmill.operators.projection import select_as
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sinks.named_files import write_account_files
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_files import (
     FILE_COLUMNS,
     csv_file_rows,
@@ -27,6 +25,8 @@ from leadmill.sources.export_rows import with_reject_reason
 from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
+from leadmill.storage.named_files import write_account_files
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage
 
 
@@ -123,7 +123,7 @@ def workbooks_to_csv(spark: SparkSession, input_dir: str, output_dir: str | None
 def convert_downloads(files: DataFrame) -> DataFrame:
     """Every workbook among the downloads with its CSV file's name and bytes, or with its fault. Parsed only once."""
     csv_name = F.when(F.isnull("fault"), with_ending("file_name", CSV_ENDING))
-    return stage(convert_workbooks(files.where(is_workbook())).withColumn("csv_name", csv_name))
+    return stage(convert_workbooks(across_cores(files.where(is_workbook()))).withColumn("csv_name", csv_name))
 
 
 def converted_files(conversions: DataFrame) -> DataFrame:

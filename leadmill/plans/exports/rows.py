@@ -10,9 +10,9 @@ from leadmill.functions.exports import field_index, field_of_header, source_type
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import import_stamp
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_rows import EXPORT_ROW, export_leads, lead_fields, with_reject_reason
 from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 
 
 def lead_normalize(spark: SparkSession, input_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -36,10 +36,12 @@ def contact_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
 def weekly_lead_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count leads and first-time contacts per source type and week, empty weeks included, with a four-week mean."""
     leads = dated_leads(read_table(spark, input_dir, "master_leads"), "source_type")
-    per_contact_week = leads.groupBy("email", "source_type", F.trunc(F.col("time").cast("date"), "week").alias("week_start")).agg(
-        F.count("*").alias("leads"), F.min(F.struct("time", "lead_id")).alias("earliest")
-    )
     cell = ("source_type", "week_start")
+    per_contact_week = (
+        leads.withColumn("week_start", F.trunc(F.col("time").cast("date"), "week"))
+        .groupBy("email", *cell)
+        .agg(F.count("*").alias("leads"), F.min(F.struct("time", "lead_id")).alias("earliest"))
+    )
     debuts = per_contact_week.groupBy("email").agg(F.min_by(F.struct(*cell), "earliest").alias("cell"))
     weeks = stage_counted(
         per_contact_week.selectExpr(*cell, "leads", "0 AS new_contacts")
@@ -50,9 +52,8 @@ def weekly_lead_trend(spark: SparkSession, input_dir: str) -> DataFrame:
         last=F.max("week_start"),
     )
     span = [F.lit(weeks.metrics[end]).cast("date") for end in ("first", "last")]
-    calendar = select_as(
-        weeks.rows.select("source_type").distinct(), "*", week_start=F.explode(F.sequence(*span, F.expr("INTERVAL 7 DAYS")))
-    )
+    every_week = F.explode(F.sequence(*span, F.expr("INTERVAL 7 DAYS")))
+    calendar = weeks.rows.select("source_type").distinct().withColumn("week_start", every_week)
     # Times lie within two centuries, so a type's window holds about ten thousand rows at most.
     four_weeks = Window.partitionBy("source_type").orderBy("week_start").rowsBetween(-3, Window.currentRow)
     filled = calendar.join(weeks.rows, list(cell), "left").fillna(0)
@@ -93,7 +94,8 @@ def quote_attribution(spark: SparkSession, input_dir: str, *, window_days: int =
     source_type, time, mark = F.col("source_type"), F.col("time"), F.col("mark")
     # At equal times marks sort before touches: a window includes its start and excludes its end.
     opens, closes, touches = range(3)
-    marks = F.when(source_type == QUOTATION, F.lit([opens, closes])).when(source_type.isin(*TOUCH_TYPES), F.lit([touches]))
+    is_quote, is_touch = source_type == QUOTATION, source_type.isin(*TOUCH_TYPES)
+    marks = F.when(is_quote, F.lit([opens, closes])).when(is_touch, F.lit([touches]))
     timeline = select_as(
         dated_leads(master, "source_type").withColumn("mark", F.explode(marks)),
         "email",

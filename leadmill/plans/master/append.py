@@ -14,10 +14,10 @@ from leadmill.operators.ordering import number_rows
 from leadmill.operators.projection import select_as
 from leadmill.plans.master.dedup import first_fetched
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, lead_fields
 from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage_counted
 
 MASTER_COLUMNS = ("lead_id", *LEAD_FIELDS)

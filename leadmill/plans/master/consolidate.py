@@ -13,11 +13,11 @@ from leadmill.plans.exports.files import unreadable_files
 from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
 from leadmill.plans.master.publish import in_master_order
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_files import csv_file_rows, opens_file
 from leadmill.sources.export_rows import export_leads, lead_fields, with_reject_reason
 from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage_counted
 
 FILE_ORDER = ("source_file", "file_id", "row_no")

@@ -1,5 +1,7 @@
 """Profiles of the master from mergeable sketches, whose size does not grow with the data."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
 LAG_QUANTILES = {"p50_lag": 0.5, "p90_lag": 0.9, "p99_lag": 0.99}
 WATCHED_FIELDS = ("email", "phone", "company", "resource")
+# A frequent-items sketch that tracks k values is off by at most this many k-ths of the rows.
+SKETCH_ERROR = 3.5
+# Task sketches are first merged in this many groups, so that no single task has to read them all.
+MERGE_GROUPS = 512
 
 
 def approx_segment_reach(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,8 +56,22 @@ def approx_import_lag(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def frequent_lead_values(spark: SparkSession, input_dir: str, *, min_share: float = 0.005) -> DataFrame:
-    """Find the emails, phones, companies and resources that fill at least `min_share` of the master's rows."""
-    master = read_table(spark, input_dir, "master_leads")
-    values = master.select(*map(cleaned, WATCHED_FIELDS)).unpivot([], list(WATCHED_FIELDS), "field", "field_value")
-    counts = values.where("field_value <> ''").groupBy("field", "field_value").agg(F.count("*").alias("est_rows"))
-    return counts.where(F.col("est_rows") / master.agg(F.count("*")).scalar() >= min_share)
+    """Find the emails, phones, companies and resources that fill at least `min_share` of the master's rows.
+
+    One pass fills frequent-items sketches whose counts are too high by less than a tenth of that share, and never
+    too low. No such value is missed; one that falls just short may be listed too.
+    """
+    tracked = ceil(SKETCH_ERROR / (min_share / 10))
+    values = read_table(spark, input_dir, "master_leads").select(*map(cleaned, WATCHED_FIELDS))
+    merged_in_groups = values.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("all_rows"),
+        *[F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in WATCHED_FIELDS],
+    )
+    sketches = (
+        merged_in_groups.unpivot("all_rows", list(WATCHED_FIELDS), "field", "sketch")
+        .groupBy("field")
+        .agg(F.sum("all_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    )
+    leaders = sketches.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {ceil(2 / min_share)}))")
+    frequent = leaders.where((F.col("item") != "") & (F.col("count") / F.col("all_rows") >= min_share))
+    return frequent.selectExpr("field", "item AS field_value", "count AS est_rows")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from leadmill.fields import LEAD_FIELDS
 from leadmill.operators.ordering import number_rows
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.master import MASTER_ORDER, lead_age, stored_leads
 from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 
 
 def publish_master_sheet(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from leadmill.fields import LEAD_FIELDS
 from leadmill.functions.text import or_empty
 from leadmill.operators.ordering import number_rows
 from leadmill.operators.projection import select_as
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.csv_files import csv_rows
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage_counted
 
 

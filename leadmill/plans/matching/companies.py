@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.functions.text import clean
+from leadmill.functions.text import cleaned
 from leadmill.operators.components import connected_components
 from leadmill.operators.joins import with_group_totals
 from leadmill.operators.near_spellings import one_edit_links, text_id
@@ -25,7 +25,8 @@ def company_name_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     leads = distinct_leads(read_table(spark, input_dir, "master_leads"), "company").where("company <> ''")
     folded = F.regexp_replace(F.lower("company"), r"[^\p{L}\p{Nd}]+", "")
     names = stage(leads.groupBy("company").agg(F.count("*").alias("leads"), folded.alias("text")))
-    components = connected_components(one_edit_links(names.where(F.length("text") >= MIN_TYPO_LENGTH).select("text").distinct()))
+    long_forms = names.where(F.length("text") >= MIN_TYPO_LENGTH).select("text").distinct()
+    components = connected_components(one_edit_links(long_forms))
     # A name without any letter or digit stands for itself, and so stays alone.
     node = text_id(F.when(F.col("text") == "", F.col("company")).otherwise(F.col("text")))
     labelled = names.withColumn("node", node).join(components, "node", "left")
@@ -41,11 +42,10 @@ def company_name_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def similar_company_names(spark: SparkSession, input_dir: str, *, min_similarity: float = 0.7) -> DataFrame:
     """Match the company names on leads that the CRM lacks to all names in the CRM with mostly the same trigrams."""
-    named = [
-        read_table(spark, input_dir, table).select(F.lower(clean("company")).alias("name"), F.lit(in_crm).alias("in_crm"))
-        for table, in_crm in (("master_leads", False), ("crm_contacts", True))
-    ]
-    names = named[0].union(named[1]).groupBy("name").agg(F.bool_or("in_crm").alias("is_right"))
+    on_leads = read_table(spark, input_dir, "master_leads").selectExpr("company", "false AS in_crm")
+    in_crm = read_table(spark, input_dir, "crm_contacts").selectExpr("company", "true AS in_crm")
+    name = F.lower(cleaned("company")).alias("name")
+    names = on_leads.union(in_crm).groupBy(name).agg(F.bool_or("in_crm").alias("is_right"))
     trigrams = F.array_distinct(F.expr("transform(sequence(1, length(name) - 2), start -> substr(name, start, 3))"))
     sets = names.where(F.length("name") >= 3).withColumn("tokens", trigrams)
     return jaccard_join(sets, min_similarity).toDF("lead_company", "crm_company", "similarity")

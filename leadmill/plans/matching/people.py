@@ -18,7 +18,7 @@ def contact_identity_clusters(spark: SparkSession, input_dir: str, *, max_phone_
     Each cluster is named by its least email.
     """
     leads = clean_leads(read_table(spark, input_dir, "master_leads"), "phone")
-    uses = stage(leads.select("email", phone_key("phone").alias("phone")).distinct()).withColumn("node", F.lower("email"))
+    uses = stage(leads.select("email", F.lower("email").alias("node"), phone_key("phone").alias("phone")).distinct())
     components = connected_components(_phone_links(uses, max_phone_users))
     emails = uses.select("email", "node").distinct().join(components, "node", "left")
     clustered = with_group_totals(
@@ -39,7 +39,8 @@ def _phone_links(uses: DataFrame, max_users: int) -> DataFrame:
     """
     users = uses.where("phone IS NOT NULL").select("phone", "node").distinct()
     by_phone = Window.partitionBy("phone")
-    witnesses = users.withColumn("turn", F.row_number().over(by_phone.orderBy("node"))).where(F.col("turn") <= max_users + 1)
+    ranked = users.withColumn("turn", F.row_number().over(by_phone.orderBy("node")))
+    witnesses = ranked.where(F.col("turn") <= max_users + 1)
     links = witnesses.select(
         F.col("node").alias("a"), F.min("node").over(by_phone).alias("b"), F.count("*").over(by_phone).alias("users")
     )

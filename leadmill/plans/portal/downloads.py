@@ -5,19 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.concurrency import together
+from leadmill.concurrency import across_cores, together
 from leadmill.functions.links import WORKBOOK_ENDING, date_coded_name, download_address, with_ending
 from leadmill.operators.joins import lookup_join, narrow_to
 from leadmill.operators.ordering import next_event
 from leadmill.operators.picking import last_per_key
 from leadmill.operators.projection import select_as
-from leadmill.plans.portal.pages import panel_keys
+from leadmill.plans.portal.pages import panel_keys, read_pages
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
-from leadmill.sinks.named_files import write_account_files
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
+from leadmill.storage.named_files import write_account_files
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage, stage_counted
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,18 @@ KEYED_DOWNLOAD_SCHEMA = (
 
 
 def scrape_and_download(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, download_prefix: str = DEFAULT_DOWNLOAD_PREFIX
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    download_prefix: str = DEFAULT_DOWNLOAD_PREFIX,
 ) -> DataFrame:
     """Read each lead type's key off the control panel, and save the workbook that the portal gave for it next that day.
 
     Files go to `downloads/<account>/` and the rows per lead type to `download_summary`. A failed download only
     gets its status: 'no_response', 'http_error' or 'unreadable'.
     """
-    panels = read_table(spark, input_dir, "panel_pages").where("page_kind = 'panel' AND http_status = 200")
+    panels = read_pages(spark, input_dir, "page_kind = 'panel' AND http_status = 200")
     responses = _responses(spark, input_dir)
     requests = panel_keys(panels, "page_id", "account_id", "fetched_at").withColumns(
         {"url": download_address("download_key", download_prefix), "fetch_day": F.col("fetched_at").cast("date")}
@@ -50,7 +54,11 @@ def scrape_and_download(
 
 
 def keyed_download(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, download_prefix: str = DEFAULT_DOWNLOAD_PREFIX
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    download_prefix: str = DEFAULT_DOWNLOAD_PREFIX,
 ) -> DataFrame:
     """Save for every configured key and day the last workbook that the portal gave, and count its leads.
 
@@ -82,10 +90,10 @@ def save_downloads(
     """Convert and save the chosen responses, and add `status`, `file_name` and `data_rows` to each choice.
 
     A choice names an account, a lead type and a day, and its response by id, time and HTTP status. Each body is
-    parsed once, where it is read, however many choices share it.
+    parsed once, however many choices share it.
     """
     choices = stage_counted(chosen)
-    bodies = narrow_to(responses.where("http_status = 200"), choices, ["response_id"])
+    bodies = narrow_to(across_cores(responses.where("http_status = 200")), choices, ["response_id"])
     workbooks = stage(convert_workbooks(bodies.selectExpr("response_id", "body", "body AS content")))
     is_good = F.col("http_status").eqNullSafe(200)
     judged = choices.rows.where(is_good).join(workbooks.select("response_id", "fault", "data_rows"), "response_id")

@@ -9,7 +9,7 @@ from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.ordering import Running, running
 from leadmill.operators.projection import select_as
-from leadmill.plans.portal.pages import lead_links
+from leadmill.plans.portal.pages import lead_links, read_pages
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
 from leadmill.sources.html_elements import page_elements
 from leadmill.sources.tables import read_table
@@ -22,7 +22,7 @@ REFUSALS = (401, 403, 404, 410)
 
 def download_key_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace each account's download keys through its leads pages, as one period per unbroken run of the same key."""
-    pages = read_table(spark, input_dir, "panel_pages").where("page_kind = 'leads' AND http_status = 200")
+    pages = read_pages(spark, input_dir, "page_kind = 'leads' AND http_status = 200")
     links = lead_links(pages, page_elements("html", "a"), "page_id", "account_id", "fetched_at")
     return key_periods(stage(links.where("download_key IS NOT NULL").drop("label", "href")))
 

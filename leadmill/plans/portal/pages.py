@@ -1,8 +1,9 @@
-"""Extracting links, buttons, form fields and frames from saved portal pages. No page's HTML is ever shuffled."""
+"""Extracting links, buttons, form fields and frames from saved portal pages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.concurrency import across_cores
 from leadmill.functions.elements import (
     LEAD_LINK_MARK,
     element_text,
@@ -29,6 +30,11 @@ STYLED_BUTTON_WORDS = ("export", "download")
 LINK_LABEL_WIDTH, BUTTON_LABEL_WIDTH, ATTRIBUTE_WIDTH = 50, 60, 100
 
 
+def read_pages(spark: SparkSession, input_dir: str, condition: str = "true") -> DataFrame:
+    """The saved pages that meet a SQL condition, in enough partitions to be parsed on all cores."""
+    return across_cores(read_table(spark, input_dir, "panel_pages").where(condition))
+
+
 def each_element(pages: DataFrame, elements: Column, *kept: str) -> DataFrame:
     """One row per entry of an array of elements, as `element` with its `element_no` from 1."""
     placed = pages.select(*kept, F.posexplode(elements).alias("place", "element"))
@@ -37,7 +43,7 @@ def each_element(pages: DataFrame, elements: Column, *kept: str) -> DataFrame:
 
 def lead_link_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each page's links to lead types with their download keys, keeping the first labelled link per type."""
-    return lead_links(read_table(spark, input_dir, "panel_pages"), page_elements("html", "a"), "page_id")
+    return lead_links(read_pages(spark, input_dir), page_elements("html", "a"), "page_id")
 
 
 def lead_links(pages: DataFrame, elements: Column, *page_columns: str) -> DataFrame:
@@ -73,7 +79,7 @@ def panel_keys(pages: DataFrame, *page_columns: str) -> DataFrame:
 def page_keyword_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the links whose address hints at a key, a download, an export or leads; `anchor_no` is their place."""
     anchors = F.filter(page_elements("html", "a"), lambda element: is_anchor(element))
-    links = each_element(read_table(spark, input_dir, "panel_pages"), anchors, "page_id")
+    links = each_element(read_pages(spark, input_dir), anchors, "page_id")
     return select_as(
         links.where(contains_any(F.lower("element.href"), LINK_WORDS)),
         "page_id",
@@ -85,7 +91,7 @@ def page_keyword_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def page_action_buttons(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the buttons and links whose wording points to an export or a lead type, with what a click triggers."""
-    elements = each_element(read_table(spark, input_dir, "panel_pages"), page_elements("html", *CLICKABLE), "page_id")
+    elements = each_element(read_pages(spark, input_dir), page_elements("html", *CLICKABLE), "page_id")
     text = tight_text(F.col("element"))
 
     def shown(attribute: str) -> Column:
@@ -105,7 +111,7 @@ def page_action_buttons(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def login_hidden_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Collect the hidden form fields that a sign-in request must send back; the first of a name wins."""
-    inputs = each_element(read_table(spark, input_dir, "panel_pages"), page_elements("html", "input"), "page_id")
+    inputs = each_element(read_pages(spark, input_dir), page_elements("html", "input"), "page_id")
     fields = select_as(
         inputs.where(is_hidden_field(F.col("element"))),
         "page_id",
@@ -118,7 +124,7 @@ def login_hidden_fields(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dashboard_iframe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the embedded dashboard's address and key on each control panel page, or say which of them is missing."""
-    return dashboard_frames(read_table(spark, input_dir, "panel_pages").where("page_kind = 'panel'"), "page_id")
+    return dashboard_frames(read_pages(spark, input_dir, "page_kind = 'panel'"), "page_id")
 
 
 def dashboard_frames(pages: DataFrame, *page_columns: str) -> DataFrame:
@@ -136,7 +142,7 @@ def dashboard_frames(pages: DataFrame, *page_columns: str) -> DataFrame:
 
 def page_navigation_targets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find on each page the first element that opens the leads section and the first that exports to Excel."""
-    return navigation_targets(read_table(spark, input_dir, "panel_pages"), "page_id")
+    return navigation_targets(read_pages(spark, input_dir), "page_id")
 
 
 def navigation_targets(pages: DataFrame, *page_columns: str) -> DataFrame:

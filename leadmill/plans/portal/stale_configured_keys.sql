@@ -15,5 +15,6 @@ SELECT account_id, lead_type,
         ELSE 'failing' END AS health,
     max(fetched_at) FILTER (http_status = 200) AS last_good_at,
     count(*) FILTER (turn > coalesce(last_good_turn, 0)) AS failures_since
-FROM configured LEFT JOIN answers ON url = if(is_blank, NULL, 'https://panel.portal.example/download?key=' || download_key)
+FROM configured
+LEFT JOIN answers ON url = if(is_blank, NULL, 'https://panel.portal.example/download?key=' || download_key)
 GROUP BY account_id, lead_type, is_blank

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.concurrency import across_cores
 from leadmill.functions.elements import (
     LEAD_LINK_MARK,
     is_dashboard_frame,
@@ -16,9 +17,9 @@ from leadmill.operators.joins import lookup_join
 from leadmill.operators.picking import first_per_key
 from leadmill.operators.projection import select_as
 from leadmill.plans.portal.pages import lead_links
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.html_elements import CLICKABLE, page_elements
 from leadmill.sources.tables import read_table
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage
 
 DOWNLOAD_WAIT_SECONDS = 60
@@ -79,7 +80,7 @@ def panel_export_walk(spark: SparkSession, input_dir: str, output_dir: str | Non
     'timeout' or 'downloaded'.
     """
     pages = read_table(spark, input_dir, "panel_pages")
-    findings = stage(_page_findings(pages))
+    findings = stage(_page_findings(across_cores(pages)))
     visits = _visit_progress(findings)
     stopped = visits.where("outcome IS NOT NULL").select("visit_id", "outcome")
     with OutputFolder(spark, output_dir) as output:

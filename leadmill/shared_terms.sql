@@ -118,7 +118,8 @@ sheet_records AS (
     GROUP BY sheet_id, row_no
 ),
 clean_records AS (
-    SELECT * FROM (SELECT sheet_id, row_no, trim(COLUMNS(* EXCLUDE (sheet_id, row_no)), $WHITE_SPACE) FROM sheet_records)
+    SELECT *
+    FROM (SELECT sheet_id, row_no, trim(COLUMNS(* EXCLUDE (sheet_id, row_no)), $WHITE_SPACE) FROM sheet_records)
     WHERE email <> ''
 ),
 -- The contact properties of each sheet record with an email; null where it gives none.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.concurrency import across_cores
 from leadmill.functions.links import CSV_ENDING, WORKBOOK_ENDING
 from leadmill.sources.csv_files import csv_rows
 from leadmill.sources.workbooks import workbook_rows
@@ -32,7 +33,7 @@ def csv_file_rows(files: DataFrame) -> DataFrame:
 
 def workbook_file_rows(files: DataFrame) -> DataFrame:
     """The rows of all workbooks among the downloads; see `workbook_rows`."""
-    return workbook_rows(files.where(is_workbook()).select(*FILE_COLUMNS, "content"))
+    return workbook_rows(across_cores(files.where(is_workbook()).select(*FILE_COLUMNS, "content")))
 
 
 def file_rows(files: DataFrame) -> DataFrame:

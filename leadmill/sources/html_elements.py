@@ -1,6 +1,6 @@
 """The links, buttons, inputs and frames of a page as an array column.
 
-Only finding the elements needs Python, for nesting and character references. What they mean is decided in Spark.
+Only finding the elements needs Python, for nesting and entities. What they mean is decided in Spark.
 """
 
 import re
@@ -38,7 +38,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_CHARACTER_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
+_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 
 
 def page_elements(html: Column | str, *tags: str) -> Column:
@@ -88,9 +88,9 @@ def read_elements(html: str, tags: tuple[str, ...]) -> list[dict]:
 def _attributes(tag_body: str) -> dict[str, str]:
     """A tag's decoded attributes; of a repeated name the first counts."""
     found = reversed(_ATTRIBUTE.findall(tag_body))
-    return {name.lower(): _CHARACTER_REFERENCE.sub(_decoded, "".join(value)) for name, *value in found}
+    return {name.lower(): _ENTITY.sub(_decoded, "".join(value)) for name, *value in found}
 
 
 def _decoded(found: re.Match) -> str:
-    """In an attribute, `&copy=1` and `&region` are parameters of an address and no character references."""
+    """In an attribute, `&copy=1` and `&region` are parameters of an address and no entities."""
     return unescape(found[0]) if found[1].startswith("#") else entities.html5.get(found[1], found[0])

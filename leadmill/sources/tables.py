@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadmill.fields import CONTACT_PROPERTIES, LEAD_FIELDS, SHEET_MARKS
-from leadmill.sinks.output import OutputFolder, Table
 from leadmill.sources.folders import DOWNLOADS, read_download_folder
+from leadmill.storage.output_folder import OutputFolder, Table
 from leadmill.storage.paths import SharedPath
 
 

@@ -1 +1 @@
-"""Paths on the cluster's shared storage, and intermediate results kept there."""
+"""Output folders, named files and intermediate results on the cluster's shared storage."""

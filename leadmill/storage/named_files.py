@@ -24,9 +24,10 @@ def write_account_files(files: DataFrame, folder_uri: str) -> int:
     A file appears under its name only when it is complete, and takes the place of an earlier one of that name. A
     task that runs twice therefore leaves the same files. Each account and name must come only once.
     """
-    counts = files.select("account_id", "file_name", "content").mapInArrow(
-        partial(_write_batches, folder_uri), "files bigint"
-    )
+    # Writing costs time per file, not per byte, so all cores take part however small the files are.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    dealt = files.select("account_id", "file_name", "content").repartition(cores, "account_id", "file_name")
+    counts = dealt.mapInArrow(partial(_write_batches, folder_uri), "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0
 
 

@@ -80,9 +80,10 @@ class OutputFolder:
         """The folders that make up a table, oldest first."""
         return [folder if ":/" in folder else f"{self.path}/{folder}" for folder in self.tables[name].folders]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as last committed, together with what this run has written to it."""
-        table, folders = self.tables[name], self.locations(name)
+    def read(self, name: str, partition: str | None = None) -> DataFrame:
+        """A table as last committed and as this run has written to it; or only its partitions `column=value`."""
+        table = self.tables[name]
+        folders = [folder for folder in self.locations(name) if partition is None or partition in folder.split("/")]
         reader = self.spark.read.format(table.format).options(**table.options).schema(StructType.fromJson(table.schema))
         if not table.key or len(folders) == 1:
             return reader.load(folders)
@@ -108,6 +109,16 @@ class OutputFolder:
             self.replace(name, self.read(name))
         return written
 
+    def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Write rows into subfolders `column=value`, which take the place of the table's subfolders of those names."""
+        folder = self._new_folder(name)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
+        earlier = self.tables[name].folders if name in self else []
+        written = [f"{folder}/{partition}" for partition in (self._root / folder).names(depth=len(columns))]
+        latest = {path.split("/", 2)[2]: path for path in (*earlier, *written)}
+        self._set(name, Table(list(latest.values()), rows.drop(*columns).schema.jsonValue()))
+
     def export_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
         """Make `rows` the whole table, as CSV files whose names sort in the order of the rows."""
         folder, options = self._new_folder(name), {**CSV_OPTIONS, "header": str(header).lower()}
@@ -135,11 +146,12 @@ class OutputFolder:
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier commits and stopped runs, which may be removed once nobody reads them."""
+        used = {tuple(folder.split("/")[:2]) for table in self.tables.values() for folder in table.folders}
         return [
             f"{self.path}/{name}/{folder}"
-            for name, table in self.tables.items()
+            for name in self.tables
             for folder in sorted((self._root / name).names())
-            if f"{name}/{folder}" not in table.folders and folder < f"{self._number + 1:08d}"
+            if (name, folder) not in used and folder < f"{self._number + 1:08d}"
         ]
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], key: list[str], metrics: dict) -> Written:

@@ -21,11 +21,12 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self.exists():
+    def names(self, depth: int = 1) -> list[str]:
+        """The relative paths of everything that lies `depth` levels below this folder; none if it is no folder."""
+        if not self._files.isDirectory(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return names if depth == 1 else [f"{name}/{rest}" for name in names for rest in (self / name).names(depth - 1)]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

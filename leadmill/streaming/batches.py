@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written, stage_counted
 
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -20,16 +20,12 @@ STATE_DEFAULTS = {
 
 
 def run_stream(
-    name: str,
-    stream: DataFrame,
-    output_dir: str | None,
-    apply_batch: Callable[[OutputFolder, Written], None],
-    mode: str = "append",
+    name: str, stream: DataFrame, output_dir: str | None, apply_batch: Callable[[OutputFolder, Written], None]
 ) -> OutputFolder:
     """Process all input that has landed since the last run, and return the output folder as it then stands.
 
-    A batch's writes and its number are one commit, so a batch that Spark replays after a stop is recognised and
-    changes nothing. Offsets and state are checkpointed under `_streams/<name>` in the output folder.
+    A batch holds the stream's new and changed rows. Its writes and its number are one commit, so a batch that Spark
+    replays after a stop is recognised and changes nothing. Offsets and state lie under `_streams/<name>`.
     """
     spark = stream.sparkSession
     path = OutputFolder(spark, output_dir).path
@@ -42,7 +38,7 @@ def run_stream(
                 apply_batch(output, batch)
                 output.report(name, batch=number, rows=batch.count)
 
-    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(mode).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(commit_batch).outputMode("update").trigger(availableNow=True)
     with _unless_set(spark, STATE_DEFAULTS):
         query = writer.option("checkpointLocation", f"{path}/_streams/{name}").start()
     query.awaitTermination()

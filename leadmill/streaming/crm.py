@@ -16,10 +16,11 @@ from leadmill.operators.ordering import Running, running
 from leadmill.plans.crm.call_log import CALL_ORDER
 from leadmill.plans.crm.contacts import contacts_after, newest_properties, overlay, with_new_ids
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.tables import stream_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written, stage
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
+from leadmill.streaming.dedup import first_sightings
 
 
 def stream_crm_upsert(
@@ -50,16 +51,15 @@ def stream_crm_upsert(
         current = synced.select(
             "email", F.when(was_stored, F.col("contact_id")).alias("contact_id"), "leads", *CONTACT_PROPERTIES
         )
+        saved = contacts_after(concerned, with_new_ids(synced, first_id), run_time, how="right")
         together(
             spark,
             lambda: output.upsert("streamed_contacts", current, ["email"]),
-            lambda: output.upsert(
-                "crm_contacts", contacts_after(concerned, with_new_ids(synced, first_id), run_time, "right"), ["contact_id"]
-            ),
+            lambda: output.upsert("crm_contacts", saved, ["contact_id"]),
         )
 
     profiles = newest_properties(stream_table(spark, input_dir, "master_leads", files_per_batch))
-    return run_stream("crm_upsert", profiles, output_dir, upsert, "update").read("streamed_contacts")
+    return run_stream("crm_upsert", profiles, output_dir, upsert).read("streamed_contacts")
 
 
 def stream_rate_limit_episodes(
@@ -82,7 +82,7 @@ def stream_rate_limit_episodes(
         output.upsert("rate_limit_episodes", episodes(touched_runs, gap_seconds), ["run_id"])
 
     calls = stream_table(spark, input_dir, "crm_calls", files_per_batch).where(F.col("http_status") == RATE_LIMITED)
-    once_each = calls.select("run_id", *CALL_ORDER, "email").dropDuplicates(["call_id"])
+    once_each = first_sightings(calls.select("run_id", *CALL_ORDER, "email"))
     return run_stream("rate_limit_episodes", once_each, output_dir, regroup).read("rate_limit_episodes")
 
 

@@ -11,10 +11,10 @@ from leadmill.plans.exports.files import unreadable_files
 from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
 from leadmill.plans.master.consolidate import FILE_ORDER
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_files import file_rows
 from leadmill.sources.export_rows import export_leads
 from leadmill.sources.tables import stream_table, working_copy
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
 

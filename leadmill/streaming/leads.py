@@ -12,18 +12,23 @@ from leadmill.fields import LEAD_KEY
 from leadmill.functions.times import day_text, exact_seconds_between
 from leadmill.operators.picking import first_per_key
 from leadmill.operators.projection import select_as
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, export_leads
 from leadmill.sources.master import lead_time
 from leadmill.sources.tables import stream_table
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
+from leadmill.streaming.dedup import first_sightings
 
 RECORD_DETAILS = ("name", "company", "source_file")
 
 
 def stream_redelivery_dedup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one record per lead in `lead_records`: its first delivery in fetch order, and when it last came."""
     rows = stream_table(spark, input_dir, "export_rows", files_per_batch)
@@ -35,7 +40,7 @@ def stream_redelivery_dedup(
     def keep_current(output: OutputFolder, changed: Written) -> None:
         output.upsert("lead_records", changed.rows, LEAD_KEY)
 
-    return run_stream("redelivery_dedup", records, output_dir, keep_current, "update").read("lead_records")
+    return run_stream("redelivery_dedup", records, output_dir, keep_current).read("lead_records")
 
 
 def stream_fresh_leads(
@@ -51,7 +56,9 @@ def stream_fresh_leads(
     Deliveries that are not fresh go to `diverted_leads`, once per lead and reason: 'undated', 'dated_ahead' or 'old'.
     """
     leads = export_leads(stream_table(spark, input_dir, "export_rows", files_per_batch), LEAD_KEY, ("fetched_at",))
-    judged = select_as(leads.withColumn("lead_at", lead_time()), *LEAD_KEY, "lead_at", reason=_why_not_fresh(fresh_hours))
+    judged = select_as(
+        leads.withColumn("lead_at", lead_time()), *LEAD_KEY, "lead_at", reason=_why_not_fresh(fresh_hours)
+    )
 
     def route(output: OutputFolder, batch: Written) -> None:
         together(
@@ -60,8 +67,7 @@ def stream_fresh_leads(
             lambda: output.append("diverted_leads", batch.rows.where("reason IS NOT NULL")),
         )
 
-    once_each = judged.dropDuplicates([*LEAD_KEY, "reason"])
-    return run_stream("fresh_leads", once_each, output_dir, route).read("lead_alerts")
+    return run_stream("fresh_leads", first_sightings(judged), output_dir, route).read("lead_alerts")
 
 
 def _why_not_fresh(fresh_hours: int) -> Column:
@@ -70,12 +76,16 @@ def _why_not_fresh(fresh_hours: int) -> Column:
 
 
 def stream_daily_source_counts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the exact number of distinct leads and contacts per lead day and source type in `daily_source_counts`.
 
-    Each delivery stands for a lead and for a contact. Both pass one deduplication, and what is new is counted, so
-    no day ever holds a set of its emails.
+    Each delivery stands for a lead and for a contact. Both pass one deduplication, and what is new is added to the
+    counts, so no day ever holds a set of its emails.
     """
     group = ("lead_day", "source_type")
     leads = export_leads(stream_table(spark, input_dir, "export_rows", files_per_batch), (*LEAD_KEY, "source_type"))
@@ -86,13 +96,12 @@ def stream_daily_source_counts(
         lead_day=F.coalesce(day_text(lead_time()), F.lit("undated")),
         lead=F.explode(F.array(F.struct("date", "resource"), F.lit(None))),
     )
-    counts = (
-        sightings.dropDuplicates()
-        .groupBy(*group)
-        .agg(F.count("lead").alias("leads"), F.count_if(F.isnull("lead")).alias("contacts"))
-    )
 
-    def keep_current(output: OutputFolder, changed: Written) -> None:
-        output.upsert("daily_source_counts", changed.rows, group)
+    def add_up(output: OutputFolder, new: Written) -> None:
+        counts = new.rows.selectExpr(*group, "bigint(lead IS NOT NULL) AS leads", "bigint(lead IS NULL) AS contacts")
+        if "daily_source_counts" in output:
+            counts = counts.unionByName(output.read("daily_source_counts"))
+        totals = [F.sum(name).alias(name) for name in ("leads", "contacts")]
+        output.replace("daily_source_counts", counts.groupBy(*group).agg(*totals))
 
-    return run_stream("daily_source_counts", counts, output_dir, keep_current, "update").read("daily_source_counts")
+    return run_stream("daily_source_counts", first_sightings(sightings), output_dir, add_up).read("daily_source_counts")

@@ -6,20 +6,11 @@ from pathlib import Path
 import pytest
 
 from leadmill.session import session_builder
-from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS, REMAINDER_EDGES
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 from tests.support.awkward import awkward_tables
+from tests.support.limits import LOW_LIMITS, settings_for
 from tests.support.tables import write_tables
 
-# Limits so low that a few rows take the ways meant for large and skewed data.
-LOW_LIMITS = {
-    HOT_KEY_ROWS.setting: "3",
-    BROADCAST_KEYS.setting: "5",
-    REMAINDER_EDGES.setting: "2",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -31,7 +22,7 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "any_input" in metafunc.fixturenames:
+    if "table_folder" in metafunc.fixturenames:
         metafunc.parametrize("table_folder", metafunc.config.getoption("tables").split(","), indirect=True)
 
 
@@ -59,14 +50,25 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def low_limits(spark):
-    for key, value in LOW_LIMITS.items():
-        spark.conf.set(key, value)
-    yield
-    for key in LOW_LIMITS:
+def configure(spark):
+    """Change session settings for one test."""
+    changed = set()
+
+    def apply(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield apply
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def low_limits(configure):
+    configure(LOW_LIMITS)
+
+
 @pytest.fixture(scope="session")
 def table_folder(request, data_dir, tmp_path_factory) -> str:
     kind, _, seed = request.param.partition("-")
@@ -78,10 +80,9 @@ def table_folder(request, data_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def any_input(request, table_folder) -> str:
-    """Each input named by `--tables` in turn. Awkward tables are run under low limits."""
-    if Path(table_folder).name.startswith("awkward"):
-        request.getfixturevalue("low_limits")
+def any_input(configure, table_folder) -> str:
+    """Each input named by `--tables` in turn, under its settings."""
+    configure(settings_for(table_folder))
     return table_folder
 
 

@@ -25,7 +25,9 @@ def within_one_edit(one: str, other: str) -> bool:
 
 def company_name_groups(folder: str) -> list[tuple]:
     leads = Counter(lead["company"] for lead in distinct_leads(folder) if lead["company"])
-    forms = {name: "".join(letter for letter in name.lower() if letter.isalpha() or letter.isdecimal()) for name in leads}
+    forms = {
+        name: "".join(letter for letter in name.lower() if letter.isalpha() or letter.isdecimal()) for name in leads
+    }
 
     def linked(one: str, other: str) -> bool:
         return one == other != "" or (min(len(one), len(other)) >= 8 and within_one_edit(one, other))
@@ -45,4 +47,6 @@ def similar_company_names(folder: str) -> list[tuple]:
         return {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names if len(name) >= 3}
 
     known = trigrams("crm_contacts")
-    return similar_pairs({name: grams for name, grams in trigrams("master_leads").items() if name not in known}, known, 0.7)
+    return similar_pairs(
+        {name: grams for name, grams in trigrams("master_leads").items() if name not in known}, known, 0.7
+    )

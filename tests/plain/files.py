@@ -62,7 +62,14 @@ def workbooks_to_csv(folder: str) -> list[tuple]:
     return [
         (file["file_id"], file["account_id"], "failed", None, None, None)
         if file["grid"] is None
-        else (file["file_id"], file["account_id"], "converted", file["file_name"][:-5] + ".csv", len(file["grid"]) - 1, len(_cells([file])))
+        else (
+            file["file_id"],
+            file["account_id"],
+            "converted",
+            file["file_name"][:-5] + ".csv",
+            len(file["grid"]) - 1,
+            len(_cells([file])),
+        )
         for file in files_ending(folder, ".xlsx")
     ]
 
@@ -84,11 +91,15 @@ def consolidation_report(folder: str) -> list[tuple]:
 def stream_folder_ingest(folder: str) -> list[tuple]:
     incoming = incoming_leads(files_ending(folder, ".csv") + files_ending(folder, ".xlsx"))
     master = firsts(stored_rows(folder) + incoming, key_of)
-    return [tuple(lead[field] for field in (*SOURCED_FIELDS, "file_id")) for lead in master.values() if "file_id" in lead]
+    return [
+        tuple(lead[field] for field in (*SOURCED_FIELDS, "file_id")) for lead in master.values() if "file_id" in lead
+    ]
 
 
 def daily_lead_run(folder: str) -> list[tuple]:
-    converted = [file | {"file_name": file["file_name"][:-5] + ".csv"} for file in files_ending(folder, ".xlsx") if file["grid"]]
+    converted = [
+        file | {"file_name": file["file_name"][:-5] + ".csv"} for file in files_ending(folder, ".xlsx") if file["grid"]
+    ]
     replaced = {(file["account_id"], file["file_name"]) for file in converted}
     others = [file for file in files_ending(folder, ".csv") if (file["account_id"], file["file_name"]) not in replaced]
     master = list(firsts(stored_rows(folder) + incoming_leads(converted + others), key_of).values())
@@ -102,7 +113,13 @@ def daily_lead_run(folder: str) -> list[tuple]:
             leads[email] += 1
             new_leads[email] += "file_id" in lead
     return [
-        (email, "updated" if "contact_id" in crm[email] else "created", crm[email].get("contact_id"), count, new_leads[email])
+        (
+            email,
+            "updated" if "contact_id" in crm[email] else "created",
+            crm[email].get("contact_id"),
+            count,
+            new_leads[email],
+        )
         + tuple(crm[email].get(name) for name in CONTACT_PROPERTIES)
         for email, count in leads.items()
     ]

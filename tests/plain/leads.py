@@ -58,7 +58,12 @@ def in_master_order(leads: list[dict]) -> list[dict]:
 
 def source_type(file_name: str) -> str:
     stem = file_name.rsplit(".", 1)[0].lower()
-    rules = {"data_?sheet": "Datasheet", "whitepaper": "Whitepaper", "quotation": "Quotation", "inquiry|contact": "Contact Inquiry"}
+    rules = {
+        "data_?sheet": "Datasheet",
+        "whitepaper": "Whitepaper",
+        "quotation": "Quotation",
+        "inquiry|contact": "Contact Inquiry",
+    }
     return next((kind for pattern, kind in rules.items() if re.search(pattern, stem)), "Other")
 
 

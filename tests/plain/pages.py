@@ -78,7 +78,9 @@ def _after(address: str | None, name: str) -> str | None:
 
 
 def _links(page: dict) -> dict[str, Node]:
-    links = [a for a in page["tree"].anchors() if "leads?key=" in a.get("href") and _after(a.get("href"), "type") and a.text]
+    links = [
+        a for a in page["tree"].anchors() if "leads?key=" in a.get("href") and _after(a.get("href"), "type") and a.text
+    ]
     return firsts(links, lambda link: _after(link.get("href"), "type"))
 
 
@@ -90,7 +92,9 @@ def _targets(page: dict) -> dict[str, tuple]:
     targets = {}
     for number, node in enumerate(page["tree"].find("a", "button"), 1):
         in_menu = any(re.search("menu|nav", ancestor.get("class", "")) for ancestor in node.ancestors)
-        if "Leads" in node.text and (node.tag == "button" or "type=" not in node.get("href", "")) or (node.text == "Leads" and in_menu):
+        if "Leads" in node.text and (node.tag == "button" or "type=" not in node.get("href", "")) or (
+            node.text == "Leads" and in_menu
+        ):
             targets.setdefault("leads_menu", (number, node.tag, node.text, node.get("href")))
         if "Export" in node.text and "Excel" in node.text:
             targets.setdefault("export_button", (number, node.tag, node.text, node.get("href")))
@@ -116,7 +120,14 @@ def page_keyword_links(folder: str) -> list[tuple]:
 
 def page_action_buttons(folder: str) -> list[tuple]:
     return [
-        (page["page_id"], number, node.tag, node.tight_text[:60], node.get("onclick", "N/A")[:100], node.get("href", "N/A")[:100])
+        (
+            page["page_id"],
+            number,
+            node.tag,
+            node.tight_text[:60],
+            node.get("onclick", "N/A")[:100],
+            node.get("href", "N/A")[:100],
+        )
         + ("class" in node.attributes and bool(re.search("export|download", node.tight_text.lower())),)
         for page in _pages(folder)
         for number, node in enumerate(page["tree"].find("a", "button"), 1)
@@ -128,7 +139,9 @@ def login_hidden_fields(folder: str) -> list[tuple]:
     fields = {}
     for page in _pages(folder):
         for node in page["tree"].find("input"):
-            is_sent = node.get("type", "").lower() == "hidden" and "form" in [ancestor.tag for ancestor in node.ancestors]
+            is_sent = (
+                node.get("type", "").lower() == "hidden" and "form" in [ancestor.tag for ancestor in node.ancestors]
+            )
             if is_sent and node.get("name", "") not in ("", "email", "password"):
                 fields.setdefault((page["page_id"], node.get("name")), node.get("value", ""))
     return [(*key, value) for key, value in fields.items()]
@@ -166,7 +179,11 @@ def _downloaded(listings: list[dict], page_id: int) -> str | None:
     looks = [look for look in listings if look["page_id"] == page_id and look["file_names"] is not None]
     looks.sort(key=lambda look: (look["listed_at"], look["listing_id"]))
     for look in looks[1:]:
-        new = [name for name in look["file_names"] if name and name.endswith(".xlsx") and name not in looks[0]["file_names"]]
+        new = [
+            name
+            for name in look["file_names"]
+            if name and name.endswith(".xlsx") and name not in looks[0]["file_names"]
+        ]
         if new and (look["listed_at"] - looks[0]["listed_at"]).total_seconds() < 60:
             return min(new)
     return None
@@ -197,7 +214,9 @@ def panel_export_walk(folder: str) -> list[tuple]:
 
 def _responses(folder: str) -> dict[str, list[dict]]:
     by_url = defaultdict(list)
-    for response in sorted(read_rows(folder, "download_responses"), key=lambda row: (row["fetched_at"], row["response_id"])):
+    for response in sorted(
+        read_rows(folder, "download_responses"), key=lambda row: (row["fetched_at"], row["response_id"])
+    ):
         by_url[response["url"]].append(response)
     return by_url
 
@@ -217,7 +236,11 @@ def scrape_and_download(folder: str) -> list[tuple]:
         pairs = [(_after(href, "type"), _after(href, "key")) for href in hrefs]
         for lead_type, key in dict(filter(all, pairs)).items():
             url, asked_at = DEFAULT_DOWNLOAD_PREFIX + key, page["fetched_at"]
-            later = [row for row in responses[url] if row["fetched_at"] >= asked_at and row["fetched_at"].date() == asked_at.date()]
+            later = [
+                row
+                for row in responses[url]
+                if row["fetched_at"] >= asked_at and row["fetched_at"].date() == asked_at.date()
+            ]
             outcome = _outcome(later[0], lead_type) if later else (None, "no_response", None, None)
             rows.append((page["page_id"], lead_type, url, *outcome))
     return rows

@@ -35,7 +35,9 @@ POOLS = {
     + ["2025-06-07 02:30:00", "2025-06-07 02:30:01", "2024-12-09 02:30:00", "2024-02-29", "2025-03-06 02:30:00"]
     + ["2025-09-30 23:59:59", "2025-10-01", "2025-02-29", "13/01/2025", "2025-3-9", "1899-12-31", "soon"]
     + ["2025-03-09 24:00:00", "2025-03-09 23:59:60", "2025-03-09T02:30:00", "2025-03-09  02:30:00"],
-    "resource": ["P-1", "p-1", "007", "7", "Paper, A/B", "https://shop.example/p/P-1", "https://shop.example/p/", "😀", "ｚ"],
+    "resource": [
+        "P-1", "p-1", "007", "7", "Paper, A/B", "https://shop.example/p/P-1", "https://shop.example/p/", "😀", "ｚ"
+    ],
     "source_type": ["Datasheet", "Datasheet", "Whitepaper", "Quotation", "Quotation", "Contact Inquiry", "quotation"],
     "source_file": ["a.csv", "b.csv"],
     "imported_at": ["2025-03-09 02:30:00", "2025-03-08 02:30:00", "03/10/2025", "never"],
@@ -123,7 +125,9 @@ class _Maker(random.Random):
 
     def csv_file(self) -> bytes | None:
         header, rows = self.grid(self.randrange(20), [0, 0, -3])
-        content = self.choice([b"", b"\xef\xbb\xbf", b"\n"]) + csv_file([header, *rows, []], self.choice(["\n", "\r\n"]))
+        content = (
+            self.choice([b"", b"\xef\xbb\xbf", b"\n"]) + csv_file([header, *rows, []], self.choice(["\n", "\r\n"]))
+        )
         faults = [b'"open', b'"a"b', b"," * 40, b"\xff"]
         return self.choice([content] * 9 + [content.rstrip(), b"", None, *[content + fault for fault in faults]])
 
@@ -137,7 +141,10 @@ class _Maker(random.Random):
                 header, grid = self.grid(self.choice([1, 8, 30]), [0, 0, 0, 1, -5])
                 export = {"export_id": export_id, "account_id": self.randrange(3), "fetched_at": self.time()}
                 export |= {"file_name": self.choice(STEMS) + self.choice([".csv", "", ".contact"]), "header": header}
-                rows += [export | {"row_no": n, "cells": self.choice([row] * 20 + [None])} for n, row in enumerate(grid, first_no)]
+                rows += [
+                    export | {"row_no": n, "cells": self.choice([row] * 20 + [None])}
+                    for n, row in enumerate(grid, first_no)
+                ]
         return rows + self.choices(rows, k=60)
 
     def export_files(self) -> list[dict]:
@@ -151,7 +158,12 @@ class _Maker(random.Random):
         return files
 
     def panel_pages(self) -> list[dict]:
-        urls = ["/leads?key=K1&type=Sheets", "/leads?key=K2&type=a/b", "/leads?key=k1&type=Sheets", "/xleads?key=&type=Keyless"]
+        urls = [
+            "/leads?key=K1&type=Sheets",
+            "/leads?key=K2&type=a/b",
+            "/leads?key=k1&type=Sheets",
+            "/xleads?key=&type=Keyless",
+        ]
         return [
             {
                 "page_id": page_id,
@@ -180,7 +192,11 @@ class _Maker(random.Random):
 
     def lead_keys(self) -> list[dict]:
         return [
-            {"account_id": account_id, "lead_type": lead_type, "download_key": self.choice([*KEYS, "unused", " ", "", None])}
+            {
+                "account_id": account_id,
+                "lead_type": lead_type,
+                "download_key": self.choice([*KEYS, "unused", " ", "", None]),
+            }
             for account_id in range(8)
             for lead_type in ("datasheet", "../quotes", "ü" * 200)
         ]

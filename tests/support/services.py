@@ -73,14 +73,19 @@ class FakePortal(Recording):
         address = urlsplit(request.url)
         if address.path == "/signin" and request.method == "GET":
             hidden = {"csrf": self.form_token, "email": "ignored"}
-            return Answer(200, b"<form>" + "".join(f"<input type=hidden name={k} value={v}>" for k, v in hidden.items()).encode())
+            return Answer(
+                200, b"<form>" + "".join(f"<input type=hidden name={k} value={v}>" for k, v in hidden.items()).encode()
+            )
         if address.path == "/signin":
             form = parse_qs(request.body.decode())
-            self.account = form["email"][0] if (form["csrf"], form["password"]) == ([self.form_token], ["right"]) else None
+            self.account = form["email"][0] if (form["csrf"], form["password"]) == (
+                [self.form_token], ["right"]
+            ) else None
         if self.account is None or address.query == "key=OLD":
             return Answer(403)
         pages = {
-            "/panel": f'<iframe id="myIframe" src="dashboard?key=D"></iframe><a href="/leads?key=P{self.account}&type=Papers">',
+            "/panel": '<iframe id="myIframe" src="dashboard?key=D"></iframe>'
+            f'<a href="/leads?key=P{self.account}&type=Papers">',
             "/dashboard": '<a href="/overview">Leads</a>',
             "/overview": f'<a href="/leads?key=S{self.account}&amp;type=Sheets">Sheets</a>'
             '<a href="https://elsewhere.example/leads?key=&type=Lure">Lure</a>',

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from leadmill.sources.tables import SCHEMAS
 
+Rows = DataFrame | pa.Table | list[tuple]
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -45,21 +47,20 @@ def read_csv_parts(folder_uri: str) -> list[list[list[str]]]:
     return [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""), strict=True)) for part in parts]
 
 
-def dicts(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def dicts(rows: DataFrame | pa.Table) -> list[dict]:
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in dicts(frame)]
+def tuples(rows: Rows) -> list[tuple]:
+    return rows if isinstance(rows, list) else [tuple(row.values()) for row in dicts(rows)]
 
 
-def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Rows must be equal as multisets; floats to twelve digits."""
     got, wanted = _multiset(actual), _multiset(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     assert got == wanted, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
-def _multiset(rows: DataFrame | list[tuple]) -> Counter:
-    listed = tuples(rows) if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row) for row in listed)
+def _multiset(rows: Rows) -> Counter:
+    return Counter(tuple(f"{cell:.12g}" if isinstance(cell, float) else cell for cell in row) for row in tuples(rows))

@@ -19,7 +19,7 @@ from leadmill.plans.master.consolidate import consolidate_master
 from leadmill.plans.master.publish import publish_master_sheet
 from leadmill.plans.portal.downloads import scrape_and_download
 from leadmill.settings import MissingSetting
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 from tests.support.files import workbook
 from tests.support.services import FakeCrm, FakePortal, FakeSheets, Recording
 from tests.support.tables import assert_same_rows, tuples, write_tables
@@ -35,7 +35,9 @@ def remote(tmp_path) -> Recording:
 
 @pytest.fixture
 def crm(remote) -> Service:
-    return Service("https://crm.example", "test-token", connections=2, wait_seconds=0, connect=partial(FakeCrm, remote.folder))
+    return Service(
+        "https://crm.example", "test-token", connections=2, wait_seconds=0, connect=partial(FakeCrm, remote.folder)
+    )
 
 
 @pytest.fixture
@@ -44,7 +46,9 @@ def crm_tables(tmp_path) -> str:
     return write_tables(
         tmp_path / "in",
         master_leads=[{"lead_id": n, "email": email, "city": "Zug"} for n, email in enumerate([*OUTCOMES, *stored])],
-        crm_contacts=[{"contact_id": n, "email": email, "city": city} for n, (email, city) in enumerate(stored.items(), 1)],
+        crm_contacts=[
+            {"contact_id": n, "email": email, "city": city} for n, (email, city) in enumerate(stored.items(), 1)
+        ],
         list_members=[{"list_id": "101", "contact_id": 3}, {"list_id": "102", "contact_id": 2}],
     )
 
@@ -126,7 +130,10 @@ def test_only_failures_that_may_pass_are_tried_again(monkeypatch, statuses, wait
 
 @pytest.mark.parametrize(
     ("error", "answer"),
-    [(urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), (429, b"slow down")), (TimeoutError(), (None, None))],
+    [
+        (urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), (429, b"slow down")),
+        (TimeoutError(), (None, None)),
+    ],
 )
 def test_http_failures_become_answers(monkeypatch, error, answer):
     def fail(opener, request, timeout):

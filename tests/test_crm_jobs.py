@@ -10,8 +10,8 @@ from leadmill.plans.crm.master_sync import crm_upsert_plan, sync_master_to_crm
 from leadmill.plans.crm.profiles import crm_duplicate_contacts, crm_import_file
 from leadmill.plans.crm.sheet_sync import sheet_sync_report, sync_sheet_to_crm
 from leadmill.settings import MissingSetting
-from leadmill.sinks.output import OutputFolder
 from leadmill.sources.tables import MissingTable, read_table
+from leadmill.storage.output_folder import OutputFolder
 from tests.plain.leads import clean
 from tests.support.tables import assert_same_rows, read_csv_parts, read_rows, tuples, write_tables
 
@@ -22,7 +22,9 @@ def test_no_contact_is_created_twice(spark, awkward, out, stopped, sync):
         sync(spark, awkward, out)
     created = sync(spark, awkward, out).where("action = 'created'").count()
     contacts = tuples(read_table(spark, out, "crm_contacts"))
-    assert len({contact[0] for contact in contacts}) == len(contacts) == len(read_rows(awkward, "crm_contacts")) + created
+    assert len({contact[0] for contact in contacts}) == len(contacts) == len(
+        read_rows(awkward, "crm_contacts")
+    ) + created
     assert created and sync(spark, awkward, out).where("action = 'created'").isEmpty()
     assert_same_rows(read_table(spark, out, "crm_contacts"), contacts)
 
@@ -39,7 +41,9 @@ def test_a_sheet_sync_does_what_its_previews_say(spark, awkward, out):
     preview = sheet_sync_report(spark, awkward).selectExpr("sum(errors)", "sum(created)", "sum(created + updated)")
     assert tuples(preview) == [(report["errors"], report["created"], report["successes"])]
     assert report["status"] == "success" and output.read("sheet_errors").count() == report["errors"] > 0
-    assert_same_rows(active_list(output.read("crm_contacts")).select("email"), active_list_refresh(spark, awkward).select("email"))
+    assert_same_rows(
+        active_list(output.read("crm_contacts")).select("email"), active_list_refresh(spark, awkward).select("email")
+    )
 
 
 def test_a_sheet_sync_without_settings_tables_or_emails_writes_nothing(spark, awkward, tmp_path, out):
@@ -54,11 +58,15 @@ def test_a_sheet_sync_without_settings_tables_or_emails_writes_nothing(spark, aw
 
 def test_enrolling_twice_adds_nobody_and_spares_other_lists(spark, awkward, out):
     first = static_list_enrol(spark, awkward, out)
-    assert OutputFolder(spark, out).reports["list_enrolment"]["added"] == first.where("membership = 'added'").count() > 0
+    assert OutputFolder(spark, out).reports["list_enrolment"]["added"] == first.where(
+        "membership = 'added'"
+    ).count() > 0
     static_list_enrol(spark, awkward, out)
     assert OutputFolder(spark, out).reports["list_enrolment"]["added"] == 0
     others = read_table(spark, awkward, "list_members").where("list_id <> '101'")
-    assert_same_rows(read_table(spark, out, "list_members"), others.union(first.selectExpr("'101'", "contact_id", "added_at")))
+    assert_same_rows(
+        read_table(spark, out, "list_members"), others.union(first.selectExpr("'101'", "contact_id", "added_at"))
+    )
 
 
 def test_the_plan_is_written_with_its_counts(spark, awkward, out):

@@ -6,8 +6,8 @@ import pytest
 
 from leadmill.fields import CONTACT_PROPERTIES, LEAD_FIELDS
 from leadmill.plans.daily_run import daily_lead_run
-from leadmill.sinks.named_files import safe_file_name
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.named_files import safe_file_name
+from leadmill.storage.output_folder import OutputFolder
 from tests.plain.files import files_ending
 from tests.plain.leads import in_master_order
 from tests.support.files import csv_file, workbook
@@ -23,9 +23,14 @@ def finished(spark, awkward, tmp_path_factory) -> OutputFolder:
 
 def test_workbooks_are_converted_and_broken_files_set_aside(awkward, finished):
     workbooks = files_ending(awkward, ".xlsx")
-    converted = {(str(file["account_id"]), safe_file_name(file["file_name"][:-4] + "csv")) for file in workbooks if file["grid"]}
+    converted = {
+        (str(file["account_id"]), safe_file_name(file["file_name"][:-4] + "csv")) for file in workbooks if file["grid"]
+    }
     assert {path.parts[-2:] for path in Path(finished.path.removeprefix("file:")).glob("downloads/*/*")} == converted
-    assert_same_rows(finished.read("failed_workbooks").select("file_id"), [(file["file_id"],) for file in workbooks if not file["grid"]])
+    assert_same_rows(
+        finished.read("failed_workbooks").select("file_id"),
+        [(file["file_id"],) for file in workbooks if not file["grid"]],
+    )
     for table in ("failed_workbooks", "unreadable_files", "rejected_rows"):
         reasons = [row["reason"] for row in dicts(finished.read(table))]
         assert reasons and all(reasons)
@@ -51,7 +56,9 @@ def test_contacts_are_upserted_with_unused_ids_and_enrolled_once(awkward, finish
     assert finished.read("crm_contacts").count() == len(before) + len(created) == len(before | synced)
     assert not set(created.values()) & {member["contact_id"] for member in members_before}
     assert all(after[contact_id] == contact for contact_id, contact in before.items() if contact_id not in synced)
-    assert all(after[contact_id][name] == row[name] for contact_id, row in synced.items() for name in CONTACT_PROPERTIES)
+    assert all(
+        after[contact_id][name] == row[name] for contact_id, row in synced.items() for name in CONTACT_PROPERTIES
+    )
     assert all(member in members for member in members_before)
     wanted = {(member["list_id"], member["contact_id"]) for member in members_before} | {("101", n) for n in synced}
     assert sorted((member["list_id"], member["contact_id"]) for member in members) == sorted(wanted)
@@ -88,7 +95,9 @@ def test_a_restart_ends_with_the_same_outputs_and_a_second_run_adds_nothing(spar
 
 def test_a_first_run_on_a_plain_download_folder_without_sheet_and_crm(spark, tmp_path, out):
     header = ["User Email", "Downloaded On", "Part Number"]
-    taken = [["ann@a.example", "Nov 15", "007"]] * 2 + [["ann@a.example", "Nov 20", "007"], ["ann@a.example", "Nov 15", ""]]
+    taken = (
+        [["ann@a.example", "Nov 15", "007"]] * 2 + [["ann@a.example", "Nov 20", "007"], ["ann@a.example", "Nov 15", ""]]
+    )
     folder = tmp_path / "in" / "downloads" / "12"
     folder.mkdir(parents=True)
     (folder / "Datasheet (ü).xlsx").write_bytes(workbook([header, *taken]))

@@ -37,7 +37,9 @@ def check_lags(spark, folder: str) -> None:
 
 def check_frequent_values(spark, folder: str) -> None:
     rows = clean_rows(folder)
-    exact = Counter((field, row[field]) for row in rows for field in ("email", "phone", "company", "resource") if row[field])
+    exact = Counter(
+        (field, row[field]) for row in rows for field in ("email", "phone", "company", "resource") if row[field]
+    )
     estimates = {(field, value): count for field, value, count in tuples(frequent_lead_values(spark, folder))}
     assert {value for value, count in exact.items() if 200 * count >= len(rows)} <= set(estimates)
     for value, estimate in estimates.items():

@@ -19,7 +19,7 @@ from leadmill.plans.exports.rows import lead_rejects
 from leadmill.plans.portal.downloads import keyed_download, scrape_and_download
 from leadmill.plans.portal.visits import panel_export_walk
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 from tests.plain.files import files_ending
 from tests.plain.grids import csv_grid
 from tests.support.files import workbook
@@ -43,7 +43,9 @@ def test_validation_quarantines_what_gives_no_leads(spark, awkward, out):
 
 def test_rejected_rows_are_kept_whole(spark, awkward, out):
     rejects = lead_rejects(spark, awkward, out)
-    kept, landed = dicts(OutputFolder(spark, out).read("rejected_rows").drop("reason")), read_rows(awkward, "export_rows")
+    kept, landed = dicts(OutputFolder(spark, out).read("rejected_rows").drop("reason")), read_rows(
+        awkward, "export_rows"
+    )
     assert len(kept) == rejects.count() and all(row in landed for row in kept)
 
 
@@ -69,30 +71,51 @@ def test_converting_again_replaces_the_file_with_the_latest_readable_workbook(sp
     assert convert("second", workbook([["older"]]), workbook([["newer"]]), b"junk") == [["newer"]]
 
 
-def test_loading_a_day_again_replaces_only_that_day(spark, awkward, out):
-    def files() -> set[Path]:
-        return set(Path(out).glob("export_archive/source_type=*/fetch_day=*/*.parquet"))
+def test_loading_a_day_again_replaces_only_that_day(spark, awkward, out, stopped):
+    def folders() -> set[Path]:
+        return set(map(Path, OutputFolder(spark, out).locations("export_archive")))
+
+    day = date(2025, 3, 9)
+    counts, before = tuples(raw_export_archive(spark, awkward, out)), folders()
+    assert {folder.parts[-2:] for folder in before} == {
+        (f"source_type={row[0]}", f"fetch_day={row[1]}") for row in counts
+    }
+    with stopped():
+        raw_export_archive(spark, awkward, out, day=day)
+    assert_same_rows(raw_export_archive(spark, awkward, out, day=day), counts)
+    assert {folder.name for folder in before ^ folders()} == {"fetch_day=2025-03-09"}
 
-    counts, before = tuples(raw_export_archive(spark, awkward, out)), files()
-    assert_same_rows(raw_export_archive(spark, awkward, out, day=date(2025, 3, 9)), counts)
-    assert {path.parent.name for path in before ^ files()} == {"fetch_day=2025-03-09"}
-    archived = dicts(read_archive(spark, f"{out}/export_archive").drop("source_type", "fetch_day"))
-    assert sorted(map(repr, archived)) == sorted(set(map(repr, read_rows(awkward, "export_rows"))))
+    archived = dicts(read_archive(OutputFolder(spark, out), day).drop("source_type", "fetch_day"))
+    landed = [row for row in read_rows(awkward, "export_rows") if row["fetched_at"].date() == day]
+    assert sorted(map(repr, archived)) == sorted(set(map(repr, landed)))
 
 
 @pytest.mark.parametrize(("job", "first_wins"), [(scrape_and_download, True), (keyed_download, False)])
 def test_downloads_are_saved_under_the_days_name_past_failures(spark, tmp_path, out, job, first_wins):
     # The keys are made up for the test.
     sheets = [[["email"], ["a@a.example"]], [["email"], ["a@a.example"], ["b@a.example"]]]
-    answers = [("BAD", 200, b"<html>"), ("GOOD", 200, workbook(sheets[0])), ("GOOD", 200, workbook(sheets[1])), ("GOOD", 500, None)]
+    answers = [
+        ("BAD", 200, b"<html>"),
+        ("GOOD", 200, workbook(sheets[0])),
+        ("GOOD", 200, workbook(sheets[1])),
+        ("GOOD", 500, None),
+    ]
     keys = {"papers": "BAD", "sheets": "GOOD"}
     html = "".join(f'<a href="/leads?key={key}&type={lead_type}"></a>' for lead_type, key in keys.items())
     folder = write_tables(
         tmp_path,
         lead_keys=[{"account_id": 5, "lead_type": lead_type, "download_key": key} for lead_type, key in keys.items()],
-        panel_pages=[{"page_id": 1, "account_id": 5, "fetched_at": NINE, "page_kind": "panel", "http_status": 200, "html": html}],
+        panel_pages=[
+            {"page_id": 1, "account_id": 5, "fetched_at": NINE, "page_kind": "panel", "http_status": 200, "html": html}
+        ],
         download_responses=[
-            {"response_id": number, "url": DEFAULT_DOWNLOAD_PREFIX + key, "fetched_at": NINE, "http_status": status, "body": body}
+            {
+                "response_id": number,
+                "url": DEFAULT_DOWNLOAD_PREFIX + key,
+                "fetched_at": NINE,
+                "http_status": status,
+                "body": body,
+            }
             for number, (key, status, body) in enumerate(answers)
         ],
     )
@@ -110,7 +133,9 @@ def test_downloads_are_saved_under_the_days_name_past_failures(spark, tmp_path,
 
 def test_without_a_configured_key_nothing_is_written(spark, tmp_path, out, caplog):
     with caplog.at_level(logging.WARNING):
-        assert keyed_download(spark, write_tables(tmp_path, lead_keys=[{"account_id": 1, "lead_type": "a"}]), out).isEmpty()
+        assert keyed_download(
+            spark, write_tables(tmp_path, lead_keys=[{"account_id": 1, "lead_type": "a"}]), out
+        ).isEmpty()
     assert "no download key" in caplog.text and not Path(out).exists()
 
 

@@ -18,7 +18,9 @@ from tests.support.tables import dicts
 
 
 def files(spark, contents: list):
-    return spark.createDataFrame(pa.table({"id": range(len(contents)), "content": pa.array(contents, pa.binary())})).repartition(4)
+    return spark.createDataFrame(
+        pa.table({"id": range(len(contents)), "content": pa.array(contents, pa.binary())})
+    ).repartition(4)
 
 
 def grids(rows) -> list:
@@ -28,7 +30,10 @@ def grids(rows) -> list:
         by_file[row["id"]].append(row)
     for found in by_file.values():
         assert [row["row_no"] for row in found] in ([None], list(range(1, len(found) + 1)))
-    return [found[0]["fault"] or [found[0]["header"], *[row["cells"] for row in found if row["row_no"]]] for found in by_file.values()]
+    return [
+        found[0]["fault"] or [found[0]["header"], *[row["cells"] for row in found if row["row_no"]]]
+        for found in by_file.values()
+    ]
 
 
 def test_every_short_csv_text_reads_as_it_does_character_by_character(spark):
@@ -54,7 +59,9 @@ def test_long_csv_fields_and_files_are_read_whole(spark):
     field = 'say "hi",\r\n' * 200_000
     quoted = field.replace('"', '""')
     contents = [f'a\n"{quoted}"'.encode(), b"a,b\n" + b'1,"2"\n' * 100_000, b"," * 50_000]
-    assert grids(csv_rows(files(spark, contents))) == [[["a"], [field]], [["a", "b"]] + [["1", "2"]] * 100_000, [[""] * 50_001]]
+    assert grids(csv_rows(files(spark, contents))) == [
+        [["a"], [field]], [["a", "b"]] + [["1", "2"]] * 100_000, [[""] * 50_001]
+    ]
 
 
 def test_workbook_cells_read_as_stored():

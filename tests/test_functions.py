@@ -78,7 +78,9 @@ def test_only_the_exact_names_of_the_fifty_states_are_states(check):
 
 def test_emails(check):
     broken = ["@b.example", "a@", "a@b@c.example", "a b@c.example", "a@b.example\n"]
-    check(is_valid_email(F.col("text")), {"a@b.example": True, "a@.": True, "a.b@c": False} | dict.fromkeys(broken, False))
+    check(
+        is_valid_email(F.col("text")), {"a@b.example": True, "a@.": True, "a.b@c": False} | dict.fromkeys(broken, False)
+    )
     check(mail_domain(F.col("text")), {"A@B.Example": "b.example", "a@b": "b"} | dict.fromkeys(broken))
 
 
@@ -87,7 +89,10 @@ def test_phone_key_is_the_last_ten_ascii_digits(check):
 
 
 def test_value_after_takes_the_first_filled_one_even_in_a_longer_name(check):
-    check(value_after("text", "key"), {"?monkey=7&key=A": "7", "?key=&key=A%20B#c": "A%20B#c", "?KEY=A": None, "?key=": None})
+    check(
+        value_after("text", "key"),
+        {"?monkey=7&key=A": "7", "?key=&key=A%20B#c": "A%20B#c", "?KEY=A": None, "?key=": None},
+    )
 
 
 def test_only_the_last_extension_is_replaced(check):

@@ -10,14 +10,16 @@ from leadmill.plans.master.consolidate import consolidate_master
 from leadmill.plans.master.dedup import lead_dedup_exact
 from leadmill.plans.master.publish import publish_master_sheet
 from leadmill.plans.master.takeover import UnreadableMaster, import_master_csv
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 from tests.support.files import csv_file
 from tests.support.tables import assert_same_rows, dicts, read_csv_parts, read_rows, tuples, write_tables
 
 
 def one_export(folder: Path, *emails: str, **tables: list[dict]) -> str:
     content = csv_file([["email", "phone"], *[[email, "+0044"] for email in emails]])
-    return write_tables(folder, export_files=[{"file_id": 1, "account_id": 1, "file_name": "a.csv", "content": content}], **tables)
+    return write_tables(
+        folder, export_files=[{"file_id": 1, "account_id": 1, "file_name": "a.csv", "content": content}], **tables
+    )
 
 
 def test_no_master_is_written_if_no_file_holds_a_lead(spark, tmp_path, out):
@@ -34,7 +36,9 @@ def test_a_stopped_consolidation_leaves_the_previous_master(spark, tmp_path, out
     with stopped():
         consolidate_master(spark, one_export(tmp_path / "tuesday", "bo@a.example"), out)
     output = OutputFolder(spark, out)
-    assert tuples(output.read("master_csv").fillna("")) == tuples(output.read("master_leads").drop("lead_id")) == previous
+    assert tuples(output.read("master_csv").fillna("")) == tuples(
+        output.read("master_leads").drop("lead_id")
+    ) == previous
 
 
 def test_appending_in_parts_adds_the_same_keys_once(spark, awkward, tmp_path, out, stopped):
@@ -57,7 +61,10 @@ def test_a_resumed_backfill_stores_each_first_lead_with_its_fetch_time(spark, aw
         master_daily_backfill(spark, awkward, out)
     master_daily_backfill(spark, awkward, out)
     fetched = {(row["export_id"], row["row_no"]): row["fetched_at"] for row in read_rows(awkward, "export_rows")}
-    firsts = sorted((fetched[lead[-3:-1]], lead[-3:-1], lead[: len(SOURCED_FIELDS)]) for lead in tuples(lead_dedup_exact(spark, awkward)))
+    firsts = sorted(
+        (fetched[lead[-3:-1]], lead[-3:-1], lead[: len(SOURCED_FIELDS)])
+        for lead in tuples(lead_dedup_exact(spark, awkward))
+    )
     expected = [(number, *fields, f"{time:%Y-%m-%d %H:%M:%S}") for number, (time, _, fields) in enumerate(firsts, 1)]
     assert_same_rows(OutputFolder(spark, out).read("master_leads"), expected)
 
@@ -77,7 +84,9 @@ def test_a_csv_master_is_taken_over_line_by_line(spark, awkward, tmp_path):
     lines = [[lead[field] or "" for field in LEAD_FIELDS] for lead in read_rows(awkward, "master_leads")]
     for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
         (tmp_path / name).write_bytes(csv_file([LEAD_FIELDS, *lines], line_end))
-        assert_same_rows(import_master_csv(spark, str(tmp_path / name)), [(n, *line) for n, line in enumerate(lines, 1)])
+        assert_same_rows(
+            import_master_csv(spark, str(tmp_path / name)), [(n, *line) for n, line in enumerate(lines, 1)]
+        )
 
 
 def test_a_csv_file_with_other_columns_is_no_master(spark, tmp_path, out):

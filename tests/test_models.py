@@ -43,13 +43,17 @@ def test_every_contact_of_the_history_is_scored(spark, any_input):
     past, past_quotes = (Counter(lead["email"] for lead in some if lead["time"] < CUTOFF) for some in (leads, quotes))
     quoted = {lead["email"] for lead in quotes if CUTOFF <= lead["time"] < datetime(2026, 1, 1)}
     scored = tuples(quote_propensity(spark, any_input))
-    assert_same_rows([row[:-1] for row in scored], [(email, n, past_quotes[email], email in quoted) for email, n in past.items()])
+    assert_same_rows(
+        [row[:-1] for row in scored], [(email, n, past_quotes[email], email in quoted) for email, n in past.items()]
+    )
     assert all(0 <= row[-1] <= 1 for row in scored)
 
 
 def test_scores_foresee_quotations_without_seeing_them(spark, realistic, history_only):
     scored = dicts(quote_propensity(spark, realistic))
-    quoting, silent = (np.array([row["score"] for row in scored if row["quoted"] == outcome]) for outcome in (True, False))
+    quoting, silent = (
+        np.array([row["score"] for row in scored if row["quoted"] == outcome]) for outcome in (True, False)
+    )
     assert (np.sign(quoting[:, None] - silent).mean() + 1) / 2 >= 0.85
     blind = dict(tuples(quote_propensity(spark, history_only).select("email", "score")))
     assert {row["email"]: row["score"] for row in scored} == pytest.approx(blind, abs=1e-9)
@@ -71,7 +75,9 @@ def test_recommendations_beat_popularity_without_seeing_the_future(spark, realis
     history, future = taken(realistic, True), taken(realistic, False)
     takers = Counter(resource for own in history.values() for resource in own)
     popular = sorted(takers, key=lambda resource: (-takers[resource], resource))
-    baseline = sum(bool(future[email] & set([r for r in popular if r not in own][:5])) for email, own in history.items())
+    baseline = sum(
+        bool(future[email] & set([r for r in popular if r not in own][:5])) for email, own in history.items()
+    )
     suggested = tuples(resource_recommendations(spark, realistic))
     assert len({email for email, _, resource in suggested if resource in future[email]}) >= 1.5 * baseline > 0
     assert_same_rows(resource_recommendations(spark, history_only), suggested)
@@ -93,7 +99,10 @@ def test_every_review_that_was_not_learned_from_is_judged(spark, any_input):
 def test_matches_agree_with_held_out_verdicts_in_either_order(spark, realistic, tmp_path):
     judged = dicts(contact_match_model(spark, realistic))
     assert np.mean([row["predicted"] == row["same_person"] for row in judged if row["same_person"] is not None]) >= 0.9
-    swapped = [row | {"lead_id_a": row["lead_id_b"], "lead_id_b": row["lead_id_a"]} for row in read_rows(realistic, "match_reviews")]
+    swapped = [
+        row | {"lead_id_a": row["lead_id_b"], "lead_id_b": row["lead_id_a"]}
+        for row in read_rows(realistic, "match_reviews")
+    ]
     folder = write_tables(tmp_path, match_reviews=swapped, master_leads=read_rows(realistic, "master_leads"))
     mirrored = dict(tuples(contact_match_model(spark, folder).select("review_id", "probability")))
     assert {row["review_id"]: row["probability"] for row in judged} == pytest.approx(mirrored, abs=1e-9)
@@ -125,15 +134,21 @@ def test_held_out_columns_are_recognised_by_their_cells_alone(spark, realistic,
         for row in read_rows(realistic, "export_rows")
     ]
     blind = header_field_model(spark, write_tables(tmp_path, export_rows=renamed)).where("held_out")
-    assert_same_rows(*[some.select("export_id", "col_no", "predicted_field") for some in (blind, columns.where("held_out"))])
+    assert_same_rows(
+        *[some.select("export_id", "col_no", "predicted_field") for some in (blind, columns.where("held_out"))]
+    )
 
 
 def test_every_contact_gets_the_audience_of_its_counts(spark, any_input):
     counts = defaultdict(Counter)
     for lead in distinct_leads(any_input):
         counts[lead["email"]][lead["source_type"]] += 1
-    contacts, kinds = tuples(engagement_clusters(spark, any_input)), ("Datasheet", "Whitepaper", "Quotation", "Contact Inquiry")
-    assert_same_rows([row[:-1] for row in contacts], [(email, *[own[kind] for kind in kinds]) for email, own in counts.items()])
+    contacts, kinds = tuples(engagement_clusters(spark, any_input)), (
+        "Datasheet", "Whitepaper", "Quotation", "Contact Inquiry"
+    )
+    assert_same_rows(
+        [row[:-1] for row in contacts], [(email, *[own[kind] for kind in kinds]) for email, own in counts.items()]
+    )
     assert len({row[1:] for row in contacts}) == len({row[1:-1] for row in contacts})
 
 
@@ -141,5 +156,7 @@ def test_six_audiences_explain_most_of_the_variance(spark, realistic):
     rows = np.array([row[1:] for row in tuples(engagement_clusters(spark, realistic))])
     points, audiences = np.log1p(rows[:, :-1]), rows[:, -1]
     assert set(audiences) == set(range(6))
-    within = sum(points[audiences == audience].var(axis=0).sum() * (audiences == audience).mean() for audience in range(6))
+    within = sum(
+        points[audiences == audience].var(axis=0).sum() * (audiences == audience).mean() for audience in range(6)
+    )
     assert within <= 0.45 * points.var(axis=0).sum()

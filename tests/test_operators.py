@@ -88,8 +88,12 @@ def test_unseen_keys_are_the_same_within_and_beyond_the_broadcast_limit(spark, s
 def test_next_event_is_the_earliest_at_or_after_the_row(spark):
     choose = random.Random(1).randrange
     rows, events = ([(choose(3), choose(40), number) for number in range(size)] for size in (200, 60))
-    matched = next_event(frame(spark, rows, "key", "at", "row"), frame(spark, events, "key", "at", "event"), ["key"], "at")
-    expected = [(*row, min([e for e in events if e[0] == row[0] and e[1] >= row[1]], default=[None])[-1]) for row in rows]
+    matched = next_event(
+        frame(spark, rows, "key", "at", "row"), frame(spark, events, "key", "at", "event"), ["key"], "at"
+    )
+    expected = [
+        (*row, min([e for e in events if e[0] == row[0] and e[1] >= row[1]], default=[None])[-1]) for row in rows
+    ]
     assert_same_rows(matched.select("key", "at", "row", "next.event"), expected)
 
 
@@ -100,7 +104,9 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     members = defaultdict(set)
     for node, component in tuples(connected_components(frame(spark, links + [(9, 9), (9_999, 9_999)], "a", "b"))):
         members[component].add(node)
-    assert set(map(frozenset, members.values())) == set(groups_of({end for link in links for end in link}, links).values())
+    assert set(map(frozenset, members.values())) == set(
+        groups_of({end for link in links for end in link}, links).values()
+    )
     assert all(component in nodes for component, nodes in members.items())
 
 
@@ -111,15 +117,26 @@ def test_one_edit_links_connect_what_all_pairs_connect(spark):
     by_id = dict(tuples(table.select(text_id("text"), "text")))
     links = [(by_id[a], by_id[b]) for a, b in tuples(one_edit_links(table))]
     assert all(within_one_edit(*link) for link in links)
-    assert groups_of(texts, links) == groups_of(texts, [pair for pair in combinations(texts, 2) if within_one_edit(*pair)])
+    assert groups_of(texts, links) == groups_of(
+        texts, [pair for pair in combinations(texts, 2) if within_one_edit(*pair)]
+    )
 
 
 @pytest.mark.parametrize(("threshold", "signature_tokens"), [(0.7, 1), (0.7, 2), (0.7, 3), (0.5, 2), (1.0, 2)])
 def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold, signature_tokens):
     generator = random.Random(4)
-    sizes = [(3, 1), (3, 2), (4, 3), (5, 4), (11, 7), (12, 10), *[(LARGE_SET + 14, LARGE_SET + more) for more in (-14, 0, 1, 9)]]
+    sizes = [
+        (3, 1),
+        (3, 2),
+        (4, 3),
+        (5, 4),
+        (11, 7),
+        (12, 10),
+        *[(LARGE_SET + 14, LARGE_SET + more) for more in (-14, 0, 1, 9)],
+    ]
     lefts, rights = (
-        {f"{side}{n}": set(generator.sample(range(pool), size)) for n, (pool, size) in enumerate(sizes * 12)} for side in "lr"
+        {f"{side}{n}": set(generator.sample(range(pool), size)) for n, (pool, size) in enumerate(sizes * 12)}
+        for side in "lr"
     )
     sets = [(name, list(tokens), name in rights) for name, tokens in (lefts | rights).items()]
     joined = jaccard_join(frame(spark, sets, "name", "tokens", "is_right"), threshold, signature_tokens)

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from leadmill.settings import MissingSetting
-from leadmill.sinks import output as output_module
-from leadmill.sinks.named_files import MAX_NAME_BYTES, safe_file_name, write_account_files
-from leadmill.sinks.output import OutputFolder, OverlappingRun
 from leadmill.sources.tables import MissingTable, read_table, working_copy
+from leadmill.storage import output_folder
+from leadmill.storage.named_files import MAX_NAME_BYTES, safe_file_name, write_account_files
+from leadmill.storage.output_folder import OutputFolder, OverlappingRun
 from leadmill.storage.scratch import shared_folder, stage
 from tests.support.tables import assert_same_rows, read_csv_parts, read_rows, tuples
 
@@ -47,20 +47,28 @@ def test_the_later_of_two_overlapping_runs_fails(spark, out):
 
 
 def test_upserts_replace_all_rows_of_their_keys_and_are_compacted(spark, out, monkeypatch):
-    monkeypatch.setattr(output_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(output_folder, "MAX_UPSERT_FOLDERS", 3)
     expected = {}
     for version, keys in enumerate([(1, 1, 2), (1, 3), (3, 3, 4), (2,), (4, 5)]):
         with OutputFolder(spark, out) as output:
-            output.upsert("rows", spark.range(1).selectExpr(f"explode(array({str(list(keys))[1:-1]})) AS key", f"{version} AS v"), ["key"])
+            output.upsert(
+                "rows",
+                spark.range(1).selectExpr(f"explode(array({str(list(keys))[1:-1]})) AS key", f"{version} AS v"),
+                ["key"],
+            )
         expected |= {key: [(key, version)] * keys.count(key) for key in keys}
         assert_same_rows(output.read("rows"), [row for rows in expected.values() for row in rows])
         assert len(output.locations("rows")) <= 3
 
 
 def test_csv_exports_keep_every_value(spark, out):
-    values = ["", " pad\t", "a,b", 'say "hi"', '"', "line\nbreak", "cr\r\nlf", "lone\r", "back\\", "#hash", "NA", "007", "😀"]
+    values = [
+        "", " pad\t", "a,b", 'say "hi"', '"', "line\nbreak", "cr\r\nlf", "lone\r", "back\\", "#hash", "NA", "007", "😀"
+    ]
     with OutputFolder(spark, out) as output:
-        output.export_csv("export", spark.createDataFrame([(value, "x") for value in values], "a string, b string").coalesce(1))
+        output.export_csv(
+            "export", spark.createDataFrame([(value, "x") for value in values], "a string, b string").coalesce(1)
+        )
     assert read_csv_parts(*output.locations("export")) == [[["a", "b"], *[[value, "x"] for value in values]]]
     assert tuples(output.read("export").fillna("")) == [(value, "x") for value in values]
 
@@ -76,8 +84,20 @@ def test_a_working_copy_grows_while_its_input_stays(spark, awkward, out):
 
 
 def test_names_from_the_data_stay_inside_their_folder_and_apart(spark, out):
-    names = ["Messe Süd (1).csv", "../up.csv", "..%2Fup.csv", "/etc/x", "..", "a\\b\0", "x.gz", "ü" * 300 + "1", "ü" * 301 + "1"]
-    rows = spark.createDataFrame([(7, name, name.encode()) for name in names], "account_id long, file_name string, content binary")
+    names = [
+        "Messe Süd (1).csv",
+        "../up.csv",
+        "..%2Fup.csv",
+        "/etc/x",
+        "..",
+        "a\\b\0",
+        "x.gz",
+        "ü" * 300 + "1",
+        "ü" * 301 + "1",
+    ]
+    rows = spark.createDataFrame(
+        [(7, name, name.encode()) for name in names], "account_id long, file_name string, content binary"
+    )
     assert write_account_files(rows, OutputFolder(spark, out).path) == len(names)
     written = [path for path in Path(out).parent.rglob("*") if path.is_file()]
     assert {path.parent for path in written} == {Path(out, "7")}

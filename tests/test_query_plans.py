@@ -21,14 +21,13 @@ COMPILED_METHOD_BYTES = 8_000
 
 
 @pytest.fixture
-def plan(spark, awkward, capsys):
+def plan(spark, awkward, configure, capsys):
     def explain(job, mode: str = "formatted") -> str:
         job(spark, awkward).explain(mode)
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield explain
-    spark.conf.unset("spark.sql.adaptive.enabled")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    return explain
 
 
 @pytest.mark.parametrize(
@@ -48,7 +47,9 @@ def test_the_page_kind_reaches_the_scan(plan):
 
 
 @pytest.mark.parametrize("job", [contact_properties, dashboard_iframe_keys, page_action_buttons, page_keyword_links])
-def test_row_wise_jobs_do_not_shuffle_and_read_a_page_at_most_once(plan, job):
+def test_row_wise_jobs_do_not_shuffle_and_read_a_page_at_most_once(plan, configure, job):
+    # With more splits than cores, the small table is planned as a large one is.
+    configure({"spark.sql.files.maxPartitionBytes": "128"})
     text = plan(job, "simple")
     assert "Exchange" not in text and text.count("elements(") <= 1
 
@@ -63,7 +64,15 @@ def test_matching_jobs_join_on_keys(plan, job):
 
 
 @pytest.mark.parametrize(
-    "job", [consolidation_report, contact_latest_profile, lead_dedup_exact, lead_normalize, master_key_conflicts, sheet_master_drift]
+    "job",
+    [
+        consolidation_report,
+        contact_latest_profile,
+        lead_dedup_exact,
+        lead_normalize,
+        master_key_conflicts,
+        sheet_master_drift,
+    ],
 )
 def test_generated_methods_stay_small_enough_to_compile(plan, job):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(job, "codegen")))) < COMPILED_METHOD_BYTES

@@ -1,6 +1,8 @@
 """Every job with a fixed result against an independent version of it, in SQL or in plain Python."""
 
 import inspect
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -10,25 +12,41 @@ from leadmill.jobs import JOBS
 from leadmill.sources.tables import SCHEMAS
 from leadmill.sql_definitions import sql_definition
 from tests.plain import companies, files, pages
+from tests.support.limits import settings_for
 from tests.support.tables import assert_same_rows
 
 WITH_SQL = [job for job in JOBS if Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").exists()]
 PLAIN_VERSIONS = {
-    job: getattr(module, job.__name__) for module in (companies, files, pages) for job in JOBS if hasattr(module, job.__name__)
+    job: getattr(module, job.__name__)
+    for module in (companies, files, pages)
+    for job in JOBS
+    if hasattr(module, job.__name__)
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, table_folder) -> Iterator[dict[Callable, Future]]:
+    """The selected jobs' results on one input. They run side by side, since no small job fills the cores."""
+    session = spark.newSession()
+    for key, value in settings_for(table_folder).items():
+        session.conf.set(key, value)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job=job: job(session, table_folder).toArrow()) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", WITH_SQL)
-def test_job_equals_its_sql_definition(spark, job, any_input):
+def test_job_equals_its_sql_definition(job, table_folder, results):
+    result = results[job].result()
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.sql(f"CREATE VIEW {table} AS FROM '{any_input}/{table}.parquet'")
+            database.sql(f"CREATE VIEW {table} AS FROM '{table_folder}/{table}.parquet'")
         defined = database.sql(sql_definition(job))
-        result = job(spark, any_input)
-        assert result.columns == list(defined.columns)
+        assert result.column_names == list(defined.columns)
         assert_same_rows(result, defined.fetchall())
 
 
 @pytest.mark.parametrize("job", PLAIN_VERSIONS)
-def test_job_equals_its_plain_version(spark, job, any_input):
-    assert_same_rows(job(spark, any_input), PLAIN_VERSIONS[job](any_input))
+def test_job_equals_its_plain_version(job, table_folder, results):
+    assert_same_rows(results[job].result(), PLAIN_VERSIONS[job](table_folder))

@@ -1,12 +1,11 @@
 """Streams end with the result of a single batch, however their input is split, ordered, stopped and replayed."""
 
 import shutil
-from pathlib import Path
 
 import pytest
 
 from leadmill.fields import CONTACT_PROPERTIES, LEAD_KEY
-from leadmill.sinks.output import OutputFolder
+from leadmill.storage.output_folder import OutputFolder
 from leadmill.streaming.batches import STATE_DEFAULTS
 from leadmill.streaming.crm import stream_crm_upsert, stream_rate_limit_episodes
 from leadmill.streaming.folders import stream_folder_ingest
@@ -59,7 +58,9 @@ def test_each_files_unseen_leads_reach_the_master_once(spark, awkward, in_pieces
     output = OutputFolder(spark, out)
     ids = tuples(output.read("master_leads").select("lead_id"))
     assert len(set(ids)) == len(ids) == len(read_rows(awkward, "master_leads")) + appended.count()
-    broken = [(file["file_id"],) for ending in (".csv", ".xlsx") for file in files_ending(awkward, ending) if not file["grid"]]
+    broken = [
+        (file["file_id"],) for ending in (".csv", ".xlsx") for file in files_ending(awkward, ending) if not file["grid"]
+    ]
     assert_same_rows(output.read("unreadable_files").select("file_id"), broken)
 
 
