@@ -15,11 +15,11 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def across_cores(scan: DataFrame) -> DataFrame:
-    """Deal a compact table out to all cores, ahead of work that costs far more per row than a shuffle.
+    """Deal a compact table or a stream out to all cores, ahead of work that costs far more per row than a shuffle.
 
-    Spark sizes tasks by bytes. A table with more splits than there are cores, or a stream, is left as it is.
+    Spark sizes tasks by bytes. A table with more splits than there are cores is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    if not scan.isStreaming and scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)

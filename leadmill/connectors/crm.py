@@ -16,13 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from leadmill.concurrency import together
 from leadmill.connectors.crm_client import RECEIPT, RECEIPT_WITH_CALLS, deliver_batches
 from leadmill.connectors.transport import Service
-from leadmill.fields import CONTACT_PROPERTIES
 from leadmill.operators.ids import next_id
 from leadmill.operators.ordering import number_rows
-from leadmill.operators.projection import select_as
-from leadmill.plans.crm.contacts import applied_properties, stored_contacts
+from leadmill.plans.crm.master_sync import crm_delivery_outbox
 from leadmill.settings import DEFAULT_LIST_ID, require
-from leadmill.sources.tables import read_table, working_copy
+from leadmill.sources.tables import working_copy
 from leadmill.storage.output_folder import OutputFolder, Table
 from leadmill.storage.scratch import Written, stage_counted
 
@@ -39,21 +37,21 @@ def crm_live_delivery(
     list_id: str | None = DEFAULT_LIST_ID,
     contacts_per_wave: int = 250_000,
 ) -> DataFrame:
-    """Send the master's contacts and their list additions to the CRM, waiting at rate limits and passing failures.
+    """Send what `crm_delivery_outbox` lists to the CRM, waiting at rate limits and going on past failures.
 
     Returns `crm_receipts`, the last outcome for each email ever sent. A run on the same output folder sends only
     what those receipts do not cover, so it resumes after a stop and retries what failed. Every call is added to
     the working copy `crm_calls`, which the run report and the retry queue read.
     """
     require(crm_url=crm.url, crm_token=crm.token)
-    tables = [read_table(spark, input_dir, name) for name in ("master_leads", "crm_contacts", "list_members")]
+    outbox = crm_delivery_outbox(spark, input_dir, list_id=list_id)
     with OutputFolder(spark, output_dir) as output:
         if "crm_receipts" not in output:
             output.adopt("crm_receipts", Table([], from_arrow_schema(RECEIPT).jsonValue()))
         log = working_copy(output, input_dir, "crm_calls", required=False)
         owed, run_id, call_id = together(
             spark,
-            lambda: stage_counted(_in_lots(outbox(*tables, output.read("crm_receipts"), list_id))),
+            lambda: stage_counted(_in_lots(_not_yet_sent(outbox, output.read("crm_receipts"), list_id))),
             lambda: next_id("run_id", log),
             lambda: next_id("call_id", log),
         )
@@ -67,30 +65,17 @@ def crm_live_delivery(
     return output.read("crm_receipts").drop("saved_digest")
 
 
-def outbox(
-    master: DataFrame, contacts: DataFrame, members: DataFrame, receipts: DataFrame, list_id: str | None
-) -> DataFrame:
-    """Per email that `needs_save` or `needs_list`, its `properties` as JSON and what is known of it already."""
-    on_list = members.where(F.col("list_id") == list_id).selectExpr("contact_id", "list_id AS listed_in")
-    stored = stored_contacts(contacts, CONTACT_PROPERTIES).join(on_list, "contact_id", "left")
-    known = applied_properties(master).join(stored, "email", "left").join(receipts, "email", "left")
-    properties = F.to_json(F.struct("email", *CONTACT_PROPERTIES), {"ignoreNullFields": "true"})
-    differs = " OR ".join(f"{name} <> nvl(stored.{name}, '')" for name in CONTACT_PROPERTIES)
-    described = select_as(
-        known,
-        "email",
-        "saved_digest",
-        crm_id=F.coalesce("crm_id", F.col("contact_id").cast("string")),
-        enrolled_in=F.coalesce("listed_in", "enrolled_in"),
-        properties=properties,
-        digest=F.md5(properties),
-        is_news=F.expr(f"contact_id IS NULL OR {differs}"),
-    )
-    needs = {
-        "needs_save": F.coalesce(F.col("digest") != F.col("saved_digest"), "is_news", F.lit(False)),
-        "needs_list": ~F.col("enrolled_in").eqNullSafe(list_id) if list_id else F.lit(False),
+def _not_yet_sent(owed: DataFrame, receipts: DataFrame, list_id: str | None) -> DataFrame:
+    """The outbox without what the receipts cover, and with what they know of each contact."""
+    digest = F.md5("properties")
+    known = {
+        "digest": digest,
+        "crm_id": F.coalesce("crm_id", F.col("contact_id").cast("string")),
+        "enrolled_in": F.when(F.col("needs_list"), F.col("enrolled_in")).otherwise(list_id or F.col("enrolled_in")),
+        "needs_save": F.col("needs_save") & ~digest.eqNullSafe(F.col("saved_digest")),
+        "needs_list": F.col("needs_list") & ~F.col("enrolled_in").eqNullSafe(list_id),
     }
-    return described.withColumns(needs).where("needs_save OR needs_list").drop("is_news")
+    return owed.join(receipts, "email", "left").withColumns(known).where("needs_save OR needs_list")
 
 
 def _in_lots(owed: DataFrame) -> DataFrame:

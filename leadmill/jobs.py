@@ -64,6 +64,7 @@ JOBS = (
     master_sync.contact_properties,
     master_sync.crm_upsert_plan,
     master_sync.crm_property_changes,
+    master_sync.crm_delivery_outbox,
     profiles.contact_latest_profile,
     profiles.crm_import_file,
     profiles.crm_duplicate_contacts,

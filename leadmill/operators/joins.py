@@ -27,6 +27,7 @@ def lookup_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
+    _require_same_types(rows, lookup, keys)
     pieces = hot.pieces_of(keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -41,6 +42,7 @@ def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str]) -> DataFr
     """
     if wanted.count > BROADCAST_KEYS.of(stored.sparkSession):
         return stored
+    _require_same_types(stored, wanted.rows, keys)
     hashes = wanted.rows.select(F.xxhash64(*keys).alias("_wanted"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
@@ -56,3 +58,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     staged = stage(rows)
     per_group = staged.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
     return lookup_join(staged, per_group, keys, spread_by)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, which would lose matches without a sign."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the key {key} must have the same type on both sides")

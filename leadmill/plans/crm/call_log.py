@@ -75,12 +75,10 @@ def open_failures(calls: DataFrame) -> DataFrame:
     place = F.struct(*CALL_ORDER)
     last_saves = calls.where(saved_contact()).groupBy("email").agg(F.max(place).alias("last_save"))
     failed = calls.where(F.col("operation").isin(*CONTACT_OPERATIONS) & ~succeeded())
-    still_open = (
-        lookup_join(failed, last_saves, ["email"], spread_by=["call_id"])
-        .where(F.isnull("last_save") | (place > F.col("last_save")))
-        .select("email", *CALL_ORDER, "http_status")
-        .distinct()
-    )
+    # Copies of a call share a salt, so they are merged before the join.
+    once_each = failed.select("email", *CALL_ORDER, "http_status").distinct()
+    compared = lookup_join(once_each, last_saves, ["email"], ["call_id"], hot=find_hot_keys(failed, ["email"]))
+    still_open = compared.where(F.isnull("last_save") | (place > F.col("last_save")))
     last = F.max(F.struct(*CALL_ORDER, "http_status"))
     return still_open.groupBy("email").agg(
         F.count("*").alias("failures"),

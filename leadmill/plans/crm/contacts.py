@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from leadmill.fields import CONTACT_PROPERTIES, PERSON_FIELDS
 from leadmill.functions.contacts import contact_property
 from leadmill.functions.times import moment
+from leadmill.operators.ids import next_id
 from leadmill.operators.ordering import number_rows
 from leadmill.operators.picking import first_filled, first_per_key, last_filled
 from leadmill.sources.master import clean_leads
+from leadmill.storage.output_folder import OutputFolder
 
 
 def lead_properties(master: DataFrame) -> DataFrame:
@@ -65,6 +67,11 @@ def overlay(changes: DataFrame, contacts: DataFrame, properties: Sequence[str])
     return matched.withColumns({**after, "action": action}).drop("stored")
 
 
+def next_contact_id(output: OutputFolder) -> int:
+    """The first unused id. A list may still name a deleted contact, whose id must not pass to a new one."""
+    return next_id("contact_id", *[output.read(name) for name in ("crm_contacts", "list_members") if name in output])
+
+
 def with_new_ids(synced: DataFrame, first_id: int) -> DataFrame:
     """Give the contacts without an id the ids from `first_id` on, in the order of their emails."""
     created = number_rows(synced.where("contact_id IS NULL"), ["email"], "contact_id", first_id)

@@ -9,13 +9,15 @@ from leadmill.concurrency import together
 from leadmill.fields import CONTACT_PROPERTIES
 from leadmill.functions.text import cleaned, or_empty
 from leadmill.operators.hot_keys import find_hot_keys
-from leadmill.operators.ids import next_id
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.ordering import running, running_count
+from leadmill.operators.projection import select_as
 from leadmill.plans.crm.contacts import (
     applied_properties,
     contacts_after,
     lead_properties,
+    newest_properties,
+    next_contact_id,
     overlay,
     stored_contacts,
     stored_ids,
@@ -37,24 +39,27 @@ def sync_master_to_crm(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     list_id: str | None = DEFAULT_LIST_ID,
+    newest_wins: bool = False,
 ) -> DataFrame:
     """Create or update one CRM contact per email of the master, enrol it in the static list, and return it.
 
+    Leads are applied newest first, so a contact keeps its oldest filled values; with `newest_wins`, its newest.
     Writes the whole tables `crm_contacts` and, unless `list_id` is empty, `list_members`. No contact is deleted,
     and a rerun on the same output folder finds the contacts that the last run created.
     """
     master = read_table(spark, input_dir, "master_leads")
     with OutputFolder(spark, output_dir) as output:
-        return sync_leads(output, input_dir, master, run_time, list_id)
+        return sync_leads(output, input_dir, master, run_time, list_id, newest_wins)
 
 
 def sync_leads(
-    output: OutputFolder, input_dir: str, master: DataFrame, run_time: datetime, list_id: str | None
+    output: OutputFolder, input_dir: str, master: DataFrame, run_time: datetime, list_id: str | None, newest_wins: bool
 ) -> DataFrame:
     """Apply a master to the output folder's contacts and list members. Leads without an email are its errors."""
     contacts = working_copy(output, input_dir, "crm_contacts")
     members = working_copy(output, input_dir, "list_members", required=False)
-    applied = overlay(applied_properties(master), contacts, CONTACT_PROPERTIES)
+    changes = newest_properties(master) if newest_wins else applied_properties(master)
+    applied = overlay(changes, contacts, CONTACT_PROPERTIES)
     synced, errors, first_id = together(
         output.spark,
         lambda: output.replace(
@@ -64,8 +69,7 @@ def sync_leads(
             updated=F.count("contact_id"),
         ),
         lambda: output.replace("unsynced_leads", _without_email(master).withColumn("reason", F.lit("blank_email"))),
-        # A list may still name a deleted contact, whose id must not pass to a new one.
-        lambda: next_id("contact_id", contacts, members),
+        lambda: next_contact_id(output),
     )
     saved = with_new_ids(synced.rows, first_id)
     _, list_additions = together(
@@ -128,3 +132,22 @@ def crm_property_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return values.where(F.col("new_value") != or_empty("old_value")).select(
         "contact_id", "property", "email", "old_value", "new_value", change
     )
+
+
+def crm_delivery_outbox(spark: SparkSession, input_dir: str, *, list_id: str | None = DEFAULT_LIST_ID) -> DataFrame:
+    """List the contacts for which the master sync owes the CRM a request, with their `properties` as JSON.
+
+    A contact `needs_save` if it is new or a property changes, and `needs_list` if it is not on the list yet.
+    """
+    members = read_table(spark, input_dir, "list_members").where(F.col("list_id") == list_id)
+    stored = stored_contacts(read_table(spark, input_dir, "crm_contacts"), CONTACT_PROPERTIES)
+    applied = applied_properties(read_table(spark, input_dir, "master_leads"))
+    differs = " OR ".join(f"{name} <> nvl(stored.{name}, '')" for name in CONTACT_PROPERTIES)
+    return select_as(
+        applied.join(stored.join(members, "contact_id", "left"), "email", "left"),
+        "email",
+        "contact_id",
+        properties=F.to_json(F.struct("email", *CONTACT_PROPERTIES), {"ignoreNullFields": "true"}),
+        needs_save=F.expr(f"nvl(contact_id IS NULL OR {differs}, false)"),
+        needs_list=F.isnull("list_id") if list_id else F.lit(False),
+    ).where("needs_save OR needs_list")

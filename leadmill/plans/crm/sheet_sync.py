@@ -18,9 +18,8 @@ from leadmill.fields import (
 )
 from leadmill.functions.contacts import contact_property
 from leadmill.functions.text import clean, cleaned
-from leadmill.operators.ids import next_id
 from leadmill.operators.picking import last_filled
-from leadmill.plans.crm.contacts import contacts_after, overlay, stored_ids, with_new_ids
+from leadmill.plans.crm.contacts import contacts_after, next_contact_id, overlay, stored_ids, with_new_ids
 from leadmill.settings import DEFAULT_RUN_TIME, require
 from leadmill.sources.sheets import SHEET_ROW, sheet_records
 from leadmill.sources.tables import read_table, working_copy
@@ -89,14 +88,13 @@ def _sync_sheets(output: OutputFolder, input_dir: str, run_time: datetime) -> Da
         log.warning("sheet_sync: no record has an email, so there is nothing to sync")
         return applied
 
-    id_holders = [contacts, output.read("list_members")] if "list_members" in output else [contacts]
     synced, _, first_id = together(
         output.spark,
         lambda: output.replace(
             "synced_contacts", applied, created=F.count_if(F.isnull("contact_id")), updated=F.count("contact_id")
         ),
         lambda: output.replace("sheet_errors", staged.rows.where(is_blank).withColumn("reason", F.lit("blank_email"))),
-        lambda: next_id("contact_id", *id_holders),
+        lambda: next_contact_id(output),
     )
     if synced.count:
         output.replace("crm_contacts", contacts_after(contacts, with_new_ids(synced.rows, first_id), run_time))

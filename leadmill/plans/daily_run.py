@@ -26,6 +26,7 @@ def daily_lead_run(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     list_id: str | None = DEFAULT_LIST_ID,
+    newest_wins: bool = False,
     publish_sheet: bool = True,
     sync_crm: bool = True,
 ) -> DataFrame:
@@ -34,7 +35,7 @@ def daily_lead_run(
     Returns one row per email of the new master: its contact after the sync and how many of its leads are new.
     All tables and the report of each stage are committed together at the end, so a stopped run that is started
     again ends with the same outputs, and the next day's run continues from them. A stage that is switched off is
-    skipped; without the CRM every row's action is 'skipped'.
+    skipped; without the CRM every row's action is 'skipped'. For `newest_wins` see `sync_master_to_crm`.
     """
     require(input_dir=input_dir, run_time=run_time)
     downloads = read_table(spark, input_dir, "export_files")
@@ -46,13 +47,13 @@ def daily_lead_run(
             lambda: save_conversions(output, conversions),
             lambda: merge_csv_files(output, stored, _after_conversion(downloads, conversions), run_time),
         )
-        _, contacts = together(
-            spark,
-            lambda: _hand_on(output, merged, publish_sheet),
-            lambda: sync_leads(output, input_dir, merged.master, run_time, list_id)
-            if sync_crm
-            else _unsynced(output, merged.master),
-        )
+
+        def sync() -> DataFrame:
+            if not sync_crm:
+                return _unsynced(output, merged.master)
+            return sync_leads(output, input_dir, merged.master, run_time, list_id, newest_wins)
+
+        _, contacts = together(spark, lambda: _hand_on(output, merged, publish_sheet), sync)
     new_leads = merged.added.groupBy("email").agg(F.count("*").alias("new_leads"))
     return (
         contacts.join(new_leads, "email", "left")

@@ -7,20 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
-from leadmill.fields import LEAD_FIELDS, LEAD_KEY, SOURCED_FIELDS
+from leadmill.fields import LEAD_FIELDS, LEAD_KEY
 from leadmill.operators.picking import first_per_key
 from leadmill.plans.exports.files import unreadable_files
 from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
+from leadmill.plans.master.dedup import FILE_ORDER, first_in_files
 from leadmill.plans.master.publish import in_master_order
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sources.export_files import csv_file_rows, opens_file
-from leadmill.sources.export_rows import export_leads, lead_fields, with_reject_reason
+from leadmill.sources.export_rows import lead_fields, with_reject_reason
 from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import stage_counted
-
-FILE_ORDER = ("source_file", "file_id", "row_no")
+from leadmill.storage.scratch import Written, stage_counted
 
 
 class Consolidation(NamedTuple):
@@ -49,46 +48,53 @@ def consolidate_master(
 
 
 def merge_csv_files(output: OutputFolder, stored: DataFrame, files: DataFrame, run_time: datetime) -> Consolidation:
-    """Write the merged master, and set unreadable files and rows without an email aside with their reason."""
-    parsed = stage_counted(
-        with_reject_reason(csv_file_rows(files)),
-        csv_files=F.count_if(opens_file()),
-        incoming=F.count_if(F.isnull("reason")),
-    )
-    kept = first_per_key(stored_leads(stored), LEAD_KEY, ["lead_id"])
-    set_aside = (
-        lambda: output.replace("unreadable_files", unreadable_files(parsed.rows)),
-        lambda: output.replace("rejected_rows", parsed.rows.dropna(subset=["row_no", "reason"]).drop("fault")),
+    """Bring the working copy of the master up to date, set aside what gives no lead, and report the counts."""
+    stored = stored_leads(stored)
+    counters = {"csv_files": F.count_if(opens_file()), "incoming": F.count_if(F.isnull("reason"))}
+    parsed, (existing, stored_keys) = together(
+        output.spark,
+        lambda: stage_counted(with_reject_reason(csv_file_rows(files)), **counters),
+        lambda: stored.agg(F.count("*"), F.count_distinct(*LEAD_KEY)).first(),
     )
-    if not parsed.metrics["incoming"]:
-        failed, rejected = together(output.spark, *set_aside)
-        existing = total = stored.count()
-        merged, inserted = Consolidation(kept, kept.limit(0), written=False), 0
-    else:
-        candidates = first_per_key(export_leads(parsed.rows, SOURCED_FIELDS, FILE_ORDER[1:]), LEAD_KEY, FILE_ORDER)
-        failed, rejected, existing, survivors, additions = together(
+    if parsed.metrics["incoming"]:
+        set_aside, added = together(
             output.spark,
-            *set_aside,
-            stored.count,
-            lambda: output.replace("master_leads", kept),
-            lambda: new_master_rows(candidates, stored, FILE_ORDER, run_time),
+            lambda: _set_aside(output, parsed.rows),
+            lambda: _merge(output, stored, parsed.rows, run_time, has_repeats=stored_keys < existing),
         )
-        added = output.append("master_leads", additions.select(*MASTER_COLUMNS))
-        merged, inserted = Consolidation(output.read("master_leads"), added.rows, written=True), added.count
-        total = survivors.count + inserted
-    output.report(
-        "consolidation",
-        **parsed.metrics,
-        failed_files=failed.count,
-        rejected_rows=rejected.count,
-        existing=existing,
-        total=total,
-        new_leads_added=total - existing,
-        inserted=inserted,
-    )
+        merged = Consolidation(stored_leads(output.read("master_leads")), added.rows, written=True)
+        inserted, total = added.count, stored_keys + added.count
+    else:
+        set_aside = _set_aside(output, parsed.rows)
+        merged = Consolidation(_without_repeats(stored), stored.limit(0), written=False)
+        inserted, total = 0, existing
+    sizes = {"existing": existing, "inserted": inserted, "total": total, "new_leads_added": total - existing}
+    output.report("consolidation", **parsed.metrics, **set_aside, **sizes)
     return merged
 
 
+def _merge(output: OutputFolder, stored: DataFrame, rows: DataFrame, run_time: datetime, has_repeats: bool) -> Written:
+    """Append the unseen leads. History is rewritten only to remove repeats, so at most on the first run."""
+    steps = [lambda: new_master_rows(first_in_files(rows), stored, FILE_ORDER, run_time)]
+    if has_repeats:
+        steps.append(lambda: output.replace("master_leads", _without_repeats(stored)))
+    additions, *_ = together(output.spark, *steps)
+    return output.append("master_leads", additions.select(*MASTER_COLUMNS))
+
+
+def _without_repeats(stored: DataFrame) -> DataFrame:
+    return first_per_key(stored, LEAD_KEY, ["lead_id"])
+
+
+def _set_aside(output: OutputFolder, rows: DataFrame) -> dict[str, int]:
+    failed, rejected = together(
+        output.spark,
+        lambda: output.replace("unreadable_files", unreadable_files(rows)),
+        lambda: output.replace("rejected_rows", rows.dropna(subset=["row_no", "reason"]).drop("fault")),
+    )
+    return {"failed_files": failed.count, "rejected_rows": rejected.count}
+
+
 def export_master(output: OutputFolder, master: DataFrame, ordered: DataFrame) -> None:
     """Write the ordered master as CSV with a header, and its number of leads per source type."""
     per_type = master.groupBy("source_type").agg(F.count("*").alias("leads"))

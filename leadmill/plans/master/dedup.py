@@ -10,6 +10,8 @@ from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, export_leads
 from leadmill.sources.master import lead_time
 from leadmill.sources.tables import read_table
 
+FILE_ORDER = ("source_file", "file_id", "row_no")
+
 
 def lead_dedup_exact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the lead fetched first for each email, date and resource, and count how often it was delivered."""
@@ -43,3 +45,8 @@ def _first_deliveries(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 def first_fetched(rows: DataFrame) -> DataFrame:
     """Each key's first lead in fetch order. Rows landed twice cannot change it, so one shuffle is enough."""
     return first_per_key(export_leads(rows, SOURCED_FIELDS, FETCH_ORDER), LEAD_KEY, FETCH_ORDER)
+
+
+def first_in_files(rows: DataFrame) -> DataFrame:
+    """Each key's first lead among the rows of downloaded files, by file name, file id and place in the file."""
+    return first_per_key(export_leads(rows, SOURCED_FIELDS, kept=("file_id", "row_no")), LEAD_KEY, FILE_ORDER)

@@ -39,5 +39,5 @@ def in_master_order(master: DataFrame) -> DataFrame:
 
 
 def export_sheet(output: OutputFolder, grid: DataFrame) -> None:
-    """Write a grid that begins with its header row. Its files, joined in the order of their names, are the sheet."""
+    """Write a grid that begins with its header row. Its files, joined by their part numbers, are the sheet."""
     output.export_csv("sheet_export", grid.select(*LEAD_FIELDS), header=False)

@@ -24,11 +24,11 @@ def csv_rows(files: DataFrame) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "content"]
     text = F.col("text")
-    decoded = with_computed(files, text=F.try_validate_utf8(F.col("content").cast("string")))
+    decoded = with_computed(files, fetched=F.isnotnull("content"), text=F.expr("try_validate_utf8(string(content))"))
     headed = with_computed(decoded, first_record=F.regexp_extract(text, rf"\A{_SKIPPED}({_RECORD})", 1))
     headed = with_computed(headed, header=_cells(F.col("first_record")))
     split = with_computed(headed, records=_records(text, F.size("header")))
-    judged = with_computed(split, fault=_fault(F.col("content"), text, F.col("records")))
+    judged = with_computed(split, fault=_fault(F.col("fetched"), text, F.col("records")))
     data_records = F.when(F.isnull("fault"), F.slice("records", 2, F.size("records")))
     rows = judged.select(*kept, "fault", "header", F.posexplode_outer(data_records).alias("place", "record"))
     return rows.select(
@@ -54,10 +54,10 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
-def _fault(content: Column, text: Column, records: Column) -> Column:
+def _fault(fetched: Column, text: Column, records: Column) -> Column:
     sound_fields = rf"\A{_SKIPPED}(?:{_FIELD}(?:,|\r?\n))*+"
     return (
-        F.when(content.isNull(), "not_fetched")
+        F.when(~fetched, "not_fetched")
         .when(text.isNull(), "invalid_utf8")
         .when(F.size(records) == 0, "no_header")
         .when(F.try_element_at(records, F.lit(-1)) != "", None)

@@ -120,7 +120,7 @@ class OutputFolder:
         self._set(name, Table(list(latest.values()), rows.drop(*columns).schema.jsonValue()))
 
     def export_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
-        """Make `rows` the whole table, as CSV files whose names sort in the order of the rows."""
+        """Make `rows` the whole table, as CSV files that are numbered in the order of the rows."""
         folder, options = self._new_folder(name), {**CSV_OPTIONS, "header": str(header).lower()}
         rows.write.options(**options).csv(f"{self.path}/{folder}")
         self._set(name, Table([folder], rows.schema.jsonValue(), "csv", options))

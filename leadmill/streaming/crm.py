@@ -10,11 +10,10 @@ from leadmill.fields import CONTACT_PROPERTIES
 from leadmill.functions.calls import RATE_LIMITED
 from leadmill.functions.times import exact_seconds_between
 from leadmill.operators.hot_keys import find_hot_keys
-from leadmill.operators.ids import next_id
 from leadmill.operators.joins import narrow_to
 from leadmill.operators.ordering import Running, running
 from leadmill.plans.crm.call_log import CALL_ORDER
-from leadmill.plans.crm.contacts import contacts_after, newest_properties, overlay, with_new_ids
+from leadmill.plans.crm.contacts import contacts_after, newest_properties, next_contact_id, overlay, with_new_ids
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sources.tables import stream_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
@@ -43,7 +42,7 @@ def stream_crm_upsert(
         synced, first_id = together(
             spark,
             lambda: stage(overlay(changed.rows, concerned, CONTACT_PROPERTIES)),
-            lambda: next_id("contact_id", contacts),
+            lambda: next_contact_id(output),
         )
         if "streamed_contacts" not in output.reports:
             output.report("streamed_contacts", first_created_id=first_id)

@@ -5,14 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.concurrency import together
-from leadmill.fields import LEAD_KEY, SOURCED_FIELDS
-from leadmill.operators.picking import first_per_key
+from leadmill.fields import SOURCED_FIELDS
 from leadmill.plans.exports.files import unreadable_files
 from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
-from leadmill.plans.master.consolidate import FILE_ORDER
+from leadmill.plans.master.dedup import FILE_ORDER, first_in_files
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sources.export_files import file_rows
-from leadmill.sources.export_rows import export_leads
 from leadmill.sources.tables import stream_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written
@@ -35,8 +33,7 @@ def stream_folder_ingest(
 
     def ingest(output: OutputFolder, batch: Written) -> None:
         master = working_copy(output, input_dir, "master_leads", required=False)
-        candidates = first_per_key(export_leads(batch.rows, SOURCED_FIELDS, FILE_ORDER[1:]), LEAD_KEY, FILE_ORDER)
-        additions = new_master_rows(candidates, master, FILE_ORDER, run_time)
+        additions = new_master_rows(first_in_files(batch.rows), master, FILE_ORDER, run_time)
         together(
             spark,
             lambda: output.append("master_leads", additions.select(*MASTER_COLUMNS)),

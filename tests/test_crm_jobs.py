@@ -34,6 +34,17 @@ def test_without_a_list_nobody_is_enrolled(spark, awkward, out):
     assert_same_rows(read_table(spark, out, "list_members"), read_table(spark, awkward, "list_members"))
 
 
+@pytest.mark.parametrize(("newest_wins", "kept"), [(False, ("undated", "old")), (True, ("new", "old"))])
+def test_which_filled_value_a_contact_keeps(spark, tmp_path, newest_wins, kept):
+    details = [("2024-01-01", "old", "old"), ("11/20/2025", "new", " "), ("soon", "undated", None)]
+    leads = [
+        {"lead_id": number, "email": "ann@a.example", "date": date, "company": company, "city": city}
+        for number, (date, company, city) in enumerate(details)
+    ]
+    synced = sync_master_to_crm(spark, write_tables(tmp_path, master_leads=leads), newest_wins=newest_wins)
+    assert tuples(synced.select("company", "city")) == [kept]
+
+
 def test_a_sheet_sync_does_what_its_previews_say(spark, awkward, out):
     sync_sheet_to_crm(spark, awkward, out)
     output = OutputFolder(spark, out)

@@ -41,6 +41,13 @@ def test_a_stopped_consolidation_leaves_the_previous_master(spark, tmp_path, out
     ) == previous
 
 
+def test_a_master_without_repeats_is_only_appended_to(spark, awkward, tmp_path, out):
+    before = consolidate_master(spark, awkward, out).count()
+    history = OutputFolder(spark, out).locations("master_leads")
+    assert consolidate_master(spark, one_export(tmp_path, "new@a.example"), out).count() == before + 1
+    assert OutputFolder(spark, out).locations("master_leads")[:-1] == history
+
+
 def test_appending_in_parts_adds_the_same_keys_once(spark, awkward, tmp_path, out, stopped):
     rows, stored = read_rows(awkward, "export_rows"), read_rows(awkward, "master_leads")
     master_append_new(spark, write_tables(tmp_path, export_rows=rows[::2], master_leads=stored), out)

@@ -79,6 +79,11 @@ def test_a_lookup_equals_a_join(spark, skewed, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_keys_that_would_hash_differently_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(skewed, spark.range(3).selectExpr("int(id) AS key"), ["key"], spread_by=["id"])
+
+
 @pytest.mark.parametrize("batch_size", [4, 40])
 def test_unseen_keys_are_the_same_within_and_beyond_the_broadcast_limit(spark, skewed, batch_size):
     new = unseen(stage_counted(spark.range(batch_size).toDF("key")), skewed, ["key"])
