@@ -1,17 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each step every node merges into the lowest-ranking node among itself and its neighbours, under a ranking that
-is hashed anew. The graph shrinks by a constant share per step whatever its shape, so even a long chain needs only
-a logarithmic number of steps, and a hub is only ever aggregated, never gathered.
+is drawn anew. The graph shrinks by a constant share per step, so even a long chain needs only a logarithmic number
+of steps. The draw favours nodes with many edges, which folds a star in one step; a hub is only ever aggregated.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.settings import REMAINDER_EDGES
+from leadmill.functions.draws import uniform_draw
 from leadmill.storage.scratch import stage, stage_counted
 
 
@@ -20,18 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are linked to nothing but themselves get no row.
     """
-    limit = REMAINDER_EDGES.of(links.sparkSession)
     edges = stage_counted(_simple_edges(links))
     merges = []
-    while edges.count > limit:
+    while edges.count:
         merges.append(stage(_merge_targets(edges.rows, step=len(merges))))
         edges = stage_counted(_simple_edges(_relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1])))
 
-    remainder = edges.rows.toDF("node", "component")
-    labels = remainder.coalesce(1).mapInArrow(_join_up, remainder.schema)
+    labels = merges.pop() if merges else edges.rows.toDF("node", "component")
     for merge in reversed(merges):
-        labels = stage(_relabel(merge, "component", labels))
-    return labels
+        labels = _relabel(merge, "component", labels)
+    return stage(labels)
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -40,32 +35,14 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)")
+    rank = -F.log(uniform_draw(step, "target")) / F.pow(F.count("*"), 2)
+    ranks = stage(arcs.groupBy("target").agg(rank.alias("rank")))
+    offers = arcs.join(ranks, "target").unionByName(ranks.withColumn("node", F.col("target")))
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "target"))["target"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Both sides are plain tables here, so adaptive execution splits the partition of a hub."""
     joined = rows.join(labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the edges that are left, whose number was checked against the limit."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for ends in zip(*batch.to_pydict().values()):
-            low, high = sorted(map(root, ends))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)

@@ -35,9 +35,14 @@ class HotKeys:
         return F.when(self.holds(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows per key, reading only the key columns and shuffling only their hashes."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
+    """Count the rows per key, reading only the key columns and shuffling only their hashes.
+
+    Nothing is counted if it is known that a key has `at_most` so many rows, and that is within the limit.
+    """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    if at_most is not None and at_most <= limit:
+        return HotKeys({})
     sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
     largest = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect())
     piece_rows = max(limit / PIECES_AT_LIMIT, sum(largest.values()) / MAX_PIECES)

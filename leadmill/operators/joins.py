@@ -34,17 +34,16 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str]) -> DataFrame:
-    """Drop stored rows that cannot match any wanted key, in the scan and ahead of a join.
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Hint that narrow rows, of which there are at most `count`, be broadcast. Beyond the limit the join shuffles."""
+    return F.broadcast(rows) if count <= BROADCAST_KEYS.of(rows.sparkSession) else rows
 
-    The key hashes are broadcast only if their counted number is within the limit. Beyond it `stored` is returned
-    as it is and the join shuffles it.
-    """
-    if wanted.count > BROADCAST_KEYS.of(stored.sparkSession):
-        return stored
+
+def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str]) -> DataFrame:
+    """Drop the stored rows whose key hash no wanted row has, ahead of a join or of costly work on them."""
     _require_same_types(stored, wanted.rows, keys)
-    hashes = wanted.rows.select(F.xxhash64(*keys).alias("_wanted"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashes = wanted.rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    return stored.join(broadcast_if_few(hashes, wanted.count), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def unseen(batch: Written, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

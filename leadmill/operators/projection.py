@@ -1,6 +1,9 @@
 """Helpers for shaping rows without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -14,6 +17,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*[name for name in rows.columns if name not in columns], handed_on)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it. Within a lambda, Catalyst would do so at every use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def select_as(rows: DataFrame, *kept: Column | str, **named: Column) -> DataFrame:
     """Select the given columns, followed by the keyword columns under their keywords."""
     return rows.select(*kept, *[column.alias(name) for name, column in named.items()])

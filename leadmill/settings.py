@@ -23,7 +23,7 @@ def require(**settings: object) -> None:
 
 
 class Limit(NamedTuple):
-    """A size at which an operator changes its strategy. No limit changes a result."""
+    """A size that steers how work is dealt out to tasks. No limit changes a result."""
 
     setting: str
     default: int
@@ -34,7 +34,5 @@ class Limit(NamedTuple):
 
 # A key with more rows than this is spread over several tasks in joins and ordered scans.
 HOT_KEY_ROWS = Limit("spark.leadmill.hotKeyRows", 20_000)
-# Up to this many 8-byte key hashes are broadcast to spare a large table its shuffle.
+# Up to this many narrow rows, such as key hashes, are broadcast to spare a large table its shuffle.
 BROADCAST_KEYS = Limit("spark.leadmill.broadcastKeys", 2_000_000)
-# A graph is contracted until at most this many edges are left; one task then joins up the rest.
-REMAINDER_EDGES = Limit("spark.leadmill.remainderEdges", 100_000)

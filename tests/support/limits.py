@@ -2,12 +2,11 @@
 
 from pathlib import Path
 
-from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS, REMAINDER_EDGES
+from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 
 LOW_LIMITS = {
     HOT_KEY_ROWS.setting: "3",
     BROADCAST_KEYS.setting: "5",
-    REMAINDER_EDGES.setting: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
