@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -10,16 +11,22 @@ from pyspark.util import inheritable_thread_target
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """A number of partitions that occupies all cores and makes none larger than the table's splits."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
-    """Deal a compact table or a stream out to all cores, ahead of work that costs far more per row than a shuffle.
+    """Deal a compact table out to all cores, ahead of work that costs far more per row than a shuffle.
 
-    Spark sizes tasks by bytes. A table with more splits than there are cores is left as it is.
+    Spark sizes tasks by bytes. A table with more splits than there are cores is left as it is, and so is a stream,
+    whose batches may have any size.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not scan.isStreaming and scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)

@@ -2,37 +2,34 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.settings import HOT_KEY_ROWS
+from leadmill.storage.scratch import Written, stage_counted
 
-# Only the largest keys get special treatment. Any other key holds less than 1/2000 of the rows.
-MAX_HOT_KEYS = 2_000
-# A key at the limit is cut into this many pieces, unless all hot keys together would then have too many.
-PIECES_AT_LIMIT = 8
-MAX_PIECES = 32_768
+# A key at the limit is cut into this many pieces, and a larger one into more of the same size.
+PIECES_AT_LIMIT = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Into how many pieces to cut each of the largest keys, by its hash. It steers balance, never results."""
+    """Into how many pieces to cut each large key, as a table by key hash. It steers balance, never results."""
 
-    pieces: dict[int, int]
+    table: Written | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return self.table is not None and self.table.count > 0
 
-    def holds(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is hot."""
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in self.pieces)})")
-
-    def pieces_of(self, keys: Sequence[str]) -> Column:
-        """The number of pieces of a row's key; 1 unless it is hot."""
-        entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in self.pieces.items())
-        return F.when(self.holds(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add `_pieces`, the number of pieces of each row's key; 1 unless it is hot."""
+        if not self:
+            return rows.withColumn("_pieces", F.lit(1))
+        hot = broadcast_if_few(self.table.rows, self.table.count)
+        joined = rows.join(hot, F.xxhash64(*keys) == F.col("_hot_hash"), "left")
+        return joined.drop("_hot_hash").fillna({"_pieces": 1})
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
@@ -42,8 +39,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = No
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     if at_most is not None and at_most <= limit:
-        return HotKeys({})
-    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
-    largest = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect())
-    piece_rows = max(limit / PIECES_AT_LIMIT, sum(largest.values()) / MAX_PIECES)
-    return HotKeys({key_hash: ceil(size / piece_rows) for key_hash, size in largest.items()})
+        return HotKeys()
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_hot_hash")).count().where(F.col("count") > limit)
+    pieces = F.ceil(F.col("count") * PIECES_AT_LIMIT / limit).cast("int").alias("_pieces")
+    return HotKeys(stage_counted(sizes.select("_hot_hash", pieces)))

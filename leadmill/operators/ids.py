@@ -5,8 +5,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A run is given a stretch of at least 2**40 free ids.
+_ROOM_BITS = 40
+_LAST_BLOCK = (1 << (63 - _ROOM_BITS)) - 1
 
-def next_id(column: str, *tables: DataFrame) -> int:
-    """The lowest positive id above every value of the column in all of the tables."""
+
+def next_id(column: str, *tables: DataFrame, highest: int | None = None) -> int:
+    """The lowest positive id above every value of the column in all of the tables; pass the `highest` if it is known.
+
+    If that leaves no room below the end of the 64-bit numbers, it is the start of the first large gap instead.
+    """
     used = reduce(DataFrame.union, [table.select(column) for table in tables])
-    return max(used.agg(F.max(column)).first()[0] or 0, 0) + 1
+    highest = max((used.agg(F.max(column)).first()[0] if highest is None else highest) or 0, 0)
+    if highest >> _ROOM_BITS < _LAST_BLOCK:
+        return highest + 1
+
+    from_zero = used.where(F.col(column) > 0).union(used.sparkSession.range(1))
+    blocks = from_zero.groupBy(F.shiftright(column, _ROOM_BITS).alias("block")).agg(F.max(column).alias("highest"))
+    before_gap = blocks.join(blocks.selectExpr("block - 1 AS block"), "block", "left_anti")
+    end_of_run = before_gap.where(F.col("block") < _LAST_BLOCK).agg(F.min("highest")).first()[0]
+    if end_of_run is None:
+        raise OverflowError(f"the values of {column} leave no stretch of free ids")
+    return end_of_run + 1

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.hot_keys import HotKeys, find_hot_keys
-from leadmill.settings import BROADCAST_KEYS
 from leadmill.storage.scratch import Written, stage
 
 
@@ -28,17 +28,12 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     _require_same_types(rows, lookup, keys)
-    pieces = hot.pieces_of(keys)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted = hot.with_pieces(rows, keys).withColumn("_salt", F.pmod(F.hash(*spread_by), "_pieces")).drop("_pieces")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    copied = hot.with_pieces(lookup, keys).withColumn("_salt", every_salt).drop("_pieces")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Hint that narrow rows, of which there are at most `count`, be broadcast. Beyond the limit the join shuffles."""
-    return F.broadcast(rows) if count <= BROADCAST_KEYS.of(rows.sparkSession) else rows
-
-
 def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str]) -> DataFrame:
     """Drop the stored rows whose key hash no wanted row has, ahead of a join or of costly work on them."""
     _require_same_types(stored, wanted.rows, keys)
@@ -46,6 +41,14 @@ def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str]) -> DataFr
     return stored.join(broadcast_if_few(hashes, wanted.count), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that counts the unwanted keys first, so that wide rows stay where they are if those are few."""
+    staged = stage_counted(unwanted.select(*keys))
+    if not staged.count:
+        return rows
+    return rows.join(broadcast_if_few(staged.rows, staged.count), list(keys), "left_anti").select(rows["*"])
+
+
 def unseen(batch: Written, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per key, whose key no stored row has."""
     known = narrow_to(stored.select(*keys), batch, keys).distinct()
@@ -62,5 +65,5 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, which would lose matches without a sign."""
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"the key {key} must have the same type on both sides")

@@ -60,9 +60,9 @@ def running(
     if not hot:
         return _accumulate(valued, Window.partitionBy(*keys).orderBy(*order), totals)
 
-    ranged = pin(
-        valued.where(hot.holds(keys)).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    marked = hot.with_pieces(valued, keys)
+    large, ordinary = (marked.where(size).drop("_pieces") for size in ("_pieces > 1", "_pieces = 1"))
+    ranged = pin(large.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
         ranged.groupBy(*keys, "_range")
@@ -70,9 +70,7 @@ def running(
         .withColumns({name: total.combine(name).over(earlier_ranges) for name, total in totals.items()})
         .withColumn("_seed", F.lit(True))
     )
-    seeded = seeds.unionByName(ranged, allowMissingColumns=True).unionByName(
-        valued.where(~hot.holds(keys)), allowMissingColumns=True
-    )
+    seeded = seeds.unionByName(ranged, allowMissingColumns=True).unionByName(ordinary, allowMissingColumns=True)
     seed_first = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_last("_seed"), *order)
     return _accumulate(seeded, seed_first, totals).where(F.isnull("_seed")).select(*valued.columns)
 

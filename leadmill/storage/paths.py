@@ -47,6 +47,22 @@ class SharedPath:
         """Give this file the target's name, unless that name is taken."""
         return not target.exists() and self._files.rename(self._path, target._path)
 
+    def stamp(self) -> str:
+        """A text that changes whenever this file, or a data file below this folder, is added, removed or replaced."""
+        if not self.exists():
+            return "missing"
+        if self.is_file():
+            status = self._files.getFileStatus(self._path)
+            return f"{status.getLen()} bytes at {status.getModificationTime()}"
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.uri)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count} files with digest {digest}"
+
+    def discard(self) -> None:
+        """Remove this folder now. Only for scratch folders that the application has made."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def discard_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for scratch folders that the application has made."""
         self._files.deleteOnExit(self._path)

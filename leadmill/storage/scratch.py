@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,6 +16,8 @@ from leadmill.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stages_in_scope: ContextVar[list[SharedPath]] = ContextVar("stages_in_scope")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,6 +57,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. They keep their lineage, so a lost part is rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def write_counted(rows: DataFrame, folder: str, **metrics: Column) -> Written:
     """Write rows as Parquet into a new folder, and evaluate aggregates over them in the same pass."""
     observation = Observation()
@@ -65,13 +79,28 @@ def write_counted(rows: DataFrame, folder: str, **metrics: Column) -> Written:
 def stage_counted(rows: DataFrame, **metrics: Column) -> Written:
     """Like `stage`, for callers that also need the number of rows or other aggregates."""
     written = write_counted(rows, fresh_folder(rows.sparkSession, "stage"), **metrics)
-    SharedPath(rows.sparkSession, written.folder).discard_at_exit()
+    folder = SharedPath(rows.sparkSession, written.folder)
+    folder.discard_at_exit()
+    _stages_in_scope.get([]).append(folder)
     return written
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once as a Parquet table, from which each reader takes only the columns that it needs.
 
-    The table lies in a folder made for it alone, and lasts until the application ends.
+    The table lies in a folder made for it alone, and lasts until its `scratch_scope` or the application ends.
     """
     return stage_counted(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are staged within this block when it ends, so that a stream does not pile them up."""
+    stages = []
+    token = _stages_in_scope.set(stages)
+    try:
+        yield
+    finally:
+        _stages_in_scope.reset(token)
+        for folder in stages:
+            folder.discard()

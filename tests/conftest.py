@@ -46,6 +46,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,13 +72,13 @@ def low_limits(configure):
 
 
 @pytest.fixture(scope="session")
-def table_folder(request, data_dir, tmp_path_factory) -> str:
+def table_folder(request, tmp_path_factory) -> str:
     kind, _, seed = request.param.partition("-")
     if kind == "awkward":
         return write_tables(tmp_path_factory.mktemp(kind), **awkward_tables(int(seed)))
     if kind == "empty":
         return write_tables(tmp_path_factory.mktemp(kind))
-    return str(data_dir / request.param)
+    return str(request.getfixturevalue("data_dir") / request.param)
 
 
 @pytest.fixture
