@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.corpus import document_key, keyed_texts
 from leadmill.llm.suffix_array import SuffixArray, build_suffix_array
-from leadmill.operators.joins import broadcast_if_few
+from leadmill.operators.broadcasts import broadcast_if_few
+from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.ordering import Running, running
 from leadmill.storage.scratch import stage, stage_counted
 
@@ -112,8 +113,10 @@ def _lcp_intervals(array: SuffixArray, min_lines: int) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence("fewest_lines", F.least("length", F.lit(min_lines)))))
         .withColumn("opens", F.coalesce("lcp", F.lit(0)) < F.col("depth"))
     )
+    staged, beginning = stage_counted(distinct), ["symbol", "depth"]
+    hot = find_hot_keys(staged.rows, beginning, staged.count)
     last_opened = Running(F.max, F.when(F.col("opens"), F.col("rank")))
-    members = stage(running(stage(distinct), ["symbol", "depth"], ["rank"], opened=last_opened))
+    members = stage(running(staged.rows, beginning, ["rank"], hot, opened=last_opened))
     runs = members.groupBy("depth", "opened").agg(
         F.min(F.when(F.col("opens"), F.col("length")).otherwise(F.col("lcp"))).alias("run_lines"),
         F.min("original").alias("original"),

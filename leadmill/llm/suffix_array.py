@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.hot_keys import find_hot_keys
-from leadmill.operators.joins import broadcast_if_few
 from leadmill.operators.ordering import Running, running
-from leadmill.storage.scratch import Written, stage_counted
+from leadmill.storage.scratch import Written, stage, stage_counted
 
 # The rank of the empty suffix beyond the end of a sequence.
 _END = -1
@@ -41,19 +41,23 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     in_order = Window.partitionBy("sequence").orderBy("position")
     span = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("int")
     measures = {"rank": F.col("symbol"), "span": span, "length": span - F.row_number().over(in_order) + 1}
-    first = stage_counted(symbols.withColumns(measures), longest=F.max("span"))
-
-    ranked, largest_group, finished, levels = first.rows, first.count, [], []
-    while (width := 1 << len(levels)) < (first.metrics["longest"] or 0):
-        finished.append(ranked.where(F.col("span") < width))
-        paired = ranked.where(F.col("span") >= width).withColumn("next", F.lead("rank", width, _END).over(in_order))
-        names = stage_counted(_name_pairs(paired, largest_group), largest=F.max("suffixes"))
-        named = paired.join(broadcast_if_few(names.rows.select("rank", "next", "name"), names.count), ["rank", "next"])
-        ranked = stage_counted(named.drop("rank", "next").withColumnRenamed("name", "rank")).rows
-        largest_group = names.metrics["largest"]
+    paired = stage_counted(symbols.withColumns({**measures, "next": F.lead("symbol", 1, _END).over(in_order)}))
+
+    ranked, largest_group, finished, levels = paired.rows, paired.count, [], []
+    while True:
+        names = stage_counted(_name_pairs(ranked, largest_group), largest=F.max("suffixes"), splits=F.count("previous"))
+        # Once a step splits no group, no later step can.
+        if not names.metrics["splits"]:
+            break
         levels.append(names)
-
-    suffixes = reduce(DataFrame.unionByName, [*finished, ranked]).drop("span")
+        width, largest_group = 1 << len(levels), names.metrics["largest"]
+        new_ranks = broadcast_if_few(names.rows.select("rank", "next", "name"), names.count)
+        renamed = ranked.join(new_ranks, ["rank", "next"]).drop("rank").withColumnRenamed("name", "rank")
+        staged = stage(renamed.withColumn("next", F.lead("rank", width, _END).over(in_order)))
+        finished.append(staged.where(F.col("span") < width))
+        ranked = staged.where(F.col("span") >= width)
+
+    suffixes = reduce(DataFrame.unionByName, [*finished, ranked]).drop("span", "next")
     no_prefixes = symbols.sparkSession.range(0).selectExpr("id AS rank", "0 AS lcp")
     return SuffixArray(suffixes, _common_prefixes(levels) if levels else no_prefixes)
 
