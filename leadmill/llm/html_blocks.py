@@ -109,7 +109,7 @@ def _enter(parent: _Element, tag: str, attributes: str, number: int) -> _Element
 
 
 def _zone(outer: int, tag: str, attributes: str) -> int:
-    """The frame holds nothing but frame, unless it is a mere wrapper around `<main>`. An article's header is its own."""
+    """The frame holds nothing but frame, unless it merely wraps `<main>`. An article's header is its own."""
     if tag == "main":
         return max(outer, MAIN)
     if outer == FRAME or tag in ("html", "body") or tag in _INLINE:
@@ -129,10 +129,10 @@ def _block_of(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
     decoded = [(_decode(text) if "&" in text else text, element) for text, element in pieces]
     words = "".join(text for text, _ in decoded).split()
     if words:
-        link_words = sum(len(text.split()) for text, element in decoded if element.in_link)
+        link_words = min(sum(len(text.split()) for text, element in decoded if element.in_link), len(words))
         _, zone, _, _, tag, container = pieces[0][1]
         is_heading = re.fullmatch("h[1-6]", tag) is not None
-        yield Block(" ".join(words), len(words), min(link_words, len(words)), zone, is_heading, tag in _PROSE, container)
+        yield Block(" ".join(words), len(words), link_words, zone, is_heading, tag in _PROSE, container)
 
 
 def _decode(text: str) -> str:

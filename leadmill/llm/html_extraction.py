@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from leadmill.llm.html_blocks import FRAME, text_blocks
 from leadmill.llm.html_examples import specimen_pages
-from leadmill.operators.projection import let
+from leadmill.operators.projection import let, select_as
 from leadmill.storage.scratch import stage
 
 BLOCK_SEPARATOR = "\n\n"
@@ -61,7 +61,7 @@ def labelled_specimens(spark: SparkSession) -> DataFrame:
 def fit_block_tree(labelled: DataFrame, max_pages: int = 5_000, max_depth: int = 7) -> Split | bool:
     """Train on at most `max_pages` rows `(html, main_text)`, chosen by hash; the main text's blocks are the labels."""
     sample = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    blocks = sample.select(page_blocks(F.col("html")).alias("blocks"), F.split("main_text", BLOCK_SEPARATOR).alias("main"))
+    blocks = select_as(sample, blocks=page_blocks(F.col("html")), main=F.split("main_text", BLOCK_SEPARATOR))
     described = blocks.select("main", F.inline_outer(describe_blocks(F.col("blocks")))).dropna()
     features = [name for name in described.columns if name not in ("main", "text")]
     examples = stage(described.select(*features, F.array_contains("main", F.col("text")).cast("int").alias("label")))
@@ -119,8 +119,8 @@ def _read_node(node, features: list[str]) -> Split | bool:
     """PySpark shows a tree's nodes only as JVM objects."""
     if node.numDescendants() == 0:
         return node.prediction() == 1
-    split, children = node.split(), (node.leftChild(), node.rightChild())
-    return Split(features[split.featureIndex()], split.threshold(), *[_read_node(child, features) for child in children])
+    children = [_read_node(child, features) for child in (node.leftChild(), node.rightChild())]
+    return Split(features[node.split().featureIndex()], node.split().threshold(), *children)
 
 
 def _decide(tree: Split | bool, block: Column) -> Column:

@@ -1,6 +1,8 @@
 """The operators applied, with their production parameters, to the tables of an input folder."""
 
 import os
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 
 
+def corpus_sql(query: Callable) -> str:
+    """The DuckDB statement beside this module that returns what the query returns."""
+    return Path(__file__).with_name(f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def page_main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The article of every page, without the frame around it."""
     return extract_main_text(read_corpus(spark, input_dir, "pages"))

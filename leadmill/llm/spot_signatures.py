@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.corpus import text_or_empty
 from leadmill.operators.projection import let
 from leadmill.storage.scratch import stage
 
@@ -61,7 +60,7 @@ def likeness(these: Column, those: Column) -> Column:
 
 def with_fingerprints(documents: DataFrame, column: str = "text", prefix: str = "") -> DataFrame:
     """Add `signatures` and their digest `fingerprint` to every row, replacing columns of those names."""
-    signed = documents.withColumn(f"{prefix}signatures", spot_signatures(text_or_empty(column)))
+    signed = documents.withColumn(f"{prefix}signatures", spot_signatures(F.col(column)))
     return signed.withColumn(f"{prefix}fingerprint", fingerprint_digest(F.col(f"{prefix}signatures")))
 
 
@@ -92,7 +91,7 @@ def match_fingerprints(documents: DataFrame, min_percent: int = 75) -> tuple[Dat
 
 def _rarest_signatures(classes: DataFrame, min_percent: int) -> DataFrame:
     """Each set's signatures in order of rarity, for as long as those `left` could still make it similar to another."""
-    postings = classes.select("fingerprint", F.size("signatures").alias("length"), F.explode("signatures").alias("spot"))
+    postings = classes.selectExpr("fingerprint", "size(signatures) AS length", "explode(signatures) AS spot")
     frequencies = stage(postings.groupBy("spot").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "spot")
     ranked = postings.join(frequencies, "spot").withColumn("left", F.row_number().over(commonest_first))

@@ -24,7 +24,8 @@ def edited(random: Random, text: str, edits: int) -> str:
     words = text.split(" ")
     for _ in range(edits):
         at = random.randrange(len(words))
-        words[at : at + 1] = random.choice([[f"new{random.randrange(5)}"], [] if len(words) > 1 else ["x"], [words[at]] * 2])
+        dropped = [] if len(words) > 1 else ["x"]
+        words[at : at + 1] = random.choice([[f"new{random.randrange(5)}"], dropped, [words[at]] * 2])
     return " ".join(words)
 
 

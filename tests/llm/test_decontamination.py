@@ -60,5 +60,6 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark):
     benchmark = table(spark, items, "item_id", "text", "solution")
     found = dicts(find_contamination(documents, benchmark, "solution", block_bytes=8_000))
     assert len(found) == len(rows) + 1
-    assert {row["doc_id"]: row["item_id"] for row in found} == {None: 1, **dict(enumerate(item for item, _ in expected))}
+    planted = {doc: item for doc, (item, _) in enumerate(expected)}
+    assert {row["doc_id"]: row["item_id"] for row in found} == planted | {None: 1}
     assert all(row["contaminated"] == row["n_items"] == (row["item_id"] is not None) for row in found)

@@ -32,7 +32,7 @@ def families(seed: int) -> list[str | None]:
 def test_similar_sets_share_more_signatures_than_either_can_spare(scheme):
     texts = families(1)
     bands = list(scheme.signatures(scheme.shingle_sets(pa.array(texts))))
-    signed = [{doc: (set(lists.of(n)), spare[n]) for n, doc in enumerate(members)} for _, members, lists, spare in bands]
+    signed = [{doc: (set(lists.of(n)), spare[n]) for n, doc in enumerate(docs)} for _, docs, lists, spare in bands]
     sets = {doc: plain.shingles(text, scheme.shingle_words) for doc, text in enumerate(texts)}
     for a, b in plain.similar(sets, scheme.min_percent):
         together = [(*band[a], *band[b]) for band in signed if a in band and b in band]

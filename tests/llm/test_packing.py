@@ -16,7 +16,8 @@ from leadmill.llm.tokens import ID_TYPE, token_pieces
 from tests.llm.samples import prose, table
 from tests.support.tables import assert_same_rows, dicts
 
-AWKWARD_PIECES = [*"   \n\n\t\r'\xa0\x85\u2003\u3000\x1c<>.7é×ßΩя\u0301中😀", "'s", "'ll", "word", "<|endoftext|>", "x" * 70]
+AWKWARD_PIECES = [*"   \n\n\t\r'\xa0\x85\u2003\u3000\x1c<>.7é×ßΩя\u0301中😀"]
+AWKWARD_PIECES += ["'s", "'ll", "word", "<|endoftext|>", "x" * 70]
 
 
 @pytest.fixture

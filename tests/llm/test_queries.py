@@ -1,7 +1,6 @@
 """The queries on the sample tables and on empty ones, and the pipeline from end to end."""
 
 import os
-from importlib.resources import files
 from random import Random
 
 import duckdb
@@ -25,7 +24,7 @@ def test_query_equals_its_sql_definition(spark, data_dir, query):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        defined = database.sql(files("leadmill.llm").joinpath(f"{query.__name__}.sql").read_text())
+        defined = database.sql(queries.corpus_sql(query))
         result = query(spark, str(folder))
         assert result.columns == defined.columns
         assert_same_rows(result, defined.fetchall())

@@ -29,7 +29,7 @@ def test_likeness_is_that_of_the_spelt_out_signatures(spark, chain, distance):
 
 def test_the_frame_of_a_page_does_not_change_a_fingerprint_but_its_last_words_do(spark):
     article = f"The {prose(Random(2), 100_000)} the very end"
-    texts = [article, f"Home | News | Login\n{article.upper()}.\n© Example Ltd", article.replace("very end", "very start")]
+    texts = [article, f"Home | News | Login\n{article.upper()}.\n© Example Ltd", article.replace(" end", " start")]
     signed = with_fingerprints(table(spark, enumerate(texts)).withColumn("signatures", F.lit(1)))
     fingerprints = dict(tuples(signed.select("doc_id", "fingerprint")))
     assert fingerprints[0] == fingerprints[1] != fingerprints[2]

@@ -37,5 +37,6 @@ def test_nested_rules_hold_across_the_ranges_of_the_sort(spark):
 
 
 def test_without_rules_the_default_holds(spark):
-    pages, no_rules = table(spark, [(1, "http://a/")], "page_id", "url"), table(spark, [], "id", "host", "path", "verdict")
+    pages = table(spark, [(1, "http://a/")], "page_id", "url")
+    no_rules = table(spark, [], "id", "host", "path", "verdict")
     assert_same_rows(judge_urls(pages, no_rules, default="block").select("rule", "verdict"), [(None, "block")])
