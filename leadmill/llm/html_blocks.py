@@ -47,7 +47,10 @@ _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """`container` numbers the nearest element around the block that is no paragraph, heading, list or table part."""
+    """`container` numbers the nearest element around the block that is no paragraph, heading, list or table part.
+
+    `family` numbers the container around that one.
+    """
 
     text: str
     words: int
@@ -56,6 +59,7 @@ class Block(NamedTuple):
     is_heading: bool
     is_prose: bool
     container: int
+    family: int
 
 
 class _Element(NamedTuple):
@@ -65,6 +69,8 @@ class _Element(NamedTuple):
     in_link: bool = False
     block_tag: str = ""
     container: int = 0
+    family: int = 0
+    block_number: int = 0
 
 
 def text_blocks(html: str) -> Iterator[Block]:
@@ -98,13 +104,21 @@ def _ends_its_like(tag: str, current: _Element) -> bool:
 
 def _enter(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
     is_hidden = attributes and (_NOT_DISPLAYED.search(attributes) or _HIDDEN.search(_QUOTED.sub("", attributes)))
+    container, family = parent.container, parent.family
+    if tag not in _INLINE and parent.block_tag == "td":
+        # A cell that holds whole blocks is part of a layout, not of a table in the text.
+        container, family = parent.block_number, container
+    if tag not in _INLINE and tag not in _PROSE:
+        container, family = number, container
     return _Element(
-        tag,
-        _zone(parent.zone, tag, attributes),
-        parent.is_seen and tag not in _UNSEEN and not is_hidden,
-        parent.in_link or (tag == "a" and "href" in attributes.lower()),
-        parent.block_tag if tag in _INLINE else tag,
-        parent.container if tag in _INLINE or tag in _PROSE else number,
+        tag=tag,
+        zone=_zone(parent.zone, tag, attributes),
+        is_seen=parent.is_seen and tag not in _UNSEEN and not is_hidden,
+        in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
+        block_tag=parent.block_tag if tag in _INLINE else tag,
+        container=container,
+        family=family,
+        block_number=parent.block_number if tag in _INLINE else number,
     )
 
 
@@ -130,9 +144,9 @@ def _block_of(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
     words = "".join(text for text, _ in decoded).split()
     if words:
         link_words = min(sum(len(text.split()) for text, element in decoded if element.in_link), len(words))
-        _, zone, _, _, tag, container = pieces[0][1]
+        _, zone, _, _, tag, container, family, _ = pieces[0][1]
         is_heading = re.fullmatch("h[1-6]", tag) is not None
-        yield Block(" ".join(words), len(words), link_words, zone, is_heading, tag in _PROSE, container)
+        yield Block(" ".join(words), len(words), link_words, zone, is_heading, tag in _PROSE, container, family)
 
 
 def _decode(text: str) -> str:

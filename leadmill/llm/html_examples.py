@@ -25,7 +25,7 @@ _PARTS = {
 }
 
 
-def specimen_pages(count: int = 240, seed: int = 0) -> list[tuple[str, str]]:
+def specimen_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_Specimen(random, ("tags", "classes", "bare", "bare")[number % 4]).page() for number in range(count)]
@@ -64,6 +64,8 @@ class _Specimen:
                 name = random.choice(("advert", "share"))
                 blocks.append(self._part(name, self._frame(name), always_named=True))
             blocks.append(self._main(paragraph, round(random.lognormvariate(3.3, 1.1)) + 1))
+        if self._markup == "bare" and random.random() < 0.3:
+            blocks.insert(random.choice((0, len(blocks))), self._frame("menu"))
         return "".join(blocks)
 
     def _main(self, tag: str, words: int) -> str:

@@ -26,7 +26,8 @@ _BLOCKS = pa.list_(
     pa.struct(
         {"text": pa.string()}
         | {name: pa.int32() for name in ("words", "link_words", "zone")}
-        | {"is_heading": pa.bool_(), "is_prose": pa.bool_(), "container_words": pa.int32()}
+        | {name: pa.bool_() for name in ("is_heading", "is_prose")}
+        | {name: pa.int32() for name in ("container_words", "family_words")}
     )
 )
 
@@ -58,22 +59,34 @@ def labelled_specimens(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*specimen_pages()))), ["html", "main_text"]))
 
 
-def fit_block_tree(labelled: DataFrame, max_pages: int = 5_000, max_depth: int = 7) -> Split | bool:
+def fit_block_tree(labelled: DataFrame, max_pages: int = 5_000, max_depth: int = 8) -> Split | bool:
     """Train on at most `max_pages` rows `(html, main_text)`, chosen by hash; the main text's blocks are the labels."""
     sample = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
     blocks = select_as(sample, blocks=page_blocks(F.col("html")), main=F.split("main_text", BLOCK_SEPARATOR))
     described = blocks.select("main", F.inline_outer(describe_blocks(F.col("blocks")))).dropna()
     features = [name for name in described.columns if name not in ("main", "text")]
     examples = stage(described.select(*features, F.array_contains("main", F.col("text")).cast("int").alias("label")))
-    if examples.isEmpty():
+    zones = sorted(examples.groupBy("zone").agg(F.min("label"), F.max("label")).collect())
+    if not zones:
         raise ValueError("the labelled pages hold no text")
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, seed=0).fit(vectors)
-    return _read_node(model._call_java("rootNode"), features)
+    classifier = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=8, weightCol="weight", seed=0)
+
+    def grow(zone: int, lowest_label: int, highest_label: int) -> Split | bool:
+        if lowest_label == highest_label:
+            return bool(lowest_label)
+        model = classifier.fit(vectors.where(F.col("zone") == zone).withColumn("weight", F.sqrt("words")))
+        return _read_node(model._call_java("rootNode"), features)
+
+    # The tree asks for the zone first, so that no rule learned on bare markup overrules a page that names its parts.
+    tree = grow(*zones.pop())
+    for zone in reversed(zones):
+        tree = Split("zone", zone[0], grow(*zone), tree)
+    return tree
 
 
 def page_blocks(html: Column) -> Column:
-    """A page's blocks. `container_words` counts the unlinked words of all blocks that share the block's container."""
+    """A page's blocks, each with the unlinked words of all blocks that share its container and its family."""
 
     @F.arrow_udf(from_arrow_type(_BLOCKS))
     def flatten(pages: pa.Array) -> pa.Array:
@@ -84,6 +97,7 @@ def page_blocks(html: Column) -> Column:
 
 def describe_blocks(blocks: Column) -> Column:
     """Each block's text and features. Beyond either end of the page lies an empty neighbour."""
+    surroundings = ("container_words", "family_words")
 
     def shallow(prefix: str, block: Column) -> list[Column]:
         return [
@@ -97,22 +111,22 @@ def describe_blocks(blocks: Column) -> Column:
             *shallow("", block),
             *shallow("previous_", F.get(blocks, place - 1)),
             *shallow("next_", F.get(blocks, place + 1)),
-            *[block[name].cast("int").alias(name) for name in ("zone", "is_heading", "is_prose")],
-            (page["best_zone"] - block["zone"]).alias("zones_above"),
-            (block["container_words"] / F.greatest(page["most_words"], F.lit(1))).alias("container_share"),
+            *[block[name].cast("int").alias(name) for name in ("zone", "is_heading", "is_prose", "container_words")],
+            (page["zone"] - block["zone"]).alias("zones_above"),
+            *[(block[name] / F.greatest(page[name], F.lit(1))).alias(f"relative_{name}") for name in surroundings],
         )
 
-    page = F.struct(
-        F.array_max(blocks["zone"]).alias("best_zone"), F.array_max(blocks["container_words"]).alias("most_words")
-    )
-    return let(page, lambda page: F.transform(blocks, lambda block, place: describe(page, block, place)))
+    maxima = F.struct(*[F.array_max(blocks[name]).alias(name) for name in ("zone", *surroundings)])
+    return let(maxima, lambda page: F.transform(blocks, lambda block, place: describe(page, block, place)))
 
 
 def _block_rows(html: str) -> list[tuple]:
-    blocks, unlinked = list(text_blocks(html)), Counter()
+    blocks, in_container, in_family = list(text_blocks(html)), Counter(), Counter()
     for block in blocks:
-        unlinked[block.container] += 0 if block.zone == FRAME else block.words - block.link_words
-    return [(*block[:-1], unlinked[block.container]) for block in blocks]
+        unlinked = 0 if block.zone == FRAME else block.words - block.link_words
+        in_container[block.container] += unlinked
+        in_family[block.family] += unlinked
+    return [(*block[:-2], in_container[block.container], in_family[block.family]) for block in blocks]
 
 
 def _read_node(node, features: list[str]) -> Split | bool:
