@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadmill.functions.draws import uniform_draw
 from leadmill.llm.corpus import keyed_texts
@@ -20,9 +21,11 @@ from leadmill.operators.ordering import number_rows
 from leadmill.storage.scratch import stage
 
 # Weights are those of a sample of this many n-grams from the document, so that length alone decides nothing.
-SAMPLE_NGRAMS = 256
+SAMPLE_NGRAMS = 1_024
 # The target model starts from the corpus model, with the strength of this many n-grams per bucket.
-PRIOR_PER_BUCKET = 1.0
+PRIOR_PER_BUCKET = 8
+# A text is weighed by a target model that has not seen its fold, so that having a label is no advantage.
+FOLDS = 5
 
 
 def resample_by_importance(
@@ -43,11 +46,11 @@ def resample_by_importance(
     document with text is kept. A null or blank text has no weight and is never kept. Rows with equal id and text
     are one document and give one row.
     """
-    texts = keyed_texts(documents)
+    texts = keyed_texts(documents).withColumn("fold", F.pmod("document.version", F.lit(FOLDS)))
     known = F.broadcast(stage(_label_sample(labels, max_labels)))
     is_labelled = F.col("document.doc_id") == F.col("labelled_id")
 
-    log_ratios = _fit_log_ratios(texts.join(known, is_labelled, "left").select("text", "good"), buckets)
+    log_ratios = _fit_log_ratios(texts.join(known, is_labelled, "left"), buckets)
     weights = stage(_log_weights(texts, log_ratios).groupBy("document").agg(F.max("log_weight").alias("log_weight")))
     if keep is None:
         keep = weights.where(F.col("log_weight") >= _boundary(weights.join(known, is_labelled))).count()
@@ -75,30 +78,31 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
+    """Per fold and bucket the log ratio of the two models, with the target counted on all other folds."""
+
     def count(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in slices(batches):
             features, owners = _features(batch["text"], buckets)
-            is_good = batch["good"].fill_null(False).to_numpy(zero_copy_only=False)
-            totals[0] += np.bincount(features, minlength=buckets)
-            totals[1] += np.bincount(features[is_good[owners]], minlength=buckets)
+            np.add.at(totals.ravel(), batch["part"].to_numpy()[owners] * buckets + features, 1.0)
 
-    raw_counts, target_counts = sum_over(texts, (2, buckets), count)
-    raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    prior = PRIOR_PER_BUCKET * buckets
-    target = (target_counts + prior * raw) / (target_counts.sum() + prior)
-    return np.log(target / raw)
+    part = F.when(F.col("good"), F.col("fold")).otherwise(FOLDS).alias("part")
+    counts = sum_over(texts.select("text", part), (FOLDS + 1, buckets), count)
+    raw = (counts.sum(axis=0) + 1) / (counts.sum() + buckets)
+    target = counts[:FOLDS].sum(axis=0) - counts[:FOLDS] + PRIOR_PER_BUCKET * buckets * raw
+    return np.log(target / target.sum(axis=1, keepdims=True) / raw)
 
 
 def _log_weights(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            features, owners = _features(batch["text"], len(log_ratios))
+            features, owners = _features(batch["text"], log_ratios.shape[1])
+            ratios = log_ratios[batch["fold"].to_numpy()[owners], features]
             counts = np.bincount(owners, minlength=len(batch))
-            means = np.bincount(owners, log_ratios[features], len(batch)) / np.maximum(counts, 1)
+            means = np.bincount(owners, ratios, len(batch)) / np.maximum(counts, 1)
             weights = pa.array(SAMPLE_NGRAMS * means, mask=counts == 0)
             yield pa.record_batch({"document": batch["document"], "log_weight": weights})
 
-    return texts.mapInArrow(weigh, texts.select("document").schema.add("log_weight", "double"))
+    return texts.mapInArrow(weigh, StructType([texts.schema["document"]]).add("log_weight", "double"))
 
 
 def _boundary(labelled: DataFrame) -> float:
