@@ -17,8 +17,6 @@ from leadmill.storage.scratch import stage
 REVIEW_COLUMNS = ("review_id", "lead_id_a", "lead_id_b", "same_person")
 # Traits that may differ by a typo or an accent. The others only agree or disagree.
 SPELT_TRAITS = ("mailbox", "given_name", "family_name", "company")
-# Spellings that are further apart than this many edits are simply different.
-MAX_EDITS = 8
 
 
 def contact_match_model(spark: SparkSession, input_dir: str, *, cutoff: date = date(2025, 9, 1)) -> DataFrame:
@@ -67,6 +65,6 @@ def _agreements() -> dict[str, Column]:
     alike = {}
     for name in SPELT_TRAITS:
         longer = f"greatest(length(a.{name}), length(b.{name}))"
-        edits = f"nvl(nullif(levenshtein(a.{name}, b.{name}, {MAX_EDITS}), -1), {longer})"
+        edits = f"levenshtein(a.{name}, b.{name})"
         alike[f"alike_{name}"] = F.expr(f"if(a.{name} IS NULL OR b.{name} IS NULL, 0, 1 - 2 * {edits} / {longer})")
     return same | alike

@@ -12,30 +12,33 @@ from leadmill.sources.master import dated_leads
 from leadmill.sources.tables import read_table
 from leadmill.storage.scratch import stage
 
-TRAINING_QUARTERS = 2
 HALF_LIFE_DAYS = 90
 
 
-def quote_propensity(spark: SparkSession, input_dir: str, *, cutoff: date = date(2025, 10, 1)) -> DataFrame:
+def quote_propensity(
+    spark: SparkSession, input_dir: str, *, cutoff: date = date(2025, 10, 1), training_quarters: int = 2
+) -> DataFrame:
     """Score each contact known before `cutoff` by its chance of asking for a quotation in the three months after.
 
-    The model learns the same question one and two quarters earlier, so nothing from the cutoff on reaches a score.
+    The model learns the same question for each of the `training_quarters` before the cutoff, so nothing from the
+    cutoff on reaches a score. That bounds only the labelled examples; features always cover a contact's whole past.
     `quoted` says what really happened, for checking the scores.
     """
     features = _features()
-    snapshots = stage(_snapshots(dated_leads(read_table(spark, input_dir, "master_leads"), "source_type"), cutoff))
+    leads = dated_leads(read_table(spark, input_dir, "master_leads"), "source_type")
+    snapshots = stage(_snapshots(leads, cutoff, training_quarters))
     score = fit_probability(snapshots.where("quarters_back > 0").withColumnRenamed("quoted", "label"), list(features))
     return select_as(
         snapshots.where("quarters_back = 0"), "email", "past_leads", "past_quotations", "quoted", score=score
     )
 
 
-def _snapshots(leads: DataFrame, cutoff: date) -> DataFrame:
+def _snapshots(leads: DataFrame, cutoff: date, training_quarters: int) -> DataFrame:
     """Each contact as it stood at the cutoff and at each training quarter before, with what it did next."""
     as_of = F.add_months(F.lit(cutoff), F.col("quarters_back") * -3)
     day = F.col("time").cast("date")
     seen_from = select_as(
-        leads.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_QUARTERS)))),
+        leads.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(training_quarters)))),
         "email",
         "quarters_back",
         age=F.when(day < as_of, F.datediff(as_of, day)),

@@ -1,79 +1,90 @@
-"""Suggesting content from what other contacts took shortly before or after the same content."""
+"""Suggesting content from the topics that a contact's history falls into.
+
+Topics are found by label propagation between contacts and resources (Barber and Clark, 2009). Every step is one
+join and one count over the history, so all of it is used, at a cost in proportion to its size. No two resources of
+a contact are ever paired, and no contact is scored against the whole catalogue.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill.concurrency import together
 from leadmill.functions.times import moment
-from leadmill.operators.hot_keys import find_hot_keys
-from leadmill.operators.joins import lookup_join
 from leadmill.operators.ordering import number_rows, running, running_count
 from leadmill.sources.master import clean_leads, lead_time
 from leadmill.sources.tables import read_table
-from leadmill.storage.scratch import stage
+from leadmill.storage.scratch import stage, stage_counted
 
-# Two resources are related if a contact took them at most this many steps apart. Evidence therefore grows in
-# proportion to a contact's history, not with its square.
-CONTEXT_STEPS = 4
-# The size of the model: how many related resources each resource votes for.
-NEIGHBOURS = 20
-# Votes of resources with few contacts count as if this many more contacts had taken nothing else.
-SHRINKAGE = 2
+# Topics are named after items, which count from 1. This one holds the whole catalogue.
+ANY_TOPIC = 0
 
 
 def resource_recommendations(
-    spark: SparkSession, input_dir: str, *, cutoff: date = date(2025, 10, 1), suggestions: int = 5
+    spark: SparkSession, input_dir: str, *, cutoff: date = date(2025, 10, 1), suggestions: int = 5, steps: int = 4
 ) -> DataFrame:
     """Suggest to each contact the best resources that it has not taken, learning only from leads before `cutoff`.
 
-    Every resource that a contact took votes for its neighbours. Where votes run out, popularity fills the list, so
-    a contact gets fewer suggestions only if no more untaken resources exist.
+    A resource scores the number of the contact's takes in its topic, times its own share of that topic. Where topics
+    run out, popularity fills the list, so a contact gets fewer suggestions only if no more untaken resources exist.
     """
     leads = clean_leads(read_table(spark, input_dir, "master_leads"), "date", "resource").where("resource <> ''")
-    first_takes = leads.groupBy("email", "resource").agg(F.min(lead_time()).alias("time"))
-    return recommend(stage(first_takes.where(F.col("time") < moment(cutoff))), suggestions)
+    history = leads.where(lead_time() < moment(cutoff)).select("email", "resource").distinct()
+    return recommend(stage(history), suggestions, steps)
+
 
+def recommend(history: DataFrame, suggestions: int, steps: int) -> DataFrame:
+    """Rows `(email, rank, resource)` from a history with one row per `email` and `resource`.
 
-def recommend(history: DataFrame, suggestions: int) -> DataFrame:
-    """Rows `(email, rank, resource)` from a history with one row per `email` and `resource`, and its `time`."""
+    Every join here is between plain tables, so adaptive execution splits a shared mailbox or a bestseller.
+    """
     popularity = history.groupBy("resource").agg(F.count("*").alias("contacts"))
-    catalogue, hot_resources, sequenced = together(
-        history.sparkSession,
-        lambda: number_rows(popularity, [F.desc("contacts"), "resource"], "item"),
-        lambda: find_hot_keys(history, ["resource"]),
-        lambda: running(history, ["email"], ["time", "resource"], step=running_count()),
-    )
-    steps = lookup_join(sequenced, catalogue, ["resource"], spread_by=["email"], hot=hot_resources)
-    steps = stage(steps.select("email", "step", "item"))
-
-    votes = lookup_join(steps, _neighbours(steps, catalogue), ["item"], spread_by=["email"], how="inner")
-    # Items are numbered by popularity, and n taken items leave enough untaken ones among the first n + suggestions.
-    popular = f"explode(sequence(if(step = 1, 1L, step + {suggestions}), step + {suggestions})) AS item"
-    ballots = (
-        votes.selectExpr("email", "inline(neighbours)")
-        .unionByName(steps.selectExpr("email", popular), allowMissingColumns=True)
-        .unionByName(steps.selectExpr("email", "item", "true AS taken"), allowMissingColumns=True)
+    catalogue = stage(number_rows(popularity, [F.desc("contacts"), "resource"], "item"))
+    takes = stage(history.join(catalogue, "resource").select("email", "item"))
+    topics = catalogue.selectExpr("item", "item AS topic")
+    for _ in range(steps):
+        topics = stage(_resource_topics(takes, stage(_contact_topics(takes, topics))))
+
+    # n taken items leave enough untaken ones among the first n + suggestions of a topic's chart.
+    interests = takes.join(topics, "item").withColumn("topic", F.explode(F.array("topic", F.lit(ANY_TOPIC))))
+    places = F.explode(F.sequence(F.lit(1), F.col("count") + suggestions))
+    offers = stage(interests.groupBy("email", "topic").count()).withColumn("place", places)
+    scored = (
+        offers.join(stage(_charts(catalogue.join(topics, "item"))), ["topic", "place"])
+        .join(takes, ["email", "item"], "left_anti")
+        .groupBy("email", "item", "resource")
+        .agg(F.max(F.col("count") * F.col("share")).alias("score"))
     )
-    scored = ballots.groupBy("email", "item").agg(F.sum("weight").alias("score"), F.max("taken").alias("taken"))
-    best_first = Window.partitionBy("email").orderBy(F.desc_nulls_last("score"), "item")
-    ranked = scored.where("taken IS NULL").select("email", F.row_number().over(best_first).alias("rank"), "item")
-    chosen = stage(ranked.where(F.col("rank") <= suggestions))
-    # Numbers beyond the catalogue's end rank last, so dropping them leaves no gap.
-    return lookup_join(chosen, catalogue, ["item"], ["email"], how="inner").select("email", "rank", "resource")
-
-
-def _neighbours(steps: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per item its most related items, weighted in whole millionths so that sums do not depend on their order."""
-    earlier = steps.selectExpr("email", f"explode(sequence(step + 1, step + {CONTEXT_STEPS})) AS step", "item AS other")
-    related = (
-        steps.join(earlier, ["email", "step"])
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)")
-        .groupBy("item", "other")
+    best_first = Window.partitionBy("email").orderBy(F.desc("score"), "item")
+    ranked = scored.select("email", F.row_number().over(best_first).alias("rank"), "resource")
+    return ranked.where(F.col("rank") <= suggestions)
+
+
+def _contact_topics(takes: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each contact's most frequent topic. A contact with a single take relates nothing, and so has no `vote`."""
+    return (
+        takes.join(topics, "item")
+        .groupBy("email", "topic")
         .count()
+        .groupBy("email")
+        .agg(F.expr("max_by(topic, (count, -topic)) AS topic"), F.expr("int(sum(count) > 1) AS vote"))
     )
-    strongest_first = Window.partitionBy("item").orderBy(F.desc("count"), "other")
-    strongest = related.withColumn("place", F.row_number().over(strongest_first)).where(F.col("place") <= NEIGHBOURS)
-    vote = F.expr(f"struct(other AS item, count * 1000000 div (contacts + {SHRINKAGE}) AS weight)")
-    return strongest.join(catalogue, "item").groupBy("item").agg(F.collect_list(vote).alias("neighbours"))
+
+
+def _resource_topics(takes: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each item joins the topic whose contacts take it most in excess of what the topic's size would suggest."""
+    tallies = takes.join(contacts, "email").groupBy("item", "topic").agg(F.sum("vote").alias("votes"))
+    staged = stage_counted(tallies, votes=F.sum("votes"))
+    votes = staged.rows
+    for key in ("item", "topic"):
+        votes = votes.join(stage(staged.rows.groupBy(key).agg(F.sum("votes").alias(f"{key}_votes"))), key)
+    excess = F.col("votes") - F.col("item_votes") * (F.col("topic_votes") / (staged.metrics["votes"] or 1))
+    return votes.groupBy("item").agg(F.max_by("topic", F.struct(excess, -F.col("topic"))).alias("topic"))
+
+
+def _charts(items: DataFrame) -> DataFrame:
+    """The items of each topic by popularity, with their `place` from 1 and their `share` of the topic's takes."""
+    sizes = stage(items.groupBy("topic").agg(F.sum("contacts").alias("takes")))
+    placed = running(items.join(sizes, "topic"), ["topic"], ["item"], place=running_count())
+    overall = items.select(F.lit(ANY_TOPIC), F.col("item").alias("place"), "item", "resource", F.lit(0.0))
+    return placed.selectExpr("topic", "place", "item", "resource", "contacts / takes AS share").union(overall)
