@@ -1,42 +1,36 @@
 """An exact Jaccard join of token sets by prefix filtering (Wang, Li and Feng, SIGMOD 2012).
 
 With all tokens in one order, rarest first, the first few tokens that two similar sets have in common must lie near
-the front of both. Sets meet only under a signature of such rare tokens, two cheap bounds on their overlap discard
-most of those that do, and the rest are compared in full. No similar pair is missed.
+the front of both. Sets meet only under a signature of two such rare tokens, two cheap bounds on their overlap
+discard most of those that do, and the rest are compared in full. No similar pair is missed.
 """
 
 from fractions import Fraction
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import across_cores
-from leadmill.settings import BROADCAST_KEYS
+from leadmill.operators.broadcasts import broadcast_if_few
+from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from leadmill.storage.scratch import stage, stage_counted
 
-# Signatures of several tokens are far more selective than single tokens, but their number grows with a power of
-# the set's size. Sets larger than this use single tokens.
-LARGE_SET = 64
-# From this many sets on, a third token per signature saves more meetings than its extra signatures cost.
-MANY_SETS = 1_000_000
+# Tokens are dealt into colours, about one colour per this many tokens of a set, and a signature has one colour.
+# That keeps the number of signatures in proportion to the set's size.
+TOKENS_PER_COLOUR = 16
 
 
-def jaccard_join(sets: DataFrame, threshold: float, signature_tokens: int | None = None) -> DataFrame:
-    """All pairs of a left and a right set whose Jaccard similarity reaches the threshold.
+def jaccard_join(sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a left and a right set whose Jaccard similarity reaches the threshold, which is 1/8 at least.
 
     `sets` has a `name`, its distinct `tokens` and `is_right`. The result has `left`, `right` and `similarity`.
     """
-    share = Fraction(threshold).limit_denominator(1_000)
+    if not 2 / TOKENS_PER_COLOUR <= threshold <= 1:
+        raise ValueError(f"no join is possible for a similarity of {threshold}")
     named = stage_counted(sets.withColumn("id", F.monotonically_increasing_id()), tokens=F.sum(F.size("tokens")))
     ranked = stage(_rarest_first(across_cores(named.rows), named.metrics["tokens"] or 0))
-    width = signature_tokens or (2 if named.count < MANY_SETS else 3)
-
-    size = F.col("size")
-    lefts, rights = ranked.where("NOT is_right"), ranked.where("is_right")
-    left = _signatures(lefts, share, width, size <= LARGE_SET, size > LARGE_SET)
-    right = _signatures(rights, share, width, size <= int(LARGE_SET / share), size > int(LARGE_SET * share))
-    meetings = left.alias("a").hint("merge").join(right.alias("b"), "signature").where(_may_reach(share))
-    candidates = meetings.selectExpr("a.id AS left_id", "b.id AS right_id").distinct()
+    candidates = meetings(ranked, Fraction(threshold).limit_denominator(1_000)).distinct()
 
     for side in ("left", "right"):
         whole = named.rows.select("id", "name", "tokens").toDF(f"{side}_id", side, f"{side}_tokens")
@@ -46,6 +40,36 @@ def jaccard_join(sets: DataFrame, threshold: float, signature_tokens: int | None
     return candidates.select("left", "right", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
+def meetings(ranked: DataFrame, share: Fraction) -> DataFrame:
+    """The `(left_id, right_id)` that share a signature and may be similar.
+
+    The sets of a crowded signature are cut into blocks on both sides, and each two blocks meet as a key of their own.
+    """
+    size = F.col("size")
+    left = _signatures(ranked.where("NOT is_right"), share, size, size)
+    right = _signatures(ranked.where("is_right"), share, size * float(share) - 1, size / float(share) + 1)
+
+    block_sets = isqrt(HOT_KEY_ROWS.of(ranked.sparkSession)) + 1
+    blocks = {
+        f"{side}_blocks": F.ceil(F.count_if(F.col("is_right") == (side == "right")) / block_sets)
+        for side in ("left", "right")
+    }
+    counted = left.union(right).groupBy("signature").agg(*[count.alias(name) for name, count in blocks.items()])
+    crowded = stage_counted(counted.where("left_blocks * right_blocks > 1"))
+
+    def in_tiles(signed: DataFrame, own: str, other: str) -> DataFrame:
+        sized = signed.join(broadcast_if_few(crowded.rows, crowded.count), "signature", "left").fillna(1, list(blocks))
+        return sized.selectExpr(
+            *signed.columns,
+            f"pmod(xxhash64(id), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
+        )
+
+    tiles = in_tiles(left, "left", "right").alias("a").hint("merge")
+    met = tiles.join(in_tiles(right, "right", "left").alias("b"), ["signature", "left_block", "right_block"])
+    return met.where(_may_reach(share)).selectExpr("a.id AS left_id", "b.id AS right_id")
+
+
 def _rarest_first(sets: DataFrame, all_tokens: int) -> DataFrame:
     """Each set's token hashes in rising frequency, its `size`, and `bits`, in which each token flips one of 64 bits.
 
@@ -66,20 +90,26 @@ def _rarest_first(sets: DataFrame, all_tokens: int) -> DataFrame:
     )
 
 
-def _signatures(sets: DataFrame, share: Fraction, width: int, is_small: Column, is_large: Column) -> DataFrame:
-    """Every choice of tokens that could be the first ones in common with a similar set, and the `misses` before them.
+def _signatures(sets: DataFrame, share: Fraction, least_left_size: Column, most_left_size: Column) -> DataFrame:
+    """Every two tokens that could be the first of one colour in common with a similar set, and the `misses` before.
 
-    A set that may meet both small and large sets gets signatures of both kinds.
+    The left set's size fixes the number of colours. Among one more common token than that, two have one colour. A
+    null behind the last token stands in for the second one where a single common token is enough.
     """
-    widths = F.array_compact(F.array(F.when(is_small, width), F.when(is_large, 1)))
-    chosen = sets.withColumn("width", F.explode(widths)).selectExpr("*", "0 AS misses", "0L AS signature")
+
+    def colour_bits(size: Column) -> Column:
+        return F.length(F.bin(F.floor(F.greatest(size / TOKENS_PER_COLOUR, F.lit(1))))) - 1
+
     allowed_misses = f"int(size * {share.denominator - share.numerator} div {share.denominator})"
-    for taken in range(width):
-        # Each token is chosen at or after the place behind the last one; a narrower signature is left as it is.
-        misses = F.expr(f"explode(sequence(misses, if({taken} < width, {allowed_misses}, misses)))")
-        token = F.expr(f"if({taken} < width, get(ordered, misses + {taken}), 0)")
-        chosen = chosen.withColumn("misses", misses).withColumn("signature", F.xxhash64("signature", token))
-    return chosen.select("signature", "id", "size", "misses", "bits")
+    same_colour = "first -> nvl(pmod(first, colours) = pmod(second, colours), true)"
+    return (
+        sets.withColumn("colour_bits", F.explode(F.sequence(colour_bits(least_left_size), colour_bits(most_left_size))))
+        .selectExpr("*", "shiftleft(1, colour_bits) AS colours")
+        .selectExpr("*", f"explode(sequence(1, {allowed_misses} + colours)) AS place")
+        .selectExpr("*", "get(ordered, place) AS second", "greatest(place - colours, 0) AS misses")
+        .selectExpr("*", f"explode(filter(slice(ordered, 1, place), {same_colour})) AS first")
+        .select(F.xxhash64("colours", "first", "second").alias("signature"), "is_right", "id", "size", "misses", "bits")
+    )
 
 
 def _may_reach(share: Fraction) -> Column:

@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leadmill.operators import set_similarity
 from leadmill.operators.co_occurrence import frequent_pairs
 from leadmill.operators.components import connected_components
 from leadmill.operators.hot_keys import find_hot_keys
-from leadmill.operators.joins import lookup_join, unseen
+from leadmill.operators.ids import next_id
+from leadmill.operators.joins import lookup_join, narrow_to, unseen
 from leadmill.operators.near_spellings import one_edit_links, text_id
 from leadmill.operators.ordering import Running, next_event, number_rows, running, running_count
-from leadmill.operators.set_similarity import LARGE_SET, jaccard_join
+from leadmill.operators.set_similarity import TOKENS_PER_COLOUR, jaccard_join
+from leadmill.settings import HOT_KEY_ROWS
 from leadmill.storage.scratch import stage_counted
 from tests.plain.companies import groups_of, similar_pairs, within_one_edit
 from tests.support.tables import assert_same_rows, tuples
@@ -40,10 +43,23 @@ def largest_task_share(rows) -> float:
 
 def test_only_large_keys_are_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
-    assert tuples(skewed.where(hot.holds(["key"])).select("key").distinct()) == [(0,)]
+    assert tuples(hot.with_pieces(skewed, ["key"]).where("_pieces > 1").select("key").distinct()) == [(0,)]
     assert not find_hot_keys(skewed, ["id"])
 
 
+def test_every_large_key_is_hot_however_many_there_are(spark):
+    assert find_hot_keys(spark.range(12_000).selectExpr("id % 3000 AS key"), ["key"]).table.count == 3_000
+
+
+def test_narrowing_filters_also_beyond_the_broadcast_limit(spark, skewed):
+    assert_same_rows(narrow_to(skewed, stage_counted(spark.range(40)), ["id"]), skewed.where("id < 40"))
+
+
+def test_free_ids_are_found_below_the_largest_possible_one(spark):
+    assert next_id("id", frame(spark, [(-5,), (7,), (2**63 - 1,)], "id")) == 8
+    assert next_id("id", frame(spark, [(2**63 - 1,)], "id")) == 1
+
+
 def test_rows_are_numbered_in_order_by_many_tasks(skewed):
     numbered = number_rows(skewed, [F.desc("value"), "id"], "number", start=10)
     in_order = sorted(tuples(skewed), key=lambda row: (-row[2], row[0]))
@@ -127,8 +143,8 @@ def test_one_edit_links_connect_what_all_pairs_connect(spark):
     )
 
 
-@pytest.mark.parametrize(("threshold", "signature_tokens"), [(0.7, 1), (0.7, 2), (0.7, 3), (0.5, 2), (1.0, 2)])
-def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold, signature_tokens):
+@pytest.mark.parametrize("threshold", [0.7, 0.5, 1.0])
+def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold):
     generator = random.Random(4)
     sizes = [
         (3, 1),
@@ -137,17 +153,29 @@ def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold, signatur
         (5, 4),
         (11, 7),
         (12, 10),
-        *[(LARGE_SET + 14, LARGE_SET + more) for more in (-14, 0, 1, 9)],
+        *[(2 * TOKENS_PER_COLOUR + 6, 2 * TOKENS_PER_COLOUR + more) for more in (-3, 0)],
+        *[(4 * TOKENS_PER_COLOUR + 14, 4 * TOKENS_PER_COLOUR + more) for more in (-14, 0, 1, 9)],
     ]
     lefts, rights = (
         {f"{side}{n}": set(generator.sample(range(pool), size)) for n, (pool, size) in enumerate(sizes * 12)}
         for side in "lr"
     )
     sets = [(name, list(tokens), name in rights) for name, tokens in (lefts | rights).items()]
-    joined = jaccard_join(frame(spark, sets, "name", "tokens", "is_right"), threshold, signature_tokens)
+    joined = jaccard_join(frame(spark, sets, "name", "tokens", "is_right"), threshold)
     assert_same_rows(joined, similar_pairs(lefts, rights, threshold))
 
 
+def test_thousands_of_sets_with_the_same_rare_tokens_meet_in_many_tasks(spark, configure, monkeypatch):
+    configure({HOT_KEY_ROWS.setting: "10000"})
+    met, meetings = [], set_similarity.meetings
+    monkeypatch.setattr(set_similarity, "meetings", lambda *given: met.append(meetings(*given)) or met[-1])
+    lefts, rights = ({f"{side}{n}": {1, 2, 3} for n in range(count)} for side, count in (("l", 4_000), ("r", 5)))
+    sets = [(name, list(tokens), name in rights) for name, tokens in (lefts | rights).items()]
+    joined = jaccard_join(frame(spark, sets, "name", "tokens", "is_right"), 0.7)
+    assert_same_rows(joined, similar_pairs(lefts, rights, 0.7))
+    assert largest_task_share(met[0]) < 0.35
+
+
 @pytest.mark.parametrize("min_shared", [1, 3, 5])
 def test_frequent_pairs_count_giant_and_blocked_baskets_in_full(spark, min_shared):
     generator = random.Random(5)
