@@ -59,9 +59,8 @@ class _Client:
         path = LIST_ADD_PATH.format(list_id=quote(list_id, safe=""))
         payload = {"vids": [int(contact["crm_id"]) for contact in contacts]}
         answer = self._crm.patiently(lambda: self._call(contacts, LIST_ADD, "POST", path, payload))
-        if answer.status in LIST_ADD_SUCCESS:
-            for contact in contacts:
-                contact["enrolled_in"] = list_id
+        for contact in contacts:
+            contact.update({"enrolled_in": list_id} if answer.status in LIST_ADD_SUCCESS else {"outcome": "failed"})
 
     def _try_save(self, contact: dict) -> Exchange:
         """Every attempt to create looks first, since an earlier attempt or task may have succeeded unanswered."""

@@ -19,7 +19,7 @@ from leadmill.operators.projection import select_as
 from leadmill.plans.portal.pages import dashboard_frames, lead_links, navigation_targets, panel_keys
 from leadmill.settings import require
 from leadmill.sources.html_elements import page_elements
-from leadmill.sources.tables import working_copy
+from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage
 
@@ -36,7 +36,7 @@ def portal_live_fetch(
     """
     require(portal_url=portal.url, signin_url=portal.signin_url)
     with OutputFolder(spark, output_dir) as output:
-        answers = crawl(working_copy(output, input_dir, "lead_keys"), portal)
+        answers = crawl(read_table(spark, input_dir, "lead_keys"), portal)
         pages, downloads = together(
             spark,
             lambda: _store_pages(output, input_dir, answers.where("kind <> 'download'")),

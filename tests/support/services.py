@@ -32,7 +32,7 @@ class Recording:
 
 
 class FakeCrm(Recording):
-    """Throttles every fourth call, refuses emails without '@', and creates 'mute@…' without answering."""
+    """Throttles every fourth call, refuses emails without '@' and the list 'locked', and creates 'mute@…' silently."""
 
     calls = 0
 
@@ -42,6 +42,8 @@ class FakeCrm(Recording):
         if self.calls % 4 == 1:
             return Answer(429)
         payload, last_step = json.loads(request.body), request.url.rpartition("/")[2]
+        if request.url.endswith("/locked/add"):
+            return Answer(403)
         if last_step == "add":
             self.note("enrolled", payload["vids"])
             return Answer(204)

@@ -82,6 +82,24 @@ def test_delivery_resumes_after_a_stop(spark, crm_tables, crm, remote, out, stop
     assert_delivered_once(remote)
 
 
+def test_a_refused_list_add_is_a_failure(spark, crm_tables, crm, out):
+    receipts = crm_live_delivery(spark, crm_tables, out, crm=crm, list_id="locked")
+    assert OutputFolder(spark, out).reports["crm_delivery"]["failed"] == receipts.count() > 0
+
+
+def test_each_crawl_visits_the_accounts_of_its_own_input(spark, tmp_path, remote, out):
+    portal = Portal(
+        "https://panel.portal.example/panel",
+        signin_url="https://panel.portal.example/signin",
+        credentials={1: ("1", "wrong"), 2: ("2", "wrong")}.get,
+        connect=partial(FakePortal, remote.folder, b""),
+    )
+    for account in (1, 2):
+        folder = write_tables(tmp_path / str(account), lead_keys=[{"account_id": account, "lead_type": "datasheet"}])
+        answers = portal_live_fetch(spark, folder, out, portal=portal)
+        assert set(tuples(answers.select("account_id"))) == {(account,)}
+
+
 def test_delivery_without_a_token_does_nothing(spark, crm_tables, out):
     with pytest.raises(MissingSetting, match="crm_token"):
         crm_live_delivery(spark, crm_tables, out, crm=Service("https://crm.example"))
