@@ -1,5 +1,7 @@
 """Extracting links, buttons, form fields and frames from saved portal pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ from leadmill.functions.elements import (
 )
 from leadmill.functions.links import value_after
 from leadmill.functions.text import contains_any, or_empty
-from leadmill.operators.picking import first_per_key, last_per_key
-from leadmill.operators.projection import select_as
+from leadmill.operators.projection import let, select_as
 from leadmill.sources.html_elements import CLICKABLE, page_elements
 from leadmill.sources.tables import read_table
 
@@ -41,6 +42,18 @@ def each_element(pages: DataFrame, elements: Column, *kept: str) -> DataFrame:
     return placed.selectExpr(*kept, "place + 1 AS element_no", "element")
 
 
+def first_of_each(elements: Column, key: Callable[[Column], Column]) -> Column:
+    """Of a page's elements the first for each value of the key, chosen within the array and so without a shuffle."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, place: ~entry["key"].eqNullSafe(F.get(ordered, place - 1)["key"]))
+
+    def keyed(element: Column, place: Column) -> Column:
+        return F.struct(key(element).alias("key"), place.alias("place"), element.alias("element"))
+
+    return let(F.sort_array(F.transform(elements, keyed)), firsts)["element"]
+
+
 def lead_link_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each page's links to lead types with their download keys, keeping the first labelled link per type."""
     return lead_links(read_pages(spark, input_dir), page_elements("html", "a"), "page_id")
@@ -48,32 +61,39 @@ def lead_link_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lead_links(pages: DataFrame, elements: Column, *page_columns: str) -> DataFrame:
     """The `label`, `href` and `download_key` of the first labelled link per page and `lead_type`."""
-    element = F.col("element")
-    links = select_as(
-        each_element(pages, elements, *page_columns).where(is_lead_link(element)),
+    links, element = F.filter(elements, lambda link: is_lead_link(link)), F.col("element")
+    return select_as(
+        each_element(pages, first_of_each(links, _lead_type), *page_columns),
         *page_columns,
-        "element_no",
-        lead_type=value_after("element.href", "type"),
+        lead_type=_lead_type(element),
         label=element_text(element),
         href=element["href"],
+        download_key=_download_key(element),
     )
-    firsts = first_per_key(links, [*page_columns, "lead_type"], ["element_no"]).drop("element_no")
-    return firsts.withColumn("download_key", value_after("href", "key"))
 
 
 def panel_keys(pages: DataFrame, *page_columns: str) -> DataFrame:
     """The `download_key` per control panel page and `lead_type`. Here the last link wins, even without a label."""
-    links = select_as(
-        each_element(pages, page_elements("html", "a"), *page_columns).where(
-            F.col("element.href").contains(f"/{LEAD_LINK_MARK}")
-        ),
+
+    def is_complete(link: Column) -> Column:
+        has_both = _lead_type(link).isNotNull() & _download_key(link).isNotNull()
+        return link["href"].contains(f"/{LEAD_LINK_MARK}") & has_both
+
+    last_links = first_of_each(F.reverse(F.filter(page_elements("html", "a"), is_complete)), _lead_type)
+    return select_as(
+        each_element(pages, last_links, *page_columns),
         *page_columns,
-        "element_no",
-        lead_type=value_after("element.href", "type"),
-        download_key=value_after("element.href", "key"),
+        lead_type=_lead_type(F.col("element")),
+        download_key=_download_key(F.col("element")),
     )
-    complete = links.dropna(subset=["lead_type", "download_key"])
-    return last_per_key(complete, [*page_columns, "lead_type"], ["element_no"]).drop("element_no")
+
+
+def _lead_type(link: Column) -> Column:
+    return value_after(link["href"], "type")
+
+
+def _download_key(link: Column) -> Column:
+    return value_after(link["href"], "key")
 
 
 def page_keyword_links(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -111,15 +131,13 @@ def page_action_buttons(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def login_hidden_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Collect the hidden form fields that a sign-in request must send back; the first of a name wins."""
-    inputs = each_element(read_pages(spark, input_dir), page_elements("html", "input"), "page_id")
-    fields = select_as(
-        inputs.where(is_hidden_field(F.col("element"))),
+    hidden = F.filter(page_elements("html", "input"), lambda element: is_hidden_field(element))
+    return select_as(
+        each_element(read_pages(spark, input_dir), first_of_each(hidden, lambda field: field["name"]), "page_id"),
         "page_id",
-        "element_no",
         field_name=F.col("element.name"),
         field_value=or_empty("element.value"),
     )
-    return first_per_key(fields, ["page_id", "field_name"], ["element_no"]).drop("element_no")
 
 
 def dashboard_iframe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -147,15 +165,20 @@ def page_navigation_targets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def navigation_targets(pages: DataFrame, *page_columns: str) -> DataFrame:
     """Per page and `target`, 'leads_menu' or 'export_button', the first element that fits it."""
-    element = F.col("element")
-    targets = F.array(F.when(is_leads_menu(element), "leads_menu"), F.when(is_export_button(element), "export_button"))
-    fitting = select_as(
-        each_element(pages, page_elements("html", *CLICKABLE), *page_columns),
+
+    def first_fitting(target: str, fits: Callable[[Column], Column]) -> Column:
+        place = F.array_position(F.transform("elements", lambda element: fits(element)), True)
+        return F.struct(F.lit(target).alias("target"), place.cast("int").alias("element_no"))
+
+    targets = F.array(first_fitting("leads_menu", is_leads_menu), first_fitting("export_button", is_export_button))
+    parsed = select_as(pages, *page_columns, elements=page_elements("html", *CLICKABLE))
+    element = F.get("elements", F.col("element_no") - 1)
+    return select_as(
+        parsed.select("*", F.inline(targets)).where("element_no > 0"),
         *page_columns,
-        target=F.explode(targets),
-        element_no=F.col("element_no"),
+        "target",
+        "element_no",
         tag=element["tag"],
         label=element_text(element),
         href=element["href"],
     )
-    return first_per_key(fitting.where("target IS NOT NULL"), [*page_columns, "target"], ["element_no"])

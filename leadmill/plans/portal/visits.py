@@ -81,7 +81,7 @@ def panel_export_walk(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     pages = read_table(spark, input_dir, "panel_pages")
     findings = stage(_page_findings(across_cores(pages)))
-    visits = _visit_progress(findings)
+    visits = stage(_visit_progress(findings))
     stopped = visits.where("outcome IS NOT NULL").select("visit_id", "outcome")
     with OutputFolder(spark, output_dir) as output:
         output.replace("stopped_visit_pages", lookup_join(pages, stopped, ["visit_id"], ["page_id"], "inner"))
