@@ -18,14 +18,15 @@ def raw_export_archive(
 ) -> DataFrame:
     """File each export row once in `export_archive`, by source type and fetch day, and count what it then holds.
 
-    With `day`, only that day is loaded. Loading a day again replaces that day's folders and no others, in one
-    commit, so a restart leaves no row twice.
+    With `day`, only that day is loaded. Loading a day again replaces all of that day's folders and no others, in
+    one commit, so neither a restart nor a renamed or withdrawn export leaves a row behind.
     """
     rows = read_table(spark, input_dir, "export_rows")
     if day is not None:
         rows = rows.where((F.col("fetched_at") >= moment(day)) & (F.col("fetched_at") < moment(day + timedelta(1))))
     with OutputFolder(spark, output_dir) as output:
-        output.replace_partitions("export_archive", _with_folder_columns(rows.distinct()), FOLDER_COLUMNS)
+        filed = _with_folder_columns(rows.distinct())
+        output.replace_partitions("export_archive", filed, FOLDER_COLUMNS, also=[day] if day else [])
     return archive_contents(read_archive(output))
 
 

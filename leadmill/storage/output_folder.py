@@ -9,7 +9,7 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,15 +40,25 @@ class OverlappingRun(RuntimeError):
     """Another run committed to the same output folder while this one was working."""
 
 
+class ChangedInput(RuntimeError):
+    """Files that a table or a stream has built on are no longer what they were."""
+
+
 @dataclass
 class Table:
-    """Where a table's rows are. With a `key`, a later folder replaces the earlier rows of the keys that it holds."""
+    """Where a table's rows are. With a `key`, a later folder replaces the earlier rows of the keys that it holds.
+
+    `shared` has the stamp of each folder that belongs to someone else. `facts` are what the last writer has found
+    out about the rows, so that the next need not scan them for it; any other write clears them.
+    """
 
     folders: list[str]
     schema: dict
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    shared: dict[str, str] = field(default_factory=dict)
+    facts: dict[str, int] = field(default_factory=dict)
 
 
 class OutputFolder:
@@ -63,6 +73,7 @@ class OutputFolder:
         latest = json.loads((self._root / f"_commits/{commits[-1]}").read_text()) if commits else {}
         self._number: int = latest.get("number", 0)
         self._changed = False
+        self._intact: set[tuple[str, str]] = set()
         self.tables = {name: Table(**table) for name, table in latest.get("tables", {}).items()}
         self.reports: dict[str, dict] = latest.get("reports", {})
 
@@ -77,7 +88,11 @@ class OutputFolder:
         return name in self.tables
 
     def locations(self, name: str) -> list[str]:
-        """The folders that make up a table, oldest first."""
+        """The folders that make up a table, oldest first. Raises `ChangedInput` if a shared one was altered."""
+        for folder, stamp in self.tables[name].shared.items() - self._intact:
+            if SharedPath(self.spark, folder).stamp() != stamp:
+                raise ChangedInput(f"{folder} has changed since {name} in {self.path} was begun from it")
+            self._intact.add((folder, stamp))
         return [folder if ":/" in folder else f"{self.path}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str, partition: str | None = None) -> DataFrame:
@@ -90,8 +105,14 @@ class OutputFolder:
         return _latest_per_key([reader.load(folder) for folder in folders], table.key)
 
     def adopt(self, name: str, table: Table) -> None:
-        """Begin a working copy of a table that lies elsewhere. Its files are shared, and never written to."""
-        self._set(name, table)
+        """Begin a working copy of a table that lies elsewhere. Its files are shared, and must stay as they are."""
+        stamps = {folder: SharedPath(self.spark, folder).stamp() for folder in table.folders}
+        self._intact.update(stamps.items())
+        self._set(name, replace(table, shared=stamps))
+
+    def note(self, name: str, /, **facts: int) -> None:
+        """Keep facts about a table as it now stands."""
+        self._set(name, replace(self.tables[name], facts=self.tables[name].facts | facts))
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
         """Make `rows` the whole table."""
@@ -109,15 +130,19 @@ class OutputFolder:
             self.replace(name, self.read(name))
         return written
 
-    def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
-        """Write rows into subfolders `column=value`, which take the place of the table's subfolders of those names."""
+    def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str], also: Sequence = ()) -> None:
+        """Write rows into subfolders `column=value`, in place of all earlier ones with their values of the last column.
+
+        The values in `also` count as loaded again even if no row has them.
+        """
         folder = self._new_folder(name)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
-        earlier = self.tables[name].folders if name in self else []
         written = [f"{folder}/{partition}" for partition in (self._root / folder).names(depth=len(columns))]
-        latest = {path.split("/", 2)[2]: path for path in (*earlier, *written)}
-        self._set(name, Table(list(latest.values()), rows.drop(*columns).schema.jsonValue()))
+        loaded = {path.rpartition("/")[2] for path in written} | {f"{columns[-1]}={value}" for value in also}
+        earlier = self.tables[name].folders if name in self else []
+        kept = [path for path in earlier if path.rpartition("/")[2] not in loaded]
+        self._set(name, Table([*kept, *written], rows.drop(*columns).schema.jsonValue()))
 
     def export_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
         """Make `rows` the whole table, as CSV files that are numbered in the order of the rows."""
@@ -158,7 +183,8 @@ class OutputFolder:
         folder = self._new_folder(name)
         written = write_counted(rows, f"{self.path}/{folder}", **metrics)
         if written.count or not kept:
-            self._set(name, Table([*kept, folder], rows.schema.jsonValue(), key=key))
+            shared = self.tables[name].shared if kept else {}
+            self._set(name, Table([*kept, folder], rows.schema.jsonValue(), key=key, shared=shared))
         return written
 
     def _new_folder(self, name: str) -> str:
