@@ -10,6 +10,7 @@ from leadmill.functions.exports import field_index, source_type
 from leadmill.functions.links import CSV_ENDING, with_ending
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import SECONDS_PER_DAY, moment, seconds_between
+from leadmill.operators.joins import without_keys
 from leadmill.operators.picking import last_per_key
 from leadmill.operators.projection import select_as
 from leadmill.settings import DEFAULT_RUN_TIME
@@ -27,7 +28,7 @@ from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
 from leadmill.storage.named_files import write_account_files
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import stage
+from leadmill.storage.scratch import Written, stage
 
 
 def csv_export_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +112,8 @@ def judge_files(files: DataFrame) -> DataFrame:
 def workbooks_to_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert every downloaded workbook to `downloads/<account>/<stem>.csv`, going on past broken ones.
 
-    Broken workbooks are listed with their reason in `failed_workbooks`. A rerun replaces files of the same name.
+    Broken workbooks are listed with their reason in `failed_workbooks`, and the written files with their `path` in
+    `saved_files`, since an unsafe or overlong name is altered. A rerun replaces files of the same name.
     """
     with OutputFolder(spark, output_dir) as output:
         conversions = convert_downloads(read_table(spark, input_dir, "export_files"))
@@ -134,14 +136,22 @@ def converted_files(conversions: DataFrame) -> DataFrame:
 
 
 def save_conversions(output: OutputFolder, conversions: DataFrame) -> None:
-    """Write the CSV files and the list of failures. Of an account's workbooks with one name, the latest counts."""
-    latest = last_per_key(converted_files(conversions), ["account_id", "file_name"], ["modified_at", "file_id"])
+    """Write the CSV files and list them and the failures. Of an account's workbooks with one name, the latest counts.
+
+    That is settled on the names alone, so the bytes go from their staged table straight to their files.
+    """
+    files = converted_files(conversions)
+    names = files.drop("content")
+    latest = last_per_key(names, ["account_id", "file_name"], ["modified_at", "file_id"])
+
+    def write() -> Written:
+        current = without_keys(files, names.join(latest, "file_id", "left_anti"), ["file_id"])
+        return output.replace("saved_files", write_account_files(current, f"{output.path}/{DOWNLOADS}"))
+
     written, failed = together(
-        output.spark,
-        lambda: write_account_files(latest, f"{output.path}/{DOWNLOADS}"),
-        lambda: output.replace("failed_workbooks", unreadable_files(conversions)),
+        output.spark, write, lambda: output.replace("failed_workbooks", unreadable_files(conversions))
     )
-    output.report("conversion", csv_files=written, failed_workbooks=failed.count)
+    output.report("conversion", csv_files=written.count, failed_workbooks=failed.count)
 
 
 def download_retention(

@@ -5,20 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.concurrency import across_cores, together
+from leadmill.concurrency import tasks_for, together
 from leadmill.functions.links import WORKBOOK_ENDING, date_coded_name, download_address, with_ending
-from leadmill.operators.joins import lookup_join, narrow_to
+from leadmill.operators.hot_keys import find_hot_keys
+from leadmill.operators.joins import lookup_join
 from leadmill.operators.ordering import next_event
 from leadmill.operators.picking import last_per_key
-from leadmill.operators.projection import select_as
 from leadmill.plans.portal.pages import panel_keys, read_pages
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
 from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
-from leadmill.sources.workbooks import convert_workbooks
-from leadmill.storage.named_files import write_account_files
+from leadmill.sources.workbooks import save_workbooks
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import stage, stage_counted
+from leadmill.storage.scratch import Written, stage, stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -89,39 +88,62 @@ def save_downloads(
 ) -> DataFrame:
     """Convert and save the chosen responses, and add `status`, `file_name` and `data_rows` to each choice.
 
-    A choice names an account, a lead type and a day, and its response by id, time and HTTP status. Each body is
-    parsed once, however many choices share it.
+    A choice names an account, a lead type and a day, and its response by id, time and HTTP status. Names and winners
+    are settled first, so that each body is joined once and then converted and written by one task. The written files
+    are listed in `saved_files`.
     """
-    choices = stage_counted(chosen)
-    bodies = narrow_to(across_cores(responses.where("http_status = 200")), choices, ["response_id"])
-    workbooks = stage(convert_workbooks(bodies.selectExpr("response_id", "body", "body AS content")))
-    is_good = F.col("http_status").eqNullSafe(200)
-    judged = choices.rows.where(is_good).join(workbooks.select("response_id", "fault", "data_rows"), "response_id")
-    is_saved = F.isnotnull("data_rows")
-    outcomes = select_as(
-        judged.unionByName(choices.rows.where(~is_good), allowMissingColumns=True),
-        "*",
-        status=F.when(is_saved, "saved")
-        .when(is_good, "unreadable")
-        .when(F.isnull("response_id"), unanswered)
-        .otherwise("http_error"),
-        file_name=F.when(is_saved, date_coded_name(F.col("lead_type"), F.col("fetch_day"))),
+    choices = stage_counted(chosen.withColumn("file_name", date_coded_name(F.col("lead_type"), F.col("fetch_day"))))
+    is_good, is_saved = F.col("http_status").eqNullSafe(200), F.isnotnull("data_rows")
+    good = choices.rows.where(is_good)
+    latest = _latest_per_file(good)
+    to_parse = latest.unionByName(good.select("response_id").distinct(), allowMissingColumns=True)
+    parsed = _convert_and_write(output, to_parse, choices.count + 1, responses)
+
+    judged = good.join(parsed.select("response_id", "fault", "data_rows").distinct(), "response_id")
+    outcomes = judged.unionByName(choices.rows.where(~is_good), allowMissingColumns=True).withColumns(
+        {
+            "status": F.when(is_saved, "saved")
+            .when(is_good, "unreadable")
+            .when(F.isnull("response_id"), unanswered)
+            .otherwise("http_error"),
+            "file_name": F.when(is_saved, F.col("file_name")),
+        }
     )
     outcomes = output.replace("download_outcomes", outcomes, saved=F.count_if(is_saved))
 
-    # A later download of the same day overwrites an earlier one.
-    kept = last_per_key(outcomes.rows.where(is_saved), ["account_id", "file_name"], ["fetched_at", "response_id"])
+    kept = _latest_per_file(outcomes.rows.where(is_saved))
     per_type = kept.groupBy("lead_type").agg(F.count("*").alias("workbooks"), F.sum("data_rows").alias("data_rows"))
-    files, _ = together(
-        output.spark,
-        lambda: write_account_files(_file_pairs(kept, workbooks), f"{output.path}/{DOWNLOADS}"),
-        lambda: output.replace("download_summary", per_type),
-    )
-    output.report("downloads", requested=outcomes.count, **outcomes.metrics, files=files)
+
+    def list_files() -> Written:
+        # Where a day's latest download turned out to be broken, an earlier one takes its place.
+        stand_ins = kept.join(latest, ["account_id", "file_name", "response_id"], "left_anti")
+        written = parsed
+        if not stand_ins.isEmpty():
+            written = written.union(_convert_and_write(output, stand_ins, choices.count, responses))
+        return output.replace("saved_files", written.select(F.inline("saved")))
+
+    files, _ = together(output.spark, list_files, lambda: output.replace("download_summary", per_type))
+    output.report("downloads", requested=outcomes.count, **outcomes.metrics, files=files.count)
     return outcomes.rows
 
 
-def _file_pairs(kept: DataFrame, workbooks: DataFrame) -> DataFrame:
-    contents = F.create_map(with_ending("file_name", WORKBOOK_ENDING), "body", "file_name", "csv")
-    with_bytes = kept.select("account_id", "file_name", "response_id").join(workbooks, "response_id")
-    return with_bytes.select("account_id", F.explode(contents).alias("file_name", "content"))
+def _latest_per_file(downloads: DataFrame) -> DataFrame:
+    """A later download of the same day overwrites an earlier one."""
+    return last_per_key(downloads, ["account_id", "file_name"], ["fetched_at", "response_id"])
+
+
+def _convert_and_write(output: OutputFolder, wanted: DataFrame, at_most: int, responses: DataFrame) -> DataFrame:
+    """Parse the wanted responses, and write those with a `file_name`. A much shared one is copied to several tasks."""
+    target = F.struct("account_id", with_ending("file_name", WORKBOOK_ENDING).alias("workbook"), "file_name")
+    hot = find_hot_keys(wanted, ["response_id"], at_most)
+    lot = F.pmod(F.hash("account_id", "file_name"), "_pieces").alias("lot")
+    lots = hot.with_pieces(wanted, ["response_id"]).groupBy("response_id", lot)
+    targets = lots.agg(F.collect_list(F.when(F.isnotnull("file_name"), target)).alias("targets"))
+
+    bodies = hot.with_pieces(responses.where("http_status = 200"), ["response_id"]).selectExpr(
+        "response_id", "explode(sequence(0, _pieces - 1)) AS lot", "body AS content"
+    )
+    # Parsing costs far more than these few bytes suggest, so the join's partitions are not left to be merged.
+    tasks, key = tasks_for(responses), ["response_id", "lot"]
+    files = bodies.repartition(tasks, *key).join(targets.repartition(tasks, *key).hint("shuffle_hash"), key)
+    return stage(save_workbooks(files.drop("lot"), f"{output.path}/{DOWNLOADS}"))

@@ -10,6 +10,9 @@ DEFAULT_RUN_TIME = datetime(2026, 1, 1, 9, 0, 0)
 DEFAULT_LIST_ID = "101"
 DEFAULT_DOWNLOAD_PREFIX = "https://panel.portal.example/download?key="
 
+# Set to true, numbers in custom date formats read as dates, and workbooks that count from 1904 are honoured.
+ALL_EXCEL_DATES = "spark.leadmill.allExcelDates"
+
 
 class MissingSetting(ValueError):
     """A job was started without a setting that it cannot do without."""

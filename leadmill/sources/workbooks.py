@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadmill.settings import ALL_EXCEL_DATES
 from leadmill.sources.xlsx import UnreadableWorkbook, first_sheet
+from leadmill.storage.named_files import AccountFolders
 
 # Results leave a task in batches of about this many sheet rows, however large or small the workbooks are.
 ROWS_PER_BATCH = 5_000
@@ -21,6 +23,8 @@ _CHUNK = pa.schema(
     {"fault": pa.string(), "data_rows": pa.int64(), "header": _CELLS, "first_no": pa.int32(), "rows": pa.list_(_CELLS)}
 )
 _CONVERSION = pa.schema({"fault": pa.string(), "data_rows": pa.int64(), "filled_cells": pa.int64(), "csv": pa.binary()})
+_SAVED_FILE = pa.struct({"account_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
+_SAVED = pa.schema({"fault": pa.string(), "data_rows": pa.int64(), "saved": pa.list_(_SAVED_FILE)})
 
 
 def workbook_rows(files: DataFrame) -> DataFrame:
@@ -38,34 +42,58 @@ def convert_workbooks(files: DataFrame) -> DataFrame:
     return _map_sheets(files, _conversion, _CONVERSION)
 
 
-def _chunks(sheet: list[list[str]]) -> Iterator[dict]:
+def save_workbooks(files: DataFrame, folder_uri: str) -> DataFrame:
+    """Rows whose computation writes each readable `content` and its CSV file to all of the row's `targets`.
+
+    A target is `(account_id, workbook_name, csv_name)`. The bytes never leave the task that converts them: they are
+    replaced by `fault`, `data_rows` and `saved`, which lists `(account_id, file_name, path)`.
+    """
+    folders = AccountFolders(folder_uri)
+
+    def save(sheet: list[list[str]], file: pa.RecordBatch) -> Iterator[dict]:
+        contents = (file["content"][0].as_buffer(), _csv_file(sheet))
+        saved = [
+            (account_id, name, folders.write(account_id, name, content))
+            for account_id, *names in map(dict.values, file["targets"][0].as_py())
+            for name, content in zip(names, contents)
+        ]
+        yield {"data_rows": len(sheet) - 1, "saved": saved}
+
+    return _map_sheets(files, save, _SAVED).drop("targets")
+
+
+def _chunks(sheet: list[list[str]], file: pa.RecordBatch) -> Iterator[dict]:
     for first_no in range(1, max(len(sheet), 2), ROWS_PER_BATCH):
         rows = sheet[first_no : first_no + ROWS_PER_BATCH]
         yield {"data_rows": len(rows), "header": sheet[0], "first_no": first_no, "rows": rows}
 
 
-def _conversion(sheet: list[list[str]]) -> Iterator[dict]:
-    # Equal widths keep empty rows from reading as empty lines, and cells beyond the header from being a fault.
-    width = max(1, max(map(len, sheet)))
-    text = io.StringIO()
-    csv.writer(text, quoting=csv.QUOTE_ALL).writerows(row + [""] * (width - len(row)) for row in sheet[:1])
-    csv.writer(text).writerows(row + [""] * (width - len(row)) for row in sheet[1:])
+def _conversion(sheet: list[list[str]], file: pa.RecordBatch) -> Iterator[dict]:
     filled_cells = sum(len(row) - row.count("") for row in sheet[1:])
-    yield {"data_rows": len(sheet) - 1, "filled_cells": filled_cells, "csv": text.getvalue().encode()}
+    yield {"data_rows": len(sheet) - 1, "filled_cells": filled_cells, "csv": _csv_file(sheet)}
+
+
+def _csv_file(sheet: list[list[str]]) -> bytes:
+    """Data rows may be short but not longer than the header, so only the header is padded. An empty row is `""`."""
+    header, text = sheet[0], io.StringIO()
+    csv.writer(text, quoting=csv.QUOTE_ALL).writerow(header + [""] * (max(1, *map(len, sheet)) - len(header)))
+    csv.writer(text).writerows(row or [""] for row in sheet[1:])
+    return text.getvalue().encode()
 
 
 def _map_sheets(files: DataFrame, describe: Callable, added: pa.Schema) -> DataFrame:
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(added)])
-    return files.mapInArrow(partial(_describe_batches, describe, added), schema)
+    all_dates = files.sparkSession.conf.get(ALL_EXCEL_DATES, "false").lower() == "true"
+    return files.mapInArrow(partial(_describe_batches, describe, added, all_dates), schema)
 
 
-def _describe_batches(describe: Callable, added: pa.Schema, batches: Iterator[pa.RecordBatch]):
+def _describe_batches(describe: Callable, added: pa.Schema, all_dates: bool, batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         kept = batch.drop_columns(["content"])
         places, results, size = [], [], 0
         for place, content in enumerate(batch["content"]):
             try:
-                described = describe(first_sheet(content.as_py()))
+                described = describe(first_sheet(content.as_py(), all_dates), batch.slice(place, 1))
             except UnreadableWorkbook as error:
                 described = [{"fault": str(error)}]
             for result in described:

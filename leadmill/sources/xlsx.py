@@ -2,8 +2,8 @@
 
 import io
 import posixpath
+import re
 import zipfile
-import zlib
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
@@ -11,6 +11,9 @@ from xml.etree import ElementTree
 # The built-in number formats that show a date or time, and the day that such numbers count from.
 DATE_FORMATS = range(14, 23)
 DAY_ZERO = datetime(1899, 12, 30)
+DAY_ZERO_OF_1904 = datetime(1904, 1, 1)
+# What a custom format shows literally or uses as a modifier: quoted text, escapes, padding and brackets.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 # The size of a sheet's grid.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
@@ -19,25 +22,44 @@ class UnreadableWorkbook(ValueError):
     """The bytes are no whole workbook. The message is a short reason."""
 
 
-def first_sheet(content: bytes | None) -> list[list[str]]:
-    """The rows from the header, which is always there, to the last row with a value. Rows may differ in length."""
+def first_sheet(content: bytes | None, all_dates: bool = False) -> list[list[str]]:
+    """The rows from the header, which is always there, to the last row with a value. Rows may differ in length.
+
+    With `all_dates`, numbers in custom date formats read as dates too, and a workbook may count its days from 1904.
+    """
     if content is None:
         raise UnreadableWorkbook("not_fetched")
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             book = _related_parts(archive, "")["officeDocument"]
             parts = _related_parts(archive, book)
-            sheet = _xml(archive, book).findall("{*}sheets/{*}sheet")[0]
+            book_xml = _xml(archive, book)
+            sheet = book_xml.findall("{*}sheets/{*}sheet")[0]
             sheet_id = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
             strings = _xml(archive, parts["sharedStrings"]).findall("{*}si") if "sharedStrings" in parts else []
-            styles = _xml(archive, parts["styles"]).findall("{*}cellXfs/{*}xf") if "styles" in parts else []
-            date_styles = {str(n) for n, style in enumerate(styles) if int(style.get("numFmtId", 0)) in DATE_FORMATS}
+            styles = _date_styles(_xml(archive, parts["styles"]), book_xml, all_dates) if "styles" in parts else {}
             with archive.open(parts[sheet_id]) as sheet_xml:
-                return _rows(sheet_xml, [_string(item) for item in strings], date_styles)
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError) as error:
-        raise UnreadableWorkbook("no_whole_zip_archive") from error
+                return _rows(sheet_xml, [_string(item) for item in strings], styles)
     except (ElementTree.ParseError, LookupError, ValueError) as error:
         raise UnreadableWorkbook("missing_or_malformed_part") from error
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Each of zip's compression methods has errors of its own, and nothing but this file's bytes is read here.
+        raise UnreadableWorkbook("no_whole_zip_archive") from error
+
+
+def _date_styles(styles: ElementTree.Element, book: ElementTree.Element, all_dates: bool) -> dict[str, datetime]:
+    """The numbers of the cell styles that show a date, each with the day that its numbers count from."""
+    formats, day_zero = set(DATE_FORMATS), DAY_ZERO
+    if all_dates:
+        for custom in styles.findall("{*}numFmts/{*}numFmt"):
+            if re.search("[dy]|mmm|h", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")), re.IGNORECASE):
+                formats.add(int(custom.attrib["numFmtId"]))
+        if any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr")):
+            day_zero = DAY_ZERO_OF_1904
+    cell_styles = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number): day_zero for number, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
 
 
 def _xml(archive: zipfile.ZipFile, part: str) -> ElementTree.Element:
@@ -54,7 +76,7 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _rows(sheet_xml, strings: list[str], date_styles: set[str]) -> list[list[str]]:
+def _rows(sheet_xml, strings: list[str], date_styles: dict[str, datetime]) -> list[list[str]]:
     filled, row_no = {}, 0
     for _, row in ElementTree.iterparse(sheet_xml):
         if not row.tag.endswith("}row"):
@@ -80,15 +102,18 @@ def _column_number(cell_name: str) -> int:
     return number
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str], date_styles: set[str]) -> str:
+def _cell_text(cell: ElementTree.Element, strings: list[str], date_styles: dict[str, datetime]) -> str:
     for child in cell:
         if child.tag.endswith("}is"):
             return _string(child)
         if child.tag.endswith("}v") and child.text:
             kind = cell.get("t", "n")
             if kind == "s":
+                if int(child.text) < 0:
+                    raise IndexError("negative index of a shared string")
                 return strings[int(child.text)]
-            return _date_text(child.text) if kind == "n" and cell.get("s", "0") in date_styles else child.text
+            day_zero = date_styles.get(cell.get("s", "0"))
+            return _date_text(child.text, day_zero) if kind == "n" and day_zero else child.text
     return ""
 
 
@@ -103,10 +128,10 @@ def _string(item: ElementTree.Element) -> str:
     return text
 
 
-def _date_text(days: str) -> str:
+def _date_text(days: str, day_zero: datetime) -> str:
     """The moment to the nearest second; a number outside the calendar stays as stored."""
     try:
         seconds = int((Decimal(days) * 86_400).to_integral_value(ROUND_HALF_UP))
-        return (DAY_ZERO + timedelta(seconds=seconds)).isoformat(" ")
+        return (day_zero + timedelta(seconds=seconds)).isoformat(" ")
     except (ArithmeticError, ValueError):
         return days

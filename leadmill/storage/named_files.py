@@ -5,30 +5,59 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MAX_NAME_BYTES = 240
 
 _UNSAFE = re.compile(r"[\x00-\x1f%/\\:]|^\.")
 
 
-def write_account_files(files: DataFrame, folder_uri: str) -> int:
-    """Write each row's `content` to `<folder>/<account_id>/<file_name>` from the tasks, and count the files.
+class AccountFolders:
+    """The folders `<folder>/<account id>/`, as a task writes to them."""
 
-    A file appears under its name only when it is complete, and takes the place of an earlier one of that name. A
-    task that runs twice therefore leaves the same files. Each account and name must come only once.
+    def __init__(self, folder_uri: str):
+        self._uri = folder_uri
+
+    @cached_property
+    def _connection(self) -> tuple[fs.FileSystem, str]:
+        scheme, _, rest = self._uri.partition(":")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+    def write(self, account_id: int, file_name: str, content: bytes | pa.Buffer) -> str:
+        """Write a file and return its path within the folder.
+
+        It appears under its name only when it is complete, and takes the place of an earlier one of that name. A
+        task that runs twice therefore leaves the same files.
+        """
+        storage, root = self._connection
+        folder = posixpath.join(root, str(account_id))
+        draft, name = posixpath.join(folder, f".{uuid.uuid4().hex}.draft"), safe_file_name(file_name)
+        storage.create_dir(folder)
+        with storage.open_output_stream(draft) as stream:
+            stream.write(content)
+        storage.move(draft, posixpath.join(folder, name))
+        return f"{account_id}/{name}"
+
+
+def write_account_files(files: DataFrame, folder_uri: str) -> DataFrame:
+    """Rows `(account_id, file_name, path)` whose computation writes each `content`, in the task that holds it.
+
+    Each account and name must come only once.
     """
-    # Writing costs time per file, not per byte, so all cores take part however small the files are.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    dealt = files.select("account_id", "file_name", "content").repartition(cores, "account_id", "file_name")
-    counts = dealt.mapInArrow(partial(_write_batches, folder_uri), "files bigint")
-    return counts.agg(F.sum("files")).first()[0] or 0
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = AccountFolders(folder_uri)
+        for batch in batches:
+            paths = [folders.write(owner.as_py(), name.as_py(), data.as_buffer()) for owner, name, data in zip(*batch)]
+            yield batch.drop_columns(["content"]).append_column("path", pa.array(paths, pa.string()))
+
+    named = files.select("account_id", "file_name", "content")
+    return named.mapInArrow(write, "account_id bigint, file_name string, path string")
 
 
 def safe_file_name(name: str) -> str:
@@ -37,21 +66,3 @@ def safe_file_name(name: str) -> str:
     if len(safe.encode()) <= MAX_NAME_BYTES:
         return safe
     return f"{safe[:24]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{safe[-24:]}"
-
-
-def _open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder_uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
-def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = _open_folder(folder_uri)
-    for batch in batches:
-        for account_id, name, content in zip(*batch.columns):
-            folder = posixpath.join(root, str(account_id.as_py()))
-            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-            storage.create_dir(folder)
-            with storage.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            storage.move(draft, posixpath.join(folder, safe_file_name(name.as_py())))
-        yield pa.record_batch({"files": [batch.num_rows]})

@@ -34,13 +34,19 @@ def workbook(rows: list[list]) -> bytes:
     return workbook_from_xml(sheet, "".join(strings))
 
 
-def workbook_from_xml(sheet_data: str, strings: str = "") -> bytes:
-    """A workbook around a first sheet's XML. That sheet lies in the second part, and style 1 shows a date."""
+def workbook_from_xml(
+    sheet_data: str, strings: str = "", from_1904: bool = False, compression: int = zipfile.ZIP_DEFLATED
+) -> bytes:
+    """A workbook around a first sheet's XML, which lies in the second part.
+
+    Style 1 shows a date in a built-in format, style 2 in a custom one, and style 3 a number of days.
+    """
     other_sheet = '<row r="1"><c r="A1" t="inlineStr"><is><t>notes</t></is></c></row>'
     parts = {
         "_rels/.rels": _relationships(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><sheets><sheet name="Leads" sheetId="2" r:id="rId1"/>'
+            f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><workbookPr date1904="{from_1904:d}"/>'
+            '<sheets><sheet name="Leads" sheetId="2" r:id="rId1"/>'
             '<sheet name="Notes" sheetId="1" r:id="rId0"/></sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": _relationships(
@@ -52,12 +58,14 @@ def workbook_from_xml(sheet_data: str, strings: str = "") -> bytes:
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{other_sheet}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
         "xl/styles.xml": (
-            f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+            f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy"/>'
+            '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+            '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()

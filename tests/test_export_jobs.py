@@ -16,6 +16,7 @@ from leadmill.plans.exports.files import (
     workbooks_to_csv,
 )
 from leadmill.plans.exports.rows import lead_rejects
+from leadmill.plans.portal import downloads
 from leadmill.plans.portal.downloads import keyed_download, scrape_and_download
 from leadmill.plans.portal.visits import panel_export_walk
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
@@ -90,6 +91,41 @@ def test_loading_a_day_again_replaces_only_that_day(spark, awkward, out, stopped
     assert sorted(map(repr, archived)) == sorted(set(map(repr, landed)))
 
 
+def test_reloading_a_day_forgets_its_renamed_and_withdrawn_exports(spark, tmp_path, out):
+    def load(*names: str, **options) -> list[tuple]:
+        rows = [{"export_id": 1, "row_no": 1, "file_name": name, "fetched_at": NINE} for name in names]
+        folder = write_tables(tmp_path / "".join(names), export_rows=rows)
+        return tuples(raw_export_archive(spark, folder, out, **options).select("source_type", "data_rows"))
+
+    assert load("leads.csv") == [("Other", 1)]
+    assert load("datasheet.csv") == [("Datasheet", 1)]
+    assert load(day=NINE.date()) == []
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_a_shared_workbook_stands_in_for_a_broken_one_and_no_other_body_is_parsed(spark, tmp_path, out, monkeypatch):
+    # The keys are made up for the test.
+    bodies = {"GOOD": workbook([["email"]]), "BAD": b"<html>", "UNASKED": b"never parsed"}
+    pages = [
+        {"page_id": 2 * account + number, "account_id": account, "html": f'<a href="/leads?key={key}&type=t">'}
+        | {"fetched_at": NINE, "page_kind": "panel", "http_status": 200}
+        for account in range(12)
+        for number, key in enumerate(("GOOD", "BAD"))
+    ]
+    responses = [
+        {"response_id": n, "url": DEFAULT_DOWNLOAD_PREFIX + key, "fetched_at": NINE, "http_status": 200, "body": body}
+        for n, (key, body) in enumerate(bodies.items())
+    ]
+    parsed, save = [], downloads.save_workbooks
+    monkeypatch.setattr(downloads, "save_workbooks", lambda files, to: parsed.extend(dicts(files)) or save(files, to))
+    scrape_and_download(spark, write_tables(tmp_path, panel_pages=pages, download_responses=responses), out)
+
+    assert {file["response_id"] for file in parsed} == {0, 1} and max(len(file["targets"]) for file in parsed) < 6
+    saved = [Path(out, "downloads", path) for *_, path in tuples(OutputFolder(spark, out).read("saved_files"))]
+    assert sorted(saved) == sorted(Path(out).glob("downloads/*/*"))
+    assert [path.read_bytes() for path in saved if path.suffix == ".xlsx"] == [bodies["GOOD"]] * 12
+
+
 @pytest.mark.parametrize(("job", "first_wins"), [(scrape_and_download, True), (keyed_download, False)])
 def test_downloads_are_saved_under_the_days_name_past_failures(spark, tmp_path, out, job, first_wins):
     # The keys are made up for the test.

@@ -1,5 +1,6 @@
 """Reading CSV files, workbooks and HTML. All corrupted content here is made up for the tests."""
 
+import zipfile
 from collections import defaultdict
 from itertools import product
 
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadmill.settings import ALL_EXCEL_DATES
 from leadmill.sources.csv_files import csv_rows
 from leadmill.sources.html_elements import read_elements
 from leadmill.sources.workbooks import ROWS_PER_BATCH, convert_workbooks, workbook_rows
@@ -82,11 +84,17 @@ def test_workbook_cells_read_as_stored():
 
 
 @pytest.mark.parametrize(
-    "sheet", ["<row>", '<row><c t="s"><v>5</v></c></row>', '<row r="2000000"><c><v>1</v></c></row>']
+    "sheet",
+    [
+        "<row>",
+        '<row><c t="s"><v>5</v></c></row>',
+        '<row><c t="s"><v>-1</v></c></row>',
+        '<row r="2000000"><c><v>1</v></c></row>',
+    ],
 )
 def test_malformed_sheets_are_unreadable(sheet):
     with pytest.raises(UnreadableWorkbook, match="malformed"):
-        first_sheet(workbook_from_xml(sheet))
+        first_sheet(workbook_from_xml(sheet, "<si><t>only</t></si>"))
 
 
 @settings(database=None, deadline=None, max_examples=500, derandomize=True)
@@ -100,6 +108,27 @@ def test_damage_to_a_workbook_never_raises_anything_else(place, junk, cut):
         assert str(error) in ("no_whole_zip_archive", "missing_or_malformed_part")
 
 
+def test_a_damaged_lzma_member_fails_only_its_own_workbook(spark):
+    whole = workbook_from_xml("<row><c><v>1</v></c></row>", compression=zipfile.ZIP_LZMA)
+    damaged = whole[:50] + b"\xff" * 20 + whole[70:]
+    assert grids(workbook_rows(files(spark, [damaged, whole]))) == ["no_whole_zip_archive", [["1"]]]
+
+
+def test_custom_date_formats_and_the_1904_epoch_are_read_on_request(spark, configure):
+    sheet = "<row>" + "".join(f'<c s="{style}"><v>2</v></c>' for style in (1, 2, 3)) + "</row>"
+    books = files(spark, [workbook_from_xml(sheet), workbook_from_xml(sheet, from_1904=True)])
+    assert grids(workbook_rows(books)) == [[["1900-01-01 00:00:00", "2", "2"]]] * 2
+    configure({ALL_EXCEL_DATES: "true"})
+    assert grids(workbook_rows(books)) == [[[f"{day} 00:00:00"] * 2 + ["2"]] for day in ("1900-01-01", "1904-01-03")]
+
+
+def test_a_far_stray_cell_gives_a_modest_file_that_reads_back(spark):
+    sheet = '<row><c><v>1</v></c></row><row r="2000"><c r="XFD2000"><v>7</v></c></row>'
+    (converted,) = dicts(convert_workbooks(files(spark, [workbook_from_xml(sheet)])))
+    grid = csv_grid(converted["csv"])
+    assert len(converted["csv"]) < 100_000 and len(grid) == 2_000 and grid[-1] == [""] * 16_383 + ["7"]
+
+
 def test_a_large_sheet_keeps_its_row_numbers_across_batches(spark):
     sheet = [["n"], *[[str(number)] for number in range(2 * ROWS_PER_BATCH + 1)]]
     read = grids(workbook_rows(files(spark, [workbook(sheet), workbook([["alone"]]), b"junk"])))
@@ -108,7 +137,7 @@ def test_a_large_sheet_keeps_its_row_numbers_across_batches(spark):
 
 def test_a_converted_workbook_reads_back_as_the_same_grid(spark):
     sheets = [
-        [["\N{BYTE ORDER MARK}a", "b"], ["007", "+1 555"], [" pad ", 'say "hi",\r\nbye\r'], ["", ""], ["NA", "\\"]],
+        [["\N{BYTE ORDER MARK}a", "b"], ["007", "+1 555"], [" pad ", 'say "hi",\r\nbye\r'], [""], ["NA", "\\"]],
         [["one"], [""], ["x"]],
     ]
     converted = convert_workbooks(files(spark, [workbook(sheet) for sheet in sheets]))

@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from leadmill.concurrency import together
 from leadmill.settings import MissingSetting
 from leadmill.sources.tables import MissingTable, read_table, working_copy
 from leadmill.storage import output_folder
 from leadmill.storage.named_files import MAX_NAME_BYTES, safe_file_name, write_account_files
-from leadmill.storage.output_folder import OutputFolder, OverlappingRun
-from leadmill.storage.scratch import shared_folder, stage
-from tests.support.tables import assert_same_rows, read_csv_parts, read_rows, tuples
+from leadmill.storage.output_folder import ChangedInput, OutputFolder, OverlappingRun
+from leadmill.storage.scratch import scratch_scope, shared_folder, stage
+from tests.support.tables import assert_same_rows, read_csv_parts, read_rows, tuples, write_table
 
 
 def test_readers_see_a_run_whole_or_not_at_all(spark, out):
@@ -83,6 +84,24 @@ def test_a_working_copy_grows_while_its_input_stays(spark, awkward, out):
         read_table(spark, out, "crm_contacts")
 
 
+@pytest.mark.parametrize("file_name", ["list_members.parquet", "list_members.parquet/part.parquet"])
+def test_a_working_copy_notices_that_its_input_was_replaced(spark, tmp_path, out, file_name):
+    write_table(tmp_path / file_name, "list_members", [{"contact_id": 1}])
+    with OutputFolder(spark, out) as output:
+        output.append("list_members", working_copy(output, str(tmp_path), "list_members"))
+    write_table(tmp_path / file_name, "list_members", [{"contact_id": 2}])
+    with pytest.raises(ChangedInput):
+        read_table(spark, out, "list_members")
+
+
+def test_a_scope_removes_only_its_own_stages(spark):
+    earlier = stage(spark.range(3))
+    with scratch_scope():
+        (within,) = together(spark, lambda: stage(earlier))
+    assert earlier.count() == 3
+    assert not any(Path(path.removeprefix("file://")).exists() for path in within.inputFiles())
+
+
 def test_names_from_the_data_stay_inside_their_folder_and_apart(spark, out):
     names = [
         "Messe Süd (1).csv",
@@ -98,7 +117,8 @@ def test_names_from_the_data_stay_inside_their_folder_and_apart(spark, out):
     rows = spark.createDataFrame(
         [(7, name, name.encode()) for name in names], "account_id long, file_name string, content binary"
     )
-    assert write_account_files(rows, OutputFolder(spark, out).path) == len(names)
+    saved = write_account_files(rows, OutputFolder(spark, out).path)
+    assert [Path(out, path).read_bytes().decode() for *_, path in tuples(saved)] == names
     written = [path for path in Path(out).parent.rglob("*") if path.is_file()]
     assert {path.parent for path in written} == {Path(out, "7")}
     assert {path.name: path.read_bytes().decode() for path in written} == {safe_file_name(name): name for name in names}
