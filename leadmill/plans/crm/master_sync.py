@@ -55,20 +55,24 @@ def sync_master_to_crm(
 def sync_leads(
     output: OutputFolder, input_dir: str, master: DataFrame, run_time: datetime, list_id: str | None, newest_wins: bool
 ) -> DataFrame:
-    """Apply a master to the output folder's contacts and list members. Leads without an email are its errors."""
+    """Apply a master to the output folder's contacts and list members. Leads without an email are skipped.
+
+    A sync between tables has no request that could fail, so it reports no `errors`.
+    """
     contacts = working_copy(output, input_dir, "crm_contacts")
     members = working_copy(output, input_dir, "list_members", required=False)
     changes = newest_properties(master) if newest_wins else applied_properties(master)
     applied = overlay(changes, contacts, CONTACT_PROPERTIES)
-    synced, errors, first_id = together(
+    synced, leads, first_id = together(
         output.spark,
         lambda: output.replace(
             "synced_contacts",
             applied.select("email", "action", "contact_id", "leads", *CONTACT_PROPERTIES),
             created=F.count_if(F.isnull("contact_id")),
             updated=F.count("contact_id"),
+            applied=F.coalesce(F.sum("leads"), F.lit(0)),
         ),
-        lambda: output.replace("unsynced_leads", _without_email(master).withColumn("reason", F.lit("blank_email"))),
+        master.count,
         lambda: next_contact_id(output),
     )
     saved = with_new_ids(synced.rows, first_id)
@@ -77,7 +81,8 @@ def sync_leads(
         lambda: output.replace("crm_contacts", contacts_after(contacts, saved, run_time)),
         lambda: enrol(output, members, saved, list_id, run_time).metrics["added"] if list_id else 0,
     )
-    output.report("crm_sync", **synced.metrics, errors=errors.count, list_additions=list_additions)
+    skipped = leads - synced.metrics["applied"]
+    output.report("crm_sync", **synced.metrics, skipped=skipped, errors=0, list_additions=list_additions)
     return synced.rows
 
 

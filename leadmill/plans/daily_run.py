@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
-from leadmill.fields import CONTACT_PROPERTIES
+from leadmill.fields import CONTACT_PROPERTIES, LEAD_FIELDS
+from leadmill.operators.joins import without_keys
 from leadmill.plans.crm.contacts import applied_properties
 from leadmill.plans.crm.master_sync import sync_leads
 from leadmill.plans.exports.files import convert_downloads, converted_files, save_conversions
-from leadmill.plans.master.consolidate import Consolidation, export_master, merge_csv_files
+from leadmill.plans.master.consolidate import export_master, merge_csv_files
 from leadmill.plans.master.publish import export_sheet, header_row, in_master_order
 from leadmill.settings import DEFAULT_LIST_ID, DEFAULT_RUN_TIME, require
 from leadmill.sources.export_files import is_csv
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import pin
+from leadmill.storage.scratch import cached
 
 
 def daily_lead_run(
@@ -47,13 +48,19 @@ def daily_lead_run(
             lambda: save_conversions(output, conversions),
             lambda: merge_csv_files(output, stored, _after_conversion(downloads, conversions), run_time),
         )
-
-        def sync() -> DataFrame:
-            if not sync_crm:
-                return _unsynced(output, merged.master)
-            return sync_leads(output, input_dir, merged.master, run_time, list_id, newest_wins)
-
-        _, contacts = together(spark, lambda: _hand_on(output, merged, publish_sheet), sync)
+        # The CSV file, the sheet, the counts and the CRM sync all read this one sorted copy.
+        with cached(in_master_order(merged.master)) as master:
+            leads = master.count()
+            output.report("sheet", skipped=not publish_sheet, leads=leads if publish_sheet else 0)
+            grid = header_row(spark).unionByName(master.select(*LEAD_FIELDS))
+            contacts, *_ = together(
+                spark,
+                lambda: sync_leads(output, input_dir, master, run_time, list_id, newest_wins)
+                if sync_crm
+                else _unsynced(output, merged.master),
+                lambda: export_master(output, master, merged.written),
+                lambda: export_sheet(output, grid) if publish_sheet else None,
+            )
     new_leads = merged.added.groupBy("email").agg(F.count("*").alias("new_leads"))
     return (
         contacts.join(new_leads, "email", "left")
@@ -65,18 +72,9 @@ def daily_lead_run(
 def _after_conversion(downloads: DataFrame, conversions: DataFrame) -> DataFrame:
     """The CSV files once each converted workbook has taken the place of its account's file of that name."""
     converted = converted_files(conversions)
-    return downloads.where(is_csv()).join(converted, ["account_id", "file_name"], "left_anti").unionByName(converted)
-
-
-def _hand_on(output: OutputFolder, merged: Consolidation, publish_sheet: bool) -> None:
-    """Write the master's CSV file and the sheet from one sort."""
-    ordered = in_master_order(merged.master)
-    if publish_sheet:
-        ordered = pin(ordered)
-        export_sheet(output, header_row(output.spark).unionByName(ordered))
-    if merged.written:
-        export_master(output, merged.master, ordered)
-    output.report("sheet", skipped=not publish_sheet, leads=merged.master.count() if publish_sheet else 0)
+    name = ["account_id", "file_name"]
+    replaced = downloads.select("file_id", *name).join(converted.select(*name), name, "left_semi")
+    return without_keys(downloads.where(is_csv()), replaced, ["file_id"]).unionByName(converted)
 
 
 def _unsynced(output: OutputFolder, master: DataFrame) -> DataFrame:

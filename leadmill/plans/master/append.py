@@ -18,7 +18,7 @@ from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, lead_fields
 from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import stage_counted
+from leadmill.storage.scratch import Written, stage_counted
 
 MASTER_COLUMNS = ("lead_id", *LEAD_FIELDS)
 
@@ -32,22 +32,32 @@ def master_append_new(
     """
     candidates = first_fetched(read_table(spark, input_dir, "export_rows"))
     with OutputFolder(spark, output_dir) as output:
-        master = working_copy(output, input_dir, "master_leads", required=False)
-        additions = new_master_rows(candidates, master, FETCH_ORDER, run_time)
-        appended = output.append("master_leads", additions.select(*MASTER_COLUMNS))
+        working_copy(output, input_dir, "master_leads", required=False)
+        appended = append_to_master(output, new_master_rows(output, stage_counted(candidates), FETCH_ORDER, run_time))
         output.report("append", appended=appended.count)
     return appended.rows.select(*LEAD_FIELDS)
 
 
-def new_master_rows(candidates: DataFrame, master: DataFrame, order: tuple[str, ...], run_time: datetime) -> DataFrame:
+def new_master_rows(output: OutputFolder, candidates: Written, order: tuple[str, ...], run_time: datetime) -> DataFrame:
     """Of leads with distinct keys those that the master lacks, stamped and given unused lead ids in `order`."""
-    batch, first_id = together(
-        master.sparkSession, lambda: stage_counted(candidates), lambda: next_id("lead_id", master)
-    )
-    additions = number_rows(unseen(batch, stored_leads(master), LEAD_KEY), order, "lead_id", first_id)
+    master = output.read("master_leads")
+    if "highest_id" not in output.tables["master_leads"].facts:
+        output.note("master_leads", highest_id=master.agg(F.max("lead_id")).first()[0] or 0)
+    first_id = next_id("lead_id", master, highest=output.tables["master_leads"].facts["highest_id"])
+    additions = number_rows(unseen(candidates, stored_leads(master), LEAD_KEY), order, "lead_id", first_id)
     return additions.withColumn("imported_at", import_stamp(run_time))
 
 
+def append_to_master(output: OutputFolder, additions: DataFrame) -> Written:
+    """Append the result of `new_master_rows`, and keep the facts about the master true."""
+    facts = output.tables["master_leads"].facts
+    appended = output.append("master_leads", additions.select(*MASTER_COLUMNS), highest_id=F.max("lead_id"))
+    output.note("master_leads", highest_id=max(facts["highest_id"], appended.metrics["highest_id"] or 0))
+    if "rows_without_repeats" in facts:
+        output.note("master_leads", rows_without_repeats=facts["rows_without_repeats"] + appended.count)
+    return appended
+
+
 def master_daily_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild a lost master as one run per fetch day would have built it, and return each day's report.
 

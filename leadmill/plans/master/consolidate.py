@@ -3,14 +3,14 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
 from leadmill.fields import LEAD_FIELDS, LEAD_KEY
 from leadmill.operators.picking import first_per_key
 from leadmill.plans.exports.files import unreadable_files
-from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
+from leadmill.plans.master.append import MASTER_COLUMNS, append_to_master, new_master_rows
 from leadmill.plans.master.dedup import FILE_ORDER, first_in_files
 from leadmill.plans.master.publish import in_master_order
 from leadmill.settings import DEFAULT_RUN_TIME
@@ -19,11 +19,11 @@ from leadmill.sources.export_rows import lead_fields, with_reject_reason
 from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written, stage_counted
+from leadmill.storage.scratch import stage_counted
 
 
 class Consolidation(NamedTuple):
-    """The master after a consolidation, the rows that it gained, and whether it was written."""
+    """The master after a consolidation with one row per key, the rows that it gained, and whether it was written."""
 
     master: DataFrame
     added: DataFrame
@@ -37,53 +37,50 @@ def consolidate_master(
 
     A stored row beats a new one, so `imported_at` stays the time when a lead was first seen. The master is written
     as the table `master_leads` and, newest lead first, as CSV to `master_csv`; neither if no file holds a lead.
+    Every run counts the returned rows in `leads_per_source_type`.
     """
     files = read_table(spark, input_dir, "export_files")
     with OutputFolder(spark, output_dir) as output:
         stored = working_copy(output, input_dir, "master_leads", required=False)
         merged = merge_csv_files(output, stored, files, run_time)
-        if merged.written:
-            export_master(output, merged.master, in_master_order(merged.master))
+        export_master(output, in_master_order(merged.master), merged.written)
     return merged.master.select(*LEAD_FIELDS)
 
 
 def merge_csv_files(output: OutputFolder, stored: DataFrame, files: DataFrame, run_time: datetime) -> Consolidation:
     """Bring the working copy of the master up to date, set aside what gives no lead, and report the counts."""
-    stored = stored_leads(stored)
+    stored, known_size = stored_leads(stored), output.tables["master_leads"].facts.get("rows_without_repeats")
     counters = {"csv_files": F.count_if(opens_file()), "incoming": F.count_if(F.isnull("reason"))}
-    parsed, (existing, stored_keys) = together(
-        output.spark,
-        lambda: stage_counted(with_reject_reason(csv_file_rows(files)), **counters),
-        lambda: stored.agg(F.count("*"), F.count_distinct(*LEAD_KEY)).first(),
-    )
+    parsed = stage_counted(with_reject_reason(csv_file_rows(files)), **counters)
     if parsed.metrics["incoming"]:
-        set_aside, added = together(
+        set_aside, candidates, existing = together(
             output.spark,
             lambda: _set_aside(output, parsed.rows),
-            lambda: _merge(output, stored, parsed.rows, run_time, has_repeats=stored_keys < existing),
+            lambda: stage_counted(first_in_files(parsed.rows)),
+            lambda: _remove_repeats(output, stored) if known_size is None else known_size,
         )
+        added = append_to_master(output, new_master_rows(output, candidates, FILE_ORDER, run_time))
         merged = Consolidation(stored_leads(output.read("master_leads")), added.rows, written=True)
-        inserted, total = added.count, stored_keys + added.count
+        inserted, total = added.count, output.tables["master_leads"].facts["rows_without_repeats"]
     else:
-        set_aside = _set_aside(output, parsed.rows)
-        merged = Consolidation(_without_repeats(stored), stored.limit(0), written=False)
+        set_aside, existing = together(output.spark, lambda: _set_aside(output, parsed.rows), stored.count)
+        distinct = first_per_key(stored, LEAD_KEY, ["lead_id"]) if known_size is None else stored
+        merged = Consolidation(distinct, stored.limit(0), written=False)
         inserted, total = 0, existing
     sizes = {"existing": existing, "inserted": inserted, "total": total, "new_leads_added": total - existing}
     output.report("consolidation", **parsed.metrics, **set_aside, **sizes)
     return merged
 
 
-def _merge(output: OutputFolder, stored: DataFrame, rows: DataFrame, run_time: datetime, has_repeats: bool) -> Written:
-    """Append the unseen leads. History is rewritten only to remove repeats, so at most on the first run."""
-    steps = [lambda: new_master_rows(first_in_files(rows), stored, FILE_ORDER, run_time)]
-    if has_repeats:
-        steps.append(lambda: output.replace("master_leads", _without_repeats(stored)))
-    additions, *_ = together(output.spark, *steps)
-    return output.append("master_leads", additions.select(*MASTER_COLUMNS))
-
-
-def _without_repeats(stored: DataFrame) -> DataFrame:
-    return first_per_key(stored, LEAD_KEY, ["lead_id"])
+def _remove_repeats(output: OutputFolder, stored: DataFrame) -> int:
+    """Rewrite the master with one row per key and return its size before. The commit spares later runs this step."""
+    seen = Observation()
+    firsts = first_per_key(stored, LEAD_KEY, ["lead_id"], copies=F.count("*"), last_id=F.max("lead_id"))
+    observed = firsts.observe(seen, F.sum("copies").alias("rows"), F.max("last_id").alias("highest_id"))
+    written = output.replace("master_leads", observed.select(*MASTER_COLUMNS))
+    before = seen.get if written.count else {}
+    output.note("master_leads", rows_without_repeats=written.count, highest_id=before.get("highest_id") or 0)
+    return before.get("rows", 0)
 
 
 def _set_aside(output: OutputFolder, rows: DataFrame) -> dict[str, int]:
@@ -95,12 +92,12 @@ def _set_aside(output: OutputFolder, rows: DataFrame) -> dict[str, int]:
     return {"failed_files": failed.count, "rejected_rows": rejected.count}
 
 
-def export_master(output: OutputFolder, master: DataFrame, ordered: DataFrame) -> None:
-    """Write the ordered master as CSV with a header, and its number of leads per source type."""
-    per_type = master.groupBy("source_type").agg(F.count("*").alias("leads"))
+def export_master(output: OutputFolder, ordered: DataFrame, as_csv: bool) -> None:
+    """Write the ordered master's number of leads per source type, and on request the master as CSV with a header."""
+    per_type = ordered.groupBy("source_type").agg(F.count("*").alias("leads"))
     together(
         output.spark,
-        lambda: output.export_csv("master_csv", ordered),
+        lambda: output.export_csv("master_csv", ordered.select(*LEAD_FIELDS)) if as_csv else None,
         lambda: output.replace("leads_per_source_type", per_type),
     )
 

@@ -34,8 +34,8 @@ def header_row(spark: SparkSession) -> DataFrame:
 
 
 def in_master_order(master: DataFrame) -> DataFrame:
-    """The master's lead fields sorted newest first and undated last, in ranges that tasks sort side by side."""
-    return stored_leads(master).select("*", lead_age()).orderBy(*MASTER_ORDER).select(*LEAD_FIELDS)
+    """The master sorted newest first and undated last, in ranges that tasks sort side by side."""
+    return stored_leads(master).select("*", lead_age()).orderBy(*MASTER_ORDER).drop("age")
 
 
 def export_sheet(output: OutputFolder, grid: DataFrame) -> None:

@@ -7,7 +7,7 @@ from leadmill.fields import LEAD_FIELDS
 from leadmill.functions.text import or_empty
 from leadmill.operators.ordering import number_rows
 from leadmill.operators.projection import select_as
-from leadmill.sources.csv_files import csv_rows
+from leadmill.sources.csv_files import split_csv_records
 from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage_counted
 
@@ -19,14 +19,18 @@ class UnreadableMaster(ValueError):
 def import_master_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a CSV master, one file or a folder of them, into `master_leads` with lead ids in the order of its lines.
 
-    Every value stays text. A faulty file fails the job instead of being skipped, since a master must not lose rows.
+    Every value stays text, and many tasks share a large file. A faulty file fails the job instead of being skipped,
+    since a master must not lose rows.
     """
-    files = spark.read.format("binaryFile").load(input_dir).select("path", "content")
-    fault = F.coalesce("fault", F.when(F.col("header") != F.lit(list(LEAD_FIELDS)), "other_header"))
-    lines = stage_counted(csv_rows(files), fault=F.min(F.concat("path", F.lit(": "), fault)))
-    if lines.metrics["fault"]:
-        raise UnreadableMaster(lines.metrics["fault"])
-    numbered = number_rows(lines.rows.where("row_no IS NOT NULL").drop("header"), ["path", "row_no"], "lead_id")
+    fault = (
+        F.when(F.isnull("cells"), "malformed_record")
+        .when((F.col("record_no") == 0) & (F.col("cells") != F.lit(list(LEAD_FIELDS))), "other_header")
+        .when(F.size("cells") > len(LEAD_FIELDS), "record_longer_than_header")
+    )
+    records = stage_counted(split_csv_records(spark, input_dir), fault=F.min(F.concat("path", F.lit(": "), fault)))
+    if records.metrics["fault"]:
+        raise UnreadableMaster(records.metrics["fault"])
+    numbered = number_rows(records.rows.where("record_no > 0"), ["path", "record_no"], "lead_id")
     fields = {name: or_empty(F.get("cells", place)) for place, name in enumerate(LEAD_FIELDS)}
     with OutputFolder(spark, output_dir) as output:
         master = output.replace("master_leads", select_as(numbered, "lead_id", **fields))

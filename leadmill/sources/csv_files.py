@@ -4,10 +4,13 @@ Spark's CSV source reads paths, applies one header to all files and repairs faul
 opposite: each file has its own header, and a file with a fault anywhere must give no rows at all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.operators.hot_keys import find_hot_keys
+from leadmill.operators.ordering import Running, running
 from leadmill.operators.projection import with_computed
+from leadmill.storage.scratch import stage
 
 # All repeats are possessive, so matching takes linear time and constant stack however long a field or file is.
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
@@ -36,6 +39,27 @@ def csv_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def split_csv_records(spark: SparkSession, location: str) -> DataFrame:
+    """Read CSV files of any size in splits, as `(path, record_no, cells)`; a malformed record has null cells.
+
+    Records count from 0. A line starts one if an even number of quotes precede it in its file, which holds for any
+    file whose writer quotes the fields that contain a quote.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
+    text = spark.read.text(location, lineSep="\n")
+    lines = stage(text.select(F.col("_metadata.file_path").alias("path"), place, "value"))
+    hot = find_hot_keys(lines, ["path"])
+    quotes = Running(F.sum, F.regexp_count("value", F.lit('"')), with_current=False)
+    is_outside = F.expr("nvl(quotes, 0) % 2 = 0")
+    is_empty_line = is_outside & F.col("value").isin("", "\r")
+    filled = running(lines, ["path"], ["place"], hot, quotes=quotes).where(~is_empty_line)
+    numbered = running(stage(filled), ["path"], ["place"], hot, begun=Running(F.sum, is_outside.cast("long")))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    records = numbered.groupBy("path", (F.col("begun") - 1).alias("record_no")).agg(joined.alias("text"))
+    record = F.regexp_replace(F.try_validate_utf8("text"), r"\r\z", "")
+    return records.withColumn("cells", F.when(record.rlike(rf"\A{_RECORD}\z"), _cells(record))).drop("text")
+
+
 def _records(text: Column, width: Column) -> Column:
     """The file's records. At a malformed record, or one wider than the header, the array ends with ''."""
     pattern = F.format_string(

@@ -9,7 +9,7 @@ from leadmill.plans.daily_run import daily_lead_run
 from leadmill.storage.named_files import safe_file_name
 from leadmill.storage.output_folder import OutputFolder
 from tests.plain.files import files_ending
-from tests.plain.leads import in_master_order
+from tests.plain.leads import clean, in_master_order
 from tests.support.files import csv_file, workbook
 from tests.support.tables import assert_same_rows, dicts, read_csv_parts, read_rows, tuples
 
@@ -74,6 +74,8 @@ def test_the_report_agrees_with_the_tables(awkward, finished):
     assert reports["consolidation"]["total"] == reports["sheet"]["leads"] == finished.read("master_leads").count()
     assert sum(leads for _, leads in tuples(finished.read("leads_per_source_type"))) == reports["sheet"]["leads"]
     assert reports["crm_sync"]["created"] == growth("crm_contacts") > 0
+    blank = sum(not clean(lead["email"]) for lead in dicts(finished.read("master_leads")))
+    assert reports["crm_sync"]["skipped"] == blank > reports["crm_sync"]["errors"] == 0
     assert reports["crm_sync"]["list_additions"] == growth("list_members") > 0
 
 

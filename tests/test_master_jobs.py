@@ -29,6 +29,7 @@ def test_no_master_is_written_if_no_file_holds_a_lead(spark, tmp_path, out):
     output = OutputFolder(spark, out)
     assert output.reports["consolidation"]["total"] == output.read("master_leads").count() == 2
     assert_same_rows(output.read("rejected_rows").select("row_no", "reason"), [(1, "blank_email"), (2, "missing_mark")])
+    assert tuples(output.read("leads_per_source_type")) == [("", 1)]
 
 
 def test_a_stopped_consolidation_leaves_the_previous_master(spark, tmp_path, out, stopped):
@@ -87,7 +88,8 @@ def test_the_sheet_is_written_in_row_order_and_replaced_whole(spark, awkward, tm
     assert sum(read_csv_parts(*OutputFolder(spark, out).locations("sheet_export")), []) == [list(LEAD_FIELDS)]
 
 
-def test_a_csv_master_is_taken_over_line_by_line(spark, awkward, tmp_path):
+def test_a_csv_master_is_taken_over_line_by_line(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = [[lead[field] or "" for field in LEAD_FIELDS] for lead in read_rows(awkward, "master_leads")]
     for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
         (tmp_path / name).write_bytes(csv_file([LEAD_FIELDS, *lines], line_end))

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadmill.plans.crm.master_sync import contact_properties
 from leadmill.plans.crm.profiles import contact_latest_profile
+from leadmill.plans.daily_run import daily_lead_run
+from leadmill.plans.exports.files import workbooks_to_csv
 from leadmill.plans.exports.rows import header_census, lead_normalize
 from leadmill.plans.marketing.engagement import contact_cohorts, quote_attribution
 from leadmill.plans.marketing.segments import resource_co_interest
@@ -13,8 +16,10 @@ from leadmill.plans.master.audit import master_key_conflicts, sheet_master_drift
 from leadmill.plans.master.consolidate import consolidation_report
 from leadmill.plans.master.dedup import lead_dedup_exact
 from leadmill.plans.matching.companies import similar_company_names
+from leadmill.plans.portal.downloads import keyed_download, scrape_and_download
 from leadmill.plans.portal.pages import dashboard_iframe_keys, page_action_buttons, page_keyword_links
 from leadmill.plans.portal.visits import panel_export_walk
+from leadmill.settings import BROADCAST_KEYS
 
 # The JVM leaves larger methods to its interpreter, which runs them about ten times slower.
 COMPILED_METHOD_BYTES = 8_000
@@ -54,6 +59,41 @@ def test_row_wise_jobs_do_not_shuffle_and_read_a_page_at_most_once(plan, configu
     assert "Exchange" not in text and text.count("elements(") <= 1
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch) -> list:
+    """The physical plans of all tables that are written during the test, with every broadcast turned off."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({BROADCAST_KEYS.setting: "0"})
+    return plans
+
+
+def shuffles_of_bytes(plan) -> int:
+    children = [plan.children().apply(number) for number in range(plan.children().size())]
+    has_bytes = bool(re.search("(body|content|csv):binary", plan.schema().catalogString()))
+    return (plan.nodeName() == "Exchange" and has_bytes) + sum(map(shuffles_of_bytes, children))
+
+
+@pytest.mark.parametrize("job", [workbooks_to_csv, keyed_download, scrape_and_download])
+def test_the_bytes_of_files_are_shuffled_at_most_once(spark, data_dir, configure, written_plans, job):
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
+    job(spark, str(data_dir / "sf0.001"))
+    assert sum(map(shuffles_of_bytes, written_plans)) <= 1
+
+
+def test_a_second_run_does_not_search_the_master_for_repeats(spark, awkward, out, written_plans):
+    for searches in (1, 0):
+        written_plans.clear()
+        daily_lead_run(spark, awkward, out, publish_sheet=False, sync_crm=False)
+        assert sum("partial_max(lead_id" in plan.toString() for plan in written_plans) == searches
+
+
 def test_csv_files_are_read_without_python(plan):
     assert not re.search("Python|Arrow", plan(consolidation_report))
 
