@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from leadmill.operators.projection import select_as
 
@@ -11,7 +12,16 @@ DOWNLOADS = "downloads"
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files `<folder>/<account id>/<name>` as `export_files`. Files in any other place belong to account 0."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return _as_export_files(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
+
+
+def stream_download_folder(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Like `read_download_folder`, as a stream that takes each path once."""
+    files = reader.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+    return _as_export_files(files.option("recursiveFileLookup", "true").load(folder))
+
+
+def _as_export_files(files: DataFrame) -> DataFrame:
     account_id = F.regexp_extract("path", r"/(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
     return select_as(
         files,

@@ -71,6 +71,7 @@ def working_copy(output: OutputFolder, input_dir: str, name: str, required: bool
     """A table that a job maintains in its output folder, begun from the input folder's table on first use.
 
     The copy shares the input's files instead of rewriting them, so it costs nothing however large the table is.
+    If those files are changed later, reading the copy raises `ChangedInput` instead of showing other rows.
     A table that is not `required` begins empty if the input folder lacks it.
     """
     if name not in output:
@@ -90,11 +91,3 @@ def _locate(spark: SparkSession, folder: str, name: str) -> Table:
     if name in earlier_output:
         return dataclasses.replace(earlier_output.tables[name], folders=earlier_output.locations(name))
     return Table([], schema)
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """One table of an input folder as a stream of the files that land in it."""
-    path = SharedPath(spark, f"{folder}/{name}.parquet")
-    # A file stream accepts a folder or a pattern, so a table of one file is named by a pattern that fits only it.
-    location = f"{path.uri.removesuffix('parquet')}{{parquet}}" if path.is_file() else path.uri
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(location)

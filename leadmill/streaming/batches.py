@@ -5,8 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written, stage_counted
+from leadmill.sources.streams import TableStream
+from leadmill.storage.output_folder import ChangedInput, OutputFolder
+from leadmill.storage.scratch import Written, scratch_scope, stage_counted
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -20,23 +21,31 @@ STATE_DEFAULTS = {
 
 
 def run_stream(
-    name: str, stream: DataFrame, output_dir: str | None, apply_batch: Callable[[OutputFolder, Written], None]
+    name: str,
+    source: TableStream,
+    stream: DataFrame,
+    output_dir: str | None,
+    apply_batch: Callable[[OutputFolder, Written], None],
 ) -> OutputFolder:
     """Process all input that has landed since the last run, and return the output folder as it then stands.
 
     A batch holds the stream's new and changed rows. Its writes and its number are one commit, so a batch that Spark
     replays after a stop is recognised and changes nothing. Offsets and state lie under `_streams/<name>`.
+    If the job that feeds the source has rewritten it, its old rows would count twice, so `ChangedInput` is raised.
     """
     spark = stream.sparkSession
-    path = OutputFolder(spark, output_dir).path
+    before = OutputFolder(spark, output_dir)
+    path = before.path
+    if rewritten := set(before.reports.get(name, {}).get("source_folders", ())) - set(source.folders):
+        raise ChangedInput(f"{sorted(rewritten)} no longer belong to the input of {name}; use a new output folder")
 
     def commit_batch(rows: DataFrame, number: int) -> None:
-        # Staging reads the batch exactly once, which a replayed batch needs as well to rebuild Spark's state.
-        batch = stage_counted(rows).read_in(spark)
-        with OutputFolder(spark, path) as output:
+        with scratch_scope(), OutputFolder(spark, path) as output:
+            # Staging reads the batch exactly once, which a replayed batch needs as well to rebuild Spark's state.
+            batch = stage_counted(rows).read_in(spark)
             if name not in output.reports or output.reports[name]["batch"] < number:
                 apply_batch(output, batch)
-                output.report(name, batch=number, rows=batch.count)
+                output.report(name, batch=number, rows=batch.count, source_folders=source.folders)
 
     writer = stream.writeStream.foreachBatch(commit_batch).outputMode("update").trigger(availableNow=True)
     with _unless_set(spark, STATE_DEFAULTS):

@@ -15,11 +15,12 @@ from leadmill.operators.ordering import Running, running
 from leadmill.plans.crm.call_log import CALL_ORDER
 from leadmill.plans.crm.contacts import contacts_after, newest_properties, next_contact_id, overlay, with_new_ids
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sources.tables import stream_table, working_copy
+from leadmill.sources.streams import stream_table
+from leadmill.sources.tables import working_copy
 from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written, stage
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
-from leadmill.streaming.dedup import first_sightings
+from leadmill.streaming.dedup import append_unseen
 
 
 def stream_crm_upsert(
@@ -57,8 +58,9 @@ def stream_crm_upsert(
             lambda: output.upsert("crm_contacts", saved, ["contact_id"]),
         )
 
-    profiles = newest_properties(stream_table(spark, input_dir, "master_leads", files_per_batch))
-    return run_stream("crm_upsert", profiles, output_dir, upsert).read("streamed_contacts")
+    master = stream_table(spark, input_dir, "master_leads", files_per_batch)
+    profiles = newest_properties(master.rows)
+    return run_stream("crm_upsert", master, profiles, output_dir, upsert).read("streamed_contacts")
 
 
 def stream_rate_limit_episodes(
@@ -75,14 +77,14 @@ def stream_rate_limit_episodes(
     each batch works out anew the episodes of the runs that it touches.
     """
 
-    def regroup(output: OutputFolder, new_calls: Written) -> None:
-        output.append("rate_limited_calls", new_calls.rows)
+    def regroup(output: OutputFolder, batch: Written) -> None:
+        new_calls = append_unseen(output, "rate_limited_calls", batch.rows)
         touched_runs = narrow_to(output.read("rate_limited_calls"), new_calls, ["run_id"])
         output.upsert("rate_limit_episodes", episodes(touched_runs, gap_seconds), ["run_id"])
 
-    calls = stream_table(spark, input_dir, "crm_calls", files_per_batch).where(F.col("http_status") == RATE_LIMITED)
-    once_each = first_sightings(calls.select("run_id", *CALL_ORDER, "email"))
-    return run_stream("rate_limit_episodes", once_each, output_dir, regroup).read("rate_limit_episodes")
+    calls = stream_table(spark, input_dir, "crm_calls", files_per_batch)
+    limited = calls.rows.where(F.col("http_status") == RATE_LIMITED).select("run_id", *CALL_ORDER, "email")
+    return run_stream("rate_limit_episodes", calls, limited, output_dir, regroup).read("rate_limit_episodes")
 
 
 def episodes(calls: DataFrame, gap_seconds: int) -> DataFrame:

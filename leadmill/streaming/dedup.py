@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.operators.joins import unseen
+from leadmill.storage.output_folder import OutputFolder
+from leadmill.storage.scratch import Written, stage_counted
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """The distinct rows that no earlier batch had; for a query in update mode.
 
-    A streaming `dropDuplicates` sends all copies of a row to one task. An aggregate merges them before the shuffle,
-    and a row is new if the first and the last batch that saw it are the same. A replayed batch keeps its time.
+def append_unseen(output: OutputFolder, table: str, rows: DataFrame) -> Written:
+    """Append the distinct rows that the table lacks, and return them. Nulls equal each other.
+
+    The committed table is the only record of what has been seen, so neither a clock nor a replay can make a row
+    new twice. Copies are merged before the shuffle, where a streaming `dropDuplicates` sends all to one task.
     """
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
+    if table not in output:
+        return output.append(table, rows.distinct())
+    whole_row = F.struct(*rows.columns).alias("row")
+    batch = stage_counted(rows.distinct().select(whole_row))
+    return output.append(table, unseen(batch, output.read(table).select(whole_row), ["row"]).select("row.*"))

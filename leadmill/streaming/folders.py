@@ -5,15 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.concurrency import together
-from leadmill.fields import SOURCED_FIELDS
+from leadmill.fields import LEAD_KEY, SOURCED_FIELDS
+from leadmill.operators.picking import first_per_key
 from leadmill.plans.exports.files import unreadable_files
-from leadmill.plans.master.append import MASTER_COLUMNS, new_master_rows
-from leadmill.plans.master.dedup import FILE_ORDER, first_in_files
+from leadmill.plans.master.append import append_to_master, new_master_rows
+from leadmill.plans.master.dedup import FILE_ORDER
 from leadmill.settings import DEFAULT_RUN_TIME
-from leadmill.sources.export_files import file_rows
-from leadmill.sources.tables import stream_table, working_copy
+from leadmill.sources.export_files import FILE_COLUMNS, file_rows
+from leadmill.sources.export_rows import lead_fields
+from leadmill.sources.streams import stream_table
+from leadmill.sources.tables import working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written
+from leadmill.storage.scratch import Written, stage_counted
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
 
 
@@ -27,19 +30,24 @@ def stream_folder_ingest(
 ) -> DataFrame:
     """Append the unseen leads of each new CSV file and workbook to the working copy `master_leads`.
 
-    The master itself is the record of seen keys, so they never expire and need no streaming state. Returns all
-    leads appended so far, each with its file; files that cannot be read collect in `unreadable_files`.
+    The input folder holds the table `export_files` or the files themselves under `downloads/<account id>/`. The
+    master itself is the record of seen keys, so they never expire and need no streaming state. Returns all leads
+    appended so far, each with its file; files that cannot be read collect in `unreadable_files`.
     """
 
     def ingest(output: OutputFolder, batch: Written) -> None:
-        master = working_copy(output, input_dir, "master_leads", required=False)
-        additions = new_master_rows(first_in_files(batch.rows), master, FILE_ORDER, run_time)
+        working_copy(output, input_dir, "master_leads", required=False)
+        leads = batch.rows.where("fault IS NULL").select(*SOURCED_FIELDS, "file_id", "row_no")
+        candidates = stage_counted(first_per_key(leads, LEAD_KEY, FILE_ORDER))
+        additions = new_master_rows(output, candidates, FILE_ORDER, run_time)
         together(
             spark,
-            lambda: output.append("master_leads", additions.select(*MASTER_COLUMNS)),
+            lambda: append_to_master(output, additions),
             lambda: output.append("ingested_leads", additions.select(*SOURCED_FIELDS, "file_id")),
             lambda: output.append("unreadable_files", unreadable_files(batch.rows)),
         )
 
-    rows = file_rows(stream_table(spark, input_dir, "export_files", files_per_batch))
-    return run_stream("folder_ingest", rows, output_dir, ingest).read("ingested_leads")
+    files = stream_table(spark, input_dir, "export_files", files_per_batch)
+    parsed = lead_fields(file_rows(files.rows), SOURCED_FIELDS, kept=(*FILE_COLUMNS, "row_no", "fault"))
+    leads_and_faults = parsed.where("email <> '' OR fault IS NOT NULL")
+    return run_stream("folder_ingest", files, leads_and_faults, output_dir, ingest).read("ingested_leads")

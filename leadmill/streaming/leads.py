@@ -14,11 +14,11 @@ from leadmill.operators.picking import first_per_key
 from leadmill.operators.projection import select_as
 from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, export_leads
 from leadmill.sources.master import lead_time
-from leadmill.sources.tables import stream_table
+from leadmill.sources.streams import stream_table
 from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import Written
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
-from leadmill.streaming.dedup import first_sightings
+from leadmill.streaming.dedup import append_unseen
 
 RECORD_DETAILS = ("name", "company", "source_file")
 
@@ -31,8 +31,8 @@ def stream_redelivery_dedup(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one record per lead in `lead_records`: its first delivery in fetch order, and when it last came."""
-    rows = stream_table(spark, input_dir, "export_rows", files_per_batch)
-    leads = export_leads(rows, (*LEAD_KEY, *RECORD_DETAILS), FETCH_ORDER)
+    exports = stream_table(spark, input_dir, "export_rows", files_per_batch)
+    leads = export_leads(exports.rows, (*LEAD_KEY, *RECORD_DETAILS), FETCH_ORDER)
     records = first_per_key(leads, LEAD_KEY, FETCH_ORDER, last_fetched_at=F.max("fetched_at")).selectExpr(
         *LEAD_KEY, *EXPORT_ROW, *RECORD_DETAILS, "fetched_at AS first_fetched_at", "last_fetched_at"
     )
@@ -40,7 +40,7 @@ def stream_redelivery_dedup(
     def keep_current(output: OutputFolder, changed: Written) -> None:
         output.upsert("lead_records", changed.rows, LEAD_KEY)
 
-    return run_stream("redelivery_dedup", records, output_dir, keep_current).read("lead_records")
+    return run_stream("redelivery_dedup", exports, records, output_dir, keep_current).read("lead_records")
 
 
 def stream_fresh_leads(
@@ -55,7 +55,8 @@ def stream_fresh_leads(
 
     Deliveries that are not fresh go to `diverted_leads`, once per lead and reason: 'undated', 'dated_ahead' or 'old'.
     """
-    leads = export_leads(stream_table(spark, input_dir, "export_rows", files_per_batch), LEAD_KEY, ("fetched_at",))
+    exports = stream_table(spark, input_dir, "export_rows", files_per_batch)
+    leads = export_leads(exports.rows, LEAD_KEY, ("fetched_at",))
     judged = select_as(
         leads.withColumn("lead_at", lead_time()), *LEAD_KEY, "lead_at", reason=_why_not_fresh(fresh_hours)
     )
@@ -63,11 +64,11 @@ def stream_fresh_leads(
     def route(output: OutputFolder, batch: Written) -> None:
         together(
             spark,
-            lambda: output.append("lead_alerts", batch.rows.where("reason IS NULL").drop("reason")),
-            lambda: output.append("diverted_leads", batch.rows.where("reason IS NOT NULL")),
+            lambda: append_unseen(output, "lead_alerts", batch.rows.where("reason IS NULL").drop("reason")),
+            lambda: append_unseen(output, "diverted_leads", batch.rows.where("reason IS NOT NULL")),
         )
 
-    return run_stream("fresh_leads", first_sightings(judged), output_dir, route).read("lead_alerts")
+    return run_stream("fresh_leads", exports, judged, output_dir, route).read("lead_alerts")
 
 
 def _why_not_fresh(fresh_hours: int) -> Column:
@@ -88,7 +89,8 @@ def stream_daily_source_counts(
     counts, so no day ever holds a set of its emails.
     """
     group = ("lead_day", "source_type")
-    leads = export_leads(stream_table(spark, input_dir, "export_rows", files_per_batch), (*LEAD_KEY, "source_type"))
+    exports = stream_table(spark, input_dir, "export_rows", files_per_batch)
+    leads = export_leads(exports.rows, (*LEAD_KEY, "source_type"))
     sightings = select_as(
         leads,
         "source_type",
@@ -97,11 +99,12 @@ def stream_daily_source_counts(
         lead=F.explode(F.array(F.struct("date", "resource"), F.lit(None))),
     )
 
-    def add_up(output: OutputFolder, new: Written) -> None:
+    def add_up(output: OutputFolder, batch: Written) -> None:
+        new = append_unseen(output, "counted_sightings", batch.rows)
         counts = new.rows.selectExpr(*group, "bigint(lead IS NOT NULL) AS leads", "bigint(lead IS NULL) AS contacts")
         if "daily_source_counts" in output:
             counts = counts.unionByName(output.read("daily_source_counts"))
         totals = [F.sum(name).alias(name) for name in ("leads", "contacts")]
         output.replace("daily_source_counts", counts.groupBy(*group).agg(*totals))
 
-    return run_stream("daily_source_counts", first_sightings(sightings), output_dir, add_up).read("daily_source_counts")
+    return run_stream("daily_source_counts", exports, sightings, output_dir, add_up).read("daily_source_counts")

@@ -1,17 +1,22 @@
 """Streams end with the result of a single batch, however their input is split, ordered, stopped and replayed."""
 
+import os
 import shutil
+from datetime import datetime
 
 import pytest
 
 from leadmill.fields import CONTACT_PROPERTIES, LEAD_KEY
-from leadmill.storage.output_folder import OutputFolder
+from leadmill.plans.daily_run import daily_lead_run
+from leadmill.settings import BROADCAST_KEYS
+from leadmill.storage.output_folder import ChangedInput, OutputFolder
 from leadmill.streaming.batches import STATE_DEFAULTS
 from leadmill.streaming.crm import stream_crm_upsert, stream_rate_limit_episodes
 from leadmill.streaming.folders import stream_folder_ingest
 from leadmill.streaming.leads import stream_daily_source_counts, stream_fresh_leads, stream_redelivery_dedup
 from tests.plain.files import files_ending
-from tests.support.tables import assert_same_rows, dicts, read_rows, tuples, write_table
+from tests.support.files import csv_file, workbook
+from tests.support.tables import assert_same_rows, dicts, read_rows, tuples, write_table, write_tables
 
 
 @pytest.fixture
@@ -74,6 +79,48 @@ def test_contacts_are_upserted_once_and_never_deleted(spark, awkward, in_pieces,
     assert contacts.select("contact_id").distinct().count() == len(expected)
 
 
+def test_a_download_folder_is_watched_across_restarts(spark, tmp_path, out):
+    folder = tmp_path / "in put" / "downloads" / "7"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(csv_file([["email"], ["ann@a.example"]]))
+    assert stream_folder_ingest(spark, str(tmp_path / "in put"), out).count() == 1
+    (folder / "b.xlsx").write_bytes(workbook([["email"], ["ann@a.example"], ["bo@a.example"]]))
+    os.utime(folder / "b.xlsx", (1e9, 1e9))
+    ingested = stream_folder_ingest(spark, str(tmp_path / "in put"), out).select("email", "source_file")
+    assert_same_rows(ingested, [("ann@a.example", "a.csv"), ("bo@a.example", "b.xlsx")])
+
+
+def test_contacts_follow_the_committed_master_of_the_daily_runs(spark, tmp_path, out, stopped):
+    daily = str(tmp_path / "daily, all")
+
+    def run_day(email: str) -> None:
+        export = {"file_id": 1, "account_id": 1, "file_name": "a.csv", "content": csv_file([["email"], [email]])}
+        daily_lead_run(spark, write_tables(tmp_path / email, export_files=[export]), daily, publish_sheet=False)
+
+    run_day("ann@a.example")
+    stream_crm_upsert(spark, daily, out)
+    with stopped():
+        run_day("lost@a.example")
+    run_day("bo@a.example")
+    streamed = stream_crm_upsert(spark, daily, out).select("email", "leads")
+    assert_same_rows(streamed, [("ann@a.example", 1), ("bo@a.example", 1)])
+
+    with OutputFolder(spark, daily) as output:
+        output.replace("master_leads", output.read("master_leads"))
+    with pytest.raises(ChangedInput):
+        stream_crm_upsert(spark, daily, out)
+
+
+def test_only_the_runs_that_a_batch_touches_are_rewritten(spark, tmp_path, out, configure):
+    configure({BROADCAST_KEYS.setting: "0"})
+    for run in (1, 2):
+        call = {"call_id": run, "run_id": run, "called_at": datetime(2025, 1, run), "http_status": 429}
+        write_table(tmp_path / "crm_calls.parquet" / f"{run}.parquet", "crm_calls", [call])
+        assert stream_rate_limit_episodes(spark, str(tmp_path), out).count() == run
+    rewritten = spark.read.parquet(OutputFolder(spark, out).locations("rate_limit_episodes")[-1])
+    assert tuples(rewritten.select("run_id")) == [(2,)]
+
+
 def test_a_stream_without_input_has_an_empty_result_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "export_rows.parquet").mkdir()
     assert stream_redelivery_dedup(spark, str(tmp_path)).isEmpty()
