@@ -10,7 +10,7 @@ from leadmill.plans.exports import archive, files, rows
 from leadmill.plans.marketing import engagement, segments
 from leadmill.plans.master import append, audit, consolidate, dedup, estimates, publish, takeover
 from leadmill.plans.matching import companies, people
-from leadmill.plans.portal import downloads, keys, pages, visits
+from leadmill.plans.portal import downloads, keys, pages, sign_ins, visits
 from leadmill.streaming import crm as crm_streams
 from leadmill.streaming import folders, leads
 
@@ -26,6 +26,7 @@ JOBS = (
     pages.login_hidden_fields,
     pages.dashboard_iframe_keys,
     pages.page_navigation_targets,
+    sign_ins.visit_signin_outcomes,
     visits.new_download_detection,
     visits.panel_export_walk,
     archive.raw_export_archive,
@@ -71,6 +72,7 @@ JOBS = (
     sheet_sync.sheet_contacts_read,
     sheet_sync.sheet_contact_properties,
     sheet_sync.sync_sheet_to_crm,
+    sheet_sync.sheet_delivery_outbox,
     sheet_sync.sheet_sync_report,
     engagement.contact_engagement,
     engagement.weekly_lead_trend,

@@ -17,9 +17,17 @@ from leadmill.fields import (
     SYNC_FLAG,
 )
 from leadmill.functions.contacts import contact_property
-from leadmill.functions.text import clean, cleaned
+from leadmill.functions.text import clean, cleaned, or_empty
 from leadmill.operators.picking import last_filled
-from leadmill.plans.crm.contacts import contacts_after, next_contact_id, overlay, stored_ids, with_new_ids
+from leadmill.operators.projection import select_as
+from leadmill.plans.crm.contacts import (
+    contacts_after,
+    next_contact_id,
+    overlay,
+    stored_contacts,
+    stored_ids,
+    with_new_ids,
+)
 from leadmill.settings import DEFAULT_RUN_TIME, require
 from leadmill.sources.sheets import SHEET_ROW, sheet_records
 from leadmill.sources.tables import read_table, working_copy
@@ -104,15 +112,38 @@ def _sync_sheets(output: OutputFolder, input_dir: str, run_time: datetime) -> Da
 
 
 def _apply_records(records: DataFrame, contacts: DataFrame, run_time: datetime) -> DataFrame:
+    properties = (*CONTACT_PROPERTIES, *SHEET_MARKS)
+    synced = overlay(_changes_per_email(records, run_time), contacts, properties)
+    return synced.select("email", "action", "contact_id", *properties)
+
+
+def _changes_per_email(records: DataFrame, run_time: datetime) -> DataFrame:
     changes = (
         record_properties(records)
         .withColumn("sheet_order", F.struct(*SHEET_ROW))
         .groupBy("email")
         .agg(*[last_filled(name, "sheet_order").alias(name) for name in RECORD_PROPERTIES])
     )
-    properties = (*CONTACT_PROPERTIES, *SHEET_MARKS)
-    synced = overlay(_marked(changes, run_time), contacts, properties)
-    return synced.select("email", "action", "contact_id", *properties)
+    return _marked(changes, run_time)
+
+
+def sheet_delivery_outbox(spark: SparkSession, input_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """List the requests that the sheet sync owes the CRM: one 'create' or 'update' per email, with its JSON payload.
+
+    `changed` names the properties that differ from the stored contact. A contact of which only the date of the last
+    sync would change is owed nothing, so a sync of unchanged sheets costs no request.
+    """
+    records = sheet_records(read_table(spark, input_dir, "sheet_rows"), *SYNCED_FIELDS)
+    compared = (*RECORD_PROPERTIES, SYNC_FLAG)
+    stored = stored_contacts(read_table(spark, input_dir, "crm_contacts"), compared)
+    return select_as(
+        _changes_per_email(records, run_time).join(stored, "email", "left"),
+        "email",
+        "contact_id",
+        operation=F.when(F.isnull("contact_id"), "create").otherwise("update"),
+        properties=F.to_json(F.struct("email", *compared, SYNC_DATE), {"ignoreNullFields": "true"}),
+        changed=F.concat_ws(",", *[F.when(F.col(name) != or_empty(f"stored.{name}"), name) for name in compared]),
+    ).where("changed <> ''")
 
 
 def sheet_sync_report(spark: SparkSession, input_dir: str) -> DataFrame:

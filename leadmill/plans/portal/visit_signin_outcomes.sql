@@ -1,0 +1,17 @@
+WITH visits AS (
+    SELECT visit_id, min(account_id) AS account_id, min(fetched_at) AS started_at,
+        last(http_status ORDER BY coalesce(http_status = 200, false), page_id)
+            FILTER (page_kind = 'signin') AS signin_status,
+        last(http_status ORDER BY coalesce(http_status = 200, false), page_id)
+            FILTER (page_kind = 'panel') AS panel_status,
+        count(*) FILTER (page_kind = 'panel') AS panel_loads
+    FROM panel_pages GROUP BY visit_id
+)
+SELECT *, CASE
+    WHEN panel_status = 200 THEN 'signed_in'
+    WHEN panel_status IN (401, 403) THEN 'refused'
+    WHEN panel_loads > 0 THEN 'panel_unavailable'
+    WHEN signin_status = 200 THEN 'panel_not_opened'
+    ELSE 'signin_unavailable'
+END AS outcome
+FROM visits
