@@ -73,9 +73,21 @@ class _Element(NamedTuple):
     block_number: int = 0
 
 
-def text_blocks(html: str) -> Iterator[Block]:
-    """The visible text between block-level tags, with character references decoded and white space collapsed."""
+def text_blocks(html: str) -> list[Block]:
+    """The visible text between block-level tags, with character references decoded and white space collapsed.
+
+    A page that seems to be all frame is wrapped in a form or a misleading class. It is read once more without the
+    marks of the elements around its first article, and of a form around its title.
+    """
+    wrappers = set()
+    blocks = list(_scan(html, frozenset(), wrappers))
+    is_all_frame = all(block.zone == FRAME for block in blocks)
+    return list(_scan(html, frozenset(wrappers), wrappers)) if is_all_frame and wrappers else blocks
+
+
+def _scan(html: str, unmarked: frozenset[int], wrappers: set[int]) -> Iterator[Block]:
     stack, open_tags, pieces = [_Element("")], Counter(), []
+    awaited = {"article": ("div", "form"), "h1": ("form",)}
     for number, token in enumerate(_TOKEN.finditer(html), 1):
         text, _, _, closes, tag, attributes, lone_bracket = token.groups()
         if not tag:
@@ -93,7 +105,10 @@ def text_blocks(html: str) -> Iterator[Block]:
                 open_tags[closed] -= 1
             open_tags[tag] -= 1
         if not closes and tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            stack.append(_enter(stack[-1], tag, attributes, number))
+            if wrapping_tags := awaited.pop(tag, None):
+                wrappers.update(outer.block_number for outer in stack if outer.tag in wrapping_tags)
+            element = _enter(stack[-1], tag, attributes, number)
+            stack.append(element._replace(zone=stack[-1].zone) if number in unmarked else element)
             open_tags[tag] += 1
     yield from _block_of(pieces)
 

@@ -35,7 +35,7 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # A wrapped line may begin with the word, as in "copyright notice", so a copyright line needs a sign or a year too.
-_COPYRIGHT_LINE = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\) *\d{4}).*(?:\n\W{0,20}all rights reserved)?"
+_COPYRIGHT_LINE = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\) *\d{4})[^\n]*(?:\W{1,20}all rights reserved)?"
 _LIST_NUMBER = r"\(?\d{1,2}[.)](?= +\p{L})"
 _NOT_PART_OF_A_LICENSE = rf"\n[^\p{{L}}\p{{N}}\n]{{0,20}}?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 

@@ -20,6 +20,7 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>We use cookies to count our visitors.</div><div>{STORY}</div><div>{MENU}</div>"
     "<div><div><p>What a night that was for all of us here.</p></div></div><div>All rights reserved.</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<td>Advertise here today</table>",
+    f"<form><nav>{MENU}</nav><div class=sidebar-right><article>{STORY}</article><aside>{LONG}</aside></div></form>",
 ]
 
 
