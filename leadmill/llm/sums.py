@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The arrays travel in segments of this many numbers, first to one of `_LANES` partial sums per segment.
+# The arrays travel in segments of this many numbers, and are first added up in lanes of so many tasks.
 _SEGMENT = 1 << 14
-_LANES = 16
+_TASKS_PER_LANE = 256
 _SCHEMA = "segment int, numbers binary"
 
 
@@ -29,7 +29,7 @@ def sum_over(
         numbers = [total.ravel()[start : start + _SEGMENT].tobytes() for start in starts]
         yield pa.record_batch({"segment": pa.array(starts, pa.int32()), "numbers": numbers})
 
-    parts = rows.mapInArrow(per_task, _SCHEMA).withColumn("lane", F.spark_partition_id() % _LANES)
+    parts = rows.mapInArrow(per_task, _SCHEMA).withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))
     lanes = parts.groupBy("segment", "lane").applyInArrow(_add_segments, _SCHEMA)
     total = np.zeros(prod(shape))
     for start, numbers in lanes.groupBy("segment").applyInArrow(_add_segments, _SCHEMA).collect():
