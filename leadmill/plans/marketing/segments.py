@@ -62,19 +62,21 @@ def company_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Roll the leads up to mail domains, each named by the company that its leads give most often."""
     leads = distinct_leads(read_table(spark, input_dir, "master_leads"), "company", "source_type")
     leads = with_computed(leads, domain=mail_domain(F.col("email"))).where("domain IS NOT NULL")
-    activity = leads.groupBy("domain").agg(
-        F.count("*").alias("leads"),
-        F.count_if(F.col("source_type") == QUOTATION).alias("quotations"),
-        F.count_distinct(F.lower("email")).alias("contacts"),
-        F.max("time").alias("last_lead_at"),
+    # Each lead counts once under its contact and once under its company, so one grouping serves both.
+    facets = leads.selectExpr("*", "stack(2, lower(email), NULL, NULL, company) AS (contact, name)")
+    tallies = facets.groupBy("domain", "contact", "name").agg(
+        F.count("contact").alias("leads"),
+        F.count_if(F.isnotnull("contact") & (F.col("source_type") == QUOTATION)).alias("quotations"),
+        F.struct(-F.count("*"), "name").alias("most_used_first"),
+        F.max("time").alias("time"),
     )
-    names = (
-        leads.groupBy("domain", "company")
-        .agg(F.struct(-F.count("*"), "company").alias("most_used_first"))
-        .groupBy("domain")
-        .agg(first_filled("company", "most_used_first").alias("company"))
+    return tallies.groupBy("domain").agg(
+        F.sum("leads").alias("leads"),
+        F.sum("quotations").alias("quotations"),
+        F.count("contact").alias("contacts"),
+        first_filled("name", "most_used_first").alias("company"),
+        F.max("time").alias("last_lead_at"),
     )
-    return activity.join(names, "domain").select("domain", "leads", "quotations", "contacts", "company", "last_lead_at")
 
 
 def resource_co_interest(spark: SparkSession, input_dir: str, *, min_shared: int = 3) -> DataFrame:
