@@ -138,10 +138,9 @@ def meeting_places(texts: DataFrame, census: Census, scheme: PartEnum) -> DataFr
     A signature's place is the lowest id that has it, so the many signatures of a group of copies come down to a few
     places. A document is the more central, the more often its signatures are shared. Ids must not be null.
     """
-    band = F.length(F.bin("n_shingles"))
-    volumes = census.sets.groupBy(band).agg(F.sum("n_shingles")).collect()
-    # Up to all sets of the next band take part in this one as well.
-    volume = dict(volumes)
+    own_band = F.length(F.bin("n_shingles"))
+    volume = dict(census.sets.groupBy(own_band).agg(F.sum("n_shingles")).collect())
+    # The smaller sets of the next band take part in this one as well.
     shards = [ceil((1 + volume.get(band, 0) + volume.get(band + 1, 0) / 2) / SHARD_SHINGLES) for band in range(33)]
     salted = texts.sparkSession.sparkContext.broadcast(_hottest_keys(census.frequent))
 
@@ -151,7 +150,9 @@ def meeting_places(texts: DataFrame, census: Census, scheme: PartEnum) -> DataFr
     shared = (
         _postings(texts, scheme, shards, salted)
         .groupBy("band", "shard")
-        .applyInArrow(count, "doc_id long, spare long, rarity long, place long, signatures long, band int")
+        .applyInArrow(count, "doc_id long, band long, spare long, rarity long, place long")
+        .groupBy("doc_id", "band", "spare", "rarity", "place")
+        .agg(F.count("*").alias("signatures"))
     )
     most_frequent_first = Window.partitionBy("doc_id", "band", "spare").orderBy("rarity", "place")
     whole_set = most_frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -239,7 +240,7 @@ def _pack(signatures: np.ndarray, owners: np.ndarray, doc_ids: np.ndarray, spare
 
 
 def _shared_signatures(band: int, postings: pa.Table, salted: np.ndarray) -> pa.Table:
-    """Count each set's shared signatures by place and by `rarity`, which falls by one as the holders double."""
+    """One row per holder of a shared signature, with its place and a `rarity` that falls as the holders double."""
     doc_ids, spare, counts = np.frombuffer(b"".join(postings["runs"].to_pylist()), np.int64).reshape(-1, 3).T
     posted = np.frombuffer(b"".join(postings["signatures"].to_pylist()), np.uint32)
     signatures, holders = _by_signature(posted, np.repeat(np.arange(len(counts)), counts))
@@ -249,9 +250,5 @@ def _shared_signatures(band: int, postings: pa.Table, salted: np.ndarray) -> pa.
 
     is_shared = np.repeat(frequency > 1, holders.sizes)
     signature, run = holders.owners[is_shared], holders.values[is_shared]
-    rarity = -_bit_length(frequency[signature])
-    shared = pa.table({"doc_id": doc_ids[run], "spare": spare[run], "rarity": rarity, "place": places[signature]})
-    counted = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "signatures"}).append_column(
-        "band", pa.array(np.full(len(counted), band, np.int32))
-    )
+    owner = {"doc_id": doc_ids[run], "band": np.full(len(run), band), "spare": spare[run]}
+    return pa.table(owner | {"rarity": -_bit_length(frequency[signature]), "place": places[signature]})
