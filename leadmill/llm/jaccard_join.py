@@ -2,8 +2,8 @@
 
 Documents with equal sets form a class, and only its representative goes on. PartEnum brings possible partners
 together in circles, each around its most central member. Every member is compared with the centre, and from then on
-is described by how it differs from the centre. For groups, members that are linked to the centre need no comparison
-with each other, so a huge group of near copies costs one comparison per copy. Whatever is still open is settled in
+is described by how it differs from the centre. For groups, members that those links already connect need no
+comparison with each other, so a huge group of near copies costs a few per copy. Whatever is still open is settled in
 tiles of bounded size, one matrix product each.
 """
 
@@ -20,6 +20,7 @@ from leadmill.llm.words import Lists, bounds_of, slices
 from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.components import connected_components
 from leadmill.operators.joins import narrow_to
+from leadmill.operators.projection import select_as
 from leadmill.storage.scratch import stage, stage_counted
 
 # A side of a tile holds about this many differences, with each member counted as `_MEMBER_WEIGHT` more.
@@ -36,13 +37,17 @@ def near_duplicate_groups(documents: DataFrame, scheme: PartEnum = PartEnum()) -
     of links reaches, and `class_id` the lowest id with the very same set. A null or blank text has an empty set and
     is linked with nothing. So is a row without an id. Rows that share an id are one node with the links of all.
     """
-    classes, links = _join(documents, scheme, every_link=False)
-    membership = classes.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
-    labels = connected_components(links.select("a", "b").unionByName(membership))
-    lowest = stage(labels.groupBy("component").agg(F.min("node").alias("lowest")))
-    components = labels.join(lowest, "component").select(F.col("node").alias("doc_id"), "lowest")
-    return classes.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"), "class_id"
+    classes, members = _classes_and_members(documents, scheme)
+    membership = classes.selectExpr("class_id AS a", "doc_id AS b")
+    known = connected_components(_links_to_centres(members, scheme).select("a", "b").union(membership))
+    placed = _with_label(_with_label(members, "node", "doc_id", known), "centre_node", "circle.centre", known)
+    undecided = _drop_loners(placed.withColumn("open", F.col("node") != F.col("centre_node")), scheme)
+    further = connected_components(_compare_in_tiles(undecided, scheme, every_link=False))
+
+    grouped = stage(_with_label(_with_label(classes, "node", "doc_id", known), "group", "node", further))
+    lowest = stage(grouped.groupBy("group").agg(F.min("doc_id").alias("lowest")).where("lowest != group"))
+    return grouped.join(lowest, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("lowest", "group").alias("component_id"), "class_id"
     )
 
 
@@ -57,29 +62,38 @@ def similar_pairs(documents: DataFrame, scheme: PartEnum = PartEnum()) -> tuple[
 
     Texts are read as in `near_duplicate_groups`, which is the cheaper choice where only the groups matter.
     """
-    classes, links = _join(documents, scheme, every_link=True)
+    classes, members = _classes_and_members(documents, scheme)
+    undecided = _drop_loners(members.selectExpr("*", "doc_id AS node", "true AS open"), scheme)
+    links = _compare_in_tiles(undecided, scheme, every_link=True).union(_links_to_centres(members, scheme))
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return classes, links.where("a != b").groupBy(*ends).agg(F.max("jaccard").alias("jaccard"))
 
 
-def _join(documents: DataFrame, scheme: PartEnum, every_link: bool) -> tuple[DataFrame, DataFrame]:
+def _classes_and_members(documents: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     census = take_census(texts, scheme)
-    copied = census.sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*"))
+    sets = census.sets.where("n_shingles > 0").groupBy("digest")
+    copied = sets.agg(F.min("doc_id").alias("lowest"), F.count("*").alias("copies")).where("copies > 1")
     class_id = F.when(F.isnotnull("doc_id"), F.coalesce("lowest", "doc_id")).alias("class_id")
-    classes = census.sets.join(stage(copied.where(copied[2] > 1).select("digest", "lowest")), "digest", "left")
-    classes = stage(classes.select("doc_id", "n_shingles", class_id))
+    classes = stage(census.sets.join(stage(copied), "digest", "left").select("doc_id", "n_shingles", class_id))
 
     named = texts.dropna(subset="doc_id")
     representatives = classes.where("doc_id = class_id")
     places = stage(meeting_places(named, census, scheme).join(representatives, "doc_id", "left_semi"))
-    members = stage(_compare_with_centres(_circles(places, named), scheme))
+    return classes, stage(_compare_with_centres(_circles(places, named), scheme))
 
+
+def _links_to_centres(members: DataFrame, scheme: PartEnum) -> DataFrame:
     size_sum, distance = F.col("size") + F.col("centre_size"), F.size("differences")
-    members = members.withColumn("linked", scheme.are_similar(size_sum, distance))
-    spokes = members.where("linked").select("circle.centre", "doc_id", (size_sum - distance) / (size_sum + distance))
-    undecided = _drop_loners(members.withColumn("open", F.lit(every_link) | ~F.col("linked")), scheme)
-    return classes, _compare_in_tiles(undecided, scheme, every_link).union(spokes)
+    linked = members.where(scheme.are_similar(size_sum, distance))
+    jaccard = (size_sum - distance) / (size_sum + distance)
+    return select_as(linked, a=F.col("circle.centre"), b=F.col("doc_id"), jaccard=jaccard)
+
+
+def _with_label(rows: DataFrame, name: str, node: str, components: DataFrame) -> DataFrame:
+    """Add the component of a column of nodes; a node without links stands for itself."""
+    joined = rows.join(components.toDF("_node", "_component"), F.col(node) == F.col("_node"), "left")
+    return joined.withColumn(name, F.coalesce("_component", node)).drop("_node", "_component")
 
 
 def _circles(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -131,14 +145,13 @@ def _drop_loners(members: DataFrame, scheme: PartEnum) -> DataFrame:
     """
     circles = members.groupBy("circle").agg((F.bool_or("open") & (F.count("*") > 1)).alias("undecided"))
     members = members.join(stage(circles.where("undecided")), "circle", "left_semi")
-    added = members.select(
-        "circle", F.struct("doc_id", "version").alias("member"), F.explode(F.slice("differences", 1, "added"))
-    )
-    holders = added.groupBy("circle", "col").agg(
-        F.count("*").alias("holders"), F.min("member.doc_id").alias("doc_id"), F.min("member.version").alias("version")
+    added = members.select("circle", "version", F.explode(F.slice("differences", 1, "added")).alias("shingle"))
+    # Grouping by one struct keeps Spark from reusing a partitioning by circle, in which a large circle is one task.
+    holders = added.groupBy(F.struct("circle", "shingle").alias("held")).agg(
+        F.count("*").alias("holders"), F.min("version").alias("version")
     )
-    private = holders.where("holders = 1").groupBy("circle", "doc_id", "version").agg(F.count("*").alias("private"))
-    measured = members.join(private, ["circle", "doc_id", "version"], "left").fillna({"private": 0})
+    private = holders.where("holders = 1").groupBy("held.circle", "version").agg(F.count("*").alias("private"))
+    measured = members.join(private, ["circle", "version"], "left").fillna({"private": 0})
     return stage(measured.where(100 * (F.col("size") - F.col("private")) >= scheme.min_percent * F.col("size")))
 
 
@@ -158,7 +171,7 @@ def _compare_in_tiles(members: DataFrame, scheme: PartEnum, every_link: bool) ->
             f"pmod(xxhash64(doc_id), {own}s) AS {own}",
             f"explode(sequence(0, {across}s - 1)) AS {across}",
             f"{own == 'row'} AS is_row",
-            "doc_id",
+            "node",
             "size",
             "differences",
         )
@@ -168,12 +181,13 @@ def _compare_in_tiles(members: DataFrame, scheme: PartEnum, every_link: bool) ->
         return _tile_links(tile.filter(is_row), tile.filter(~is_row), scheme, every_link)
 
     sides = side(gridded.where("open"), "row", "column").unionByName(side(gridded, "column", "row"))
-    return sides.groupBy("circle", "row", "column").applyInArrow(compare, "a long, b long, jaccard double")
+    tile = ["circle", "row", "column"]
+    return sides.repartition(*tile).groupBy(*tile).applyInArrow(compare, "a long, b long, jaccard double")
 
 
 def _tile_links(rows: pa.Table, columns: pa.Table, scheme: PartEnum, every_link: bool) -> pa.Table:
     """Two members differ in all their differences from the centre, except those that they have in common."""
-    row_ids, column_ids = rows["doc_id"].to_numpy(), columns["doc_id"].to_numpy()
+    row_ids, column_ids = rows["node"].to_numpy(), columns["node"].to_numpy()
     left, right = _differences(rows), _differences(columns)
     distances = left.sizes[:, None] + right.sizes - 2 * _in_common(left, row_ids, right, column_ids)
     size_sums = rows["size"].to_numpy()[:, None] + columns["size"].to_numpy()
