@@ -52,9 +52,18 @@ def near_duplicate_groups(documents: DataFrame, scheme: PartEnum = PartEnum()) -
 
 
 def keep_one_per_group(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
-    """The rows with the lowest id of their group, with all their columns. Rows without an id or a text all stay."""
-    later = stage_counted(near_duplicate_groups(documents, scheme).where("doc_id != component_id").select("doc_id"))
-    return documents.join(broadcast_if_few(later.rows, later.count), "doc_id", "left_anti").select(documents["*"])
+    """The row with the lowest id of each group, with all its columns. Rows without an id or a text are in no group.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    ids = near_duplicate_groups(documents, scheme).dropna().groupBy("doc_id", "component_id").count()
+    is_first = F.col("doc_id") == F.col("component_id")
+    doubtful = stage_counted(ids.where(~is_first | (F.col("count") > 1)), repeated=F.count_if(is_first))
+    kept = documents.join(broadcast_if_few(doubtful.rows.select("doc_id"), doubtful.count), "doc_id", "left_anti")
+    if doubtful.metrics["repeated"]:
+        repeated = documents.join(doubtful.rows.where(is_first), "doc_id", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.to(documents.schema)
 
 
 def similar_pairs(documents: DataFrame, scheme: PartEnum = PartEnum()) -> tuple[DataFrame, DataFrame]:

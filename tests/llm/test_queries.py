@@ -60,4 +60,4 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
         kept = {row["doc_id"]: row for row in dicts(docs)}
         assert docs.dtypes == columns and set(kept) == left
     assert footer in kept[1]["text"] and footer not in kept[2]["text"] and kept[2]["n_chars"] == len(kept[2]["text"])
-    assert_same_rows(pack(spark, docs, str(tmp_path)).select("doc_id"), [(doc,) for doc in (*left, 5)])
+    assert_same_rows(pack(spark, docs, str(tmp_path)).select("doc_id"), [(doc,) for doc in left])
