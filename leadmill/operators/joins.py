@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.hot_keys import HotKeys, find_hot_keys
+from leadmill.settings import BROADCAST_KEYS
 from leadmill.storage.scratch import Written, stage, stage_counted
 
 
@@ -34,24 +35,29 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str]) -> DataFrame:
+def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str], are_distinct: bool = False) -> DataFrame:
     """Drop the stored rows whose key hash no wanted row has, ahead of a join or of costly work on them."""
     _require_same_types(stored, wanted.rows, keys)
-    hashes = wanted.rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    return stored.join(broadcast_if_few(hashes, wanted.count), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashes = wanted.rows.select(F.xxhash64(*keys).alias("_wanted"))
+    hashes = broadcast_if_few(hashes if are_distinct else hashes.distinct(), wanted.count)
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti join that counts the unwanted keys first, so that wide rows stay where they are if those are few."""
-    staged = stage_counted(unwanted.select(*keys))
-    if not staged.count:
-        return rows
-    return rows.join(broadcast_if_few(staged.rows, staged.count), list(keys), "left_anti").select(rows["*"])
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, at_most: int) -> DataFrame:
+    """An anti join that leaves wide rows where they are if the unwanted ones are few.
+
+    Those are counted first, unless it is already enough to know that they are `at_most` so many.
+    """
+    keys = unwanted.select(key)
+    if at_most > BROADCAST_KEYS.of(rows.sparkSession):
+        counted = stage_counted(keys)
+        keys, at_most = counted.rows, counted.count
+    return rows.join(broadcast_if_few(keys, at_most), key, "left_anti").select(*rows.columns)
 
 
 def unseen(batch: Written, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per key, whose key no stored row has."""
-    known = narrow_to(stored.select(*keys), batch, keys).distinct()
+    known = narrow_to(stored.select(*keys), batch, keys, are_distinct=True).distinct()
     return batch.rows.join(known, list(keys), "left_anti").select(*batch.rows.columns)
 
 

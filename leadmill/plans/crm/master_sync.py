@@ -53,7 +53,13 @@ def sync_master_to_crm(
 
 
 def sync_leads(
-    output: OutputFolder, input_dir: str, master: DataFrame, run_time: datetime, list_id: str | None, newest_wins: bool
+    output: OutputFolder,
+    input_dir: str,
+    master: DataFrame,
+    run_time: datetime,
+    list_id: str | None,
+    newest_wins: bool,
+    known_size: int | None = None,
 ) -> DataFrame:
     """Apply a master to the output folder's contacts and list members. Leads without an email are skipped.
 
@@ -72,7 +78,7 @@ def sync_leads(
             updated=F.count("contact_id"),
             applied=F.coalesce(F.sum("leads"), F.lit(0)),
         ),
-        master.count,
+        lambda: master.count() if known_size is None else known_size,
         lambda: next_contact_id(output),
     )
     saved = with_new_ids(synced.rows, first_id)

@@ -17,7 +17,7 @@ from leadmill.settings import DEFAULT_LIST_ID, DEFAULT_RUN_TIME, require
 from leadmill.sources.export_files import is_csv
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import cached
+from leadmill.storage.scratch import Written, cached
 
 
 def daily_lead_run(
@@ -48,19 +48,22 @@ def daily_lead_run(
             lambda: save_conversions(output, conversions),
             lambda: merge_csv_files(output, stored, _after_conversion(downloads, conversions), run_time),
         )
+
+        def sync(master: DataFrame) -> DataFrame:
+            if not sync_crm:
+                return _unsynced(output, merged.master)
+            return sync_leads(output, input_dir, master, run_time, list_id, newest_wins, merged.leads)
+
         # The CSV file, the sheet, the counts and the CRM sync all read this one sorted copy.
-        with cached(in_master_order(merged.master)) as master:
-            leads = master.count()
-            output.report("sheet", skipped=not publish_sheet, leads=leads if publish_sheet else 0)
-            grid = header_row(spark).unionByName(master.select(*LEAD_FIELDS))
+        with cached(in_master_order(merged.master)) as ordered:
+            grid = header_row(spark).unionByName(ordered.select(*LEAD_FIELDS))
             contacts, *_ = together(
                 spark,
-                lambda: sync_leads(output, input_dir, master, run_time, list_id, newest_wins)
-                if sync_crm
-                else _unsynced(output, merged.master),
-                lambda: export_master(output, master, merged.written),
+                lambda: sync(ordered),
+                lambda: export_master(output, ordered, merged.written),
                 lambda: export_sheet(output, grid) if publish_sheet else None,
             )
+        output.report("sheet", skipped=not publish_sheet, leads=merged.leads if publish_sheet else 0)
     new_leads = merged.added.groupBy("email").agg(F.count("*").alias("new_leads"))
     return (
         contacts.join(new_leads, "email", "left")
@@ -69,12 +72,13 @@ def daily_lead_run(
     )
 
 
-def _after_conversion(downloads: DataFrame, conversions: DataFrame) -> DataFrame:
+def _after_conversion(downloads: DataFrame, conversions: Written) -> DataFrame:
     """The CSV files once each converted workbook has taken the place of its account's file of that name."""
-    converted = converted_files(conversions)
-    name = ["account_id", "file_name"]
-    replaced = downloads.select("file_id", *name).join(converted.select(*name), name, "left_semi")
-    return without_keys(downloads.where(is_csv()), replaced, ["file_id"]).unionByName(converted)
+    converted = converted_files(conversions.rows)
+    name = F.struct("account_id", "file_name").alias("name")
+    named = downloads.where(is_csv()).select("*", name)
+    replaced = converted.select(name).join(named, "name", "left_semi")
+    return without_keys(named, replaced, "name", conversions.count).drop("name").unionByName(converted)
 
 
 def _unsynced(output: OutputFolder, master: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
 from leadmill.storage.named_files import write_account_files
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written, stage
+from leadmill.storage.scratch import Written, stage, stage_counted
 
 
 def csv_export_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,13 +119,13 @@ def workbooks_to_csv(spark: SparkSession, input_dir: str, output_dir: str | None
         conversions = convert_downloads(read_table(spark, input_dir, "export_files"))
         save_conversions(output, conversions)
     status = F.when(F.isnull("fault"), "converted").otherwise("failed").alias("status")
-    return conversions.select("file_id", "account_id", status, "csv_name", "data_rows", "filled_cells")
+    return conversions.rows.select("file_id", "account_id", status, "csv_name", "data_rows", "filled_cells")
 
 
-def convert_downloads(files: DataFrame) -> DataFrame:
+def convert_downloads(files: DataFrame) -> Written:
     """Every workbook among the downloads with its CSV file's name and bytes, or with its fault. Parsed only once."""
     csv_name = F.when(F.isnull("fault"), with_ending("file_name", CSV_ENDING))
-    return stage(convert_workbooks(across_cores(files.where(is_workbook()))).withColumn("csv_name", csv_name))
+    return stage_counted(convert_workbooks(across_cores(files.where(is_workbook()))).withColumn("csv_name", csv_name))
 
 
 def converted_files(conversions: DataFrame) -> DataFrame:
@@ -135,21 +135,18 @@ def converted_files(conversions: DataFrame) -> DataFrame:
     )
 
 
-def save_conversions(output: OutputFolder, conversions: DataFrame) -> None:
+def save_conversions(output: OutputFolder, conversions: Written) -> None:
     """Write the CSV files and list them and the failures. Of an account's workbooks with one name, the latest counts.
 
     That is settled on the names alone, so the bytes go from their staged table straight to their files.
     """
-    files = converted_files(conversions)
-    names = files.drop("content")
-    latest = last_per_key(names, ["account_id", "file_name"], ["modified_at", "file_id"])
-
-    def write() -> Written:
-        current = without_keys(files, names.join(latest, "file_id", "left_anti"), ["file_id"])
-        return output.replace("saved_files", write_account_files(current, f"{output.path}/{DOWNLOADS}"))
-
+    files = converted_files(conversions.rows)
+    latest = last_per_key(files.drop("content"), ["account_id", "file_name"], ["modified_at", "file_id"])
+    current = without_keys(files, files.join(latest, "file_id", "left_anti"), "file_id", conversions.count)
     written, failed = together(
-        output.spark, write, lambda: output.replace("failed_workbooks", unreadable_files(conversions))
+        output.spark,
+        lambda: output.replace("saved_files", write_account_files(current, f"{output.path}/{DOWNLOADS}")),
+        lambda: output.replace("failed_workbooks", unreadable_files(conversions.rows)),
     )
     output.report("conversion", csv_files=written.count, failed_workbooks=failed.count)
 

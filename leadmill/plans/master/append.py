@@ -32,27 +32,35 @@ def master_append_new(
     """
     candidates = first_fetched(read_table(spark, input_dir, "export_rows"))
     with OutputFolder(spark, output_dir) as output:
-        working_copy(output, input_dir, "master_leads", required=False)
-        appended = append_to_master(output, new_master_rows(output, stage_counted(candidates), FETCH_ORDER, run_time))
+        master = working_copy(output, input_dir, "master_leads", required=False)
+        additions, first_id = together(
+            spark, lambda: new_master_rows(candidates, master, FETCH_ORDER, run_time), lambda: next_lead_id(output)
+        )
+        appended = append_to_master(output, additions, first_id)
         output.report("append", appended=appended.count)
     return appended.rows.select(*LEAD_FIELDS)
 
 
-def new_master_rows(output: OutputFolder, candidates: Written, order: tuple[str, ...], run_time: datetime) -> DataFrame:
-    """Of leads with distinct keys those that the master lacks, stamped and given unused lead ids in `order`."""
+def new_master_rows(candidates: DataFrame, master: DataFrame, order: tuple[str, ...], run_time: datetime) -> DataFrame:
+    """Of leads with distinct keys those that the master lacks, stamped and given a `number` from 0 in `order`."""
+    additions = number_rows(unseen(stage_counted(candidates), stored_leads(master), LEAD_KEY), order, "number", start=0)
+    return additions.withColumn("imported_at", import_stamp(run_time))
+
+
+def next_lead_id(output: OutputFolder) -> int:
+    """The first unused lead id. The master is scanned for it only if its commit does not tell."""
     master = output.read("master_leads")
     if "highest_id" not in output.tables["master_leads"].facts:
         output.note("master_leads", highest_id=master.agg(F.max("lead_id")).first()[0] or 0)
-    first_id = next_id("lead_id", master, highest=output.tables["master_leads"].facts["highest_id"])
-    additions = number_rows(unseen(candidates, stored_leads(master), LEAD_KEY), order, "lead_id", first_id)
-    return additions.withColumn("imported_at", import_stamp(run_time))
+    return next_id("lead_id", master, highest=output.tables["master_leads"].facts["highest_id"])
 
 
-def append_to_master(output: OutputFolder, additions: DataFrame) -> Written:
-    """Append the result of `new_master_rows`, and keep the facts about the master true."""
+def append_to_master(output: OutputFolder, additions: DataFrame, first_id: int) -> Written:
+    """Append the result of `new_master_rows` with ids from `next_lead_id`, and keep the master's facts true."""
     facts = output.tables["master_leads"].facts
-    appended = output.append("master_leads", additions.select(*MASTER_COLUMNS), highest_id=F.max("lead_id"))
-    output.note("master_leads", highest_id=max(facts["highest_id"], appended.metrics["highest_id"] or 0))
+    rows = additions.withColumn("lead_id", F.col("number") + first_id).select(*MASTER_COLUMNS)
+    appended = output.append("master_leads", rows)
+    output.note("master_leads", highest_id=max(facts["highest_id"], first_id + appended.count - 1))
     if "rows_without_repeats" in facts:
         output.note("master_leads", rows_without_repeats=facts["rows_without_repeats"] + appended.count)
     return appended

@@ -10,7 +10,7 @@ from leadmill.concurrency import together
 from leadmill.fields import LEAD_FIELDS, LEAD_KEY
 from leadmill.operators.picking import first_per_key
 from leadmill.plans.exports.files import unreadable_files
-from leadmill.plans.master.append import MASTER_COLUMNS, append_to_master, new_master_rows
+from leadmill.plans.master.append import MASTER_COLUMNS, append_to_master, new_master_rows, next_lead_id
 from leadmill.plans.master.dedup import FILE_ORDER, first_in_files
 from leadmill.plans.master.publish import in_master_order
 from leadmill.settings import DEFAULT_RUN_TIME
@@ -23,9 +23,10 @@ from leadmill.storage.scratch import stage_counted
 
 
 class Consolidation(NamedTuple):
-    """The master after a consolidation with one row per key, the rows that it gained, and whether it was written."""
+    """The master after a consolidation with one row per key, its size, its new rows, and whether it was written."""
 
     master: DataFrame
+    leads: int
     added: DataFrame
     written: bool
 
@@ -53,19 +54,21 @@ def merge_csv_files(output: OutputFolder, stored: DataFrame, files: DataFrame, r
     counters = {"csv_files": F.count_if(opens_file()), "incoming": F.count_if(F.isnull("reason"))}
     parsed = stage_counted(with_reject_reason(csv_file_rows(files)), **counters)
     if parsed.metrics["incoming"]:
-        set_aside, candidates, existing = together(
+        set_aside, additions, existing = together(
             output.spark,
             lambda: _set_aside(output, parsed.rows),
-            lambda: stage_counted(first_in_files(parsed.rows)),
+            lambda: new_master_rows(first_in_files(parsed.rows), stored, FILE_ORDER, run_time),
             lambda: _remove_repeats(output, stored) if known_size is None else known_size,
         )
-        added = append_to_master(output, new_master_rows(output, candidates, FILE_ORDER, run_time))
-        merged = Consolidation(stored_leads(output.read("master_leads")), added.rows, written=True)
+        added = append_to_master(output, additions, next_lead_id(output))
         inserted, total = added.count, output.tables["master_leads"].facts["rows_without_repeats"]
+        merged = Consolidation(stored_leads(output.read("master_leads")), total, added.rows, written=True)
     else:
-        set_aside, existing = together(output.spark, lambda: _set_aside(output, parsed.rows), stored.count)
         distinct = first_per_key(stored, LEAD_KEY, ["lead_id"]) if known_size is None else stored
-        merged = Consolidation(distinct, stored.limit(0), written=False)
+        set_aside, existing, keys = together(
+            output.spark, lambda: _set_aside(output, parsed.rows), stored.count, distinct.count
+        )
+        merged = Consolidation(distinct, keys, stored.limit(0), written=False)
         inserted, total = 0, existing
     sizes = {"existing": existing, "inserted": inserted, "total": total, "new_leads_added": total - existing}
     output.report("consolidation", **parsed.metrics, **set_aside, **sizes)

@@ -17,7 +17,7 @@ from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import save_workbooks
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written, stage, stage_counted
+from leadmill.storage.scratch import stage, stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -95,12 +95,11 @@ def save_downloads(
     choices = stage_counted(chosen.withColumn("file_name", date_coded_name(F.col("lead_type"), F.col("fetch_day"))))
     is_good, is_saved = F.col("http_status").eqNullSafe(200), F.isnotnull("data_rows")
     good = choices.rows.where(is_good)
-    latest = _latest_per_file(good)
-    to_parse = latest.unionByName(good.select("response_id").distinct(), allowMissingColumns=True)
+    to_parse = _latest_per_file(good).unionByName(good.select("response_id").distinct(), allowMissingColumns=True)
     parsed = _convert_and_write(output, to_parse, choices.count + 1, responses)
 
     judged = good.join(parsed.select("response_id", "fault", "data_rows").distinct(), "response_id")
-    outcomes = judged.unionByName(choices.rows.where(~is_good), allowMissingColumns=True).withColumns(
+    judged = judged.unionByName(choices.rows.where(~is_good), allowMissingColumns=True).withColumns(
         {
             "status": F.when(is_saved, "saved")
             .when(is_good, "unreadable")
@@ -109,21 +108,24 @@ def save_downloads(
             "file_name": F.when(is_saved, F.col("file_name")),
         }
     )
-    outcomes = output.replace("download_outcomes", outcomes, saved=F.count_if(is_saved))
-
+    outcomes, files = together(
+        output.spark,
+        lambda: output.replace("download_outcomes", judged, saved=F.count_if(is_saved)),
+        lambda: output.replace("saved_files", parsed.select(F.inline("saved"))),
+    )
     kept = _latest_per_file(outcomes.rows.where(is_saved))
     per_type = kept.groupBy("lead_type").agg(F.count("*").alias("workbooks"), F.sum("data_rows").alias("data_rows"))
 
-    def list_files() -> Written:
-        # Where a day's latest download turned out to be broken, an earlier one takes its place.
-        stand_ins = kept.join(latest, ["account_id", "file_name", "response_id"], "left_anti")
-        written = parsed
-        if not stand_ins.isEmpty():
-            written = written.union(_convert_and_write(output, stand_ins, choices.count, responses))
-        return output.replace("saved_files", written.select(F.inline("saved")))
+    def save_stand_ins() -> int:
+        """Where a day's latest download has turned out to be broken, an earlier one takes its place."""
+        stand_ins = kept.join(files.rows, ["account_id", "file_name"], "left_anti")
+        if stand_ins.isEmpty():
+            return 0
+        written = _convert_and_write(output, stand_ins, choices.count, responses)
+        return output.append("saved_files", written.select(F.inline("saved"))).count
 
-    files, _ = together(output.spark, list_files, lambda: output.replace("download_summary", per_type))
-    output.report("downloads", requested=outcomes.count, **outcomes.metrics, files=files.count)
+    more_files, _ = together(output.spark, save_stand_ins, lambda: output.replace("download_summary", per_type))
+    output.report("downloads", requested=outcomes.count, **outcomes.metrics, files=files.count + more_files)
     return outcomes.rows
 
 

@@ -8,7 +8,7 @@ from leadmill.concurrency import together
 from leadmill.fields import LEAD_KEY, SOURCED_FIELDS
 from leadmill.operators.picking import first_per_key
 from leadmill.plans.exports.files import unreadable_files
-from leadmill.plans.master.append import append_to_master, new_master_rows
+from leadmill.plans.master.append import append_to_master, new_master_rows, next_lead_id
 from leadmill.plans.master.dedup import FILE_ORDER
 from leadmill.settings import DEFAULT_RUN_TIME
 from leadmill.sources.export_files import FILE_COLUMNS, file_rows
@@ -16,7 +16,7 @@ from leadmill.sources.export_rows import lead_fields
 from leadmill.sources.streams import stream_table
 from leadmill.sources.tables import working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written, stage_counted
+from leadmill.storage.scratch import Written
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
 
 
@@ -36,13 +36,15 @@ def stream_folder_ingest(
     """
 
     def ingest(output: OutputFolder, batch: Written) -> None:
-        working_copy(output, input_dir, "master_leads", required=False)
+        master = working_copy(output, input_dir, "master_leads", required=False)
         leads = batch.rows.where("fault IS NULL").select(*SOURCED_FIELDS, "file_id", "row_no")
-        candidates = stage_counted(first_per_key(leads, LEAD_KEY, FILE_ORDER))
-        additions = new_master_rows(output, candidates, FILE_ORDER, run_time)
+        firsts = first_per_key(leads, LEAD_KEY, FILE_ORDER)
+        additions, first_id = together(
+            spark, lambda: new_master_rows(firsts, master, FILE_ORDER, run_time), lambda: next_lead_id(output)
+        )
         together(
             spark,
-            lambda: append_to_master(output, additions),
+            lambda: append_to_master(output, additions, first_id),
             lambda: output.append("ingested_leads", additions.select(*SOURCED_FIELDS, "file_id")),
             lambda: output.append("unreadable_files", unreadable_files(batch.rows)),
         )
