@@ -45,7 +45,8 @@ KINDS = (
     Kind("random", "secret", False, r"[A-Za-z0-9+/_-]{20,}={0,2}"),
     Kind("endpoint", "endpoint", False, r"://(?:[^\s/@]*@)?([\w.-]*\w(?::\d+)?)"),
     Kind("endpoint", "endpoint", False, rf"(?i:host(?:name)?|server|endpoint){_IS_SET_TO}([\w-]+\.[\w.-]*\w(?::\d+)?)"),
-    Kind("endpoint", "endpoint", False, r"\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b"),
+    Kind("endpoint", "endpoint", False, r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d{2,5})?\b"),
+    Kind("email", "identifier", False, r"(?<![\w.+:/-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+"),
 )
 STRONG_KINDS = [kind.name for kind in KINDS if kind.is_strong]
 

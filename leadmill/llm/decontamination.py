@@ -24,7 +24,7 @@ _EVIDENCE = "item_id long, cosine double, lcs_share double, has_answer boolean"
 _EVIDENCE_TYPE = pa.struct(
     {"item_id": pa.int64(), "cosine": pa.float64(), "lcs_share": pa.float64(), "has_answer": pa.bool_()}
 )
-_PROBES_AT_ONCE = 512
+_COSINES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,8 @@ def find_contamination(
 
     space = fit_latent_space(texts)
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_search(texts, items.where(block_of_item == block).toArrow(), space, rule) for block in range(blocks)]
+    # Staging each search lets go of its block before the next one is fetched.
+    found = [stage(_search(texts, items.where(block_of_item == n).toArrow(), space, rule)) for n in range(blocks)]
     evidence = F.struct("item_id", F.round("cosine", 3).alias("cosine"), "lcs_share", "has_answer")
     strength = F.when(F.isnotnull("lcs_share"), F.struct("lcs_share", F.bitwise_not("item_id"), "cosine"))
     return (
@@ -118,8 +119,9 @@ def _candidates(passages: Passages, probes: Passages, floors: np.ndarray, item_w
     The passages of one copy all point to about the same place, for which only the closest is kept.
     """
     stretches, item_sizes = {}, item_words.sizes
-    for first in range(0, len(floors), _PROBES_AT_ONCE):
-        block = slice(first, first + _PROBES_AT_ONCE)
+    probes_at_once = max(_COSINES_AT_ONCE // (len(passages.owners) + 1), 1)
+    for first in range(0, len(floors), probes_at_once):
+        block = slice(first, first + probes_at_once)
         cosines = passages.vectors @ probes.vectors[block].T
         close = np.flatnonzero(cosines >= floors[block])
         passage, probe = np.divmod(close, cosines.shape[1])

@@ -22,6 +22,7 @@ CASES = {
     "user=ann host=db.example.test": [],
     "User: ann\nPWD=t3st!": [("login", "ann", True), ("passphrase", "t3st!", True)],
     "password=testing at 192.0.2.1:5432": [("assign", "testing", True), ("endpoint", "192.0.2.1:5432", True)],
+    "ann@a.example pwd=t3st!": [("email", "ann@a.example", True), ("passphrase", "t3st!", True)],
     "postgres://ann:pw@db.example.test:5432/x": [
         ("url_user", "ann", True),
         ("url_password", "pw", True),
