@@ -8,7 +8,7 @@ from leadmill.plans import daily_run
 from leadmill.plans.crm import call_log, lists, master_sync, profiles, sheet_sync
 from leadmill.plans.exports import archive, files, rows
 from leadmill.plans.marketing import engagement, segments
-from leadmill.plans.master import append, audit, consolidate, dedup, estimates, publish, takeover
+from leadmill.plans.master import append, audit, consolidate, dedup, estimates, publish, takeover, writeback
 from leadmill.plans.matching import companies, people
 from leadmill.plans.portal import downloads, keys, pages, sign_ins, visits
 from leadmill.streaming import crm as crm_streams
@@ -18,6 +18,7 @@ JOBS = (
     daily_run.daily_lead_run,
     downloads.scrape_and_download,
     downloads.keyed_download,
+    downloads.download_summary,
     keys.download_key_history,
     keys.stale_configured_keys,
     pages.lead_link_catalog,
@@ -26,12 +27,13 @@ JOBS = (
     pages.login_hidden_fields,
     pages.dashboard_iframe_keys,
     pages.page_navigation_targets,
-    sign_ins.visit_signin_outcomes,
+    sign_ins.visit_signin_outcome,
     visits.new_download_detection,
     visits.panel_export_walk,
     archive.raw_export_archive,
     files.csv_export_scan,
     files.workbook_scan,
+    files.workbook_lead_dates,
     files.export_file_validation,
     files.workbooks_to_csv,
     files.download_retention,
@@ -55,6 +57,7 @@ JOBS = (
     estimates.frequent_lead_values,
     publish.publish_master_sheet,
     takeover.import_master_csv,
+    writeback.sheet_edits_writeback,
     call_log.crm_run_report,
     call_log.crm_retry_queue,
     call_log.list_add_requests,
@@ -88,6 +91,7 @@ JOBS = (
     crm_streams.stream_crm_upsert,
     crm_streams.stream_rate_limit_episodes,
     folders.stream_folder_ingest,
+    folders.stream_downloads_to_crm,
     leads.stream_redelivery_dedup,
     leads.stream_fresh_leads,
     leads.stream_daily_source_counts,

@@ -1,26 +1,11 @@
 WITH applied AS (
-    SELECT email, arg_max(COLUMNS(* EXCLUDE (sheet_id, row_no, email)), (sheet_id, row_no))
+    SELECT email, count(*) AS records, arg_max(COLUMNS(* EXCLUDE (sheet_id, row_no, email)), (sheet_id, row_no))
     FROM record_properties GROUP BY email
 )
-SELECT email, contact_id, if(contact_id IS NULL, 'create', 'update') AS operation,
-    json_merge_patch('{}', to_json(struct_pack(
+SELECT email, if(contact_id IS NULL, 'create', 'update') AS action, contact_id, a.* EXCLUDE (email),
+    json_merge_patch('{}', to_json({properties: struct_pack(
         a.email, a.firstname, a.lastname, a.company, a.phone, a.country, a.state, a.city, a.address,
-        a.google_sheet_resource, a.google_sheet_source_type, a.google_sheet_source_file,
-        a.google_sheet_sync, a.google_sheet_sync_date
-    )))::VARCHAR AS properties,
-    concat_ws(',',
-        if(a.firstname <> coalesce(c.firstname, ''), 'firstname', NULL),
-        if(a.lastname <> coalesce(c.lastname, ''), 'lastname', NULL),
-        if(a.company <> coalesce(c.company, ''), 'company', NULL),
-        if(a.phone <> coalesce(c.phone, ''), 'phone', NULL),
-        if(a.country <> coalesce(c.country, ''), 'country', NULL),
-        if(a.state <> coalesce(c.state, ''), 'state', NULL),
-        if(a.city <> coalesce(c.city, ''), 'city', NULL),
-        if(a.address <> coalesce(c.address, ''), 'address', NULL),
-        if(a.google_sheet_resource <> coalesce(c.google_sheet_resource, ''), 'google_sheet_resource', NULL),
-        if(a.google_sheet_source_type <> coalesce(c.google_sheet_source_type, ''), 'google_sheet_source_type', NULL),
-        if(a.google_sheet_source_file <> coalesce(c.google_sheet_source_file, ''), 'google_sheet_source_file', NULL),
-        if(a.google_sheet_sync <> coalesce(c.google_sheet_sync, ''), 'google_sheet_sync', NULL)
-    ) AS changed
-FROM applied a LEFT JOIN stored_contacts c USING (email)
-WHERE changed <> ''
+        a.google_sheet_sync, a.google_sheet_sync_date,
+        a.google_sheet_resource, a.google_sheet_source_type, a.google_sheet_source_file
+    )}))::VARCHAR AS payload
+FROM applied a LEFT JOIN stored_contacts USING (email)

@@ -17,22 +17,15 @@ from leadmill.fields import (
     SYNC_FLAG,
 )
 from leadmill.functions.contacts import contact_property
-from leadmill.functions.text import clean, cleaned, or_empty
+from leadmill.functions.text import clean, cleaned
 from leadmill.operators.picking import last_filled
 from leadmill.operators.projection import select_as
-from leadmill.plans.crm.contacts import (
-    contacts_after,
-    next_contact_id,
-    overlay,
-    stored_contacts,
-    stored_ids,
-    with_new_ids,
-)
+from leadmill.plans.crm.contacts import contacts_after, next_contact_id, overlay, stored_ids, with_new_ids
 from leadmill.settings import DEFAULT_RUN_TIME, require
 from leadmill.sources.sheets import SHEET_ROW, sheet_records
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import stage_counted
+from leadmill.storage.scratch import Written, stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -88,9 +81,7 @@ def sync_sheet_to_crm(
 
 def _sync_sheets(output: OutputFolder, input_dir: str, run_time: datetime) -> DataFrame:
     contacts = working_copy(output, input_dir, "crm_contacts")
-    records = sheet_records(read_table(output.spark, input_dir, "sheet_rows"), *SYNCED_FIELDS)
-    is_blank = clean("email") == ""
-    staged = stage_counted(records.where("email <> ''"), successes=F.count_if(~is_blank), errors=F.count_if(is_blank))
+    staged = _stage_records(output.spark, input_dir)
     applied = _apply_records(staged.rows, contacts, run_time)
     if not staged.count:
         log.warning("sheet_sync: no record has an email, so there is nothing to sync")
@@ -101,7 +92,7 @@ def _sync_sheets(output: OutputFolder, input_dir: str, run_time: datetime) -> Da
         lambda: output.replace(
             "synced_contacts", applied, created=F.count_if(F.isnull("contact_id")), updated=F.count("contact_id")
         ),
-        lambda: output.replace("sheet_errors", staged.rows.where(is_blank).withColumn("reason", F.lit("blank_email"))),
+        lambda: _set_aside(output, staged.rows),
         lambda: next_contact_id(output),
     )
     if synced.count:
@@ -111,6 +102,17 @@ def _sync_sheets(output: OutputFolder, input_dir: str, run_time: datetime) -> Da
     return synced.rows
 
 
+def _stage_records(spark: SparkSession, input_dir: str) -> Written:
+    records = sheet_records(read_table(spark, input_dir, "sheet_rows"), *SYNCED_FIELDS)
+    is_blank = clean("email") == ""
+    return stage_counted(records.where("email <> ''"), successes=F.count_if(~is_blank), errors=F.count_if(is_blank))
+
+
+def _set_aside(output: OutputFolder, records: DataFrame) -> Written:
+    blank = records.where(clean("email") == "")
+    return output.replace("sheet_errors", blank.withColumn("reason", F.lit("blank_email")))
+
+
 def _apply_records(records: DataFrame, contacts: DataFrame, run_time: datetime) -> DataFrame:
     properties = (*CONTACT_PROPERTIES, *SHEET_MARKS)
     synced = overlay(_changes_per_email(records, run_time), contacts, properties)
@@ -118,32 +120,38 @@ def _apply_records(records: DataFrame, contacts: DataFrame, run_time: datetime)
 
 
 def _changes_per_email(records: DataFrame, run_time: datetime) -> DataFrame:
-    changes = (
-        record_properties(records)
-        .withColumn("sheet_order", F.struct(*SHEET_ROW))
-        .groupBy("email")
-        .agg(*[last_filled(name, "sheet_order").alias(name) for name in RECORD_PROPERTIES])
-    )
-    return _marked(changes, run_time)
+    ordered = record_properties(records).withColumn("sheet_order", F.struct(*SHEET_ROW))
+    last_values = [last_filled(name, "sheet_order").alias(name) for name in RECORD_PROPERTIES]
+    return _marked(ordered.groupBy("email").agg(F.count("*").alias("records"), *last_values), run_time)
 
 
-def sheet_delivery_outbox(spark: SparkSession, input_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """List the requests that the sheet sync owes the CRM: one 'create' or 'update' per email, with its JSON payload.
+def sheet_delivery_outbox(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Write the requests that the sheet sync owes the CRM to `sheet_outbox`: one 'create' or 'update' per email.
 
-    `changed` names the properties that differ from the stored contact. A contact of which only the date of the last
-    sync would change is owed nothing, so a sync of unchanged sheets costs no request.
+    A request carries the last filled value of each property that the email's records set, as columns and as a JSON
+    `payload`. The contact table is left as it is. Records whose email is only white space go to `sheet_errors`.
     """
-    records = sheet_records(read_table(spark, input_dir, "sheet_rows"), *SYNCED_FIELDS)
-    compared = (*RECORD_PROPERTIES, SYNC_FLAG)
-    stored = stored_contacts(read_table(spark, input_dir, "crm_contacts"), compared)
-    return select_as(
-        _changes_per_email(records, run_time).join(stored, "email", "left"),
+    records = _stage_records(spark, input_dir)
+    carried = ("firstname", "lastname", *CARRIED_FIELDS, *SHEET_MARKS)
+    known = stored_ids(read_table(spark, input_dir, "crm_contacts"))
+    requests = select_as(
+        _changes_per_email(records.rows, run_time).join(known, "email", "left"),
         "email",
+        F.when(F.isnull("contact_id"), "create").otherwise("update").alias("action"),
         "contact_id",
-        operation=F.when(F.isnull("contact_id"), "create").otherwise("update"),
-        properties=F.to_json(F.struct("email", *compared, SYNC_DATE), {"ignoreNullFields": "true"}),
-        changed=F.concat_ws(",", *[F.when(F.col(name) != or_empty(f"stored.{name}"), name) for name in compared]),
-    ).where("changed <> ''")
+        "records",
+        *carried,
+        payload=F.to_json(F.struct(F.struct("email", *carried).alias("properties")), {"ignoreNullFields": "true"}),
+    )
+    counts = {"creates": F.count_if(F.isnull("contact_id")), "updates": F.count("contact_id")}
+    with OutputFolder(spark, output_dir) as output:
+        outbox, errors = together(
+            spark, lambda: output.replace("sheet_outbox", requests, **counts), lambda: _set_aside(output, records.rows)
+        )
+        output.report("sheet_outbox", **outbox.metrics, errors=errors.count)
+    return outbox.rows
 
 
 def sheet_sync_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from leadmill.concurrency import across_cores, together
 from leadmill.functions.exports import field_index, source_type
 from leadmill.functions.links import CSV_ENDING, with_ending
 from leadmill.functions.text import or_empty
-from leadmill.functions.times import SECONDS_PER_DAY, moment, seconds_between
+from leadmill.functions.times import SECONDS_PER_DAY, moment, parse_time, seconds_between
 from leadmill.operators.joins import without_keys
 from leadmill.operators.picking import last_per_key
 from leadmill.operators.projection import select_as
@@ -22,7 +22,7 @@ from leadmill.sources.export_files import (
     is_workbook,
     workbook_file_rows,
 )
-from leadmill.sources.export_rows import with_reject_reason
+from leadmill.sources.export_rows import lead_fields, with_reject_reason
 from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
 from leadmill.sources.workbooks import convert_workbooks
@@ -47,11 +47,35 @@ def workbook_scan(spark: SparkSession, input_dir: str, output_dir: str | None =
     return _scan(workbook_file_rows(read_table(spark, input_dir, "export_files")), output_dir)
 
 
+def workbook_lead_dates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each lead of the Excel exports its true time, also under custom date formats and the 1904 date system.
+
+    `date_form` is 'builtin' or 'custom' for a number in such a format. Any other cell is 'plain' and has the time
+    that its text names, if any. Broken workbooks are listed with their reason in `unreadable_files`.
+    """
+    rows = workbook_file_rows(read_table(spark, input_dir, "export_files"), with_dates=True)
+    dated = rows.withColumn("cell", F.get("dates", field_index("date"))).drop("dates")
+    leads = lead_fields(dated, ["email", "date"], kept=(*FILE_COLUMNS, "fault", "row_no", "cell"))
+    return select_as(
+        _listing_faults(leads, output_dir).where("email <> ''"),
+        "file_id",
+        "row_no",
+        "email",
+        date_form=F.coalesce("cell.form", F.lit("plain")),
+        lead_at=parse_time(F.coalesce("cell.moment", "date")),
+    )
+
+
 def _scan(parsed: DataFrame, output_dir: str | None) -> DataFrame:
+    return filled_cells(_listing_faults(parsed, output_dir))
+
+
+def _listing_faults(parsed: DataFrame, output_dir: str | None) -> DataFrame:
+    """Parse the files once, and write those that cannot be read to `unreadable_files`."""
     rows = stage(parsed)
     with OutputFolder(rows.sparkSession, output_dir) as output:
         output.replace("unreadable_files", unreadable_files(rows))
-    return filled_cells(rows)
+    return rows
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:

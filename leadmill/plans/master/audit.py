@@ -100,18 +100,16 @@ def export_master_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def sheet_master_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the spreadsheet rows that were added or edited by hand, which the next refresh from the master erases."""
-    fields = (*LEAD_KEY, *PERSON_FIELDS)
-    records = sheet_records(read_table(spark, input_dir, "sheet_rows"), *fields)
-    records = with_computed(records, **{name: cleaned(name) for name in fields}).where("email <> ''")
-    leads = distinct_leads(read_table(spark, input_dir, "master_leads"), *PERSON_FIELDS).select(
-        *LEAD_KEY, "lead_id", F.struct(*PERSON_FIELDS).alias("lead")
-    )
+    drifted = drifted_records(read_table(spark, input_dir, "sheet_rows"), read_table(spark, input_dir, "master_leads"))
+    drift = F.when(F.isnull("lead_id"), "added").otherwise("edited").alias("drift")
+    return drifted.select(*SHEET_ROW, "email", drift, "lead_id", "fields")
+
+
+def drifted_records(grid: DataFrame, master: DataFrame, *further_fields: str) -> DataFrame:
+    """The clean sheet records that match no distinct lead, or whose `fields` differ from those of their `lead`."""
+    fields = (*LEAD_KEY, *PERSON_FIELDS, *further_fields)
+    records = with_computed(sheet_records(grid, *fields), **{name: cleaned(name) for name in fields})
+    leads = distinct_leads(master, *PERSON_FIELDS).select(*LEAD_KEY, "lead_id", F.struct(*PERSON_FIELDS).alias("lead"))
     edited = {name: F.expr(f"{name} <> '' AND {name} <> lead.{name}") for name in PERSON_FIELDS}
-    return select_as(
-        lookup_join(records, leads, LEAD_KEY, spread_by=SHEET_ROW),
-        *SHEET_ROW,
-        "email",
-        drift=F.when(F.isnull("lead_id"), "added").otherwise("edited"),
-        lead_id=F.col("lead_id"),
-        fields=names_where(edited),
-    ).where("lead_id IS NULL OR fields <> ''")
+    matched = lookup_join(records.where("email <> ''"), leads, LEAD_KEY, spread_by=SHEET_ROW)
+    return matched.withColumn("fields", names_where(edited)).where("lead_id IS NULL OR fields <> ''")

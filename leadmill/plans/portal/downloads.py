@@ -5,22 +5,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.concurrency import tasks_for, together
+from leadmill.concurrency import across_cores, tasks_for, together
 from leadmill.functions.links import WORKBOOK_ENDING, date_coded_name, download_address, with_ending
 from leadmill.operators.hot_keys import find_hot_keys
-from leadmill.operators.joins import lookup_join
+from leadmill.operators.joins import lookup_join, narrow_to
 from leadmill.operators.ordering import next_event
 from leadmill.operators.picking import last_per_key
 from leadmill.plans.portal.pages import panel_keys, read_pages
 from leadmill.settings import DEFAULT_DOWNLOAD_PREFIX
 from leadmill.sources.folders import DOWNLOADS
 from leadmill.sources.tables import read_table
-from leadmill.sources.workbooks import save_workbooks
+from leadmill.sources.workbooks import measure_workbooks, save_workbooks
 from leadmill.storage.output_folder import OutputFolder
 from leadmill.storage.scratch import stage, stage_counted
 
 log = logging.getLogger(__name__)
 
+DAY_COLUMNS = ("account_id", "lead_type", "fetch_day", "attempts")
 OUTCOME_COLUMNS = ("response_id", "status", "file_name", "data_rows")
 KEYED_DOWNLOAD_SCHEMA = (
     "account_id bigint, lead_type string, fetch_day date, attempts bigint, "
@@ -40,14 +41,7 @@ def scrape_and_download(
     Files go to `downloads/<account>/` and the rows per lead type to `download_summary`. A failed download only
     gets its status: 'no_response', 'http_error' or 'unreadable'.
     """
-    panels = read_pages(spark, input_dir, "page_kind = 'panel' AND http_status = 200")
-    responses = _responses(spark, input_dir)
-    requests = panel_keys(panels, "page_id", "account_id", "fetched_at").withColumns(
-        {"url": download_address("download_key", download_prefix), "fetch_day": F.col("fetched_at").cast("date")}
-    )
-    answers = responses.select("url", "fetch_day", "fetched_at", "response_id", "http_status")
-    answered = next_event(stage(requests), answers, ["url", "fetch_day"], "fetched_at")
-    chosen = answered.select("page_id", "account_id", "lead_type", "url", "fetch_day", "next.*")
+    responses, chosen = _responses(spark, input_dir), _scraped_choices(spark, input_dir, download_prefix)
     with OutputFolder(spark, output_dir) as output:
         return save_downloads(output, chosen, responses).select("page_id", "lead_type", "url", *OUTCOME_COLUMNS)
 
@@ -64,19 +58,66 @@ def keyed_download(
     Files go to `downloads/<account>/`, where a rerun replaces that day's, and the leads per lead type to
     `download_summary`. Without any configured key the job says so and writes nothing.
     """
-    keys = read_table(spark, input_dir, "lead_keys").where("download_key IS NOT NULL")
-    if keys.isEmpty():
+    if _configured_keys(spark, input_dir).isEmpty():
         log.warning("no download key is configured, so there is nothing to download")
         return spark.createDataFrame([], KEYED_DOWNLOAD_SCHEMA)
-    responses = _responses(spark, input_dir)
+    responses, chosen = _responses(spark, input_dir), _keyed_choices(spark, input_dir, download_prefix)
+    with OutputFolder(spark, output_dir) as output:
+        saved = save_downloads(output, chosen, responses, unanswered="http_error")
+    return saved.select(*DAY_COLUMNS, *OUTCOME_COLUMNS)
+
+
+def download_summary(
+    spark: SparkSession, input_dir: str, *, download_prefix: str = DEFAULT_DOWNLOAD_PREFIX
+) -> DataFrame:
+    """Count per lead type the downloads, workbooks, failures and data rows of the 'keyed' and the 'scraped' route.
+
+    These are the rows of `keyed_download` and `scrape_and_download`, but no file is written, and a response that
+    both routes choose is read once.
+    """
+    keyed, scraped = together(
+        spark,
+        lambda: _keyed_choices(spark, input_dir, download_prefix).selectExpr("'keyed' AS route", "*"),
+        lambda: _scraped_choices(spark, input_dir, download_prefix).selectExpr("'scraped' AS route", "*"),
+    )
+    choices = stage_counted(keyed.unionByName(scraped, True).select("route", "lead_type", "response_id"))
+    bodies = _responses(spark, input_dir).where("http_status = 200").selectExpr("response_id", "body AS content")
+    sizes = stage(measure_workbooks(narrow_to(across_cores(bodies), choices, ["response_id"])))
+    return (
+        choices.rows.join(sizes, "response_id", "left")
+        .groupBy("route", "lead_type")
+        .agg(
+            F.count("*").alias("downloads"),
+            F.count("data_rows").alias("workbooks"),
+            F.count_if(F.isnull("data_rows")).alias("failed"),
+            F.coalesce(F.sum("data_rows"), F.lit(0)).alias("data_rows"),
+        )
+    )
+
+
+def _scraped_choices(spark: SparkSession, input_dir: str, download_prefix: str) -> DataFrame:
+    """Per control panel page and lead type, the next response of that day to its key."""
+    panels = read_pages(spark, input_dir, "page_kind = 'panel' AND http_status = 200")
+    requests = panel_keys(panels, "page_id", "account_id", "fetched_at").withColumns(
+        {"url": download_address("download_key", download_prefix), "fetch_day": F.col("fetched_at").cast("date")}
+    )
+    answers = _responses(spark, input_dir).select("url", "fetch_day", "fetched_at", "response_id", "http_status")
+    answered = next_event(stage(requests), answers, ["url", "fetch_day"], "fetched_at")
+    return answered.select("page_id", "account_id", "lead_type", "url", "fetch_day", "next.*")
+
+
+def _keyed_choices(spark: SparkSession, input_dir: str, download_prefix: str) -> DataFrame:
+    """Per configured key and day with any response, the last one with status 200."""
     good = F.when(F.col("http_status") == 200, F.struct("fetched_at", "response_id", "http_status"))
-    days = responses.groupBy("url", "fetch_day").agg(F.count("*").alias("attempts"), F.max(good).alias("latest"))
-    addressed = keys.withColumn("url", download_address("download_key", download_prefix))
+    per_day = _responses(spark, input_dir).groupBy("url", "fetch_day")
+    days = per_day.agg(F.count("*").alias("attempts"), F.max(good).alias("latest"))
+    addressed = _configured_keys(spark, input_dir).withColumn("url", download_address("download_key", download_prefix))
     owned = lookup_join(addressed, days, ["url"], spread_by=["account_id", "lead_type"], how="inner")
-    day_columns = ("account_id", "lead_type", "fetch_day", "attempts")
-    with OutputFolder(spark, output_dir) as output:
-        saved = save_downloads(output, owned.select(*day_columns, "latest.*"), responses, unanswered="http_error")
-    return saved.select(*day_columns, *OUTCOME_COLUMNS)
+    return owned.select(*DAY_COLUMNS, "latest.*")
+
+
+def _configured_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "lead_keys").where("download_key IS NOT NULL")
 
 
 def _responses(spark: SparkSession, input_dir: str) -> DataFrame:

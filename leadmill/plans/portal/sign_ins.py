@@ -1,43 +1,40 @@
 """Whether each visit to the portal got past the sign-in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.projection import select_as
 from leadmill.sources.tables import read_table
 
-REFUSALS = (401, 403)
 
-
-def visit_signin_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+def visit_signin_outcome(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say for every visit whether its sign-in worked, so that bad credentials are not mistaken for a changed page.
 
-    A visit is 'signed_in' if any load of its control panel had status 200. Otherwise its last load decides: 'refused'
-    for 401 and 403, else 'panel_unavailable'. Without any load of the panel it is 'panel_not_opened' if a sign-in
-    page was loaded, else 'signin_unavailable'. The statuses shown are 200 if a load had it, else the last load's.
+    The first load of the control panel with status 200 decides, or else the last load. A visit that is not
+    'signed_in' by it is 'signin_unavailable' if no sign-in page was served, 'no_answer' if the panel has no status,
+    and otherwise 'refused'.
     """
-
-    def status(kind: str) -> Column:
-        load = F.struct(F.col("http_status").eqNullSafe(200), "page_id", "http_status")
-        return F.max(F.when(F.col("page_kind") == kind, load))["http_status"].alias(f"{kind}_status")
-
+    is_panel, status = F.col("page_kind") == "panel", F.col("http_status")
+    load = F.struct("page_id", "http_status")
     visits = (
         read_table(spark, input_dir, "panel_pages")
         .groupBy("visit_id")
         .agg(
-            F.min("account_id").alias("account_id"),
-            F.min("fetched_at").alias("started_at"),
-            status("signin"),
-            status("panel"),
-            F.count_if(F.col("page_kind") == "panel").alias("panel_loads"),
+            F.min(F.struct("page_id", "account_id", "fetched_at")).alias("first"),
+            F.coalesce(F.min(F.when(is_panel & (status == 200), load)), F.max(F.when(is_panel, load))).alias("panel"),
+            F.count_if((F.col("page_kind") == "signin") & (status < 400)).alias("signin_pages"),
         )
     )
+    panel_status = F.col("panel.http_status")
     return select_as(
         visits,
-        "*",
-        outcome=F.when(F.col("panel_status") == 200, "signed_in")
-        .when(F.col("panel_status").isin(*REFUSALS), "refused")
-        .when(F.col("panel_loads") > 0, "panel_unavailable")
-        .when(F.col("signin_status") == 200, "panel_not_opened")
-        .otherwise("signin_unavailable"),
+        "visit_id",
+        "first.account_id",
+        started_at=F.col("first.fetched_at"),
+        outcome=F.when(panel_status == 200, "signed_in")
+        .when(F.col("signin_pages") == 0, "signin_unavailable")
+        .when(panel_status.isNull(), "no_answer")
+        .otherwise("refused"),
+        panel_page_id=F.col("panel.page_id"),
+        panel_status=panel_status,
     )

@@ -31,9 +31,9 @@ def csv_file_rows(files: DataFrame) -> DataFrame:
     return csv_rows(files.where(is_csv()).select(*FILE_COLUMNS, "content"))
 
 
-def workbook_file_rows(files: DataFrame) -> DataFrame:
+def workbook_file_rows(files: DataFrame, with_dates: bool = False) -> DataFrame:
     """The rows of all workbooks among the downloads; see `workbook_rows`."""
-    return workbook_rows(across_cores(files.where(is_workbook()).select(*FILE_COLUMNS, "content")))
+    return workbook_rows(across_cores(files.where(is_workbook()).select(*FILE_COLUMNS, "content")), with_dates)
 
 
 def file_rows(files: DataFrame) -> DataFrame:

@@ -12,29 +12,40 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmill.settings import ALL_EXCEL_DATES
-from leadmill.sources.xlsx import UnreadableWorkbook, first_sheet
+from leadmill.sources.xlsx import DateCell, UnreadableWorkbook, first_sheet
 from leadmill.storage.named_files import AccountFolders
 
 # Results leave a task in batches of about this many sheet rows, however large or small the workbooks are.
 ROWS_PER_BATCH = 5_000
 
 _CELLS = pa.list_(pa.string())
+_DATES = pa.list_(pa.struct({"form": pa.string(), "moment": pa.string()}))
+_SAVED_FILE = pa.struct({"account_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
+_SIZE = {"fault": pa.string(), "data_rows": pa.int64()}
 _CHUNK = pa.schema(
-    {"fault": pa.string(), "data_rows": pa.int64(), "header": _CELLS, "first_no": pa.int32(), "rows": pa.list_(_CELLS)}
+    _SIZE | {"header": _CELLS, "first_no": pa.int32(), "rows": pa.list_(_CELLS), "dates": pa.list_(_DATES)}
 )
-_CONVERSION = pa.schema({"fault": pa.string(), "data_rows": pa.int64(), "filled_cells": pa.int64(), "csv": pa.binary()})
-_SAVED_FILE = pa.struct({"account_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
-_SAVED = pa.schema({"fault": pa.string(), "data_rows": pa.int64(), "saved": pa.list_(_SAVED_FILE)})
+_CONVERSION = pa.schema(_SIZE | {"filled_cells": pa.int64(), "csv": pa.binary()})
+_SAVED = pa.schema(_SIZE | {"saved": pa.list_(_SAVED_FILE)})
 
 
-def workbook_rows(files: DataFrame) -> DataFrame:
+def workbook_rows(files: DataFrame, with_dates: bool = False) -> DataFrame:
     """Replace `content` by `fault`, `header`, `row_no` and `cells`, with one row per data row of the first sheet.
 
-    A workbook that is unreadable or has no data rows gives one row with a null `row_no`.
+    A workbook that is unreadable or has no data rows gives one row with a null `row_no`. On request, `dates` has
+    the `form` and `moment` of each cell that is a number in a date format, and null for every other.
     """
     kept = [name for name in files.columns if name != "content"]
-    rows = _map_sheets(files, _chunks, _CHUNK).select("*", F.posexplode_outer("rows").alias("place", "cells"))
-    return rows.select(*kept, "fault", "header", (F.col("first_no") + F.col("place")).alias("row_no"), "cells")
+    chunks = _map_sheets(files, partial(_chunks, with_dates), _CHUNK)
+    lines = F.arrays_zip("rows", "dates") if with_dates else F.col("rows")
+    rows = chunks.select("*", F.posexplode_outer(lines).alias("place", "line"))
+    contents = ["line.rows AS cells", "line.dates"] if with_dates else ["line AS cells"]
+    return rows.selectExpr(*kept, "fault", "header", "first_no + place AS row_no", *contents)
+
+
+def measure_workbooks(files: DataFrame) -> DataFrame:
+    """Replace `content` by `fault` and `data_rows`."""
+    return _map_sheets(files, lambda sheet, file: [{"data_rows": len(sheet) - 1}], pa.schema(_SIZE))
 
 
 def convert_workbooks(files: DataFrame) -> DataFrame:
@@ -62,10 +73,15 @@ def save_workbooks(files: DataFrame, folder_uri: str) -> DataFrame:
     return _map_sheets(files, save, _SAVED).drop("targets")
 
 
-def _chunks(sheet: list[list[str]], file: pa.RecordBatch) -> Iterator[dict]:
+def _chunks(with_dates: bool, sheet: list[list[str]], file: pa.RecordBatch) -> Iterator[dict]:
     for first_no in range(1, max(len(sheet), 2), ROWS_PER_BATCH):
         rows = sheet[first_no : first_no + ROWS_PER_BATCH]
-        yield {"data_rows": len(rows), "header": sheet[0], "first_no": first_no, "rows": rows}
+        dates = [list(map(_date_of, row)) for row in rows] if with_dates else None
+        yield {"data_rows": len(rows), "header": sheet[0], "first_no": first_no, "rows": rows, "dates": dates}
+
+
+def _date_of(cell: str) -> tuple[str, str] | None:
+    return (cell.form, cell.moment) if isinstance(cell, DateCell) else None
 
 
 def _conversion(sheet: list[list[str]], file: pa.RecordBatch) -> Iterator[dict]:

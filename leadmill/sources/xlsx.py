@@ -4,16 +4,18 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from xml.etree import ElementTree
 
 # The built-in number formats that show a date or time, and the day that such numbers count from.
 DATE_FORMATS = range(14, 23)
 DAY_ZERO = datetime(1899, 12, 30)
 DAY_ZERO_OF_1904 = datetime(1904, 1, 1)
-# What a custom format shows literally or uses as a modifier: quoted text, escapes, padding and brackets.
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+# What a custom format shows literally or uses as a modifier: quoted text, escapes and brackets.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"?|\\.|\[[^\]]*\]?', re.DOTALL)
 # The size of a sheet's grid.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
@@ -22,6 +24,16 @@ class UnreadableWorkbook(ValueError):
     """The bytes are no whole workbook. The message is a short reason."""
 
 
+class DateCell(str):
+    """The text of a number in a date format. Its `form` is 'builtin' or 'custom', and `moment` its true time."""
+
+    form: str
+    moment: str
+
+
+DateReaders = dict[str, Callable[[str], DateCell]]
+
+
 def first_sheet(content: bytes | None, all_dates: bool = False) -> list[list[str]]:
     """The rows from the header, which is always there, to the last row with a value. Rows may differ in length.
 
@@ -49,17 +61,24 @@ def first_sheet(content: bytes | None, all_dates: bool = False) -> list[list[str
         raise UnreadableWorkbook("no_whole_zip_archive") from error
 
 
-def _date_styles(styles: ElementTree.Element, book: ElementTree.Element, all_dates: bool) -> dict[str, datetime]:
-    """The numbers of the cell styles that show a date, each with the day that its numbers count from."""
-    formats, day_zero = set(DATE_FORMATS), DAY_ZERO
-    if all_dates:
-        for custom in styles.findall("{*}numFmts/{*}numFmt"):
-            if re.search("[dy]|mmm|h", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")), re.IGNORECASE):
-                formats.add(int(custom.attrib["numFmtId"]))
-        if any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr")):
-            day_zero = DAY_ZERO_OF_1904
-    cell_styles = enumerate(styles.findall("{*}cellXfs/{*}xf"))
-    return {str(number): day_zero for number, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
+def _date_styles(styles: ElementTree.Element, book: ElementTree.Element, all_dates: bool) -> DateReaders:
+    """The numbers of the cell styles that show a date or time, each with the way to read its cells."""
+    forms = {
+        custom.get("numFmtId"): "custom"
+        for custom in styles.findall("{*}numFmts/{*}numFmt")
+        if re.match("[^;]*[dmyhsDMYHS]", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")))
+    } | dict.fromkeys(map(str, DATE_FORMATS), "builtin")
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
+
+    def read(form: str, days: str) -> DateCell:
+        usual = _date_text(days, DAY_ZERO)
+        moment = _date_text(days, DAY_ZERO_OF_1904) if from_1904 else usual
+        cell = DateCell(moment if all_dates else usual if form == "builtin" else days)
+        cell.form, cell.moment = form, moment
+        return cell
+
+    formats = [str(int(style.get("numFmtId", 0))) for style in styles.findall("{*}cellXfs/{*}xf")]
+    return {str(style): partial(read, forms[number]) for style, number in enumerate(formats) if number in forms}
 
 
 def _xml(archive: zipfile.ZipFile, part: str) -> ElementTree.Element:
@@ -76,7 +95,7 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _rows(sheet_xml, strings: list[str], date_styles: dict[str, datetime]) -> list[list[str]]:
+def _rows(sheet_xml, strings: list[str], date_styles: DateReaders) -> list[list[str]]:
     filled, row_no = {}, 0
     for _, row in ElementTree.iterparse(sheet_xml):
         if not row.tag.endswith("}row"):
@@ -102,7 +121,7 @@ def _column_number(cell_name: str) -> int:
     return number
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str], date_styles: dict[str, datetime]) -> str:
+def _cell_text(cell: ElementTree.Element, strings: list[str], date_styles: DateReaders) -> str:
     for child in cell:
         if child.tag.endswith("}is"):
             return _string(child)
@@ -112,8 +131,8 @@ def _cell_text(cell: ElementTree.Element, strings: list[str], date_styles: dict[
                 if int(child.text) < 0:
                     raise IndexError("negative index of a shared string")
                 return strings[int(child.text)]
-            day_zero = date_styles.get(cell.get("s", "0"))
-            return _date_text(child.text, day_zero) if kind == "n" and day_zero else child.text
+            read_date = date_styles.get(cell.get("s", "0"))
+            return read_date(child.text) if kind == "n" and read_date else child.text
     return ""
 
 

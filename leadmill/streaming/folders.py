@@ -3,20 +3,26 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
-from leadmill.fields import LEAD_KEY, SOURCED_FIELDS
-from leadmill.operators.picking import first_per_key
+from leadmill.fields import CONTACT_PROPERTIES, LEAD_KEY, SOURCED_FIELDS
+from leadmill.functions.text import cleaned
+from leadmill.functions.times import moment
+from leadmill.operators.joins import narrow_to, unseen
+from leadmill.operators.picking import first_per_key, last_per_key
+from leadmill.operators.projection import select_as
+from leadmill.plans.crm.contacts import applied_properties, contacts_after, next_contact_id, overlay, with_new_ids
 from leadmill.plans.exports.files import unreadable_files
 from leadmill.plans.master.append import append_to_master, new_master_rows, next_lead_id
 from leadmill.plans.master.dedup import FILE_ORDER
-from leadmill.settings import DEFAULT_RUN_TIME
+from leadmill.settings import DEFAULT_LIST_ID, DEFAULT_RUN_TIME, require
 from leadmill.sources.export_files import FILE_COLUMNS, file_rows
 from leadmill.sources.export_rows import lead_fields
 from leadmill.sources.streams import stream_table
 from leadmill.sources.tables import working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written
+from leadmill.storage.scratch import Written, stage, stage_counted
 from leadmill.streaming.batches import DEFAULT_FILES_PER_BATCH, run_stream
 
 
@@ -36,20 +42,87 @@ def stream_folder_ingest(
     """
 
     def ingest(output: OutputFolder, batch: Written) -> None:
-        master = working_copy(output, input_dir, "master_leads", required=False)
-        leads = batch.rows.where("fault IS NULL").select(*SOURCED_FIELDS, "file_id", "row_no")
-        firsts = first_per_key(leads, LEAD_KEY, FILE_ORDER)
-        additions, first_id = together(
-            spark, lambda: new_master_rows(firsts, master, FILE_ORDER, run_time), lambda: next_lead_id(output)
-        )
-        together(
-            spark,
-            lambda: append_to_master(output, additions, first_id),
-            lambda: output.append("ingested_leads", additions.select(*SOURCED_FIELDS, "file_id")),
-            lambda: output.append("unreadable_files", unreadable_files(batch.rows)),
-        )
+        _ingest(output, input_dir, batch.rows, run_time)
 
     files = stream_table(spark, input_dir, "export_files", files_per_batch)
-    parsed = lead_fields(file_rows(files.rows), SOURCED_FIELDS, kept=(*FILE_COLUMNS, "row_no", "fault"))
-    leads_and_faults = parsed.where("email <> '' OR fault IS NOT NULL")
-    return run_stream("folder_ingest", files, leads_and_faults, output_dir, ingest).read("ingested_leads")
+    return run_stream("folder_ingest", files, _leads_and_faults(files.rows), output_dir, ingest).read("ingested_leads")
+
+
+def stream_downloads_to_crm(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    list_id: str = DEFAULT_LIST_ID,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+) -> DataFrame:
+    """Take in new files as `stream_folder_ingest` does, and upsert and enrol the contact of every email that gains.
+
+    A contact follows from all of its master rows as in `sync_master_to_crm`. Each batch commits the working copies
+    `master_leads`, `crm_contacts` and `list_members` together. Returns one row per such email: its properties now,
+    and its `action`, `contact_id` and `newly_listed` as compared with the CRM before the stream.
+    """
+    require(list_id=list_id)
+
+    def carry_through(output: OutputFolder, batch: Written) -> None:
+        additions = _ingest(output, input_dir, batch.rows, run_time)
+        gains = stage_counted(additions.groupBy(F.col("email").alias("gainer")).agg(F.count("*").alias("new_leads")))
+        output.append("contact_syncs", _sync_contacts(output, input_dir, gains, list_id, run_time))
+
+    files = stream_table(spark, input_dir, "export_files", files_per_batch)
+    output = run_stream("downloads_to_crm", files, _leads_and_faults(files.rows), output_dir, carry_through)
+    # An email has more leads at each of its syncs, so their number gives the order.
+    at_first = F.min_by(F.struct("action", "contact_id", "newly_listed"), "leads")
+    latest = last_per_key(output.read("contact_syncs"), ["email"], ["leads"], first=at_first, gained=F.sum("new_leads"))
+    return latest.selectExpr(
+        "email", "first.action", "first.contact_id", "gained AS new_leads", "first.newly_listed", *CONTACT_PROPERTIES
+    )
+
+
+def _leads_and_faults(files: DataFrame) -> DataFrame:
+    parsed = lead_fields(file_rows(files), SOURCED_FIELDS, kept=(*FILE_COLUMNS, "row_no", "fault"))
+    return parsed.where("email <> '' OR fault IS NOT NULL")
+
+
+def _ingest(output: OutputFolder, input_dir: str, batch: DataFrame, run_time: datetime) -> DataFrame:
+    """Append a batch's unseen leads to the master, and return them."""
+    master = working_copy(output, input_dir, "master_leads", required=False)
+    leads = batch.where("fault IS NULL").select(*SOURCED_FIELDS, "file_id", "row_no")
+    firsts = first_per_key(leads, LEAD_KEY, FILE_ORDER)
+    additions, first_id = together(
+        output.spark, lambda: new_master_rows(firsts, master, FILE_ORDER, run_time), lambda: next_lead_id(output)
+    )
+    together(
+        output.spark,
+        lambda: append_to_master(output, additions, first_id),
+        lambda: output.append("ingested_leads", additions.select(*SOURCED_FIELDS, "file_id")),
+        lambda: output.append("unreadable_files", unreadable_files(batch)),
+    )
+    return additions
+
+
+def _sync_contacts(output: OutputFolder, input_dir: str, gains: Written, list_id: str, run_time: datetime) -> DataFrame:
+    """Write the contacts and list members of the emails that have gained leads, and of no others."""
+    contacts = working_copy(output, input_dir, "crm_contacts")
+    members = working_copy(output, input_dir, "list_members", required=False).where(F.col("list_id") == list_id)
+    leads = narrow_to(output.read("master_leads").withColumn("gainer", cleaned("email")), gains, ["gainer"])
+    concerned = narrow_to(contacts.withColumn("gainer", F.col("email")), gains, ["gainer"]).drop("gainer")
+    changes = applied_properties(leads).join(gains.rows.withColumnRenamed("gainer", "email"), "email")
+    synced, first_id = together(
+        output.spark, lambda: stage(overlay(changes, concerned, CONTACT_PROPERTIES)), lambda: next_contact_id(output)
+    )
+    saved = stage_counted(with_new_ids(synced, first_id))
+    unlisted = unseen(saved, members, ["contact_id"])
+    entries = select_as(unlisted, F.lit(list_id).alias("list_id"), "contact_id", added_at=moment(run_time))
+    _, listed = together(
+        output.spark,
+        lambda: output.upsert("crm_contacts", contacts_after(concerned, saved.rows, run_time, "right"), ["contact_id"]),
+        lambda: output.append("list_members", entries),
+    )
+    return select_as(
+        saved.rows.join(listed.rows, "contact_id", "left"),
+        *synced.drop("contact_id").columns,
+        contact_id=F.when(F.col("action") == "updated", F.col("contact_id")),
+        newly_listed=F.isnotnull("list_id"),
+    )

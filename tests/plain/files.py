@@ -103,7 +103,21 @@ def daily_lead_run(folder: str) -> list[tuple]:
     replaced = {(file["account_id"], file["file_name"]) for file in converted}
     others = [file for file in files_ending(folder, ".csv") if (file["account_id"], file["file_name"]) not in replaced]
     master = list(firsts(stored_rows(folder) + incoming_leads(converted + others), key_of).values())
+    return _synced(folder, master)
 
+
+def stream_downloads_to_crm(folder: str) -> list[tuple]:
+    incoming = incoming_leads(files_ending(folder, ".csv") + files_ending(folder, ".xlsx"))
+    appended = [lead for lead in firsts(stored_rows(folder) + incoming, key_of).values() if "file_id" in lead]
+    listed = {member["contact_id"] for member in read_rows(folder, "list_members") if member["list_id"] == "101"}
+    return [
+        (email, action, contact_id, new_leads, contact_id not in listed, *properties)
+        for email, action, contact_id, _, new_leads, *properties in _synced(folder, stored_rows(folder) + appended)
+        if new_leads
+    ]
+
+
+def _synced(folder: str, master: list[dict]) -> list[tuple]:
     contacts = sorted(read_rows(folder, "crm_contacts"), key=lambda contact: contact["contact_id"])
     crm = firsts(contacts, lambda contact: contact["email"])
     leads, new_leads = Counter(), Counter()

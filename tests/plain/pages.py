@@ -246,6 +246,17 @@ def scrape_and_download(folder: str) -> list[tuple]:
     return rows
 
 
+def download_summary(folder: str) -> list[tuple]:
+    sizes = defaultdict(list)
+    for route, downloads in (("keyed", keyed_download), ("scraped", scrape_and_download)):
+        for _, lead_type, *_, data_rows in downloads(folder):
+            sizes[route, lead_type].append(data_rows)
+    return [
+        (*group, len(rows), len(rows) - rows.count(None), rows.count(None), sum(filter(None, rows)))
+        for group, rows in sizes.items()
+    ]
+
+
 def keyed_download(folder: str) -> list[tuple]:
     responses, rows = _responses(folder), []
     for key in read_rows(folder, "lead_keys"):

@@ -12,7 +12,7 @@ from leadmill.settings import BROADCAST_KEYS
 from leadmill.storage.output_folder import ChangedInput, OutputFolder
 from leadmill.streaming.batches import STATE_DEFAULTS
 from leadmill.streaming.crm import stream_crm_upsert, stream_rate_limit_episodes
-from leadmill.streaming.folders import stream_folder_ingest
+from leadmill.streaming.folders import stream_downloads_to_crm, stream_folder_ingest
 from leadmill.streaming.leads import stream_daily_source_counts, stream_fresh_leads, stream_redelivery_dedup
 from tests.plain.files import files_ending
 from tests.support.files import csv_file, workbook
@@ -79,6 +79,17 @@ def test_contacts_are_upserted_once_and_never_deleted(spark, awkward, in_pieces,
     assert contacts.select("contact_id").distinct().count() == len(expected)
 
 
+def test_downloads_reach_contacts_and_the_list_once(spark, awkward, in_pieces, out):
+    streamed = in_pieces(stream_downloads_to_crm, "export_files")
+    in_one_batch = stream_downloads_to_crm(spark, awkward)
+    assert_same_rows(streamed.drop(*CONTACT_PROPERTIES), in_one_batch.drop(*CONTACT_PROPERTIES))
+    output, described = OutputFolder(spark, out), ("email", *CONTACT_PROPERTIES)
+    assert set(tuples(streamed.select(*described))) <= set(tuples(output.read("crm_contacts").select(*described)))
+    for table, key, is_new in (("crm_contacts", 1, "action = 'created'"), ("list_members", 2, "newly_listed")):
+        keys = [row[:key] for row in tuples(output.read(table))]
+        assert len(set(keys)) == len(keys) == len(read_rows(awkward, table)) + streamed.where(is_new).count()
+
+
 def test_a_download_folder_is_watched_across_restarts(spark, tmp_path, out):
     folder = tmp_path / "in put" / "downloads" / "7"
     folder.mkdir(parents=True)

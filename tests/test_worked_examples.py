@@ -1,51 +1,103 @@
 """Jobs on rows written by hand, with the results that a reader would work out. All people are made up."""
 
 import json
+from datetime import datetime
 
 from leadmill.plans.crm.sheet_sync import sheet_delivery_outbox
-from leadmill.plans.portal.sign_ins import visit_signin_outcomes
+from leadmill.plans.exports.files import workbook_lead_dates
+from leadmill.plans.master.writeback import sheet_edits_writeback
+from leadmill.plans.portal.sign_ins import visit_signin_outcome
+from leadmill.storage.output_folder import OutputFolder
+from tests.support.files import workbook_from_xml
 from tests.support.tables import assert_same_rows, dicts, write_tables
 
 
-def test_a_sheet_owes_one_request_per_new_or_changed_contact(spark, tmp_path):
-    grid = [["Email", "City"], ["new@a.example", "Bern"], [" new@a.example", "Zug"], ["new@a.example", ""], [" ", "x"]]
-    grid += [[f"{name}@a.example", "Zug"] for name in ("moved", "unflagged", "settled")]
-    stored = [("moved", "Oslo", "true"), ("unflagged", "Zug", "TRUE"), ("settled", "Zug", "true")]
+def sheet(*grid: list[str]) -> list[dict]:
+    return [{"sheet_id": 1, "row_no": number, "cells": cells} for number, cells in enumerate(grid, 1)]
+
+
+def test_a_sheet_owes_one_request_per_email(spark, tmp_path, out):
+    new = [["new@a.example", "Bern"], [" new@a.example", "Zug"], ["new@a.example", ""]]
     folder = write_tables(
         tmp_path,
-        sheet_rows=[{"sheet_id": 1, "row_no": number, "cells": cells} for number, cells in enumerate(grid, 1)],
-        crm_contacts=[
-            {"contact_id": number, "email": f"{name}@a.example", "city": city, "google_sheet_sync": flag}
-            for number, (name, city, flag) in enumerate(stored, 1)
-        ],
+        sheet_rows=sheet(["Email", "City"], *new, [" ", "x"], ["", "y"], ["old@a.example"]),
+        crm_contacts=[{"contact_id": 1, "email": "old@a.example", "city": "Oslo"}],
+    )
+    outbox = sheet_delivery_outbox(spark, folder, out)
+    assert_same_rows(
+        outbox.select("action", "contact_id", "records", "city"), [("create", None, 3, "Zug"), ("update", 1, 1, None)]
+    )
+    (update,) = dicts(outbox.where("action = 'update'"))
+    marks = {"google_sheet_sync": "true", "google_sheet_sync_date": "2026-01-01T09:00:00"}
+    assert json.loads(update["payload"]) == {"properties": {"email": "old@a.example", **marks}}
+    output = OutputFolder(spark, out)
+    assert output.reports == {"sheet_outbox": {"creates": 1, "updates": 1, "errors": 1}}
+    assert set(output.tables) == {"sheet_outbox", "sheet_errors"}
+
+
+def test_hand_edits_change_only_their_fields_of_the_master(spark, tmp_path, out):
+    ann = {"email": "ann@a.example", "resource": "P1", "name": " Ann ", "city": "Bern"}
+    grid = sheet(
+        ["email", "resource", "name", "city", "source_type"],
+        *[["ann@a.example", "P1", "Ann", city] for city in ("Oslo", "Zug", "Bern", "")],
+        ["bo@a.example", "P2", "Bo", "", "Other"],
+        ["bo@a.example", "P2"],
+        ["cy@a.example", "", "Cy"],
+    )
+    folder = write_tables(tmp_path, sheet_rows=grid, master_leads=[ann | {"lead_id": 4}, ann | {"lead_id": 9}])
+    changed = sheet_edits_writeback(spark, folder, out).select("action", "records", "name", "city", "disputed")
+    assert_same_rows(changed, [("updated", 2, "Ann", "Zug", True), ("inserted", 2, "Bo", "", False)])
+
+    output = OutputFolder(spark, out)
+    inserted = (10, "Bo", "", "Other", "2026-01-01 09:00:00")
+    assert_same_rows(
+        output.read("master_leads").select("lead_id", "name", "city", "source_type", "imported_at"),
+        [(4, " Ann ", "Zug", None, None), (9, " Ann ", "Bern", None, None), inserted],
     )
-    outbox = sheet_delivery_outbox(spark, folder)
     assert_same_rows(
-        outbox.select("contact_id", "operation", "changed"),
-        [(None, "create", "city,google_sheet_sync"), (1, "update", "city"), (2, "update", "google_sheet_sync")],
+        output.read("sheet_edits").select("row_no", "field", "old_value", "new_value"),
+        [(2, "city", "Bern", "Oslo"), (3, "city", "Bern", "Zug"), (6, "name", "", "Bo")],
     )
-    (created,) = dicts(outbox.where("operation = 'create'"))
-    assert json.loads(created["properties"]) == {
-        "email": "new@a.example",
-        "city": "Zug",
-        "google_sheet_sync": "true",
-        "google_sheet_sync_date": "2026-01-01T09:00:00",
-    }
+    assert_same_rows(output.read("unplaced_records").select("email"), [("cy@a.example",)])
+
+
+def test_lead_dates_follow_the_cells_format_and_the_workbooks_epoch(spark, tmp_path, out):
+    def text(value: str) -> str:
+        return f'<c t="inlineStr" s="2"><is><t>{value}</t></is></c>'
+
+    dates = [f'<c s="{style}"><v>1.5</v></c>' for style in range(4)] + [text("2025-03-09"), ""]
+    lines = [text("email") + text("Downloaded On"), *[text("ann@a.example") + date for date in dates], text("N/A")]
+    xml = "".join(f"<row>{line}</row>" for line in lines)
+    contents = [workbook_from_xml(xml), workbook_from_xml(xml, from_1904=True), b"junk"]
+    files = [{"file_id": number, "file_name": "a.xlsx", "content": content} for number, content in enumerate(contents)]
+    expected = [
+        (file_id, row_no, *date)
+        for file_id, moment in enumerate([None, datetime(1904, 1, 2, 12)])
+        for row_no, date in enumerate(
+            [("plain", None), ("builtin", moment), ("custom", moment), ("plain", None)]
+            + [("plain", datetime(2025, 3, 9)), ("plain", None)],
+            1,
+        )
+    ]
+    dated = workbook_lead_dates(spark, write_tables(tmp_path, export_files=files), out)
+    assert_same_rows(dated.drop("email"), expected)
+    assert_same_rows(OutputFolder(spark, out).read("unreadable_files").select("file_id"), [(2,)])
 
 
 def test_every_visit_has_the_outcome_of_its_sign_in(spark, tmp_path):
     visits = [
-        ("signed_in", [("signin", 200), ("panel", 403), ("panel", 200), ("panel", 500)]),
-        ("refused", [("signin", 200), ("panel", None), ("panel", 401)]),
-        ("panel_unavailable", [("signin", 200), ("panel", 403), ("panel", None)]),
-        ("panel_not_opened", [("signin", 200), ("signin", 503)]),
-        ("signin_unavailable", [("signin", 503)]),
-        ("signin_unavailable", [("leads", 200)]),
+        ("signed_in", 1, [("panel", 403), ("panel", 200), ("panel", 200), ("panel", 500)]),
+        ("refused", 12, [("signin", 302), ("panel", None), ("panel", 401)]),
+        ("no_answer", 22, [("signin", 200), ("panel", 403), ("panel", None)]),
+        ("no_answer", None, [("signin", 200), ("signin", 503)]),
+        ("signin_unavailable", 41, [("signin", None), ("panel", 403)]),
+        ("signin_unavailable", None, [("leads", 200)]),
     ]
     pages = [
         {"page_id": 10 * visit + number, "visit_id": visit, "page_kind": kind, "http_status": status}
-        for visit, (_, loads) in enumerate(visits)
+        for visit, (*_, loads) in enumerate(visits)
         for number, (kind, status) in enumerate(loads)
     ]
-    outcomes = visit_signin_outcomes(spark, write_tables(tmp_path, panel_pages=pages))
-    assert_same_rows(outcomes.select("visit_id", "outcome"), [(n, outcome) for n, (outcome, _) in enumerate(visits)])
+    outcomes = visit_signin_outcome(spark, write_tables(tmp_path, panel_pages=pages))
+    expected = [(visit, *verdict) for visit, (*verdict, _) in enumerate(visits)]
+    assert_same_rows(outcomes.select("visit_id", "outcome", "panel_page_id"), expected)
