@@ -40,8 +40,7 @@ def near_duplicate_groups(documents: DataFrame, scheme: PartEnum = PartEnum()) -
     classes, members = _classes_and_members(documents, scheme)
     membership = classes.selectExpr("class_id AS a", "doc_id AS b")
     known = connected_components(_links_to_centres(members, scheme).select("a", "b").union(membership))
-    placed = _with_label(_with_label(members, "node", "doc_id", known), "centre_node", "circle.centre", known)
-    undecided = _drop_loners(placed.withColumn("open", F.col("node") != F.col("centre_node")), scheme)
+    undecided = _drop_loners(_in_open_circles(members, known), scheme)
     further = connected_components(_compare_in_tiles(undecided, scheme, every_link=False))
 
     grouped = stage(_with_label(_with_label(classes, "node", "doc_id", known), "group", "node", further))
@@ -147,19 +146,27 @@ def _compare_with_centres(circles: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
+def _in_open_circles(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of the circles in which one is `open`, that is, not known to be connected to the centre.
+
+    Each gets the component that it is known to be in as its `node`. All this is worked out on the ids alone.
+    """
+    ids = members.select("circle", "doc_id", "version").distinct()
+    placed = _with_label(_with_label(ids, "node", "doc_id", known), "centre_node", "circle.centre", known)
+    roles = stage(placed.selectExpr(*ids.columns, "node", "node != centre_node AS open"))
+    circles = roles.groupBy("circle").agg((F.bool_or("open") & (F.count("*") > 1)).alias("undecided"))
+    wanted = roles.join(stage(circles.where("undecided")), "circle", "left_semi")
+    return stage(members.join(wanted, ids.columns))
+
+
 def _drop_loners(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Keep the circles with an open pair, without members too much of whose text no other member has.
+    """Drop the members too much of whose text no other member of their circle has.
 
     Documents that merely quote the same passage end here, at linear cost.
     """
-    circles = members.groupBy("circle").agg((F.bool_or("open") & (F.count("*") > 1)).alias("undecided"))
-    members = members.join(stage(circles.where("undecided")), "circle", "left_semi")
     added = members.select("circle", "version", F.explode(F.slice("differences", 1, "added")).alias("shingle"))
-    # Grouping by one struct keeps Spark from reusing a partitioning by circle, in which a large circle is one task.
-    holders = added.groupBy(F.struct("circle", "shingle").alias("held")).agg(
-        F.count("*").alias("holders"), F.min("version").alias("version")
-    )
-    private = holders.where("holders = 1").groupBy("held.circle", "version").agg(F.count("*").alias("private"))
+    holders = added.groupBy("circle", "shingle").agg(F.count("*").alias("holders"), F.min("version").alias("version"))
+    private = holders.where("holders = 1").groupBy("circle", "version").agg(F.count("*").alias("private"))
     measured = members.join(private, ["circle", "version"], "left").fillna({"private": 0})
     return stage(measured.where(100 * (F.col("size") - F.col("private")) >= scheme.min_percent * F.col("size")))
 
