@@ -2,7 +2,7 @@
 
 Each line becomes an id. Lines that occur once can be in no repeat, so they only cut the documents into sequences of
 repeated lines. In the suffix array of those, an interval of neighbours that share their first lines is one repeated
-run: its earliest member keeps the lines and all others lose them. Only ids are shuffled while runs are searched.
+run: its earliest member keeps the lines and all others lose them. The texts are shuffled once, at the very end.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.corpus import document_key, keyed_texts
 from leadmill.llm.suffix_array import SuffixArray, build_suffix_array
-from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.ordering import Running, running
 from leadmill.storage.scratch import stage, stage_counted
@@ -32,11 +31,11 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: i
     covered = F.max("last_line").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     fresh = runs.withColumn("first_line", F.greatest("first_line", covered + 1)).where("first_line <= last_line")
     lost = F.sort_array(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    losses = stage_counted(fresh.groupBy("document").agg(lost.alias("lost")), lines=F.sum(F.size("lost")))
+    losses = stage(fresh.groupBy("document").agg(lost.alias("lost")))
 
-    rows, known = documents.drop("removed_lines"), broadcast_if_few(losses.rows, losses.metrics["lines"] or 0)
-    removed = F.coalesce(known["lost"], F.array().cast("array<int>")).alias("removed_lines")
-    marked = rows.join(known, document_key() == known["document"], "left").select(rows["*"], removed)
+    rows = documents.drop("removed_lines")
+    removed = F.coalesce(losses["lost"], F.array().cast("array<int>")).alias("removed_lines")
+    marked = rows.join(losses, document_key() == losses["document"], "left").select(rows["*"], removed)
     return marked.withColumn("text", _without_lines(F.col("text"), F.col("removed_lines")))
 
 
@@ -47,8 +46,7 @@ def repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int = 50)
     """
     repeats = _sequences_of_repeats(stage(_line_hashes(keyed_texts(documents))), min_lines, min_chars)
     array = build_suffix_array(repeats)
-    intervals = stage_counted(_lcp_intervals(array, min_lines))
-    members = array.suffixes.join(broadcast_if_few(intervals.rows, intervals.count), "rank")
+    members = array.suffixes.join(stage(_lcp_intervals(array, min_lines)), "rank")
     copies = members.where(_place() != F.col("original")).select(
         "sequence", F.col("line").alias("first_line"), F.expr("position + run_lines - 1 AS position"), "original"
     )
@@ -82,7 +80,7 @@ def _sequences_of_repeats(lines: DataFrame, min_lines: int, min_chars: int) -> D
     repeated = lines.dropna(subset="hash").groupBy(*content).count().where(F.col("count") > 1)
     group = F.pmod("hash", F.lit(1 << _ID_GROUP_BITS))
     taken = F.sum("count").over(Window.partitionBy(group).orderBy(*content)) - F.col("count")
-    ids = stage_counted(repeated.select(*content, (F.shiftleft(group, _ID_PLACE_BITS) + taken).alias("symbol")))
+    ids = stage(repeated.select(*content, (F.shiftleft(group, _ID_PLACE_BITS) + taken).alias("symbol")))
 
     in_document = Window.partitionBy("document").orderBy("position")
     stretch = F.col("position") - F.row_number().over(in_document)
@@ -90,7 +88,7 @@ def _sequences_of_repeats(lines: DataFrame, min_lines: int, min_chars: int) -> D
         F.when(F.sum("chars").over(in_document.rowsBetween(0, count - 1)) >= min_chars, count)
         for count in range(1, min_lines)
     ]
-    return lines.join(broadcast_if_few(ids.rows, ids.count), content).select(
+    return lines.join(ids, content).select(
         F.struct("document", stretch.alias("stretch")).alias("sequence"),
         "position",
         "symbol",

@@ -3,7 +3,8 @@
 A suffix's rank is the place of the first suffix that agrees with it so far. Each step doubles the number of symbols
 that the ranks stand for, by pairing a suffix's rank with the one that many symbols further on. Since a rank is a
 place, a group that splits only renumbers itself and nothing is ever sorted as a whole. A sequence drops out as soon
-as the ranks reach past its end, so the late steps work only on the few long ones.
+as the ranks reach past its end, so the late steps work only on the few long ones. All joins are between
+plain tables, so adaptive execution splits the partition of a very common symbol.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.ordering import Running, running
-from leadmill.storage.scratch import Written, stage, stage_counted
+from leadmill.storage.scratch import stage, stage_counted
 
 # The rank of the empty suffix beyond the end of a sequence.
 _END = -1
@@ -49,9 +49,9 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
         # Once a step splits no group, no later step can.
         if not names.metrics["splits"]:
             break
-        levels.append(names)
+        levels.append(names.rows)
         width, largest_group = 1 << len(levels), names.metrics["largest"]
-        new_ranks = broadcast_if_few(names.rows.select("rank", "next", "name"), names.count)
+        new_ranks = names.rows.select("rank", "next", "name")
         renamed = ranked.join(new_ranks, ["rank", "next"]).drop("rank").withColumnRenamed("name", "rank")
         staged = stage(renamed.withColumn("next", F.lead("rank", width, _END).over(in_order)))
         finished.append(staged.where(F.col("span") < width))
@@ -76,7 +76,7 @@ def _name_pairs(paired: DataFrame, largest_group: int) -> DataFrame:
     return placed.selectExpr("rank", "next", "previous", "suffixes", "rank + coalesce(before, 0) AS name")
 
 
-def _common_prefixes(levels: list[Written]) -> DataFrame:
+def _common_prefixes(levels: list[DataFrame]) -> DataFrame:
     """Neighbours that parted in the step of width w share w symbols, and fewer than w more.
 
     The rest is found by halving: look up the two halves of the differing names that follow, and go on with the
@@ -84,13 +84,13 @@ def _common_prefixes(levels: list[Written]) -> DataFrame:
     """
     neighbours = None
     for level, names in reversed(list(enumerate(levels))):
-        parted = names.rows.dropna(subset="previous").selectExpr(
+        parted = names.dropna(subset="previous").selectExpr(
             "name AS rank", f"{1 << level} AS lcp", "previous AS lower", "next AS upper"
         )
         if neighbours is not None:
             for side in ("lower", "upper"):
-                halves = names.rows.select("name", "rank", "next").toDF(side, f"{side}_first", f"{side}_second")
-                neighbours = neighbours.join(broadcast_if_few(halves, names.count), side, "left")
+                halves = names.select("name", "rank", "next").toDF(side, f"{side}_first", f"{side}_second")
+                neighbours = neighbours.join(halves, side, "left")
             narrowed = neighbours.withColumn("agree", F.col("lower_first") == F.col("upper_first")).selectExpr(
                 "rank",
                 f"lcp + if(agree, {1 << level}, 0) AS lcp",
