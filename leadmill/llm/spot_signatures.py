@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.operators.components import connected_components
+from leadmill.operators.picking import first_per_key
 from leadmill.operators.projection import let
 from leadmill.storage.scratch import stage
 
@@ -19,6 +21,8 @@ ANCHORS = (
     *"le la les un une des du est sont et de que dans pour".split(),
     *"el los las una del es son y en por con para se".split(),
 )
+# The key of an inverted list: the sets of one length partition that have one signature.
+_LIST = ["spot", "partition"]
 
 
 def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = 2, distance: int = 1) -> Column:
@@ -64,53 +68,107 @@ def with_fingerprints(documents: DataFrame, column: str = "text", prefix: str =
     return signed.withColumn(f"{prefix}fingerprint", fingerprint_digest(F.col(f"{prefix}signatures")))
 
 
+def fingerprint_groups(documents: DataFrame, min_percent: int = 75) -> DataFrame:
+    """Return `(doc_id, fingerprint, class_id, component_id)` per row; the last is the lowest id that links reach.
+
+    The links are those of `match_fingerprints`, but a large group of near copies is not spelt out in pairs. Each set
+    is first compared with one leader per inverted list. After that, only the members of a list that stand outside its
+    largest group are compared with the others, so no connection is lost. Null texts and those without words form one
+    class, rows that share an id are one node with the links of all, and rows without an id are left out.
+    """
+    membership, classes = _classes(documents)
+    probes, index = _inverted_lists(classes, min_percent)
+    leaders = stage(first_per_key(index, _LIST, ["fingerprint"]))
+    to_leaders = _links(_meetings(probes, leaders), classes, min_percent)
+    known = connected_components(to_leaders.select("a", "b").union(membership.select("class_id", "doc_id")))
+
+    further = _links(_open_meetings(probes, index, known), classes, min_percent)
+    components = connected_components(further.select("a", "b").union(known))
+    lowest = stage(components.groupBy("component").agg(F.min("node").alias("lowest")))
+    labels = components.join(lowest, "component").selectExpr("node AS doc_id", "lowest")
+    labelled = membership.join(labels, "doc_id", "left")
+    return labelled.select(*membership.columns, F.coalesce("lowest", "doc_id").alias("component_id"))
+
+
 def match_fingerprints(documents: DataFrame, min_percent: int = 75) -> tuple[DataFrame, DataFrame]:
     """The membership `(doc_id, fingerprint, class_id)`, and all links `(a, b, likeness)` between classes, a < b.
 
     Equal fingerprints form a class, named by its lowest id, and are compared once. Sets are partitioned by length
     and meet only within a partition or the next, under their rarest signatures. A pair is pruned as soon as the
     signatures that are left cannot reach the threshold; no link is lost. Texts without words are linked to no other
-    class, and rows without an id are left out.
+    class, and rows without an id are left out. Where only the groups matter, `fingerprint_groups` is far cheaper.
     """
+    membership, classes = _classes(documents)
+    meetings = _meetings(*_inverted_lists(classes, min_percent))
+    return membership, _links(meetings.where(_probe_is_longer()), classes, min_percent)
+
+
+def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The membership, and one row `(fingerprint, signatures, class_id)` per distinct set."""
     rows = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     signed = stage(with_fingerprints(rows).drop("text"))
     classes = stage(signed.groupBy("fingerprint", "signatures").agg(F.min("doc_id").alias("class_id")))
-    membership = signed.drop("signatures").join(classes.drop("signatures"), "fingerprint")
+    return signed.join(classes, "fingerprint").select("doc_id", "fingerprint", "class_id"), classes
 
-    candidates = _candidates(stage(_rarest_signatures(classes, min_percent)), min_percent)
-    for side in "ab":
-        candidates = candidates.join(classes.toDF(f"{side}_fingerprint", f"{side}_set", side), f"{side}_fingerprint")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    similar = candidates.where((100 + min_percent) * shared >= min_percent * (F.size("a_set") + F.size("b_set")))
-    links = similar.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+def _inverted_lists(classes: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The probes and the index: a set looks for shorter ones in its own length partition and in the one below."""
+    rarest = stage(_rarest_signatures(classes, min_percent))
+    partition = F.floor(F.log(101 / min_percent, F.col("length")))
+    can_be_shorter = (100 + min_percent) * F.col("left") >= 2 * min_percent * F.col("length")
     return (
-        membership.select("doc_id", "fingerprint", "class_id"),
-        links.agg(F.max(likeness(F.col("a_set"), F.col("b_set"))).alias("likeness")),
+        rarest.withColumn("partition", F.explode(F.array(partition - 1, partition))),
+        rarest.where(can_be_shorter).withColumn("partition", partition),
     )
 
 
 def _rarest_signatures(classes: DataFrame, min_percent: int) -> DataFrame:
     """Each set's signatures in order of rarity, for as long as those `left` could still make it similar to another."""
-    postings = classes.selectExpr("fingerprint", "size(signatures) AS length", "explode(signatures) AS spot")
+    postings = classes.withColumns({"length": F.size("signatures"), "spot": F.explode("signatures")}).drop("signatures")
     frequencies = stage(postings.groupBy("spot").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "spot")
     ranked = postings.join(frequencies, "spot").withColumn("left", F.row_number().over(commonest_first))
     return ranked.where(100 * F.col("left") >= min_percent * F.col("length")).drop("count")
 
 
-def _candidates(rarest: DataFrame, min_percent: int) -> DataFrame:
-    """The longer set of a pair looks for the shorter one in its own length partition and in the one below."""
-    partition = F.floor(F.log(101 / min_percent, F.col("length")))
-    longer = rarest.withColumn("partition", F.explode(F.array(partition - 1, partition))).alias("longer")
-    can_be_shorter = (100 + min_percent) * F.col("left") >= 2 * min_percent * F.col("length")
-    shorter = rarest.where(can_be_shorter).withColumn("partition", partition).alias("shorter")
-    return (
-        longer.join(shorter, ["spot", "partition"])
-        .where("(shorter.length, shorter.fingerprint) < (longer.length, longer.fingerprint)")
-        .where(
-            f"{100 + min_percent} * least(shorter.left, longer.left)"
-            f" >= {min_percent} * (shorter.length + longer.length)"
-        )
-        .selectExpr("shorter.fingerprint AS a_fingerprint", "longer.fingerprint AS b_fingerprint")
-        .distinct()
-    )
+def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Rows of two structs, `probe` and `entry`, for the postings of both sides that are in the same list."""
+    probing = probes.select(*_LIST, F.struct(*probes.drop(*_LIST).columns).alias("probe"))
+    entries = index.select(*_LIST, F.struct(*index.drop(*_LIST).columns).alias("entry"))
+    return probing.join(entries, _LIST).select("probe", "entry")
+
+
+def _probe_is_longer() -> Column:
+    return F.expr("(entry.length, entry.fingerprint) < (probe.length, probe.fingerprint)")
+
+
+def _open_meetings(probes: DataFrame, index: DataFrame, known: DataFrame) -> DataFrame:
+    """The meetings of sets not yet known to be connected. A list's largest group is never joined with itself."""
+
+    def with_group(postings: DataFrame) -> DataFrame:
+        joined = postings.join(known.toDF("class_id", "group"), "class_id", "left")
+        return joined.withColumn("group", F.coalesce("group", "class_id"))
+
+    sizes = with_group(index).groupBy(*_LIST, "group").count()
+    largest = stage(sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
+    probes, index = (stage(with_group(side).join(largest, _LIST)) for side in (probes, index))
+    is_outside = F.col("group") != F.col("largest")
+    from_outside = _meetings(probes.where(is_outside), index)
+    from_inside = _meetings(probes.where(~is_outside), index.where(is_outside))
+    return from_outside.union(from_inside).where("probe.group != entry.group").where(_probe_is_longer())
+
+
+def _links(meetings: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
+    """Prune the meetings whose remaining signatures cannot reach the threshold, and compare the others' sets."""
+
+    def is_enough(shared: Column, size_sum: Column) -> Column:
+        return (100 + min_percent) * shared >= min_percent * size_sum
+
+    promising = meetings.where(is_enough(F.least("probe.left", "entry.left"), F.expr("probe.length + entry.length")))
+    pairs = stage(promising.selectExpr("entry.fingerprint AS a_key", "probe.fingerprint AS b_key").distinct())
+    for side in "ab":
+        pairs = pairs.join(classes.toDF(f"{side}_key", f"{side}_set", side), f"{side}_key")
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    similar = pairs.where("a != b").where(is_enough(shared, F.size("a_set") + F.size("b_set")))
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return similar.groupBy(*ends).agg(F.max(likeness(F.col("a_set"), F.col("b_set"))).alias("likeness"))

@@ -5,7 +5,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.llm.spot_signatures import likeness, match_fingerprints, spot_signatures, with_fingerprints
+from leadmill.llm import spot_signatures as matching
+from leadmill.llm.spot_signatures import (
+    fingerprint_groups,
+    likeness,
+    match_fingerprints,
+    spot_signatures,
+    with_fingerprints,
+)
 from tests.llm import plain
 from tests.llm.samples import edited, prose, table
 from tests.support.tables import assert_same_rows, tuples
@@ -48,5 +55,41 @@ def test_matching_finds_exactly_the_similar_classes(spark):
     assert_same_rows(links, [(*pair, similarity) for pair, similarity in expected.items()])
 
 
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """The number of rows of each join on the inverted lists, before any pruning."""
+    counts, meet = [], matching._meetings
+
+    def counted(probes, index):
+        counts.append(meet(probes, index).count())
+        return meet(probes, index)
+
+    monkeypatch.setattr(matching, "_meetings", counted)
+    return counts
+
+
+def test_groups_are_those_of_all_pairs_also_with_odd_rows(spark, meetings):
+    random = Random(4)
+    originals, chain = [prose(random, words) for words in (12, 30, 45, 70, 100)], prose(random, 260).split()
+    texts = [*ODD_TEXTS, *[edited(random, text, edits % 7) for text in originals for edits in range(40)]]
+    texts += [" ".join(chain[start : start + 120]) for start in range(0, 140, 7)]
+    sets = dict(enumerate(map(plain.spots, texts)))
+    equal = [(a, b) for a in sets for b in sets if sets[a] == sets[b]]
+    lowest = plain.lowest_reachable(sets, [*plain.similar(sets), *equal])
+    odd = [(None, texts[9]), (9, texts[9]), (900, "p q"), (901, "r s"), (902, "p q"), (902, "r s")]
+    expected = [*lowest.items(), (9, lowest[9]), *[(doc, 900) for doc in (900, 901, 902, 902)]]
+    groups = fingerprint_groups(table(spark, [*enumerate(texts), *odd]))
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+    assert all(meetings)
+
+
+def test_a_large_group_of_near_copies_is_not_spelt_out_in_pairs(spark, meetings):
+    copies, original = 5_000, prose(Random(5), 100)
+    groups = fingerprint_groups(table(spark, [(doc, f"the copy n{doc} {original}") for doc in range(copies)]))
+    assert_same_rows(groups.select("class_id", "component_id"), [(doc, 0) for doc in range(copies)])
+    assert sum(meetings) < 20 * copies
+
+
 def test_an_empty_table_has_no_matches(spark):
-    assert all(rows.isEmpty() for rows in match_fingerprints(table(spark, [])))
+    nothing = table(spark, [])
+    assert all(rows.isEmpty() for rows in (*match_fingerprints(nothing), fingerprint_groups(nothing)))
