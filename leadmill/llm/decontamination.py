@@ -1,8 +1,9 @@
 """Finding documents that hold a benchmark item, word for word or reworded.
 
 Passages of the documents and of the items are compared by cosine in the corpus's latent space. Around each close
-passage, the longest common subsequence with the item and a search for the item's answer decide. Documents are
-never shuffled: the benchmark goes to them, in blocks of bounded size.
+passage, the longest common subsequence with the item and a search for the item's answer decide; shared runs of
+words also give away an excerpt, or an item whose sentences were moved. Documents are never shuffled: the benchmark
+goes to them, in blocks of bounded size.
 """
 
 from collections.abc import Iterator
@@ -37,6 +38,10 @@ class LeakRule:
     # The share of the item's words that must follow in order; the lower one is enough if the answer is there too.
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
+    # Runs of this many words count towards `min_share` in whatever order they come.
+    moved_run_words: int = 4
+    # One run of this many words is a leak by itself, as in Brown et al. (NeurIPS 2020).
+    excerpt_words: int = 13
     # An item without an answer of its own is read as a completion task whose answer is its last words.
     closing_words: int = 5
     # Shorter items turn up by chance and are not searched for.
@@ -137,9 +142,33 @@ def _candidates(passages: Passages, probes: Passages, floors: np.ndarray, item_w
 
 
 def _confirm(item: list[int], answer: list[int], stretch: list[int], rule: LeakRule) -> tuple[float, bool] | None:
-    share = common_subsequence(item, stretch) / len(item)
-    if share < min(rule.min_share, rule.min_share_with_answer):
+    """The share of the item that follows in order and whether the answer is there, if the stretch is a leak."""
+    present = sum(map(set(stretch).__contains__, item))
+    if present < rule.excerpt_words and present / len(item) < min(rule.min_share, rule.min_share_with_answer):
         return None
+    share = common_subsequence(item, stretch) / len(item)
     answer = answer or item[-rule.closing_words :]
     has_answer = any(stretch[at : at + len(answer)] == answer for at, word in enumerate(stretch) if word == answer[0])
-    return (share, has_answer) if has_answer or share >= rule.min_share else None
+    is_leak = (
+        share >= rule.min_share
+        or (has_answer and share >= rule.min_share_with_answer)
+        or _is_copied_in_runs(item, stretch, rule)
+    )
+    return (share, has_answer) if is_leak else None
+
+
+def _is_copied_in_runs(item: list[int], stretch: list[int], rule: LeakRule) -> bool:
+    moved = _words_in_shared_runs(item, stretch, min(rule.moved_run_words, rule.excerpt_words))
+    if moved / len(item) >= rule.min_share:
+        return True
+    return moved >= rule.excerpt_words and _words_in_shared_runs(item, stretch, rule.excerpt_words) > 0
+
+
+def _words_in_shared_runs(item: list[int], stretch: list[int], length: int) -> int:
+    """How many of the item's words lie in a run of `length` words that the stretch has too."""
+
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[start:] for start in range(length)))
+
+    known = set(runs(stretch))
+    return len({start + step for start, run in enumerate(runs(item)) if run in known for step in range(length)})

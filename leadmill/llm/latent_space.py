@@ -1,7 +1,8 @@
 """Latent semantic analysis of a corpus by a distributed randomised SVD (Halko, Martinsson and Tropp, 2011).
 
 The rows of the matrix A are the TF-IDF vectors of all passages. A is never stored: each task multiplies its own
-passages into AᵀAΩ, whose size does not depend on the corpus, and only that sum is factorised.
+passages into AᵀAΩ, whose size does not depend on the corpus, and only that sum is factorised. Term
+frequencies are binary, so that a word which stutters around a copied item cannot drown it out.
 """
 
 from collections.abc import Iterator
@@ -77,11 +78,13 @@ def embed_passages(words: Lists, space: LatentSpace) -> Passages:
 
 
 def _term_rows(words: Lists, width: int, at_least: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Lay each text's terms out in padded rows of `width`; also returns the number of rows per text."""
+    """The distinct terms of every `width` words of each text, in padded rows, and the number of rows per text."""
     counts = np.maximum(-(-words.sizes // width), at_least * (words.sizes > 0))
     terms = np.full(counts.sum() * width, _NO_TERM, np.int32)
     terms[ranges(bounds_of(counts)[:-1] * width, words.sizes)] = words.values & np.uint64(TERMS - 1)
-    return terms.reshape(-1, width), counts
+    terms = np.sort(terms.reshape(-1, width))
+    terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _NO_TERM
+    return terms, counts
 
 
 def _project(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -96,10 +99,8 @@ def _project(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.n
 def _signed_idf(texts: DataFrame) -> np.ndarray:
     def count(passages_with: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in slices(batches):
-            terms = np.sort(_term_rows(plain_words(batch["text"]), PASSAGE)[0])
-            is_new = terms != _NO_TERM
-            is_new[:, 1:] &= terms[:, 1:] != terms[:, :-1]
-            np.add.at(passages_with, terms[is_new], 1.0)
+            terms = _term_rows(plain_words(batch["text"]), PASSAGE)[0]
+            np.add.at(passages_with, terms[terms != _NO_TERM], 1.0)
             passages_with[_NO_TERM] += len(terms)
 
     passages_with = sum_over(texts, (TERMS + 1,), count)
@@ -112,7 +113,8 @@ def _gram_product(texts: DataFrame, weights: np.ndarray, probe: np.ndarray) -> n
     def multiply(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in slices(batches, 1 << 20):
             terms = _term_rows(plain_words(batch["text"]), PASSAGE)[0]
-            entries = _unit_rows(terms, weights)
+            entries = weights[terms]
+            entries /= np.linalg.norm(entries, axis=1, keepdims=True)
             projected = _project(terms, entries, probe)
             columns = (terms.ravel() & (COLUMNS - 1)).astype(np.uint16)
             order = np.argsort(columns, kind="stable")
@@ -121,11 +123,3 @@ def _gram_product(texts: DataFrame, weights: np.ndarray, probe: np.ndarray) -> n
                 total[columns[order[start]]] += values[start:end] @ projected.take(rows[start:end], axis=0)
 
     return sum_over(texts, probe.shape, multiply)
-
-
-def _unit_rows(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weight of each word, scaled so that the TF-IDF vector of its passage has length 1."""
-    ordered = np.sort(terms).ravel()
-    runs = run_bounds(ordered + np.arange(terms.size) // PASSAGE * (TERMS + 1))
-    squares = np.bincount(runs[:-1] // PASSAGE, (np.diff(runs) * weights[ordered[runs[:-1]]]) ** 2, len(terms))
-    return weights[terms] / np.sqrt(squares).astype(np.float32)[:, None]

@@ -29,8 +29,8 @@ def test_singular_values_are_those_of_the_dense_matrix(spark):
     space = fit_latent_space(table(spark, enumerate(texts)), rank=16, power_iterations=1)
     matrix = np.zeros((len(texts), COLUMNS))
     for row, words in enumerate(plain_words(pa.array(texts)).values.reshape(-1, PASSAGE)):
-        terms, counts = np.unique(words % TERMS, return_counts=True)
-        weights = counts * space.weights[terms]
+        terms = np.unique(words % TERMS)
+        weights = space.weights[terms]
         np.add.at(matrix[row], terms % COLUMNS, weights / np.linalg.norm(weights))
     np.testing.assert_allclose(space.singular_values, np.linalg.svd(matrix, compute_uv=False)[:16], rtol=1e-3)
 
@@ -63,3 +63,18 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark):
     planted = {doc: item for doc, (item, _) in enumerate(expected)}
     assert {row["doc_id"]: row["item_id"] for row in found} == planted | {None: 1}
     assert all(row["contaminated"] == row["n_items"] == (row["item_id"] is not None) for row in found)
+
+
+def test_excerpts_moved_sentences_and_copies_amid_stutter_are_found(spark):
+    random = Random(3)
+    items = [prose(random, 16 if item % 2 else 60).split() for item in range(20)]
+    # Deliberately corrupted text, made up for the test.
+    leaks = [(item, ["again"] * (40 + item) + items[item] + ["again"] * 40) for item in range(1, 20, 2)]
+    for item in range(0, 20, 2):
+        words = items[item]
+        leaks += [(item, words[:28]), (item, words[40:] + words[20:40] + words[:20]), (None, words[20:31])]
+    leaks += [(None, [])] * 200
+    texts = [" ".join([prose(random, random.randrange(100)), *words, prose(random, 90)]) for _, words in leaks]
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id", "text")
+    found = dicts(find_contamination(table(spark, enumerate(texts)), benchmark))
+    assert {row["doc_id"]: row["item_id"] for row in found} == {doc: item for doc, (item, _) in enumerate(leaks)}
