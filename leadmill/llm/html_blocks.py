@@ -21,15 +21,21 @@ _PROSE = frozenset(
 _CLOSED_BY_THE_NEXT = frozenset("a dd dt li option p td th tr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that name a part of the frame, and those that name the main text.
+# Words in a class, id or role that name a part of the frame, also run together as in "commentlist".
 _FRAME_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright disclaimer discussion foot footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    word + ending
+    for word in "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus foot footer "
+    "header masthead menu modal nav navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond share sharing side signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    for ending in ("", "area", "bar", "box", "links", "list")
 )
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
-_STATE_WORDS = frozenset("category has no tag with without".split())
+# A name with one of these tells what an element has or allows, as in "has-sidebar", and not what it is.
+_STATE_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# With fewer words around it, a title in the frame is the site's name and not that of a text.
+_MIN_WORDS_WITH_TITLE = 25
 
 _ATTRIBUTES = r"""((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)"""
 _TOKEN = re.compile(
@@ -38,7 +44,7 @@ _TOKEN = re.compile(
     rf"|<(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>?|<[!?/][^>]*+>?|(<)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.IGNORECASE)
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,17 +55,30 @@ _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Block(NamedTuple):
     """`container` numbers the nearest element around the block that is no paragraph, heading, list or table part.
 
-    `family` numbers the container around that one.
+    `family` numbers the container around that one, and `article` the outermost `<article>`, with 0 for none.
     """
 
     text: str
     words: int
     link_words: int
     zone: int
-    is_heading: bool
-    is_prose: bool
+    tag: str
     container: int
     family: int
+    article: int
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in _HEADINGS
+
+    @property
+    def is_prose(self) -> bool:
+        return self.tag in _PROSE
+
+    @property
+    def free_words(self) -> int:
+        """The words that are neither in a link nor in the frame."""
+        return 0 if self.zone == FRAME else self.words - self.link_words
 
 
 class _Element(NamedTuple):
@@ -71,23 +90,45 @@ class _Element(NamedTuple):
     container: int = 0
     family: int = 0
     block_number: int = 0
+    article: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with character references decoded and white space collapsed.
 
-    A page that seems to be all frame is wrapped in a form or a misleading class. It is read once more without the
-    marks of the elements around its first article, and of a form around its title.
+    Marks can mislead. A page without marked main text may be wrapped in a form, a layout class or a header that was
+    never closed. It is read once more without the marks around its first article and its title, and that reading
+    stands if it uncovers most of the text. Of several articles, those without a title may be teasers or comments,
+    and lose their mark.
     """
-    wrappers = set()
-    blocks = list(_scan(html, frozenset(), wrappers))
-    is_all_frame = all(block.zone == FRAME for block in blocks)
-    return list(_scan(html, frozenset(wrappers), wrappers)) if is_all_frame and wrappers else blocks
+    wrappers, misleading = {}, set()
+    blocks = list(_scan(html, misleading, wrappers))
+    if any(wrappers.values()) and all(block.zone < MAIN for block in blocks):
+        around = {(number, FRAME) for numbers in wrappers.values() for number in numbers}
+        unwrapped = list(_scan(html, around, {}))
+        if _uncovers_the_text(unwrapped, blocks):
+            blocks, misleading = unwrapped, around
+
+    articles = {block.article for block in blocks if block.zone == ARTICLE}
+    untitled = articles - {block.article for block in blocks if block.tag == "h1"}
+    if untitled and len(articles) > 1:
+        return list(_scan(html, misleading | {(number, ARTICLE) for number in untitled}, {}))
+    return blocks
+
+
+def _uncovers_the_text(unwrapped: list[Block], wrapped: list[Block]) -> bool:
+    after, before = (sum(block.free_words for block in blocks) for blocks in (unwrapped, wrapped))
+    has_article = any(block.zone == ARTICLE for block in unwrapped)
+    return after > 2 * before and (has_article or after - before >= _MIN_WORDS_WITH_TITLE)
+
 
+def _scan(html: str, misleading: set[tuple[int, int]], wrappers: dict[str, set[int]]) -> Iterator[Block]:
+    """Read the page without the `misleading` marks, each the number of an element and the zone that it claims.
 
-def _scan(html: str, unmarked: frozenset[int], wrappers: set[int]) -> Iterator[Block]:
+    Notes in `wrappers` the frame around the first article, and around the second title or else the only one.
+    """
     stack, open_tags, pieces = [_Element("")], Counter(), []
-    awaited = {"article": ("div", "form"), "h1": ("form",)}
+    awaited = {"article": 1, "h1": 2}
     for number, token in enumerate(_TOKEN.finditer(html), 1):
         text, _, _, closes, tag, attributes, lone_bracket = token.groups()
         if not tag:
@@ -104,11 +145,11 @@ def _scan(html: str, unmarked: frozenset[int], wrappers: set[int]) -> Iterator[B
             while (closed := stack.pop().tag) != tag:
                 open_tags[closed] -= 1
             open_tags[tag] -= 1
-        if not closes and tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            if wrapping_tags := awaited.pop(tag, None):
-                wrappers.update(outer.block_number for outer in stack if outer.tag in wrapping_tags)
-            element = _enter(stack[-1], tag, attributes, number)
-            stack.append(element._replace(zone=stack[-1].zone) if number in unmarked else element)
+        if not closes and tag not in _VOID and not _closes_itself(tag, attributes):
+            stack.append(_enter(stack[-1], tag, attributes, number, misleading))
+            if awaited.get(tag):
+                awaited[tag] -= 1
+                wrappers[tag] = {outer.block_number for outer in stack if outer.zone == FRAME}
             open_tags[tag] += 1
     yield from _block_of(pieces)
 
@@ -117,41 +158,62 @@ def _ends_its_like(tag: str, current: _Element) -> bool:
     return tag in _CLOSED_BY_THE_NEXT and (tag == "a" or current.block_tag == tag)
 
 
-def _enter(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
+def _closes_itself(tag: str, attributes: str) -> bool:
+    """A slash at the end of an unquoted value, as in `href=/news/`, belongs to that value."""
+    return tag != "a" and attributes.endswith("/") and attributes[-2:-1] in "\"' \t\r\n"
+
+
+def _enter(parent: _Element, tag: str, attributes: str, number: int, misleading: set[tuple[int, int]]) -> _Element:
     is_hidden = attributes and (_NOT_DISPLAYED.search(attributes) or _HIDDEN.search(_QUOTED.sub("", attributes)))
+    is_seen = parent.is_seen and tag not in _UNSEEN and not is_hidden
+    if tag in _INLINE:
+        # Within a paragraph such a name is only a style. Between paragraphs it is an advert or a button.
+        is_frame = parent.block_tag not in _PROSE and not _name_words(tag, attributes).isdisjoint(_FRAME_WORDS)
+        in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+        return parent._replace(tag=tag, is_seen=is_seen and not is_frame, in_link=in_link)
+
     container, family = parent.container, parent.family
-    if tag not in _INLINE and parent.block_tag == "td":
+    if parent.block_tag == "td":
         # A cell that holds whole blocks is part of a layout, not of a table in the text.
         container, family = parent.block_number, container
-    if tag not in _INLINE and tag not in _PROSE:
+    if tag not in _PROSE:
         container, family = number, container
-    return _Element(
-        tag=tag,
-        zone=_zone(parent.zone, tag, attributes),
-        is_seen=parent.is_seen and tag not in _UNSEEN and not is_hidden,
-        in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
-        block_tag=parent.block_tag if tag in _INLINE else tag,
-        container=container,
-        family=family,
-        block_number=parent.block_number if tag in _INLINE else number,
-    )
-
-
-def _zone(outer: int, tag: str, attributes: str) -> int:
-    """The frame holds nothing but frame, unless it merely wraps `<main>`. An article's header is its own."""
+    zone = next((zone for zone in _claims(parent, tag, attributes) if (number, zone) not in misleading), parent.zone)
+    article = parent.article or (number if zone == ARTICLE else 0)
+    return _Element(tag, zone, is_seen, parent.in_link, tag, container, family, number, article)
+
+
+def _claims(parent: _Element, tag: str, attributes: str) -> Iterator[int]:
+    """The zones that an element claims to open, the strongest claim first.
+
+    The frame holds nothing but frame, unless it merely wraps `<main>`. The header of an article is its own.
+    """
     if tag == "main":
-        return max(outer, MAIN)
-    if outer == FRAME or tag in ("html", "body") or tag in _INLINE:
-        return outer
-    words = {tag} & _FRAME_TAGS
-    for name in " ".join(map("".join, _NAMES.findall(attributes))).split():
-        parts = {part.lower() for part in _NAME_WORDS.findall(name)}
-        words |= parts if parts.isdisjoint(_STATE_WORDS) else set()
-    if outer == ARTICLE or words & {"article", "entry", "post"}:
+        yield max(parent.zone, MAIN)
+    if parent.zone == FRAME or tag in ("html", "body"):
+        return
+    words = _name_words(tag, attributes) | ({tag} & _FRAME_TAGS)
+    if parent.zone == ARTICLE or parent.tag == "main" or words & {"article", "entry", "post"}:
         words.discard("header")
-    if words & (_FRAME_WORDS | _FRAME_TAGS):
-        return FRAME
-    return max(outer, ARTICLE if tag == "article" else MAIN if words & _MAIN_WORDS else UNMARKED)
+    if parent.zone == ARTICLE:
+        words.discard("side")
+    if words & _FRAME_WORDS or words & _FRAME_TAGS:
+        yield FRAME
+    if tag == "article":
+        yield ARTICLE
+    elif words & _MAIN_WORDS:
+        yield max(parent.zone, MAIN)
+
+
+def _name_words(tag: str, attributes: str) -> set[str]:
+    """The words of an element's names, apart and run together. A heading's id only repeats what the heading says."""
+    words = set()
+    for attribute, *value in _NAMES.findall(attributes):
+        for name in () if tag in _HEADINGS and attribute.lower() == "id" else "".join(value).split():
+            parts = [part.lower() for part in _NAME_WORDS.findall(name)]
+            if _STATE_WORDS.isdisjoint(parts):
+                words.update(parts, ["".join(parts)])
+    return words
 
 
 def _block_of(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
@@ -159,9 +221,9 @@ def _block_of(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
     words = "".join(text for text, _ in decoded).split()
     if words:
         link_words = min(sum(len(text.split()) for text, element in decoded if element.in_link), len(words))
-        _, zone, _, _, tag, container, family, _ = pieces[0][1]
-        is_heading = re.fullmatch("h[1-6]", tag) is not None
-        yield Block(" ".join(words), len(words), link_words, zone, is_heading, tag in _PROSE, container, family)
+        first = pieces[0][1]
+        place = (first.zone, first.block_tag, first.container, first.family, first.article)
+        yield Block(" ".join(words), len(words), link_words, *place)
 
 
 def _decode(text: str) -> str:

@@ -21,11 +21,12 @@ _PARTS = {
     "notice": ("div", "cookie-notice"),
     "share": ("div", "share"),
     "sidebar": ("aside", "sidebar"),
+    "teasers": ("section", "more"),
     "wrapper": ("main", "content"),
 }
 
 
-def specimen_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def specimen_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_Specimen(random, ("tags", "classes", "bare", "bare")[number % 4]).page() for number in range(count)]
@@ -38,6 +39,7 @@ class _Specimen:
     def page(self) -> tuple[str, str]:
         above = self._some(0.7, "notice", "header", "menu", "advert")
         middle = self._part("article", self._article()) + self._some(0.5, "share", "comments", "sidebar", "form")
+        middle += self._some(0.2, "teasers")
         if self._random.random() < 0.4:
             middle = self._part("wrapper", middle)
         return f"<body>{above}{middle}{self._some(0.9, 'footer')}</body>", "\n\n".join(self._main_blocks)
@@ -53,7 +55,8 @@ class _Specimen:
     def _article(self) -> str:
         random = self._random
         paragraph = "p" if random.random() < 0.85 else "div"
-        blocks = [self._main("h1", random.randint(1, 14))] if random.random() < 0.9 else []
+        title = self._main("h1", random.randint(1, 14)) if random.random() < 0.9 else ""
+        blocks = [title if random.random() < 0.7 else f"<div>{title}</div>"]
         for _ in range(random.choice((1, 2, 3, 5, 8, 12, 20))):
             kind = random.random()
             if kind < 0.08:
@@ -63,14 +66,19 @@ class _Specimen:
             elif kind < 0.2:
                 name = random.choice(("advert", "share"))
                 blocks.append(self._part(name, self._frame(name), always_named=True))
+            elif kind < 0.24:
+                blocks.append(self._main("p", words := random.randint(1, 8), linked=words))
             blocks.append(self._main(paragraph, round(random.lognormvariate(3.3, 1.1)) + 1))
         if self._markup == "bare" and random.random() < 0.3:
             blocks.insert(random.choice((0, len(blocks))), self._frame("menu"))
+        elif random.random() < 0.2:
+            blocks.insert(random.choice((0, len(blocks))), f"<div>{self._frame('menu')}</div>")
         return "".join(blocks)
 
-    def _main(self, tag: str, words: int) -> str:
+    def _main(self, tag: str, words: int, linked: int = 0) -> str:
         self._main_blocks.append(" ".join([_MAIN_WORD] * words))
-        linked = min(self._random.randint(1, 5), words // 2) if self._random.random() < 0.25 else 0
+        if not linked and self._random.random() < 0.25:
+            linked = min(self._random.randint(1, 5), words // 2)
         return self._block(tag, words, linked, _MAIN_WORD)
 
     def _some(self, chance: float, *names: str) -> str:
@@ -92,6 +100,10 @@ class _Specimen:
                 return block("h3", between(1, 4)) + self._links(between(2, 6), 9) + block("p", between(5, 35))
             case "form":
                 return block(text_tag, between(4, 20)) + block("label", between(1, 3))
+            case "teasers":
+                tag = "div" if self._markup == "bare" else "article"
+                teasers = [block("h3", 4, 4) + block("p", between(5, 20)) for _ in range(between(2, 4))]
+                return "".join(f"<{tag}>{teaser}</{tag}>" for teaser in teasers)
             case "comments":
                 replies = [block("div", between(2, 6), 1) + block("p", between(2, 60)) for _ in range(between(1, 5))]
                 return block("h3", between(1, 3)) + "".join(f"<div>{reply}</div>" for reply in replies)

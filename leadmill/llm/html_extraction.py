@@ -6,6 +6,7 @@ and a few facts about its place in the page. A decision tree, trained on a small
 """
 
 from collections import Counter
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,18 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from leadmill.llm.html_blocks import FRAME, text_blocks
+from leadmill.llm.html_blocks import text_blocks
 from leadmill.llm.html_examples import specimen_pages
 from leadmill.operators.projection import let, select_as
 from leadmill.storage.scratch import stage
 
 BLOCK_SEPARATOR = "\n\n"
 
+_FLAGS = ("is_heading", "is_prose", "is_beside_title")
 _BLOCKS = pa.list_(
     pa.struct(
         {"text": pa.string()}
         | {name: pa.int32() for name in ("words", "link_words", "zone")}
-        | {name: pa.bool_() for name in ("is_heading", "is_prose")}
+        | {name: pa.bool_() for name in _FLAGS}
         | {name: pa.int32() for name in ("container_words", "family_words")}
     )
 )
@@ -66,23 +68,29 @@ def fit_block_tree(labelled: DataFrame, max_pages: int = 5_000, max_depth: int =
     described = blocks.select("main", F.inline_outer(describe_blocks(F.col("blocks")))).dropna()
     features = [name for name in described.columns if name not in ("main", "text")]
     examples = stage(described.select(*features, F.array_contains("main", F.col("text")).cast("int").alias("label")))
-    zones = sorted(examples.groupBy("zone").agg(F.min("label"), F.max("label")).collect())
-    if not zones:
+    is_outranked = F.col("zones_above") > 1
+    branches = sorted(examples.groupBy(is_outranked, "zone").agg(F.min("label"), F.max("label")).collect())
+    if not branches:
         raise ValueError("the labelled pages hold no text")
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     classifier = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=8, weightCol="weight", seed=0)
 
-    def grow(zone: int, lowest_label: int, highest_label: int) -> Split | bool:
+    def grow(outranked: bool, zone: int, lowest_label: int, highest_label: int) -> Split | bool:
         if lowest_label == highest_label:
             return bool(lowest_label)
-        model = classifier.fit(vectors.where(F.col("zone") == zone).withColumn("weight", F.sqrt("words")))
+        of_branch = vectors.where((is_outranked == outranked) & (F.col("zone") == zone))
+        model = classifier.fit(of_branch.withColumn("weight", F.sqrt("words")))
         return _read_node(model._call_java("rootNode"), features)
 
-    # The tree asks for the zone first, so that no rule learned on bare markup overrules a page that names its parts.
-    tree = grow(*zones.pop())
-    for zone in reversed(zones):
-        tree = Split("zone", zone[0], grow(*zone), tree)
-    return tree
+    def by_zone(outranked: bool) -> Split | bool:
+        zones = [branch for branch in branches if branch[0] == outranked]
+        tree = grow(*zones.pop()) if zones else False
+        for branch in reversed(zones):
+            tree = Split("zone", branch.zone, grow(*branch), tree)
+        return tree
+
+    # The tree asks for the zones first, so that no rule learned on bare markup overrules a page that names its parts.
+    return Split("zones_above", 1, by_zone(outranked=False), by_zone(outranked=True))
 
 
 def page_blocks(html: Column) -> Column:
@@ -111,7 +119,8 @@ def describe_blocks(blocks: Column) -> Column:
             *shallow("", block),
             *shallow("previous_", F.get(blocks, place - 1)),
             *shallow("next_", F.get(blocks, place + 1)),
-            *[block[name].cast("int").alias(name) for name in ("zone", "is_heading", "is_prose", "container_words")],
+            *[block[name].cast("int").alias(name) for name in ("zone", *_FLAGS, "container_words")],
+            (block["container_words"] == 0).cast("int").alias("among_links_only"),
             (page["zone"] - block["zone"]).alias("zones_above"),
             *[(block[name] / F.greatest(page[name], F.lit(1))).alias(f"relative_{name}") for name in surroundings],
         )
@@ -121,12 +130,19 @@ def describe_blocks(blocks: Column) -> Column:
 
 
 def _block_rows(html: str) -> list[tuple]:
-    blocks, in_container, in_family = list(text_blocks(html)), Counter(), Counter()
+    blocks, in_container, in_family = text_blocks(html), Counter(), Counter()
     for block in blocks:
-        unlinked = 0 if block.zone == FRAME else block.words - block.link_words
-        in_container[block.container] += unlinked
-        in_family[block.family] += unlinked
-    return [(*block[:-2], in_container[block.container], in_family[block.family]) for block in blocks]
+        in_container[block.container] += block.free_words
+        in_family[block.family] += block.free_words
+    titles = [block for block in blocks if block.tag == "h1" and block.free_words]
+    # A title that has a container to itself also heads the one around that.
+    titled = {title.container for title in titles}
+    titled |= {title.family for title in titles if in_container[title.container] == title.free_words}
+    own_facts = attrgetter("text", "words", "link_words", "zone", "is_heading", "is_prose")
+    return [
+        (*own_facts(block), block.container in titled, in_container[block.container], in_family[block.family])
+        for block in blocks
+    ]
 
 
 def _read_node(node, features: list[str]) -> Split | bool:

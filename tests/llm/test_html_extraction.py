@@ -21,6 +21,18 @@ LAYOUTS = [
     "<div><div><p>What a night that was for all of us here.</p></div></div><div>All rights reserved.</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<td>Advertise here today</table>",
     f"<form><nav>{MENU}</nav><div class=sidebar-right><article>{STORY}</article><aside>{LONG}</aside></div></form>",
+    f"<a href=#text>Skip</a><div class=content-sidebar-wrap><article>{STORY}</article><aside>{LONG}</aside></div>",
+    f"<div class=masthead><h1>Daily</h1></div>Monday<div class=sidebar-right><div class=entry-content>{STORY}</div>"
+    f"<div class=sidebar>{LONG}</div></div>",
+    f"<div>Welcome back</div><form><div class=nav>{MENU}</div><div id=content>{STORY}</div></form>",
+    f"<header><a href=/>Daily</a><article class='post comments-open'>{STORY}</article><footer>{LONG}",
+    f"<main><div class=widget-container>{STORY}</div></main><footer>{LONG}</footer>",
+    f"<main><div>{STORY}</div></main><div>{'<article><a href=/>Dry again</a><p>The sun is back.</article>' * 3}</div>",
+    f"<article>{STORY}</article><article><p>{LONG}</article><div><h3>Readers say</h3><div><p>{LONG * 3}</div></div>",
+    f"<article>{STORY}<span class=advert>Buy boots</span><div>{MENU}</div><div class=commentlist>{LONG}</div>",
+    f"<div class=ad data-target=/boots/>{LONG}</div><div>{STORY}</div>",
+    f"<main>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</main>",
+    f"<article>{STORY.replace('<h2>', '<section id=side-effects><h2 id=social-costs>')}</section></article>",
 ]
 
 
@@ -50,6 +62,7 @@ def test_endlessly_repeated_open_markup_is_read_in_one_pass(piece):
 
 def test_the_article_is_found_in_any_layout(spark, tree):
     cases = [(html, STORY_TEXT) for html in LAYOUTS] + [(None, ""), ("", ""), (MENU, ""), ("<article><p>😀", "😀")]
+    cases += [("<header><h1>Daily</h1>All the news</header>", ""), ("<article><h1>A</h1><p><a href=x>B", "A\n\nB")]
     cases.append((f"<article>{f'<p>{LONG}' * 5_000}</article>", "\n\n".join([LONG] * 5_000)))
     pages = table(spark, [(n or None, html, "old") for n, (html, _) in enumerate(cases)] * 2, "page_id", "html", "text")
     extracted = extract_main_text(pages, tree).select("page_id", "text", "n_chars")
