@@ -1,13 +1,14 @@
 """Joins that stay balanced under hot keys, and that spare a large table its shuffle where they can."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.hot_keys import HotKeys, find_hot_keys
-from leadmill.settings import BROADCAST_KEYS
+from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from leadmill.storage.scratch import Written, stage, stage_counted
 
 
@@ -35,6 +36,29 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Add a `tile` to both sides of a many-to-many join, to be joined on along with the keys.
+
+    The rows of a crowded key are cut into blocks on each side by a hash of `spread_by`, and each two blocks are a
+    tile of their own. Every two rows of a key still meet exactly once, and no tile has many more pairs than a hot
+    key has rows.
+    """
+    block_rows = isqrt(HOT_KEY_ROWS.of(left.sparkSession)) + 1
+    sides = left.select(*keys, F.lit("left").alias("_side")).union(right.select(*keys, F.lit("right")))
+    blocks = {f"_{side}": F.ceil(F.count_if(F.col("_side") == side) / block_rows) for side in ("left", "right")}
+    counted = sides.groupBy(*keys).agg(*[count.alias(name) for name, count in blocks.items()])
+    crowded = stage_counted(counted.where("_left * _right > 1"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(broadcast_if_few(crowded.rows, crowded.count), list(keys), "left").fillna(1, list(blocks))
+        own_block = F.pmod(F.xxhash64(spread_by), F.col(own)).alias(own)
+        other_blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+        placed = sized.select(*rows.columns, own_block, other_blocks)
+        return placed.select(*rows.columns, (F.shiftleft("_left", 32) + F.col("_right")).alias("tile"))
+
+    return tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+
+
 def narrow_to(stored: DataFrame, wanted: Written, keys: Sequence[str], are_distinct: bool = False) -> DataFrame:
     """Drop the stored rows whose key hash no wanted row has, ahead of a join or of costly work on them."""
     _require_same_types(stored, wanted.rows, keys)

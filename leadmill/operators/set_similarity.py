@@ -6,14 +6,13 @@ discard most of those that do, and the rest are compared in full. No similar pai
 """
 
 from fractions import Fraction
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import across_cores
-from leadmill.operators.broadcasts import broadcast_if_few
-from leadmill.settings import BROADCAST_KEYS, HOT_KEY_ROWS
+from leadmill.operators.joins import in_tiles
+from leadmill.settings import BROADCAST_KEYS
 from leadmill.storage.scratch import stage, stage_counted
 
 # Tokens are dealt into colours, about one colour per this many tokens of a set, and a signature has one colour.
@@ -48,25 +47,8 @@ def meetings(ranked: DataFrame, share: Fraction) -> DataFrame:
     size = F.col("size")
     left = _signatures(ranked.where("NOT is_right"), share, size, size)
     right = _signatures(ranked.where("is_right"), share, size * float(share) - 1, size / float(share) + 1)
-
-    block_sets = isqrt(HOT_KEY_ROWS.of(ranked.sparkSession)) + 1
-    blocks = {
-        f"{side}_blocks": F.ceil(F.count_if(F.col("is_right") == (side == "right")) / block_sets)
-        for side in ("left", "right")
-    }
-    counted = left.union(right).groupBy("signature").agg(*[count.alias(name) for name, count in blocks.items()])
-    crowded = stage_counted(counted.where("left_blocks * right_blocks > 1"))
-
-    def in_tiles(signed: DataFrame, own: str, other: str) -> DataFrame:
-        sized = signed.join(broadcast_if_few(crowded.rows, crowded.count), "signature", "left").fillna(1, list(blocks))
-        return sized.selectExpr(
-            *signed.columns,
-            f"pmod(xxhash64(id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
-        )
-
-    tiles = in_tiles(left, "left", "right").alias("a").hint("merge")
-    met = tiles.join(in_tiles(right, "right", "left").alias("b"), ["signature", "left_block", "right_block"])
+    left, right = in_tiles(left, right, ["signature"], spread_by="id")
+    met = left.alias("a").hint("merge").join(right.alias("b"), ["signature", "tile"])
     return met.where(_may_reach(share)).selectExpr("a.id AS left_id", "b.id AS right_id")
 
 

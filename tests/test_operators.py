@@ -14,7 +14,7 @@ from leadmill.operators.co_occurrence import frequent_pairs
 from leadmill.operators.components import connected_components
 from leadmill.operators.hot_keys import find_hot_keys
 from leadmill.operators.ids import next_id
-from leadmill.operators.joins import lookup_join, narrow_to, unseen
+from leadmill.operators.joins import in_tiles, lookup_join, narrow_to, unseen
 from leadmill.operators.near_spellings import one_edit_links, text_id
 from leadmill.operators.ordering import Running, next_event, number_rows, running, running_count
 from leadmill.operators.set_similarity import TOKENS_PER_COLOUR, jaccard_join
@@ -165,6 +165,16 @@ def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold):
     assert_same_rows(joined, similar_pairs(lefts, rights, threshold))
 
 
+def test_in_tiles_every_two_rows_of_a_key_meet_once_and_no_tile_is_large(spark):
+    key_sizes = ([60, 1, 9], [40, 2])
+    lefts, rights = ([(key, n) for key, size in enumerate(sizes) for n in range(size)] for sizes in key_sizes)
+    left, right = in_tiles(frame(spark, lefts, "key", "id"), frame(spark, rights, "key", "id"), ["key"], "id")
+    met = tuples(left.join(right.withColumnRenamed("id", "other"), ["key", "tile"]))
+    expected = [(key, one, other) for key, one in lefts for other_key, other in rights if key == other_key]
+    assert sorted((key, one, other) for key, _, one, other in met) == expected
+    assert max(Counter(row[:2] for row in met).values()) < len(met) / 20
+
+
 def test_thousands_of_sets_with_the_same_rare_tokens_meet_in_many_tasks(spark, configure, monkeypatch):
     configure({HOT_KEY_ROWS.setting: "10000"})
     met, meetings = [], set_similarity.meetings
