@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.operators.components import connected_components
+from leadmill.operators.joins import in_tiles
 from leadmill.operators.picking import first_per_key
 from leadmill.operators.projection import let
 from leadmill.storage.scratch import stage
@@ -132,10 +133,14 @@ def _rarest_signatures(classes: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Rows of two structs, `probe` and `entry`, for the postings of both sides that are in the same list."""
-    probing = probes.select(*_LIST, F.struct(*probes.drop(*_LIST).columns).alias("probe"))
-    entries = index.select(*_LIST, F.struct(*index.drop(*_LIST).columns).alias("entry"))
-    return probing.join(entries, _LIST).select("probe", "entry")
+    """Rows of two structs, `probe` and `entry`, for the postings of both sides that are in the same list.
+
+    A crowded list is cut into tiles, so that its meetings are spread over many tasks.
+    """
+    probing = probes.select(*_LIST, "fingerprint", F.struct(*probes.drop(*_LIST).columns).alias("probe"))
+    entries = index.select(*_LIST, "fingerprint", F.struct(*index.drop(*_LIST).columns).alias("entry"))
+    probing, entries = in_tiles(probing, entries, _LIST, spread_by="fingerprint")
+    return probing.join(entries, [*_LIST, "tile"]).select("probe", "entry")
 
 
 def _probe_is_longer() -> Column:

@@ -13,6 +13,7 @@ from leadmill.llm.spot_signatures import (
     spot_signatures,
     with_fingerprints,
 )
+from leadmill.settings import HOT_KEY_ROWS
 from tests.llm import plain
 from tests.llm.samples import edited, prose, table
 from tests.support.tables import assert_same_rows, tuples
@@ -42,7 +43,9 @@ def test_the_frame_of_a_page_does_not_change_a_fingerprint_but_its_last_words_do
     assert fingerprints[0] == fingerprints[1] != fingerprints[2]
 
 
-def test_matching_finds_exactly_the_similar_classes(spark):
+@pytest.mark.parametrize("tile_pairs", ["4", "20000"])
+def test_matching_finds_exactly_the_similar_classes(spark, configure, tile_pairs):
+    configure({HOT_KEY_ROWS.setting: tile_pairs})
     random = Random(3)
     originals = [prose(random, words) for words in (8, 12, 20, 30, 45, 70, 100, 150)]
     texts = [*ODD_TEXTS, *[edited(random, text, edits % 5) for text in originals for edits in range(15)]]
