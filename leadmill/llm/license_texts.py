@@ -54,6 +54,24 @@ FULL_TEXTS = {
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+# The paragraph with which a file is put under a GNU licence, for a program and for a library.
+GNU_GRANTS = [
+    (
+        license_id,
+        f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
+        General Public License as published by the Free Software Foundation, either version {version} of the License,
+        or (at your option) any later version.""",
+    )
+    for license_id, kind, version in (
+        ("AGPL-3.0", "Affero", "3"),
+        ("GPL-2.0", "", "2"),
+        ("GPL-3.0", "", "3"),
+        ("LGPL-2.1", "Lesser", "2.1"),
+        ("LGPL-3.0", "Lesser", "3"),
+    )
+    for work in ("program", "library")
+]
+
 
 def _gnu_names(short: str, long: str, version: str) -> list[str]:
     families = (short, f"GNU {short}", f"GNU {long}")

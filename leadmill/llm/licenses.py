@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.corpus import keyed_texts
-from leadmill.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, NAMES, NOTICE_OPENINGS
+from leadmill.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, GNU_GRANTS, NAMES, NOTICE_OPENINGS
 from leadmill.operators.broadcasts import broadcast_if_few
 from leadmill.operators.projection import let
 from leadmill.storage.scratch import stage_counted
@@ -68,7 +68,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The default catalogue: full texts with and without a title, SPDX tags and one-sentence notices."""
+    """The default catalogue: full texts with and without a title, GNU grants, SPDX tags and one-sentence notices."""
     titles = [
         (license_id, f"{name} {ending}")
         for license_id, names in NAMES.items()
@@ -78,6 +78,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     texts = [
         (ALL_RIGHTS_RESERVED, "All rights reserved."),
         *FULL_TEXTS.items(),
+        *GNU_GRANTS,
         *[(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES],
         *[
             (license_id, f"{article} {title}\n{FULL_TEXTS[license_id]}")

@@ -18,6 +18,13 @@ CASES = [
         ["BSD-3-Clause"],
     ),
     (f"# Copyright 2021 Bo\n#\n{textwrap.indent(FULL_TEXTS['Apache-2.0'], '# ')}\n\nimport os", None, ["Apache-2.0"]),
+    (
+        "/* Copyright (C) 1999 Bo\n *\n * This library is free software; you can redistribute it and/or\n"
+        " * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software"
+        " Foundation; either\n * version 2.1 of the License, or (at your option) any later version.\n */\nint x;",
+        None,
+        ["LGPL-2.1"],
+    ),
     (f"{MIT} The Software shall be used for good.", None, []),
     (MIT.replace("free of charge", "for a fee"), None, []),
     ("Prose.\nLicensed under CC BY-NC 4.0.\n// SPDX-License-Identifier: MIT", None, ["CC-BY-NC-4.0", "MIT"]),
