@@ -18,15 +18,20 @@ from leadmill.storage.scratch import stage, stage_counted
 _ID_GROUP_BITS, _ID_PLACE_BITS = 20, 42
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
-    """Delete from `text` the later copies of every run of `min_lines` lines or of `min_chars` characters.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 50, min_documents: int = 3
+) -> DataFrame:
+    """Delete from `text` the later copies of every run of lines, unless it may have been repeated by chance.
+
+    A run counts if it has `min_lines` lines or `min_chars` characters, and however short it is if each of its lines
+    stands in `min_documents` documents.
 
     Earlier means a lower doc_id, with null ids last, or further up in the same text. Lines end at line feeds and
     are compared exactly; blank lines are skipped in the comparison and go only if they lie within a deleted run.
     Returns every row with all its columns, and `removed_lines`: the numbers, from 0, of the lines that it lost.
     A null text stays null. Rows with equal id and text are one document and get the same result.
     """
-    runs = repeated_runs(documents, min_lines, min_chars)
+    runs = repeated_runs(documents, min_lines, min_chars, min_documents)
     earlier = Window.partitionBy("document").orderBy("first_line", "last_line")
     covered = F.max("last_line").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     fresh = runs.withColumn("first_line", F.greatest("first_line", covered + 1)).where("first_line <= last_line")
@@ -39,12 +44,12 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: i
     return marked.withColumn("text", _without_lines(F.col("text"), F.col("removed_lines")))
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int = 50, min_documents: int = 3) -> DataFrame:
     """The later copies as `(document, first_line, last_line, original)`; runs may overlap.
 
     `original` is the `document` and `line` at which the same lines stand first.
     """
-    repeats = _sequences_of_repeats(stage(_line_hashes(keyed_texts(documents))), min_lines, min_chars)
+    repeats = _sequences_of_repeats(stage(_line_hashes(keyed_texts(documents))), min_lines, min_chars, min_documents)
     array = build_suffix_array(repeats)
     members = array.suffixes.join(stage(_lcp_intervals(array, min_lines)), "rank")
     copies = members.where(_place() != F.col("original")).select(
@@ -74,13 +79,18 @@ def _line_hashes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _sequences_of_repeats(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The repeated lines as symbols, each with the fewest lines that make a run from there long enough to count."""
+def _sequences_of_repeats(lines: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
+    """The repeated lines as symbols, each with the fewest lines that make a run from there long enough to count.
+
+    Shorter runs count too, up to the `common_lines` short lines in a row that stand in enough documents.
+    """
     content = ["hash", "check", "chars"]
-    repeated = lines.dropna(subset="hash").groupBy(*content).count().where(F.col("count") > 1)
+    is_common = F.count_distinct(F.when(F.col("chars") < min_chars, F.col("document"))) >= min_documents
+    counts = lines.dropna(subset="hash").groupBy(*content).agg(F.count("*").alias("count"), is_common.alias("common"))
+    repeated = counts.where(F.col("count") > 1)
     group = F.pmod("hash", F.lit(1 << _ID_GROUP_BITS))
     taken = F.sum("count").over(Window.partitionBy(group).orderBy(*content)) - F.col("count")
-    ids = stage(repeated.select(*content, (F.shiftleft(group, _ID_PLACE_BITS) + taken).alias("symbol")))
+    ids = stage(repeated.select(*content, "common", (F.shiftleft(group, _ID_PLACE_BITS) + taken).alias("symbol")))
 
     in_document = Window.partitionBy("document").orderBy("position")
     stretch = F.col("position") - F.row_number().over(in_document)
@@ -88,12 +98,14 @@ def _sequences_of_repeats(lines: DataFrame, min_lines: int, min_chars: int) -> D
         F.when(F.sum("chars").over(in_document.rowsBetween(0, count - 1)) >= min_chars, count)
         for count in range(1, min_lines)
     ]
+    first_rare = [F.when(~F.lead("common", count).over(in_document), count) for count in range(min_lines - 1)]
     return lines.join(ids, content).select(
         F.struct("document", stretch.alias("stretch")).alias("sequence"),
         "position",
         "symbol",
         "line",
         F.coalesce(*enough, F.lit(min_lines)).alias("fewest_lines"),
+        F.coalesce(*first_rare, F.lit(min_lines - 1)).alias("common_lines"),
     )
 
 
@@ -101,24 +113,25 @@ def _lcp_intervals(array: SuffixArray, min_lines: int) -> DataFrame:
     """For each rank, the runs that it begins with, as `(rank, run_lines, original)`.
 
     At each depth from which a run counts, an interval opens where a suffix shares less than that with the one
-    before. The run is all that the interval's members share, which is their smallest common prefix.
+    before. The run is all that the interval's members share, which is their smallest common prefix. A run that counts
+    only for its common lines ends at the depth, so that it takes no rare line with it.
     """
+    is_long = F.col("depth") >= F.col("fewest_lines")
     distinct = (
-        array.suffixes.where("length >= fewest_lines")
-        .groupBy("rank", "symbol", "length", "fewest_lines")
+        array.suffixes.where("length >= fewest_lines OR common_lines > 0")
+        .groupBy("rank", "symbol", "length", "fewest_lines", "common_lines")
         .agg(F.min(_place()).alias("original"))
         .join(array.lcp, "rank", "left")
-        .withColumn("depth", F.explode(F.sequence("fewest_lines", F.least("length", F.lit(min_lines)))))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.least("length", F.lit(min_lines)))))
+        .where(is_long | (F.col("depth") <= F.col("common_lines")))
         .withColumn("opens", F.coalesce("lcp", F.lit(0)) < F.col("depth"))
     )
     staged, beginning = stage_counted(distinct), ["symbol", "depth"]
     hot = find_hot_keys(staged.rows, beginning, staged.count)
     last_opened = Running(F.max, F.when(F.col("opens"), F.col("rank")))
     members = stage(running(staged.rows, beginning, ["rank"], hot, opened=last_opened))
-    runs = members.groupBy("depth", "opened").agg(
-        F.min(F.when(F.col("opens"), F.col("length")).otherwise(F.col("lcp"))).alias("run_lines"),
-        F.min("original").alias("original"),
-    )
+    shared = F.when(~is_long, F.col("depth")).when(F.col("opens"), F.col("length")).otherwise(F.col("lcp"))
+    runs = members.groupBy("depth", "opened").agg(F.min(shared).alias("run_lines"), F.min("original").alias("original"))
     ranks = members.select("rank", "depth", "opened").join(stage(runs), ["depth", "opened"])
     return ranks.groupBy("rank", "original").agg(F.max("run_lines").alias("run_lines"))
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, takewhile
 from string import ascii_lowercase, ascii_uppercase
 
 from leadmill.llm.spot_signatures import ANCHORS
@@ -36,8 +36,11 @@ def lowest_reachable(nodes, links) -> dict[int, int]:
     return lowest
 
 
-def repeated_lines(texts: dict[int, str | None], min_lines: int = 3, min_chars: int = 50) -> dict[int, list[int]]:
+def repeated_lines(
+    texts: dict[int, str | None], min_lines: int = 3, min_chars: int = 50, min_documents: int = 3
+) -> dict[int, list[int]]:
     """Walk a trie of all runs seen so far to find, for each line, the longest run from there that began earlier."""
+    holders = Counter(line for text in texts.values() for line in set((text or "").split("\n")))
     trie, removed = {}, {}
     for doc_id in sorted(texts):
         numbered = enumerate((texts[doc_id] or "").split("\n"))
@@ -49,7 +52,9 @@ def repeated_lines(texts: dict[int, str | None], min_lines: int = 3, min_chars:
                 if line in node:
                     run.append((number, line))
                 node = node.setdefault(line, {})
-            if run and (len(run) >= min_lines or sum(len(line) for _, line in run) >= min_chars):
+            if len(run) < min_lines and sum(len(line) for _, line in run) < min_chars:
+                run = list(takewhile(lambda entry: holders[entry[1]] >= min_documents, run))
+            if run:
                 lost.update(range(run[0][0], run[-1][0] + 1))
         removed[doc_id] = sorted(lost)
     return removed

@@ -31,7 +31,8 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     assert_same_rows(array.lcp, [row for row in shared if row[1]])
 
 
-def test_later_copies_of_runs_go_and_everything_else_stays(spark):
+@pytest.mark.parametrize("min_documents", [3, 60, 1_000], ids=["all common", "some common", "none common"])
+def test_later_copies_of_runs_go_and_everything_else_stays(spark, min_documents):
     random = Random(2)
     lines = ["a", "b", "c", "", " ", "d" * 24, "e" * 26, "f" * 49, "é" * 50, "x\r"]
     texts = [
@@ -40,14 +41,24 @@ def test_later_copies_of_runs_go_and_everything_else_stays(spark):
     ]
     article = "\n".join(prose(random, 400) for _ in range(300))
     texts = dict(enumerate([None, "\n", *texts, article, article, "again\n" * 20]))
-    removed = plain.repeated_lines(texts)
+    removed = plain.repeated_lines(texts, min_documents=min_documents)
 
     def left(doc: int) -> tuple:
         kept = [line for number, line in enumerate((texts[doc] or "").split("\n")) if number not in removed[doc]]
         return doc, texts[doc] and "\n".join(kept), str(removed[doc])
 
-    cleaned = remove_repeated_lines(table(spark, [*texts.items(), (40, texts[40]), (None, f"mine\n{'é' * 50}")]))
+    documents = table(spark, [*texts.items(), (40, texts[40]), (None, f"mine\n{'é' * 50}")])
+    cleaned = remove_repeated_lines(documents, min_documents=min_documents)
     assert cleaned.columns == ["doc_id", "text", *CLASHING_COLUMNS, "removed_lines"]
     assert_same_rows(
         cleaned.selectExpr("doc_id", "text", "string(removed_lines)"), [*map(left, [*texts, 40]), (None, "mine", "[1]")]
     )
+
+
+def test_a_short_footer_of_many_documents_goes_and_rare_short_repeats_stay(spark):
+    footer = "Subscribe to our weekly letter"
+    bodies = {doc: f"Story {doc}" for doc in range(300)}
+    bodies |= {5: "Story 5\nThanks.", 6: "Story 6\nThanks.", 7: "Yes.\nWhy?\nYes.\nHow?\nYes."}
+    rows = [(doc, f"{body}\n{footer}") for doc, body in bodies.items()]
+    cleaned = remove_repeated_lines(table(spark, [*rows, rows[6]]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [rows[0], *list(bodies.items())[1:], (6, bodies[6])])
