@@ -2,7 +2,8 @@
 
 Passages of the documents and of the items are compared by cosine in the corpus's latent space. Around each close
 passage, the longest common subsequence with the item and a search for the item's answer decide; shared runs of
-words also give away an excerpt, or an item whose sentences were moved. Documents are never shuffled: the benchmark
+words also give away an excerpt, or an item whose sentences were moved. A short excerpt hardly moves a passage's
+cosine, so excerpts are also looked up by their hashes, which misses none. Documents are never shuffled: the benchmark
 goes to them, in blocks of bounded size.
 """
 
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.llm.corpus import keyed_texts, text_or_empty
-from leadmill.llm.latent_space import PASSAGE, LatentSpace, Passages, embed_passages, fit_latent_space
+from leadmill.llm.latent_space import PASSAGE, STRIDE, LatentSpace, Passages, embed_passages, fit_latent_space
+from leadmill.llm.shared_runs import RunIndex, SharedRuns
 from leadmill.llm.words import Lists, plain_words, slices
 from leadmill.storage.scratch import stage
 
@@ -101,11 +103,17 @@ def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRul
     item_ids, probes = items["item_id"].to_pylist(), embed_passages(item_words, space)
     is_searched = item_words.sizes[probes.owners] >= rule.min_item_words
     floors = np.where(is_searched, rule.min_cosine * np.sqrt(probes.sizes / PASSAGE), np.inf).astype(np.float32)
+    # An item that is shorter than an excerpt is looked up as a whole.
+    widths = np.where(item_words.sizes >= rule.min_item_words, np.minimum(item_words.sizes, rule.excerpt_words), 0)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = [RunIndex(item_words, width, widths == width) for width in np.unique(widths[widths > 0]).tolist()]
         for batch in slices(batches):
             words, rows, matches = plain_words(batch["text"]), [], []
-            candidates = _candidates(embed_passages(words, space), probes, floors, item_words)
+            passages = embed_passages(words, space)
+            candidates = _candidates(passages, probes, floors, item_words)
+            for index in indexes:
+                candidates = _excerpt_candidates(index.find(words), passages, probes, item_words) | candidates
             for (row, item, _), (cosine, start, end) in candidates.items():
                 stretch = words.of(row)[start:end].tolist()
                 if evidence := _confirm(item_words.of(item).tolist(), answers.of(item).tolist(), stretch, rule):
@@ -132,15 +140,38 @@ def _candidates(passages: Passages, probes: Passages, floors: np.ndarray, item_w
         close = np.flatnonzero(cosines >= floors[block])
         passage, probe = np.divmod(close, cosines.shape[1])
         items = probes.owners[block][probe]
-        begins, sizes = passages.starts[passage] - probes.starts[block][probe], item_sizes[items]
-        margins = PASSAGE // 2 + sizes // 4
-        starts, ends = np.maximum(begins - margins, 0), begins + np.maximum(sizes, PASSAGE) + margins
-        places = zip(passages.owners[passage].tolist(), items.tolist(), (begins // margins).tolist())
-        for place, stretch in zip(places, zip(cosines.ravel()[close].tolist(), starts.tolist(), ends.tolist())):
-            stretches[place] = max(stretch, stretches.get(place, stretch))
+        begins = passages.starts[passage] - probes.starts[block][probe]
+        _propose(stretches, passages.owners[passage], items, begins, item_sizes[items], cosines.ravel()[close])
     return stretches
 
 
+def _excerpt_candidates(runs: SharedRuns, passages: Passages, probes: Passages, item_words: Lists) -> dict:
+    """The stretches where an item would lie, going by a run that it shares, whatever the cosine is there."""
+    copies = np.stack([runs.texts, runs.known, runs.starts - runs.known_starts])
+    (rows, items, begins), first = np.unique(copies, axis=1, return_index=True)
+    pairs = zip(_passage_at(passages, rows, runs.starts[first]), _passage_at(probes, items, runs.known_starts[first]))
+    stretches, cosines = {}, np.array([passages.vectors[passage] @ probes.vectors[probe] for passage, probe in pairs])
+    _propose(stretches, rows, items, begins, item_words.sizes[items], cosines)
+    return stretches
+
+
+def _passage_at(passages: Passages, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The last passage of each text that holds the word of that number."""
+    first, end = (np.searchsorted(passages.owners, texts, side) for side in ("left", "right"))
+    return np.minimum(first + words // STRIDE, end - 1)
+
+
+def _propose(
+    stretches: dict, rows: np.ndarray, items: np.ndarray, begins: np.ndarray, sizes: np.ndarray, cosines: np.ndarray
+) -> None:
+    """Keep one stretch per place. Its margins are so wide that it covers the item from any beginning in that place."""
+    margins = PASSAGE // 2 + sizes // 4
+    starts, ends = np.maximum(begins - margins, 0), begins + np.maximum(sizes, PASSAGE) + margins
+    places = zip(rows.tolist(), items.tolist(), (begins // margins).tolist())
+    for place, stretch in zip(places, zip(cosines.tolist(), starts.tolist(), ends.tolist())):
+        stretches[place] = max(stretch, stretches.get(place, stretch))
+
+
 def _confirm(item: list[int], answer: list[int], stretch: list[int], rule: LeakRule) -> tuple[float, bool] | None:
     """The share of the item that follows in order and whether the answer is there, if the stretch is a leak."""
     present = sum(map(set(stretch).__contains__, item))

@@ -78,3 +78,21 @@ def test_excerpts_moved_sentences_and_copies_amid_stutter_are_found(spark):
     benchmark = table(spark, enumerate(map(" ".join, items)), "item_id", "text")
     found = dicts(find_contamination(table(spark, enumerate(texts)), benchmark))
     assert {row["doc_id"]: row["item_id"] for row in found} == {doc: item for doc, (item, _) in enumerate(leaks)}
+
+
+def test_every_excerpt_of_thirteen_words_and_every_copy_of_a_shorter_item_is_found(spark):
+    random = Random(4)
+    items = [prose(random, size).split() for size in [*range(32, 92, 2), *range(6, 13)]]
+    leaks = [(item, items[item]) for item in range(30, len(items))]
+    for item, words in enumerate(items[:30]):
+        for length in (12, 13, 16, 20):
+            start = random.choice([0, random.randrange(len(words) - length), len(words) - length])
+            leaks += [(item if length >= 13 else None, words[start : start + length])]
+
+    def filler() -> list[str]:
+        return [f"other{random.randrange(5_000)}" for _ in range(random.randrange(80))]
+
+    texts = [" ".join(filler() + words + filler()) for _, words in leaks]
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id", "text")
+    found = dicts(find_contamination(table(spark, enumerate(texts)), benchmark))
+    assert {row["doc_id"]: row["item_id"] for row in found} == {doc: item for doc, (item, _) in enumerate(leaks)}
