@@ -7,6 +7,7 @@ cosine, so excerpts are also looked up by their hashes, which misses none. Docum
 goes to them, in blocks of bounded size.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,14 +23,18 @@ from pyspark.sql.types import StructType
 from leadmill.llm.corpus import keyed_texts, text_or_empty
 from leadmill.llm.latent_space import PASSAGE, STRIDE, LatentSpace, Passages, embed_passages, fit_latent_space
 from leadmill.llm.shared_runs import RunIndex, SharedRuns
-from leadmill.llm.words import Lists, plain_words, slices
+from leadmill.llm.words import Lists, plain_words, slices, utf8
 from leadmill.storage.scratch import stage
 
+log = logging.getLogger(__name__)
+
 _EVIDENCE = "item_id long, cosine double, lcs_share double, has_answer boolean"
 _EVIDENCE_TYPE = pa.struct(
     {"item_id": pa.int64(), "cosine": pa.float64(), "lcs_share": pa.float64(), "has_answer": pa.bool_()}
 )
 _COSINES_AT_ONCE = 1 << 22
+_SYLLABLE = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -46,8 +52,11 @@ class LeakRule:
     excerpt_words: int = 13
     # An item without an answer of its own is read as a completion task whose answer is its last words.
     closing_words: int = 5
-    # Shorter items turn up by chance and are not searched for.
+    # Items with fewer words are searched for only as exact copies.
     min_item_words: int = 6
+    # If they also have fewer letters and digits than this, they turn up by chance and are not searched for.
+    # Chinese and Japanese characters count twice.
+    min_item_letters: int = 20
 
 
 def find_contamination(
@@ -62,6 +71,9 @@ def find_contamination(
     The last four describe the best match, the lowest item_id among equals, and are null for a clean document. Case
     and punctuation do not count. Null and empty texts are clean, and null and empty items match nothing. Rows with
     equal id and text give one row. The corpus is searched once per `block_bytes` of benchmark text.
+
+    Items of few words, or in a script without spaces, are looked up letter by letter; such a match has no cosine.
+    Items that are too short even for that are named in a logged warning.
     """
     texts = keyed_texts(documents)
     answer = F.col(answer_column) if answer_column else F.lit(None)
@@ -105,9 +117,15 @@ def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRul
     floors = np.where(is_searched, rule.min_cosine * np.sqrt(probes.sizes / PASSAGE), np.inf).astype(np.float32)
     # An item that is shorter than an excerpt is looked up as a whole.
     widths = np.where(item_words.sizes >= rule.min_item_words, np.minimum(item_words.sizes, rule.excerpt_words), 0)
+    item_letters, answer_letters = (_letters(items[name].combine_chunks()) for name in ("text", "answer"))
+    is_spelt = _is_searched_by_letters(item_letters, item_words, rule)
+    if unsearched := [item_ids[item] for item in np.flatnonzero((widths == 0) & ~is_spelt)]:
+        log.warning("benchmark items that are too short to be searched for: %s", unsearched)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes = [RunIndex(item_words, width, widths == width) for width in np.unique(widths[widths > 0]).tolist()]
+        spelt, spelt_answers = utf8(item_letters), utf8(answer_letters)
+        by_letters = RunIndex(spelt, rule.min_item_letters, is_spelt, only_first=True) if is_spelt.any() else None
         for batch in slices(batches):
             words, rows, matches = plain_words(batch["text"]), [], []
             passages = embed_passages(words, space)
@@ -119,6 +137,10 @@ def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRul
                 if evidence := _confirm(item_words.of(item).tolist(), answers.of(item).tolist(), stretch, rule):
                     rows.append(row)
                     matches.append((item_ids[item], cosine, *evidence))
+            if by_letters:
+                copies = _exact_copies(utf8(_letters(batch["text"])), by_letters, spelt, spelt_answers)
+                rows += [row for row, _ in copies]
+                matches += [(item_ids[item], None, 1.0, has_answer) for (_, item), has_answer in copies.items()]
             clean = sorted(set(range(len(batch))) - set(rows))
             columns = pa.array(matches + [None] * len(clean), _EVIDENCE_TYPE).flatten()
             yield pa.record_batch([batch["document"].take(rows + clean), *columns], schema.names)
@@ -127,6 +149,29 @@ def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRul
     return texts.mapInArrow(search, schema)
 
 
+def _letters(texts: pa.Array) -> pa.Array:
+    """Only the letters and digits, in lower case and with variants such as full-width forms made alike."""
+    plain = pc.utf8_lower(pc.utf8_normalize(texts.fill_null(""), "NFKD"))
+    return pc.replace_substring_regex(plain, r"[^\p{L}\p{M}\p{N}]+", "")
+
+
+def _is_searched_by_letters(letters: pa.Array, words: Lists, rule: LeakRule) -> np.ndarray:
+    """The items whose copies the words may not give away, and that are long enough to be distinctive."""
+    lengths = sum(pc.count_substring_regex(letters, counted).to_numpy() for counted in (r"\P{M}", _SYLLABLE))
+    is_unspaced = pc.match_substring_regex(letters, _UNSPACED).to_numpy(zero_copy_only=False)
+    return (lengths >= rule.min_item_letters) & (is_unspaced | (words.sizes < rule.min_item_words))
+
+
+def _exact_copies(texts: Lists, index: RunIndex, items: Lists, answers: Lists) -> dict[tuple[int, int], bool]:
+    """For each text and item whose bytes it holds, whether it holds the answer too."""
+    copies = {}
+    for row, start, item, _ in zip(*(column.tolist() for column in index.find(texts))):
+        text, wanted = texts.of(row), items.of(item).tobytes()
+        if (row, item) not in copies and text[start : start + len(wanted)].tobytes() == wanted:
+            copies[row, item] = answers.of(item).tobytes() in text.tobytes()
+    return copies
+
+
 def _candidates(passages: Passages, probes: Passages, floors: np.ndarray, item_words: Lists) -> dict:
     """The stretches of words where an item would lie, going by a passage that is close to one of its passages.
 

@@ -19,12 +19,12 @@ class SharedRuns(NamedTuple):
 
 
 class RunIndex:
-    """The hashes of all runs of `width` values in the `wanted` texts. A run that a text repeats is kept once."""
+    """The hashes of the distinct runs of `width` values in each `wanted` text, or only of its first run."""
 
-    def __init__(self, known: Lists, width: int, wanted: np.ndarray):
+    def __init__(self, known: Lists, width: int, wanted: np.ndarray, only_first: bool = False):
         runs = ngrams(known, width)
         owners = runs.owners
-        places = np.flatnonzero(wanted[owners])
+        places = runs.bounds[:-1][wanted] if only_first else np.flatnonzero(wanted[owners])
         places = places[np.argsort(runs.values[places], kind="stable")]
         is_first = np.ones(len(places), bool)
         is_first[1:] = (np.diff(runs.values[places]) != 0) | (np.diff(owners[places]) != 0)

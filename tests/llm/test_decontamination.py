@@ -12,7 +12,7 @@ from leadmill.llm.latent_space import COLUMNS, PASSAGE, TERMS, fit_latent_space
 from leadmill.llm.words import plain_words
 from tests.llm import plain
 from tests.llm.samples import prose, table
-from tests.support.tables import dicts
+from tests.support.tables import dicts, tuples
 
 WORDS = st.lists(st.integers(0, 4), max_size=90)
 
@@ -96,3 +96,25 @@ def test_every_excerpt_of_thirteen_words_and_every_copy_of_a_shorter_item_is_fou
     benchmark = table(spark, enumerate(map(" ".join, items)), "item_id", "text")
     found = dicts(find_contamination(table(spark, enumerate(texts)), benchmark))
     assert {row["doc_id"]: row["item_id"] for row in found} == {doc: item for doc, (item, _) in enumerate(leaks)}
+
+
+def test_items_of_few_words_are_found_by_their_letters_or_else_reported(spark, caplog):
+    # The questions and the texts around them are made up for the test.
+    items = [
+        (0, "小明有三个苹果，又买了5个，一共有几个？", "八个"),
+        (1, "Define electroencephalographic artefact rejection", None),
+        (2, "日本でいちばん高い山は何ですか。", "富士山"),
+        (3, "of the", None),
+    ]
+    cases = [
+        ("请看题目小明有三个苹果, 又买了５个, 一共有几个答案是八个", 0, True),
+        ("Task: DEFINE electro-encephalographic\nartefact rejection, briefly.", 1, True),
+        ("問題日本でいちばん高い山は何ですか次へ", 2, False),
+        ("小明有三个苹果，又买了5个梨。", None, None),
+        ("Define electroencephalographic noise of the scalp", None, None),
+        (None, None, None),
+    ]
+    documents = table(spark, [(doc, text) for doc, (text, *_) in enumerate(cases)])
+    found = find_contamination(documents, table(spark, items, "item_id", "text", "solution"), "solution")
+    assert tuples(found.orderBy("doc_id").select("item_id", "has_answer")) == [case[1:] for case in cases]
+    assert "too short to be searched for: [3]" in caplog.text
