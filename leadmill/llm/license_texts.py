@@ -1,6 +1,7 @@
 """The licences that a scan knows by default, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -73,6 +74,15 @@ GNU_GRANTS = [
 ]
 
 
+def legal_codes() -> Iterator[tuple[str, str]]:
+    """The whole licences in `legal_codes/<identifier>.txt`, with and without an appendix on how to apply them."""
+    for file in sorted(Path(__file__).with_name("legal_codes").glob("*.txt")):
+        terms, end, appendix = file.read_text("utf-8").replace("\f", "").partition("END OF TERMS AND CONDITIONS")
+        yield file.stem, terms
+        if end:
+            yield from ((file.stem, terms + end), (file.stem, terms + end + appendix))
+
+
 def _gnu_names(short: str, long: str, version: str) -> list[str]:
     families = (short, f"GNU {short}", f"GNU {long}")
     numbers = {version, version.removesuffix(".0")}

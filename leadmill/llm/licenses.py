@@ -1,21 +1,23 @@
 """Recognising licences by the digest of their canonical form, in DataFrame functions alone.
 
 The canonical form drops what never changes a licence's meaning, much as the SPDX matching guidelines do: case,
-spacing, punctuation, list numbers, copyright lines and variant spellings. A text, a paragraph or a line is a licence
-only if its whole canonical form equals a known one, so a licence with an added clause is not taken for the original.
+spacing, punctuation, list numbers, copyright lines and variant spellings. A text, a run of paragraphs or a line is a
+licence only if its whole canonical form equals a known one, so a licence with a clause added within it is not taken
+for the original.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.llm.corpus import keyed_texts
-from leadmill.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, GNU_GRANTS, NAMES, NOTICE_OPENINGS
+from leadmill.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, GNU_GRANTS, NAMES, NOTICE_OPENINGS, legal_codes
 from leadmill.operators.broadcasts import broadcast_if_few
-from leadmill.operators.projection import let
-from leadmill.storage.scratch import stage_counted
+from leadmill.operators.projection import let, with_computed
+from leadmill.storage.scratch import stage, stage_counted
 
 # Spellings that mean the same in a licence, as they look once spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
@@ -33,6 +35,9 @@ EQUIVALENT_SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
 }
+# The characters in which those spellings differ. Without them, a text is the same however it is spelt or divided.
+_VARYING = {char for a, b in EQUIVALENT_SPELLINGS.items() for char in a + b if a.count(char) != b.count(char)}
+_EDGE_CHARS = 12
 
 # A wrapped line may begin with the word, as in "copyright notice", so a copyright line needs a sign or a year too.
 _COPYRIGHT_LINE = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\) *\d{4})[^\n]*(?:\W{1,20}all rights reserved)?"
@@ -44,17 +49,19 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     """Return `(document, doc_id, text_license, licenses, digest)` per document.
 
     `text_license` is the licence that the entire text is, if any, and `digest` the SHA-256 of its canonical form.
-    `licenses` also lists, sorted, those that a whole paragraph or line is. The catalogue has the columns
-    `(license_id, text)` and defaults to `known_licenses`. Null and empty texts match nothing, on either side, and
-    rows with equal id and text give one row.
+    `licenses` also lists, sorted, those that a whole line, paragraph or run of paragraphs is. The catalogue has the
+    columns `(license_id, text)` and defaults to `known_licenses`. Null and empty texts match nothing, on either side,
+    and rows with equal id and text give one row.
     """
     catalogue = known_licenses(documents.sparkSession) if catalogue is None else catalogue
     forms = catalogue.select("license_id", _canonical(_squeezed_lines(F.col("text"))).alias("form"))
-    known = stage_counted(forms.where("form != ''").select("license_id", _digest("form")).dropna().distinct())
+    known = stage_counted(forms.where("form != ''").select("license_id", "form", _digest("form")).dropna().distinct())
 
-    parts = keyed_texts(documents).select("document", F.posexplode_outer(let(_squeezed_lines(F.col("text")), _parts)))
+    texts = keyed_texts(documents)
+    parts = texts.select("document", F.posexplode_outer(let(_squeezed_lines(F.col("text")), _parts)))
     digests = parts.select("document", (F.col("pos") == 0).alias("is_whole"), _digest(_canonical(F.col("col"))))
-    matched = digests.join(broadcast_if_few(known.rows, known.count), "digest", "left")
+    runs = _paragraph_runs(texts, known.rows).select("document", F.lit(False), _digest(_canonical(F.col("run"))))
+    matched = digests.union(runs).join(broadcast_if_few(known.rows.drop("form"), known.count), "digest", "left")
     return (
         matched.where("is_whole OR license_id IS NOT NULL")
         .groupBy("document")
@@ -78,6 +85,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     texts = [
         (ALL_RIGHTS_RESERVED, "All rights reserved."),
         *FULL_TEXTS.items(),
+        *legal_codes(),
         *GNU_GRANTS,
         *[(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES],
         *[
@@ -109,6 +117,49 @@ def _parts(squeezed: Column) -> Column:
     return F.concat(F.array(squeezed), paragraphs, F.array_remove(F.split(squeezed, "\n"), ""))
 
 
+def _paragraph_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """As `(document, run)`, every run of several paragraphs that can equal a known `form`.
+
+    Such a run has the skeleton of that form, so only those that begin, end and measure like one are spelt out.
+    """
+    paragraphs = F.split(_squeezed_lines(F.col("text")), "\n\n+")
+    numbered = texts.select("document", F.posexplode_outer(paragraphs).alias("number", "skeleton"))
+    outlines = with_computed(numbered, skeleton=_skeleton("skeleton")).selectExpr(
+        "document",
+        "number",
+        "length(skeleton) AS chars",
+        f"left(skeleton, {_EDGE_CHARS}) AS opening",
+        f"right(skeleton, {_EDGE_CHARS}) AS closing",
+    )
+    once = outlines.repartition("document").distinct()
+    placed = stage(once.withColumn("end", F.sum("chars").over(Window.partitionBy("document").orderBy("number"))))
+
+    def at_edge(name: str, cut: Callable[[Column, str], Column]) -> DataFrame:
+        widths = F.explode(F.sequence(F.lit(0), F.lit(_EDGE_CHARS))).alias("width")
+        skeletons = known.select(_skeleton("form").alias("skeleton")).distinct().select("skeleton", widths)
+        edges = skeletons.select(cut(F.col("skeleton"), "width").alias(name), F.length("skeleton").alias("size"))
+        staged = stage_counted(edges.distinct())
+        return placed.join(broadcast_if_few(staged.rows, staged.count), name)
+
+    firsts = at_edge("opening", F.left).selectExpr("document", "size", "end - chars + size AS end", "number AS first")
+    lasts = at_edge("closing", F.right).selectExpr("document", "size", "end", "number AS last")
+    fitting = firsts.join(lasts, ["document", "size", "end"]).where("first < last")
+    spans = stage_counted(
+        fitting.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans")),
+        runs=F.sum(F.size("spans")),
+    )
+
+    def spelt_out(parts: Column) -> Column:
+        return F.transform("spans", lambda at: F.array_join(F.slice(parts, at.first + 1, at.last - at.first + 1), ""))
+
+    candidates = texts.join(broadcast_if_few(spans.rows, spans.metrics["runs"] or 0), "document")
+    return candidates.select("document", F.explode_outer(let(paragraphs, spelt_out)).alias("run"))
+
+
+def _skeleton(squeezed: str) -> Column:
+    return F.regexp_replace(squeezed, f"[\n{''.join(sorted(_VARYING))}]+", "")
+
+
 def _canonical(squeezed: Column) -> Column:
     replacements = {"\n": "", **EQUIVALENT_SPELLINGS}.items()
     return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, squeezed)

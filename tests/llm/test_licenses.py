@@ -1,8 +1,9 @@
 """What a licence may differ in and still be recognised, and what not."""
 
+import re
 import textwrap
 
-from leadmill.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS
+from leadmill.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, legal_codes
 from leadmill.llm.licenses import scan_licenses
 from tests.llm.samples import table
 from tests.support.tables import tuples
@@ -46,3 +47,23 @@ def test_a_catalogue_of_ones_own(spark):
     catalogue = spark.sql("VALUES ('Own', 'Do as you like.'), ('Blank', '...'), ('None', NULL) AS t (license_id, text)")
     scanned = scan_licenses(table(spark, [(1, "DO AS\nYOU LIKE"), (2, MIT), (3, "")]), catalogue)
     assert dict(tuples(scanned.select("doc_id", "text_license"))) == {1: "Own", 2: None, 3: None}
+
+
+def test_long_licences_and_runs_of_paragraphs_match(spark):
+    whole = dict(legal_codes())
+    assert {"Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "Unlicense"} <= set(whole)
+    mit = MIT.replace("The above", "\n\nThe above").replace("The software is", "\n\n\nThe software is")
+    apache = FULL_TEXTS["Apache-2.0"].replace("http", "\nhttps").replace("Unless", "\n\nUnless")
+    # A list number counts as one only on the line of its clause.
+    word_by_word = re.sub(r"(?<!\d\.)\s", "\n\n", BSD.replace("holder", "owner"))
+    cases = [
+        *[(text, name, [name]) for name, text in whole.items()],
+        *[(f"Prose.\n\n{text}\n\nMore prose.", None, [name]) for name, text in whole.items()],
+        (f"{mit}\n\nimport os", None, ["MIT"]),
+        (f"{textwrap.indent(apache, '# ')}\n\nimport os\n\n{mit}", None, ["Apache-2.0", "MIT"]),
+        (f"Prose.\n\n{word_by_word}\n\nthe\n\nend", None, ["BSD-3-Clause"]),
+        (mit.replace("The above", "Use it for good.\n\nThe above") + "\n\nimport os", None, []),
+        (mit.replace("sell", "lend") + "\n\nimport os", None, []),
+    ]
+    scanned = scan_licenses(table(spark, [(doc, text) for doc, (text, *_) in enumerate(cases)] * 2))
+    assert tuples(scanned.orderBy("doc_id").select("text_license", "licenses")) == [case[1:] for case in cases]
