@@ -1,9 +1,10 @@
 """Finding secrets, and the weaker parts of a credential that only mean something together.
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an endpoint). Strong
-patterns are reported wherever they stand. A user name, an address or a random-looking word is reported only if an
-interval join finds its counterpart nearby in the same scope: a secret for an identifier or an endpoint, and one of
-those for a secret. Python only locates the patterns, since Spark's regular expressions give no positions.
+patterns are reported wherever they stand. A user name, an address or a random-looking word is reported only if its
+counterpart is in the same scope: a secret for an identifier or an endpoint, and one of those for a secret. A bare
+random-looking word must also be nearby, which an interval join finds out. Python only locates the patterns, since
+Spark's regular expressions give no positions.
 """
 
 import re
@@ -59,16 +60,19 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     """Return `(document, doc_id, spans)` per document; a span is `(kind, role, start, end, linked)`.
 
     Positions count code points, the end is exclusive, and spans are ordered by start and then as in `KINDS`. A part
-    is `linked` if a counterpart that does not overlap it lies at most `reach` characters away in its scope. A weak
-    part that repeats the exact span of an earlier kind is left out. Null and empty texts have no spans, and rows
-    with equal id and text give one row.
+    is `linked` if a counterpart that does not overlap it lies anywhere in its scope. Only a link with a random-looking
+    word, which no key names as a secret, is limited to a distance of `reach` characters. A weak part that repeats the
+    exact span of an earlier kind is left out. Null and empty texts have no spans, and rows with equal id and text
+    give one row.
     """
     texts = keyed_texts(documents)
     schema = texts.select("document").schema.add("parts", from_arrow_type(_PARTS))
     located = texts.mapInArrow(_locate_parts, schema).select("document", F.inline_outer("parts")).distinct()
     parts = stage(located).withColumns({name: _of_kind(name) for name in ("name", "role", "is_strong")})
 
-    linked = _linked_parts(parts.dropna(subset="start"), reach).withColumn("linked", F.lit(True))
+    found = parts.dropna(subset="start")
+    links = _linked_in_scope(found.where("name != 'random'")).union(_linked_nearby(found, reach))
+    linked = links.distinct().withColumn("linked", F.lit(True))
     marked = parts.join(linked, ["document", "start", "order"], "left").fillna({"linked": False})
     span = F.struct(F.col("name").alias("kind"), "role", "start", "end", "linked")
     reported = F.when(F.col("is_strong") | F.col("linked"), F.struct("start", "order", span.alias("span")))
@@ -80,7 +84,16 @@ def _of_kind(field: str) -> Column:
     return F.get(F.lit([getattr(kind, field) for kind in KINDS]), "order")
 
 
-def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """The parts with a counterpart wholly before or after them, told by the outermost parts of each role in a scope."""
+    scope = ["document", "scope"]
+    roles = parts.groupBy(*scope, (F.col("role") == "secret").alias("of_secrets"))
+    outermost = roles.agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+    opposed = parts.withColumn("of_secrets", F.col("role") != "secret").join(outermost, [*scope, "of_secrets"])
+    return opposed.where("first_end <= start OR last_start >= end").select("document", "start", "order")
+
+
+def _linked_nearby(parts: DataFrame, reach: int) -> DataFrame:
     """The interval join. Parts meet only in the stretches of text that they touch, so a dense file stays linear."""
 
     def in_stretches(margin: int, side: str) -> DataFrame:
@@ -92,7 +105,7 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
         " AND (part.role = 'secret') != (other.role = 'secret')"
     ) & F.expr("greatest(part.start - other.end, other.start - part.end)").between(0, reach)
     linked = in_stretches(reach, "part").join(in_stretches(0, "other"), is_counterpart, "left_semi")
-    return linked.select("document", "start", "order").distinct()
+    return linked.select("document", "start", "order")
 
 
 def _locate_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from tests.support.tables import dicts
 
 ACCESS, RANDOM = "AKIA" + "TEST" * 4, "madeUp0123456789/ForTheTest+abcdefghijKL"
 PIECES = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "AKIA", "TEST1234", "0123456789ab", "x", "😀"]
+SETTINGS = "DEBUG=false\n" * 100
 # Each text with what is reported in it.
 CASES = {
     f"😀 {ACCESS} {RANDOM}": [("access", ACCESS, True), ("random", RANDOM, True)],
@@ -18,6 +19,10 @@ CASES = {
     f"{ACCESS}\n\n{RANDOM}": [("access", ACCESS, False)],
     f"{ACCESS}{' ' * 200}{RANDOM}": [("access", ACCESS, True), ("random", RANDOM, True)],
     f"{ACCESS}{' ' * 201}{RANDOM}": [("access", ACCESS, False)],
+    f"{ACCESS}\n{SETTINGS}AWS_SECRET_ACCESS_KEY={RANDOM}": [("access", ACCESS, True), ("passphrase", RANDOM, True)],
+    f"{ACCESS}\n{SETTINGS}\nAWS_SECRET_ACCESS_KEY={RANDOM}": [("access", ACCESS, False)],
+    f"password=testing\n{SETTINGS}user=ann": [("assign", "testing", True), ("login", "ann", True)],
+    "pwd=ann@a.example!": [],
     "user=ann\n[other]\npwd=t3st!": [],
     "user=ann host=db.example.test": [],
     "User: ann\nPWD=t3st!": [("login", "ann", True), ("passphrase", "t3st!", True)],
