@@ -1,13 +1,15 @@
 """Secret scanning. Every key, password, user and address here is made up for the tests."""
 
+from hashlib import sha256
 from random import Random
 
 import pytest
 
 from leadmill.llm.credentials import STRONG_KINDS, find_credentials
+from leadmill.llm.queries import secret_spans
 from tests.llm import plain
 from tests.llm.samples import table
-from tests.support.tables import dicts
+from tests.support.tables import assert_same_rows, dicts
 
 ACCESS, RANDOM = "AKIA" + "TEST" * 4, "madeUp0123456789/ForTheTest+abcdefghijKL"
 PIECES = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "AKIA", "TEST1234", "0123456789ab", "x", "😀"]
@@ -59,3 +61,12 @@ def test_strong_parts_are_all_matches_of_their_patterns(scanned):
     for text, spans in scanned.items():
         strong = [(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] in STRONG_KINDS]
         assert strong == plain.strong_secrets(text)
+
+
+def test_every_row_is_reported_also_if_it_is_repeated(spark, tmp_path):
+    text, spans = f"😀 token={ACCESS} {'0a' * 12}", "assign:8:28,access:8:28,hex:29:53"
+    rows = [(1, text)] * 3 + [(1, "plain"), (2, text)] + [(3, None), (3, ""), (None, text)] * 2
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    leaky, clean = (1, 1, 1, sha256(spans.encode()).hexdigest(), spans), (0, 0, 0, sha256().hexdigest(), "")
+    expected = [(doc_id, *(leaky if own == text else clean)) for doc_id, own in rows]
+    assert_same_rows(secret_spans(spark, str(tmp_path)), expected)
