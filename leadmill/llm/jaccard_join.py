@@ -27,6 +27,7 @@ from leadmill.storage.scratch import stage, stage_counted
 TILE_WEIGHT = 1 << 19
 _MEMBER_WEIGHT = 1 << 9
 _COLUMNS_AT_ONCE = 2_048
+_MEMBER_KEY = ["circle", "doc_id", "version", "size"]
 
 
 def near_duplicate_groups(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -40,7 +41,7 @@ def near_duplicate_groups(documents: DataFrame, scheme: PartEnum = PartEnum()) -
     classes, members = _classes_and_members(documents, scheme)
     membership = classes.selectExpr("class_id AS a", "doc_id AS b")
     known = connected_components(_links_to_centres(members, scheme).select("a", "b").union(membership))
-    undecided = _drop_loners(_in_open_circles(members, known), scheme)
+    undecided = _drop_loners(*_in_open_circles(members, known), scheme)
     further = connected_components(_compare_in_tiles(undecided, scheme, every_link=False))
 
     grouped = stage(_with_label(_with_label(classes, "node", "doc_id", known), "group", "node", further))
@@ -71,7 +72,8 @@ def similar_pairs(documents: DataFrame, scheme: PartEnum = PartEnum()) -> tuple[
     Texts are read as in `near_duplicate_groups`, which is the cheaper choice where only the groups matter.
     """
     classes, members = _classes_and_members(documents, scheme)
-    undecided = _drop_loners(members.selectExpr("*", "doc_id AS node", "true AS open"), scheme)
+    roles = members.selectExpr(*_MEMBER_KEY, "doc_id AS node", "true AS open").distinct()
+    undecided = _drop_loners(members, roles, scheme)
     links = _compare_in_tiles(undecided, scheme, every_link=True).union(_links_to_centres(members, scheme))
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return classes, links.where("a != b").groupBy(*ends).agg(F.max("jaccard").alias("jaccard"))
@@ -86,8 +88,10 @@ def _classes_and_members(documents: DataFrame, scheme: PartEnum) -> tuple[DataFr
     classes = stage(census.sets.join(stage(copied), "digest", "left").select("doc_id", "n_shingles", class_id))
 
     named = texts.dropna(subset="doc_id")
-    representatives = classes.where("doc_id = class_id")
-    places = stage(meeting_places(named, census, scheme).join(representatives, "doc_id", "left_semi"))
+    ids = classes.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("class_id")).alias("is_copy"))
+    copies = stage_counted(ids.where("is_copy").select("doc_id"))
+    representatives = named.join(broadcast_if_few(copies.rows, copies.count), "doc_id", "left_anti")
+    places = stage(meeting_places(representatives, census, scheme))
     return classes, stage(_compare_with_centres(_circles(places, named), scheme))
 
 
@@ -109,9 +113,12 @@ def _circles(places: DataFrame, texts: DataFrame) -> DataFrame:
     most_central = F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("centre")
     centres = stage(places.groupBy("place").agg(most_central))
     spokes = stage(places.join(centres, "place").where("doc_id != centre").select("centre", "doc_id").distinct())
-    involved = stage_counted(spokes.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct())
-    needed = stage(narrow_to(texts, involved, ["doc_id"]).distinct())
-    return spokes.join(needed, "doc_id").join(needed.toDF("centre", "centre_text"), "centre")
+
+    def texts_at(end: str) -> DataFrame:
+        wanted = stage_counted(spokes.select(F.col(end).alias("doc_id")).distinct())
+        return stage(narrow_to(texts, wanted, ["doc_id"], are_distinct=True).distinct())
+
+    return spokes.join(texts_at("doc_id"), "doc_id").join(texts_at("centre").toDF("centre", "centre_text"), "centre")
 
 
 def _compare_with_centres(circles: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -146,29 +153,31 @@ def _compare_with_centres(circles: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _in_open_circles(members: DataFrame, known: DataFrame) -> DataFrame:
+def _in_open_circles(members: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of the circles in which one is `open`, that is, not known to be connected to the centre.
 
-    Each gets the component that it is known to be in as its `node`. All this is worked out on the ids alone.
+    Their roles come apart from them, which spares the differences a shuffle. A role says whether a member is open,
+    and names the component that it is known to be in as its `node`.
     """
-    ids = members.select("circle", "doc_id", "version").distinct()
+    ids = members.select(*_MEMBER_KEY).distinct()
     placed = _with_label(_with_label(ids, "node", "doc_id", known), "centre_node", "circle.centre", known)
     roles = stage(placed.selectExpr(*ids.columns, "node", "node != centre_node AS open"))
     circles = roles.groupBy("circle").agg((F.bool_or("open") & (F.count("*") > 1)).alias("undecided"))
-    wanted = roles.join(stage(circles.where("undecided")), "circle", "left_semi")
-    return stage(members.join(wanted, ids.columns))
+    wanted = stage_counted(circles.where("undecided"))
+    return narrow_to(members, wanted, ["circle"], are_distinct=True), roles.join(wanted.rows, "circle", "left_semi")
 
 
-def _drop_loners(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Drop the members too much of whose text no other member of their circle has.
+def _drop_loners(members: DataFrame, roles: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Drop the members too much of whose text no other member of their circle has, and give the rest their roles.
 
     Documents that merely quote the same passage end here, at linear cost.
     """
     added = members.select("circle", "version", F.explode(F.slice("differences", 1, "added")).alias("shingle"))
     holders = added.groupBy("circle", "shingle").agg(F.count("*").alias("holders"), F.min("version").alias("version"))
     private = holders.where("holders = 1").groupBy("circle", "version").agg(F.count("*").alias("private"))
-    measured = members.join(private, ["circle", "version"], "left").fillna({"private": 0})
-    return stage(measured.where(100 * (F.col("size") - F.col("private")) >= scheme.min_percent * F.col("size")))
+    measured = roles.join(private, ["circle", "version"], "left").fillna({"private": 0})
+    kept = measured.where(100 * (F.col("size") - F.col("private")) >= scheme.min_percent * F.col("size"))
+    return stage(members.join(kept, _MEMBER_KEY))
 
 
 def _compare_in_tiles(members: DataFrame, scheme: PartEnum, every_link: bool) -> DataFrame:

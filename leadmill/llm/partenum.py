@@ -105,9 +105,13 @@ class PartEnum:
 
 
 class Census(NamedTuple):
-    """`sets` has `(doc_id, n_shingles, digest)` per row; `frequent` has partial `(key, holders, lowest_id)` counts."""
+    """`sets` has `(doc_id, n_shingles, digest)` per row, and `spares` has `(doc_id, band, spare)` per row and band.
+
+    `frequent` has partial `(key, holders, lowest_id)` counts.
+    """
 
     sets: DataFrame
+    spares: DataFrame
     frequent: DataFrame
 
 
@@ -118,12 +122,18 @@ def take_census(texts: DataFrame, scheme: PartEnum) -> Census:
         for batch in slices(batches, _SLICE_BYTES):
             sets = scheme.shingle_sets(batch["text"])
             measured = {"doc_id": batch["doc_id"], "n_shingles": sets.sizes, "digest": set_digests(sets)}
-            frequent = _frequent_keys(batch["doc_id"].fill_null(0).to_numpy(), scheme.signatures(sets))
-            yield pa.record_batch({"sets": _one_list(measured), "frequent": _one_list(frequent)})
-
-    sets = "sets array<struct<doc_id long, n_shingles long, digest struct<sum long, mixed long>>>"
-    census = stage(texts.mapInArrow(measure, f"{sets}, frequent array<struct<key long, holders long, lowest_id long>>"))
-    return Census(census.select(F.inline("sets")), census.select(F.inline("frequent")))
+            bands = list(scheme.signatures(sets))
+            spares = _spares(batch["doc_id"], bands)
+            frequent = _frequent_keys(batch["doc_id"].fill_null(0).to_numpy(), bands)
+            yield pa.record_batch([_one_list(part) for part in (measured, spares, frequent)], Census._fields)
+
+    schema = (
+        "sets array<struct<doc_id long, n_shingles long, digest struct<sum long, mixed long>>>, "
+        "spares array<struct<doc_id long, band long, spare long>>, "
+        "frequent array<struct<key long, holders long, lowest_id long>>"
+    )
+    census = stage(texts.mapInArrow(measure, schema))
+    return Census(*[census.select(F.inline(part)) for part in Census._fields])
 
 
 def set_digests(sets: Lists) -> pa.StructArray:
@@ -150,13 +160,15 @@ def meeting_places(texts: DataFrame, census: Census, scheme: PartEnum) -> DataFr
     shared = (
         _postings(texts, scheme, shards, salted)
         .groupBy("band", "shard")
-        .applyInArrow(count, "doc_id long, band long, spare long, rarity long, place long")
-        .groupBy("doc_id", "band", "spare", "rarity", "place")
+        .applyInArrow(count, "doc_id long, band long, rarity long, place long")
+        .groupBy("doc_id", "band", "rarity", "place")
         .agg(F.count("*").alias("signatures"))
     )
-    most_frequent_first = Window.partitionBy("doc_id", "band", "spare").orderBy("rarity", "place")
+    # Texts that share an id spare only what each of them can.
+    spares = census.spares.groupBy("doc_id", "band").agg(F.min("spare").alias("spare"))
+    most_frequent_first = Window.partitionBy("doc_id", "band").orderBy("rarity", "place")
     whole_set = most_frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weighed = shared.withColumns(
+    weighed = shared.join(spares, ["doc_id", "band"]).withColumns(
         {
             "passed": F.sum("signatures").over(most_frequent_first),
             "centrality": F.sum(-F.col("rarity") * F.col("signatures")).over(whole_set),
@@ -186,7 +198,13 @@ def _by_signature(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarra
     return packed[bounds[:-1]] >> _HALF, Lists((packed & _LOW_HALF).view(np.int64), bounds)
 
 
-def _frequent_keys(doc_ids: np.ndarray, bands: Iterator[Signatures]) -> dict[str, np.ndarray]:
+def _spares(doc_ids: pa.Array, bands: list[Signatures]) -> dict:
+    found = [np.stack([members, np.full(len(members), band), spare]) for band, members, _, spare in bands]
+    rows, band, spare = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+    return {"doc_id": doc_ids.take(rows), "band": band, "spare": spare}
+
+
+def _frequent_keys(doc_ids: np.ndarray, bands: list[Signatures]) -> dict[str, np.ndarray]:
     found = [np.empty((3, 0), np.int64)]
     for band, members, lists, _ in bands:
         signatures, holders = _by_signature(lists.values, lists.owners)
@@ -213,42 +231,58 @@ def _look_up(salted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _postings(texts: DataFrame, scheme: PartEnum, shards: list[int], salted: Broadcast) -> DataFrame:
-    """One row per slice and shard: its signatures back to back, and `(doc_id, spare, count)` for each run of them."""
+    """One row per slice and shard: its signatures back to back, and how far each holder's id lies above `lowest_id`.
+
+    In a large corpus a text has hardly two signatures in the same shard, so whatever names a holder is paid for each
+    signature. The offsets therefore take only as many bytes as the ids of their slice need.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
-            doc_ids = batch["doc_id"].to_numpy()
-            for band, members, lists, spare in scheme.signatures(scheme.shingle_sets(batch["text"])):
-                owners, routes = lists.owners, lists.values >> _HALF
+            for band, members, lists, _ in scheme.signatures(scheme.shingle_sets(batch["text"])):
+                doc_ids, routes = np.repeat(batch["doc_id"].to_numpy()[members], lists.sizes), lists.values >> _HALF
                 is_salted, _ = _look_up(salted.value, _keys(band, lists.values))
-                routes[is_salted] = mix(doc_ids[members][owners[is_salted]].view(np.uint64)) >> _HALF
+                routes[is_salted] = mix(doc_ids[is_salted].view(np.uint64)) >> _HALF
                 targets, parcels = _by_signature(routes * np.uint64(shards[band]) >> _HALF, np.arange(len(routes)))
-                packed = [
-                    _pack(lists.values[parcel], owners[parcel], doc_ids[members], spare)
-                    for parcel in map(parcels.of, range(len(targets)))
-                ]
-                columns = [np.full(len(targets), band), targets.view(np.int64), *map(pa.array, zip(*packed))]
-                yield pa.record_batch(columns, ["band", "shard", "signatures", "runs"])
+                lowest_id = doc_ids.min()
+                offsets = (doc_ids - lowest_id).view(np.uint64)
+                yield pa.record_batch(
+                    {
+                        "band": np.full(len(targets), band),
+                        "shard": targets.view(np.int64),
+                        "lowest_id": np.full(len(targets), lowest_id),
+                        "signatures": _pack(lists.values.astype(np.uint32), parcels),
+                        "offsets": _pack(offsets.astype(np.min_scalar_type(offsets.max())), parcels),
+                    }
+                )
+
+    return texts.mapInArrow(post, "band long, shard long, lowest_id long, signatures binary, offsets binary")
+
 
-    return texts.mapInArrow(post, "band long, shard long, signatures binary, runs binary")
+def _pack(values: np.ndarray, parcels: Lists) -> pa.Array:
+    """For each parcel, the bytes of the values that it lists."""
+    buffers = (parcels.bounds * values.itemsize).astype(np.int32), values[parcels.values]
+    return pa.Array.from_buffers(pa.binary(), len(parcels.sizes), [None, *map(pa.py_buffer, buffers)])
 
 
-def _pack(signatures: np.ndarray, owners: np.ndarray, doc_ids: np.ndarray, spare: np.ndarray) -> tuple[bytes, bytes]:
-    bounds = run_bounds(owners)
-    runs = np.column_stack([doc_ids[owners[bounds[:-1]]], spare[owners[bounds[:-1]]], np.diff(bounds)])
-    return signatures.astype(np.uint32).tobytes(), runs.tobytes()
+def _unpack(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The posted signatures, and the id of each one's holder."""
+    signatures = [np.frombuffer(parcel, np.uint32) for parcel in postings["signatures"].to_pylist()]
+    sizes, packed = [len(parcel) for parcel in signatures], postings["offsets"].to_pylist()
+    offsets = [np.frombuffer(parcel, f"u{len(parcel) // size}") for parcel, size in zip(packed, sizes)]
+    lowest_ids = np.repeat(postings["lowest_id"].to_numpy(), sizes)
+    return np.concatenate(signatures), lowest_ids + np.concatenate(offsets, dtype=np.uint64).view(np.int64)
 
 
 def _shared_signatures(band: int, postings: pa.Table, salted: np.ndarray) -> pa.Table:
     """One row per holder of a shared signature, with its place and a `rarity` that falls as the holders double."""
-    doc_ids, spare, counts = np.frombuffer(b"".join(postings["runs"].to_pylist()), np.int64).reshape(-1, 3).T
-    posted = np.frombuffer(b"".join(postings["signatures"].to_pylist()), np.uint32)
-    signatures, holders = _by_signature(posted, np.repeat(np.arange(len(counts)), counts))
+    posted, doc_ids = _unpack(postings)
+    signatures, holders = _by_signature(posted, np.arange(len(posted)))
     frequency, places = holders.sizes, np.minimum.reduceat(doc_ids[holders.values], holders.bounds[:-1])
     is_salted, at = _look_up(salted, _keys(band, signatures))
     frequency[is_salted], places[is_salted] = salted[1:, at]
 
     is_shared = np.repeat(frequency > 1, holders.sizes)
-    signature, run = holders.owners[is_shared], holders.values[is_shared]
-    owner = {"doc_id": doc_ids[run], "band": np.full(len(run), band), "spare": spare[run]}
+    signature, posting = holders.owners[is_shared], holders.values[is_shared]
+    owner = {"doc_id": doc_ids[posting], "band": np.full(len(posting), band)}
     return pa.table(owner | {"rarity": -_bit_length(frequency[signature]), "place": places[signature]})

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -67,3 +68,38 @@ def test_every_link_between_classes_is_found_with_its_similarity(spark):
     expected = plain.similar({doc: sets[doc] for doc in class_of.values()})
     assert 0.75 in expected.values()
     assert_same_rows(links, [(*pair, jaccard) for pair, jaccard in expected.items()])
+
+
+def test_postings_take_no_more_bytes_in_the_many_shards_of_a_large_corpus(spark):
+    random = Random(4)
+    texts = table(spark, [(10**15 + doc, prose(random, 200)) for doc in range(60)]).select("doc_id", "text")
+    nothing_salted = spark.sparkContext.broadcast(np.full((3, 1), np.iinfo(np.int64).max))
+
+    def posted_bytes(shards: int) -> int:
+        postings = partenum._postings(texts, PartEnum(), [shards] * 33, nothing_salted).collect()
+        return sum(len(cell) for row in postings for cell in row if isinstance(cell, bytes | bytearray))
+
+    assert posted_bytes(5_000) == posted_bytes(1) > 0
+
+
+def test_exact_copies_post_no_signatures(spark, monkeypatch):
+    posted = []
+
+    def noting_places(texts, *arguments):
+        posted.extend(row.doc_id for row in texts.collect())
+        return partenum.meeting_places(texts, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "meeting_places", noting_places)
+    groups = near_duplicate_groups(table(spark, [(1, "p q"), (2, "P  Q"), (3, "p q"), (3, "r s"), (4, "r s")]))
+    assert set(posted) == {1, 3}
+    assert_same_rows(groups.select("doc_id", "component_id"), [(doc, 1) for doc in (1, 2, 3, 3, 4)])
+
+
+def test_links_are_found_however_far_the_ids_lie_apart(spark):
+    random = Random(5)
+    pairs = [(1, 2), (3, 3 + 2**8), (4, 4 + 2**16), (5, 5 + 2**32), (-(2**63), 2**63 - 1)]
+    # Each pair has a band of sizes to itself.
+    texts = [prose(random, 20 << band) for band in range(len(pairs))]
+    rows = [row for (a, b), text in zip(pairs, texts) for row in ((a, text), (b, f"{text} more"))]
+    _, links = similar_pairs(table(spark, rows).coalesce(1))
+    assert_same_rows(links.select("a", "b"), pairs)
