raw_export_archive: shuffle the rows once instead of twice

Symptom: Archiving 0.02 GB of export rows wrote and read 180 MB of shuffle.
Evidence: Whole rows moved twice, 90 MB to drop copies and 89 MB to bring each folder together.
Fix: One range shuffle by folder, export and row does both and still splits a large day or export; copies are dropped in the sort that the writer needs anyway.
Effect: at 1 GB of input CPU 760 -> 739 s, shuffle 2.12 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.72 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 252 -> 243 MB; at 6 GB of input CPU 1589 -> 1336 s, shuffle 13.05 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 4.20 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 285 MB; with hot keys, at 1 GB of input CPU 756 -> 671 s, shuffle 2.15 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.75 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 252 -> 243 MB.

@@ -30,6 +30,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranged.withColumn(name, first_number + F.col("_place")).drop("_range", "_place")
 
 
+def distinct_in_ranges(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The distinct rows in partitions of even size, each sorted by `keys`, for the price of one shuffle.
+
+    A small key stays together, and a large one is cut into ranges of `spread_by`, which should tell most of its rows
+    apart. Keys are lined up by their hash, so that a long run of small ones does not fall to a single task.
+    """
+    ranged = rows.withColumn("_key_hash", F.xxhash64(*keys)).repartitionByRange("_key_hash", *spread_by)
+    # Unlike `distinct`, a window finds the copies in the sort that is needed anyway, and holds no hash table.
+    copies = Window.partitionBy(*keys, *ranged.drop(*keys).columns).orderBy(*keys)
+    return ranged.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*rows.columns)
+
+
 class Running(NamedTuple):
     """A running `F.sum`, `F.min` or `F.max` of a value, up to the current row or only up to the one before."""
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.exports import source_type
 from leadmill.functions.times import moment
+from leadmill.operators.ordering import distinct_in_ranges
+from leadmill.sources.export_rows import EXPORT_ROW
 from leadmill.sources.tables import read_table
 from leadmill.storage.output_folder import OutputFolder
 
@@ -25,8 +27,8 @@ def raw_export_archive(
     if day is not None:
         rows = rows.where((F.col("fetched_at") >= moment(day)) & (F.col("fetched_at") < moment(day + timedelta(1))))
     with OutputFolder(spark, output_dir) as output:
-        filed = _with_folder_columns(rows.distinct())
-        output.replace_partitions("export_archive", filed, FOLDER_COLUMNS, also=[day] if day else [])
+        filed = distinct_in_ranges(_with_folder_columns(rows), FOLDER_COLUMNS, spread_by=EXPORT_ROW)
+        output.replace_partitions("export_archive", filed, FOLDER_COLUMNS, also=[day] if day else [], are_sorted=True)
     return archive_contents(read_archive(output))
 
 

@@ -130,14 +130,18 @@ class OutputFolder:
             self.replace(name, self.read(name))
         return written
 
-    def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str], also: Sequence = ()) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, columns: Sequence[str], also: Sequence = (), are_sorted: bool = False
+    ) -> None:
         """Write rows into subfolders `column=value`, in place of all earlier ones with their values of the last column.
 
-        The values in `also` count as loaded again even if no row has them.
+        The values in `also` count as loaded again even if no row has them. Rows that `are_sorted` by the columns within
+        each task are written from where they are, without a shuffle.
         """
         folder = self._new_folder(name)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
+        dealt = rows if are_sorted else rows.hint("rebalance", *columns)
+        dealt.write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
         written = [f"{folder}/{partition}" for partition in (self._root / folder).names(depth=len(columns))]
         loaded = {path.rpartition("/")[2] for path in written} | {f"{columns[-1]}={value}" for value in also}
         earlier = self.tables[name].folders if name in self else []

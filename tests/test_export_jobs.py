@@ -102,6 +102,25 @@ def test_reloading_a_day_forgets_its_renamed_and_withdrawn_exports(spark, tmp_pa
     assert load(day=NINE.date()) == []
 
 
+def test_the_archive_drops_only_rows_that_are_equal_in_every_column(spark, tmp_path, out):
+    row = {"export_id": 1, "row_no": 1, "file_name": "leads.csv", "fetched_at": NINE, "cells": ["a"]}
+    variants = [row, {}, row | {"account_id": 2}, row | {"header": []}, *[row | {name: None} for name in row]]
+    variants += [row | {"cells": cells} for cells in ([], [None], [""], ["a", None])]
+    folder = write_tables(tmp_path, export_rows=variants * 3)
+    raw_export_archive(spark, folder, out)
+    archived = dicts(read_archive(OutputFolder(spark, out)).drop("source_type", "fetch_day"))
+    assert sorted(map(repr, archived)) == sorted(map(repr, read_rows(folder, "export_rows")[: len(variants)]))
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_one_large_export_is_archived_by_many_tasks(spark, tmp_path, out):
+    rows = [{"export_id": 1, "row_no": n, "file_name": "leads.csv", "fetched_at": NINE} for n in range(800)]
+    raw_export_archive(spark, write_tables(tmp_path, export_rows=rows * 2), out)
+    archive = OutputFolder(spark, out).read("export_archive")
+    sizes = [size for _, size in tuples(archive.groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 4
+
+
 @pytest.mark.usefixtures("low_limits")
 def test_a_shared_workbook_stands_in_for_a_broken_one_and_no_other_body_is_parsed(spark, tmp_path, out, monkeypatch):
     # The keys are made up for the test.

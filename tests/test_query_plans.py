@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from leadmill.plans.crm.master_sync import contact_properties
 from leadmill.plans.crm.profiles import contact_latest_profile
 from leadmill.plans.daily_run import daily_lead_run
+from leadmill.plans.exports.archive import raw_export_archive
 from leadmill.plans.exports.files import workbooks_to_csv
 from leadmill.plans.exports.rows import header_census, lead_normalize
 from leadmill.plans.marketing.engagement import contact_cohorts, quote_attribution
@@ -87,6 +88,12 @@ def test_the_bytes_of_files_are_shuffled_at_most_once(spark, data_dir, configure
     assert sum(map(shuffles_of_bytes, written_plans)) <= 1
 
 
+def test_archived_rows_are_shuffled_and_sorted_once(spark, awkward, written_plans):
+    raw_export_archive(spark, awkward)
+    (text,) = [plan.toString() for plan in written_plans]
+    assert text.count("Exchange ") == text.count("Sort [") == 1
+
+
 def test_a_second_run_does_not_search_the_master_for_repeats(spark, awkward, out, written_plans):
     for searches in (1, 0):
         written_plans.clear()
