@@ -19,6 +19,7 @@ from leadmill.operators.ordering import number_rows
 from leadmill.operators.picking import first_filled, first_per_key, last_filled
 from leadmill.sources.master import clean_leads
 from leadmill.storage.output_folder import OutputFolder
+from leadmill.storage.scratch import pin
 
 
 def lead_properties(master: DataFrame) -> DataFrame:
@@ -67,14 +68,21 @@ def overlay(changes: DataFrame, contacts: DataFrame, properties: Sequence[str])
     return matched.withColumns({**after, "action": action}).drop("stored")
 
 
-def next_contact_id(output: OutputFolder) -> int:
-    """The first unused id. A list may still name a deleted contact, whose id must not pass to a new one."""
-    return next_id("contact_id", *[output.read(name) for name in ("crm_contacts", "list_members") if name in output])
+def next_contact_id(output: OutputFolder, highest: int | None = None) -> int:
+    """The first unused id. A list may still name a deleted contact, whose id must not pass to a new one.
+
+    Pass the `highest` id of the stored contacts if it is known, which spares them a scan.
+    """
+    tables = {name: output.read(name) for name in ("crm_contacts", "list_members") if name in output}
+    if highest is not None and "list_members" in tables:
+        highest = max(highest, tables["list_members"].agg(F.max("contact_id")).first()[0] or 0)
+    return next_id("contact_id", *tables.values(), highest=highest)
 
 
 def with_new_ids(synced: DataFrame, first_id: int) -> DataFrame:
     """Give the contacts without an id the ids from `first_id` on, in the order of their emails."""
-    created = number_rows(synced.where("contact_id IS NULL"), ["email"], "contact_id", first_id)
+    # Pinned, the new contacts are picked out of all the others once and not in both passes of the sort.
+    created = number_rows(pin(synced.where("contact_id IS NULL")), ["email"], "contact_id", first_id)
     return synced.where("contact_id IS NOT NULL").unionByName(created)
 
 

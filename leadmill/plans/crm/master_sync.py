@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.concurrency import together
@@ -68,8 +68,9 @@ def sync_leads(
     contacts = working_copy(output, input_dir, "crm_contacts")
     members = working_copy(output, input_dir, "list_members", required=False)
     changes = newest_properties(master) if newest_wins else applied_properties(master)
-    applied = overlay(changes, contacts, CONTACT_PROPERTIES)
-    synced, leads, first_id = together(
+    seen = Observation()
+    applied = overlay(changes, contacts.observe(seen, F.max("contact_id").alias("highest_id")), CONTACT_PROPERTIES)
+    synced, leads = together(
         output.spark,
         lambda: output.replace(
             "synced_contacts",
@@ -79,8 +80,9 @@ def sync_leads(
             applied=F.coalesce(F.sum("leads"), F.lit(0)),
         ),
         lambda: master.count() if known_size is None else known_size,
-        lambda: next_contact_id(output),
     )
+    # Spark drops a join with an empty side, and the observation with it. A match shows that all contacts were seen.
+    first_id = next_contact_id(output, seen.get["highest_id"] if synced.metrics["updated"] else None)
     saved = with_new_ids(synced.rows, first_id)
     _, list_additions = together(
         output.spark,

@@ -56,11 +56,12 @@ def daily_lead_run(
 
         # The CSV file, the sheet, the counts and the CRM sync all read this one sorted copy.
         with cached(in_master_order(merged.master)) as ordered:
+            # One reader goes first and fills it. Readers that start side by side would each sort it for themselves.
+            export_master(output, ordered, merged.written)
             grid = header_row(spark).unionByName(ordered.select(*LEAD_FIELDS))
-            contacts, *_ = together(
+            contacts, _ = together(
                 spark,
                 lambda: sync(ordered),
-                lambda: export_master(output, ordered, merged.written),
                 lambda: export_sheet(output, grid) if publish_sheet else None,
             )
         output.report("sheet", skipped=not publish_sheet, leads=merged.leads if publish_sheet else 0)

@@ -18,7 +18,7 @@ from leadmill.sources.export_rows import EXPORT_ROW, FETCH_ORDER, lead_fields
 from leadmill.sources.master import stored_leads
 from leadmill.sources.tables import read_table, working_copy
 from leadmill.storage.output_folder import OutputFolder
-from leadmill.storage.scratch import Written, stage_counted
+from leadmill.storage.scratch import Written, pin, stage_counted
 
 MASTER_COLUMNS = ("lead_id", *LEAD_FIELDS)
 
@@ -43,8 +43,9 @@ def master_append_new(
 
 def new_master_rows(candidates: DataFrame, master: DataFrame, order: tuple[str, ...], run_time: datetime) -> DataFrame:
     """Of leads with distinct keys those that the master lacks, stamped and given a `number` from 0 in `order`."""
-    additions = number_rows(unseen(stage_counted(candidates), stored_leads(master), LEAD_KEY), order, "number", start=0)
-    return additions.withColumn("imported_at", import_stamp(run_time))
+    # A sort computes its input twice, first to find its ranges. Pinned, the join with the master runs once.
+    additions = pin(unseen(stage_counted(candidates), stored_leads(master), LEAD_KEY))
+    return number_rows(additions, order, "number", start=0).withColumn("imported_at", import_stamp(run_time))
 
 
 def next_lead_id(output: OutputFolder) -> int:

@@ -96,13 +96,13 @@ def _set_aside(output: OutputFolder, rows: DataFrame) -> dict[str, int]:
 
 
 def export_master(output: OutputFolder, ordered: DataFrame, as_csv: bool) -> None:
-    """Write the ordered master's number of leads per source type, and on request the master as CSV with a header."""
-    per_type = ordered.groupBy("source_type").agg(F.count("*").alias("leads"))
-    together(
-        output.spark,
-        lambda: output.export_csv("master_csv", ordered.select(*LEAD_FIELDS)) if as_csv else None,
-        lambda: output.replace("leads_per_source_type", per_type),
-    )
+    """Write the ordered master's number of leads per source type, and on request the master as CSV with a header.
+
+    One write follows the other, so that a cached master is computed only once.
+    """
+    output.replace("leads_per_source_type", ordered.groupBy("source_type").agg(F.count("*").alias("leads")))
+    if as_csv:
+        output.export_csv("master_csv", ordered.select(*LEAD_FIELDS))
 
 
 def consolidation_report(spark: SparkSession, input_dir: str) -> DataFrame:

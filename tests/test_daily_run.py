@@ -5,13 +5,19 @@ from pathlib import Path
 import pytest
 
 from leadmill.fields import CONTACT_PROPERTIES, LEAD_FIELDS
+from leadmill.operators import ordering
+from leadmill.operators.ids import next_id
+from leadmill.plans import daily_run
+from leadmill.plans.crm import contacts
+from leadmill.plans.crm.master_sync import sync_leads, sync_master_to_crm
 from leadmill.plans.daily_run import daily_lead_run
 from leadmill.storage.named_files import safe_file_name
 from leadmill.storage.output_folder import OutputFolder
+from leadmill.storage.scratch import pin
 from tests.plain.files import files_ending
 from tests.plain.leads import clean, in_master_order
 from tests.support.files import csv_file, workbook
-from tests.support.tables import assert_same_rows, dicts, read_csv_parts, read_rows, tuples
+from tests.support.tables import assert_same_rows, dicts, read_csv_parts, read_rows, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +118,49 @@ def test_a_first_run_on_a_plain_download_folder_without_sheet_and_crm(spark, tmp
     stored = output.read("master_leads").select("lead_id", "email", "date", "resource", "source_file")
     assert_same_rows(stored, [(number, *lead, "Datasheet (ü).csv") for number, lead in enumerate(taken[1:], 1)])
     assert Path(out, "downloads", "12", "Datasheet (ü).csv").exists()
+
+
+def test_intermediate_results_are_computed_once(spark, awkward, monkeypatch):
+    sorts, was_cached, known_ids = [], [], []
+
+    def noting_pin(rows):
+        sorts.append(rows._jdf.queryExecution().executedPlan().toString())
+        return pin(rows)
+
+    def noting_sync(output, input_dir, master, *arguments):
+        was_cached.append(master._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded())
+        return sync_leads(output, input_dir, master, *arguments)
+
+    def noting_next_id(*arguments, highest=None):
+        known_ids.append(highest is not None)
+        return next_id(*arguments, highest=highest)
+
+    monkeypatch.setattr(ordering, "pin", noting_pin)
+    monkeypatch.setattr(daily_run, "sync_leads", noting_sync)
+    monkeypatch.setattr(contacts, "next_id", noting_next_id)
+    daily_lead_run(spark, awkward)
+    assert ["Join" in plan or "FileScan" in plan for plan in sorts] == [False, False]
+    assert was_cached == known_ids == [True]
+
+
+@pytest.mark.usefixtures("low_limits")
+@pytest.mark.parametrize(
+    ("stored", "listed", "new_id"),
+    [
+        ([(1, "ann@a.example"), (1, "ann@a.example"), (7, None)], [None], 8),
+        ([(1, "ann@a.example")], [9], 10),
+        ([(4, ""), (5, None)], [], 6),
+        ([], [], 1),
+    ],
+)
+def test_new_ids_pass_over_contacts_that_no_lead_matches(spark, tmp_path, out, stored, listed, new_id):
+    # The addresses are made up for the test.
+    folder = write_tables(
+        tmp_path,
+        master_leads=[{"lead_id": n, "email": mail} for n, mail in enumerate(("ann@a.example", "bo@b.example", None))],
+        crm_contacts=[{"contact_id": contact_id, "email": email} for contact_id, email in stored],
+        list_members=[{"list_id": "other", "contact_id": contact_id} for contact_id in listed],
+    )
+    sync_master_to_crm(spark, folder, out)
+    after = {contact["contact_id"] for contact in dicts(OutputFolder(spark, out).read("crm_contacts"))}
+    assert min(after - dict(stored).keys()) == new_id
