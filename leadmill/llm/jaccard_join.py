@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.llm.corpus import text_or_empty
@@ -114,11 +114,17 @@ def _circles(places: DataFrame, texts: DataFrame) -> DataFrame:
     centres = stage(places.groupBy("place").agg(most_central))
     spokes = stage(places.join(centres, "place").where("doc_id != centre").select("centre", "doc_id").distinct())
 
-    def texts_at(end: str) -> DataFrame:
-        wanted = stage_counted(spokes.select(F.col(end).alias("doc_id")).distinct())
-        return stage(narrow_to(texts, wanted, ["doc_id"], are_distinct=True).distinct())
-
-    return spokes.join(texts_at("doc_id"), "doc_id").join(texts_at("centre").toDF("centre", "centre_text"), "centre")
+    def texts_at(*ends: str, among: DataFrame) -> DataFrame:
+        wanted = stage_counted(spokes.select(F.explode(F.array(*ends)).alias("doc_id")).distinct())
+        return narrow_to(among, wanted, ["doc_id"], are_distinct=True)
+
+    concerned = stage(texts_at("centre", "doc_id", among=texts))
+    # A member is in few circles, so its repeated rows can be dropped in the shuffle and the sort of its join.
+    previous = F.lag("text").over(Window.partitionBy("doc_id").orderBy("text"))
+    own = texts_at("doc_id", among=concerned).withColumn("previous", previous).where("NOT text <=> previous")
+    # A centre may have a huge circle, which adaptive execution splits only in a join with a plain table.
+    central = stage(texts_at("centre", among=concerned).distinct()).toDF("centre", "centre_text")
+    return spokes.join(own.drop("previous"), "doc_id").join(central, "centre")
 
 
 def _compare_with_centres(circles: DataFrame, scheme: PartEnum) -> DataFrame:

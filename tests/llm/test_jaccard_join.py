@@ -1,5 +1,6 @@
 """The similarity join against a comparison of all pairs."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -9,8 +10,9 @@ import pytest
 from leadmill.llm import jaccard_join, partenum
 from leadmill.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from leadmill.llm.partenum import PartEnum
+from leadmill.storage.scratch import stage
 from tests.llm import plain
-from tests.llm.samples import edited, prose, table
+from tests.llm.samples import edited, plan_of, prose, table
 from tests.support.tables import assert_same_rows
 
 
@@ -103,3 +105,19 @@ def test_links_are_found_however_far_the_ids_lie_apart(spark):
     rows = [row for (a, b), text in zip(pairs, texts) for row in ((a, text), (b, f"{text} more"))]
     _, links = similar_pairs(table(spark, rows).coalesce(1))
     assert_same_rows(links.select("a", "b"), pairs)
+
+
+def test_circles_scan_the_corpus_once_and_pair_each_distinct_text_once(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(jaccard_join, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, ""), (2, "b"), (2, ""), (3, "b"), (4, "apart"), (None, "a")]
+    texts = spark.createDataFrame(rows, "doc_id long, corpus_text string").toDF("doc_id", "text")
+    places = spark.createDataFrame([(1, 1, 9), (1, 2, 0), (1, 3, 0)], "place long, doc_id long, centrality long")
+
+    circles = jaccard_join._circles(places, texts).select("centre", "centre_text", "doc_id", "text")
+    assert_same_rows(circles, [(1, "a", 2, "b"), (1, "a", 2, ""), (1, "a", 3, "b")])
+    plans.append(plan_of(circles))
+    assert sum("corpus_text" in plan for plan in plans) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(doc_id#\d+L, text#", "".join(plans))) == 1
+    assert plans[-1].count("Exchange hashpartitioning") == plans[-1].count("Sort [") == 4
